@@ -12,7 +12,7 @@ FAMILIES = (ingestion, events, consumers, words, metrics, trending, profiles, au
 
 
 class NamedJob(NamedTuple):
-    """A job, its family, and the DuckDB SQL for its result, which estimates do not have."""
+    """A job, its family, and the DuckDB SQL for its result if there is any."""
 
     run: Callable[[SparkSession, str], DataFrame]
     family: str

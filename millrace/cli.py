@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from millrace.catalog import named_jobs
 from millrace.functions.times import TIME_UNITS
 from millrace.session import build_session, scratch_folder
+from millrace.settings import KEEP_RULES, SCOPES
 from millrace.sources.logs import START_POSITIONS, Subscription
 from millrace.streaming.ingestion import FEEDS, ingest
 from millrace.streaming.relay import CONSOLE, tail
@@ -77,8 +78,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--feed", choices=FEEDS, help="how messages are read")
     command.add_argument("--key", nargs="+", help="the columns by which messages are duplicates")
     command.add_argument("--columns", nargs="+", help="the columns to store")
-    command.add_argument("--keep", choices=("first", "latest"), help="which message of a key is stored")
-    command.add_argument("--scope", choices=("table", "batch"), help="where duplicates are removed")
+    command.add_argument("--keep", choices=KEEP_RULES, help="which message of a key is stored")
+    command.add_argument("--scope", choices=SCOPES, help="where duplicates are removed")
     command.add_argument("--start", choices=START_POSITIONS, help="where a new job begins (default: latest)")
     command.add_argument("--rewind", action="store_true", default=None, help="read again from the earliest offsets")
     command.add_argument("--time-unit", choices=TIME_UNITS, help="what /Date(n)/ counts")

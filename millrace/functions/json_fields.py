@@ -30,11 +30,9 @@ def string_field(document: str, name: str) -> Column:
 
 def integer_field(document: str, name: str) -> Column:
     """Read a field that holds a number (cut toward zero) or a string of digits with optional sign, within 32 bits."""
-    text = _field(document, name, "string")
-    return F.when(
-        text.rlike(r"\A[+-]?[0-9]+\z") | ~_json_type(document, name).isin("STRING", "BOOLEAN"),
-        _field(document, name, "int"),
-    )
+    json_type = _json_type(document, name)
+    digits_only = _field(document, name, "string").rlike(r"\A[+-]?[0-9]+\z")
+    return F.when(~json_type.isin("STRING", "BOOLEAN") | digits_only, _field(document, name, "int"))
 
 
 def _field(document: str, name: str, data_type: str) -> Column:

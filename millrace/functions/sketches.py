@@ -1,4 +1,4 @@
-"""Mergeable HyperLogLog summaries of sets. Merge them with ``hll_union_agg``; read them with ``hll_sketch_estimate``."""
+"""HyperLogLog summaries of sets. Merge them with ``hll_union_agg``; read them with ``hll_sketch_estimate``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

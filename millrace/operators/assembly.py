@@ -55,9 +55,11 @@ class Assembly:
 
     def taken_apart(self, records: DataFrame) -> DataFrame:
         """Return the tagged rows that ``records`` were made of."""
-        return self.tagged(
-            {side: records.select(*self.keys, *own, F.col(f"{side}_at").alias(self.time)) for side, own in self.own.items()}
-        )
+        sides = {
+            side: records.select(*self.keys, *own, F.col(f"{side}_at").alias(self.time))
+            for side, own in self.own.items()
+        }
+        return self.tagged(sides)
 
     def combinations(self, rows: DataFrame, only_with: str | None = None) -> DataFrame:
         """Return a record for every choice of one row per side, with one key, that lies within the time limit.
@@ -79,9 +81,12 @@ class Assembly:
             )
             for number, (side, own) in enumerate(self.own.items())
         ]
-        joined = self._with_span(reduce(lambda left, right: left.join(right, [*self.keys, "_stretch"]), sides))
-        in_time = F.unix_micros("completed_at") - F.unix_micros("started_at") <= limit
-        return joined.where(in_time & F.greatest(*(f"_wanted_{side}" for side in self.own))).select(self.columns)
+        joined = sides[0]
+        for n_joined, side in enumerate(sides[1:], start=2):
+            times = [F.unix_micros(time) for time in self.times[:n_joined]]
+            joined = joined.join(side, [*self.keys, "_stretch"]).where(F.greatest(*times) - F.least(*times) <= limit)
+        wanted = F.greatest(*(f"_wanted_{side}" for side in self.own))
+        return self._with_span(joined.where(wanted)).select(self.columns)
 
     def one_to_one(self, rows: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
         """Decide what becomes of distinct tagged rows when each may be used once; see ``records`` and ``leftovers``.
@@ -91,10 +96,11 @@ class Assembly:
         is refused. Keys with more than ``max_group`` rows are worked on by many tasks, with the same result.
         """
         side = F.array_position(F.lit(list(self.own)), F.col("side")).cast("int")
-        nodes = rows.select(*self.keys, F.struct(F.unix_micros(self.time).alias("_at"), side.alias("_side"), *self.values).alias("row"))
+        row = F.struct(F.unix_micros(self.time).alias("_at"), side.alias("_side"), *self.values)
+        nodes = rows.select(*self.keys, row.alias("row"))
         no_id = reduce(Column.__or__, (F.col(key).isNull() for key in self.keys))
-        unidentified = nodes.where(no_id).select(*self.keys, F.array("row").alias("members"), F.lit("no_id").alias("reason"))
-        return by_key_size(nodes.where(~no_id), self.keys, max_group, self._by_fold, self._by_links).unionByName(unidentified)
+        outcomes = by_key_size(nodes.where(~no_id), self.keys, max_group, self._by_fold, self._by_links)
+        return outcomes.unionByName(self._set_aside(nodes.where(no_id), "no_id"))
 
     def records(self, outcomes: DataFrame) -> DataFrame:
         """Return the complete records among the outcomes of ``one_to_one``."""
@@ -103,7 +109,8 @@ class Assembly:
         columns = []
         for number, (side, own) in enumerate(self.own.items(), start=1):
             member = F.col("members")[number]
-            columns += [*(member[name].alias(name) for name in own), F.timestamp_micros(member["_at"]).alias(f"{side}_at")]
+            columns += [member[name].alias(name) for name in own]
+            columns.append(F.timestamp_micros(member["_at"]).alias(f"{side}_at"))
         return self._with_span(complete.select(*self.keys, *columns)).select(self.columns)
 
     def leftovers(self, outcomes: DataFrame) -> DataFrame:
@@ -124,6 +131,9 @@ class Assembly:
     def _with_span(self, records: DataFrame) -> DataFrame:
         return records.withColumns({"started_at": F.least(*self.times), "completed_at": F.greatest(*self.times)})
 
+    def _set_aside(self, nodes: DataFrame, reason: str) -> DataFrame:
+        return nodes.select(*self.keys, F.array("row").alias("members"), F.lit(reason).alias("reason"))
+
     def _by_fold(self, nodes: DataFrame) -> DataFrame:
         """Walk through each key's rows as one array, carrying the rows that wait and the outcomes so far."""
         members_type = ArrayType(nodes.schema.toNullable()["row"].dataType)
@@ -139,9 +149,11 @@ class Assembly:
         def step(before: Column, row: Column) -> Column:
             waiting, alone = before["waiting"], F.array(row)
             joined = F.array_append(waiting, row)
+            wait_is_over = row["_at"] - F.get(waiting, 0)["_at"] > self.within_micros
+            side_is_taken = F.array_contains(waiting["_side"], row["_side"])
             return (
-                F.when(row["_at"] - F.get(waiting, 0)["_at"] > self.within_micros, state(alone, closed(before, waiting, "expired")))
-                .when(F.array_contains(waiting["_side"], row["_side"]), state(waiting, closed(before, alone, "same_side")))
+                F.when(wait_is_over, state(alone, closed(before, waiting, "expired")))
+                .when(side_is_taken, state(waiting, closed(before, alone, "same_side")))
                 .when(F.size(waiting) == len(self.own) - 1, state(nobody, closed(before, joined, None)))
                 .otherwise(state(joined, before["done"]))
             )
@@ -167,13 +179,15 @@ class Assembly:
         nearest = {name: (F.min, value) for name, value in of_side.items()}
         waits = preceding(waits, self.keys, [row.desc()], balanced_blocks(nodes, -at), **nearest)
         candidates = F.array(*(F.coalesce(value, name) for name, value in of_side.items()))
-        waits = materialize(waits.withColumn("members", F.filter(candidates, lambda member: member["_at"] <= deadline)), "waits")
+        in_time = F.filter(candidates, lambda member: member["_at"] <= deadline)
+        waits = materialize(waits.withColumn("members", in_time), "waits")
 
         def node(member: Column, starts_wait: bool) -> Column:
             return F.when(member.isNotNull(), F.struct(member.alias("row"), F.lit(starts_wait).alias("starts_wait")))
 
         complete = F.size("members") == len(self.own)
-        after_wait = F.when(complete, node(F.array_max("members"), False)).otherwise(node(F.col("after_deadline"), True))
+        last_member, next_wait = node(F.array_max("members"), False), node(F.col("after_deadline"), True)
+        after_wait = F.when(complete, last_member).otherwise(next_wait)
         links = F.array(
             F.struct(node(row, True).alias("node"), after_wait.alias("target")),
             F.struct(node(row, False).alias("node"), node(F.least(*of_side), True).alias("target")),
@@ -184,9 +198,8 @@ class Assembly:
         happened = waits.join(chain.where("node.starts_wait").select(*self.keys, "node.row"), [*self.keys, "row"])
         used = happened.select(*self.keys, F.explode("members").alias("row"))
         refused = nodes.join(used, [*self.keys, "row"], "left_anti")
-        return happened.select(*self.keys, "members", F.when(~complete, "expired").alias("reason")).unionByName(
-            refused.select(*self.keys, F.array(row).alias("members"), F.lit("same_side").alias("reason"))
-        )
+        outcomes = happened.select(*self.keys, "members", F.when(~complete, "expired").alias("reason"))
+        return outcomes.unionByName(self._set_aside(refused, "same_side"))
 
 
 def duplicate_sides(assembly: Assembly, rows: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def throughput(rows: DataFrame, keys: Sequence[str], time: str, every: int = 5)
     """Report, for each tick of ``every`` seconds with a row, the key's count, its total and its mean rate so far."""
     require_at_least(1, every=every)
     ticks = rows.groupBy(*keys, slot_number(time, every).alias("tick")).agg(F.count("*").alias("n_messages"))
-    ticks = preceding(ticks, keys, ["tick"], floor_div("tick", _BLOCK), before=(F.sum, "n_messages"), first=(F.min, "tick"))
+    block = floor_div("tick", _BLOCK)
+    ticks = preceding(ticks, keys, ["tick"], block, before=(F.sum, "n_messages"), first=(F.min, "tick"))
     total = F.coalesce("before", F.lit(0)) + F.col("n_messages")
     seconds = (F.col("tick") + 1 - F.coalesce("first", "tick")) * every
     return ticks.select(
@@ -34,7 +35,8 @@ def throughput(rows: DataFrame, keys: Sequence[str], time: str, every: int = 5)
 
 def duplicate_audit(events: DataFrame) -> DataFrame:
     """Count, per hour of ``arrived_at``, the texts (``message``) seen, kept, suppressed and without ``event_type``."""
-    copies = events.groupBy(fingerprint("message").alias("text"), slot_start("arrived_at", HOUR).alias("hour_start")).agg(
+    hour = slot_start("arrived_at", HOUR).alias("hour_start")
+    copies = events.groupBy(fingerprint("message").alias("text"), hour).agg(
         F.count("*").alias("seen"), F.count_if(F.col("event_type").isNull()).alias("parse_errors")
     )
     # However often a text is resent, it has only one row per hour by now.

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.functions.text import DIALECTS, words
 from millrace.functions.times import floor_div
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import as_of, balanced_blocks, preceding, running_total
+from millrace.operators.ordered import as_of, running_total
 from millrace.session import shuffle_partitions
 
 # A key has one row per batch, so a block of this many batch numbers holds at most this many of its rows.
@@ -26,7 +26,8 @@ def tokenize_all_dialects(rows: DataFrame, text: str) -> DataFrame:
     """Tokenize under every ``dialect`` in one pass, to compare them."""
     splits = F.array(*(F.struct(F.lit(name).alias("dialect"), words(text, name).alias("pieces")) for name in DIALECTS))
     carried = rows.drop(text).columns
-    return rows.select(*carried, F.inline(splits)).select(*carried, "dialect", F.posexplode("pieces").alias("position", "word"))
+    by_dialect = rows.select(*carried, F.inline(splits))
+    return by_dialect.select(*carried, "dialect", F.posexplode("pieces").alias("position", "word"))
 
 
 def count_by_key(rows: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
@@ -47,31 +48,31 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def phrase_totals(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """Answer each ``(request_id, args)`` with the ``total`` of its words' counts; unknown words add nothing."""
     asked = requests.select("request_id", F.explode_outer(words("args")).alias("word"))
-    found = lookup(asked, counts.dropna(subset="word"), ["word"])
-    return found.groupBy("request_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
+    return _total_per_request(lookup(asked, counts.dropna(subset="word"), ["word"]))
 
 
 def counts_at_request_time(requests: DataFrame, texts: DataFrame, text: str, time: str) -> DataFrame:
     """Give each distinct word of a request its count ``n`` in the texts up to ``requested_at``; null if none yet."""
-    asked = requests.select(
-        "request_id", F.explode(F.array_distinct(words("args"))).alias("word"), F.unix_micros("requested_at").alias("at")
-    )
+    return _counted_then(requests, F.explode(F.array_distinct(words("args"))), texts, text, time)
+
+
+def phrase_totals_at_request_time(requests: DataFrame, texts: DataFrame, text: str, time: str) -> DataFrame:
+    """Give the ``phrase_totals`` that each request would have got from the texts up to its ``requested_at``."""
+    return _total_per_request(_counted_then(requests, F.explode_outer(words("args")), texts, text, time))
+
+
+def _counted_then(requests: DataFrame, asked_words: Column, texts: DataFrame, text: str, time: str) -> DataFrame:
+    asked = requests.select("request_id", asked_words.alias("word"), F.unix_micros("requested_at").alias("at"))
     said = texts.select(F.explode(words(text)).alias("word"), F.unix_micros(time).alias("at"))
     return as_of(asked, said, ["word"], "at", n=(F.sum, F.lit(1))).drop("at")
 
 
-def counts_before(occurrences: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Collapse equal occurrences, adding up their ``copies``, and add ``earlier``: the key's occurrences before them.
-
-    ``order`` names integer columns.
-    """
-    block = balanced_blocks(occurrences, *order)
-    counted = preceding(add_up(occurrences, [key, *order]), [key], order, block, earlier=(F.sum, "copies"))
-    return counted.fillna(0, "earlier")
+def _total_per_request(found: DataFrame) -> DataFrame:
+    return found.groupBy("request_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
 
 
 def number_copies(counted: DataFrame) -> DataFrame:
-    """Expand ``counts_before`` to one row per copy, with consecutive values of ``running_count``.
+    """Repeat each row ``copies`` times, with a ``running_count`` that goes on from ``earlier``.
 
     A row with very many copies is cut into slices first, which many tasks expand.
     """
@@ -110,7 +111,9 @@ def bucket_deltas(changes: DataFrame, key: str, width: int = 10) -> DataFrame:
     """Turn ``count_changes`` into a ``delta`` of +1 for each bucket that a key enters and -1 for each it leaves."""
     require_at_least(1, width=width)
     new, old = floor_div("n", width), floor_div("prev_n", width)
-    moves = F.array(*(F.struct(bucket.alias("bucket"), F.lit(delta).alias("delta")) for bucket, delta in ((new, 1), (old, -1))))
+    moves = F.array(
+        F.struct(new.alias("bucket"), F.lit(1).alias("delta")), F.struct(old.alias("bucket"), F.lit(-1).alias("delta"))
+    )
     return changes.where(~new.eqNullSafe(old)).select("txid", key, F.inline(moves)).dropna(subset="bucket")
 
 

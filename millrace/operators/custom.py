@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from millrace.functions.times import floor_div
 from millrace.operators.counts import count_by_key
-from millrace.operators.ordered import balanced_blocks
-from millrace.session import shuffle_partitions
+from millrace.operators.ordered import balanced_blocks, running_total
+from millrace.session import materialize, shuffle_partitions
 
 Row = dict[str, Any]
 
 _ROWS_PER_BATCH = 10_000
 _KEYS_PER_TASK = 100_000
+_ROWS_PER_SLICE = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ class Reducer:
     """A fold over ordered rows, given as a ``first`` state and a ``step`` from state and row to state.
 
     With ``join``, which gives the state of two adjacent stretches of rows from their own states, a key is folded by
-    many tasks at once. Without it each step needs the one before, so a key's rows stream through one task.
+    many tasks at once. Without it each step needs the one before, so a key with very many rows is folded in slices,
+    one after the other, with its state stored in between.
     """
 
     schema: str
@@ -63,7 +66,9 @@ class BatchFunction:
     finish: Callable[[Any], Iterable[tuple]]
 
 
-def flat_map_rows(rows: DataFrame, inputs: Sequence[str], function: Callable[[Row], Iterable[tuple]], schema: str) -> DataFrame:
+def flat_map_rows(
+    rows: DataFrame, inputs: Sequence[str], function: Callable[[Row], Iterable[tuple]], schema: str
+) -> DataFrame:
     """Repeat each row once per result of ``function``, with that result's fields appended. Works on streams too.
 
     Only the ``inputs`` columns cross over to Python.
@@ -107,7 +112,7 @@ def combine(rows: DataFrame, keys: Sequence[str], combiner: Combiner, groups: Da
 def reduce_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], reducer: Reducer, resume: DataFrame | None = None
 ) -> DataFrame:
-    """Fold each key's rows by the integer ``order`` columns, going on from the key's state in ``resume`` if it has one."""
+    """Fold each key's rows by the integer ``order`` columns, going on from its state in ``resume`` if it has one."""
     fields = StructType.fromDDL(reducer.schema)
 
     def go_on(group: Iterator[Row]) -> list[tuple]:
@@ -120,20 +125,30 @@ def reduce_in_order(
                 state = stretch if state is None else reducer.join(state, stretch)
         return [state]
 
-    def packed(states: DataFrame, block: Column) -> DataFrame:
-        return states.select(*keys, block.alias("_block"), F.struct(*fields.names).alias("_state"))
+    def packed(states: DataFrame) -> DataFrame:
+        return states.select(*keys, "_block", F.struct(*fields.names).alias("_state"))
+
+    def fold(pieces: DataFrame, within_block: Sequence[str], start: DataFrame | None) -> DataFrame:
+        if start is not None:
+            pieces = pieces.unionByName(packed(start.withColumn("_block", F.lit(-1))), allowMissingColumns=True)
+        return _map_groups(pieces, keys, ["_block", *within_block], fields, go_on)
 
+    block = balanced_blocks(rows, *order)
     if reducer.join:
-        blocks = rows.withColumn("_block", balanced_blocks(rows, *order))
-        pieces, order = packed(_map_groups(blocks, [*keys, "_block"], order, fields, go_on), F.col("_block")), []
-    else:
-        pieces = rows.withColumn("_block", F.lit(0))
-    if resume is not None:
-        pieces = pieces.unionByName(packed(resume, F.lit(-1)), allowMissingColumns=True)
-    return _map_groups(pieces, keys, ["_block", *order], fields, go_on)
+        stretches = _map_groups(rows.withColumn("_block", block), [*keys, "_block"], order, fields, go_on)
+        return fold(packed(stretches), [], resume)
 
+    numbered = running_total(rows, keys, order, block, F.lit(1), "_block")
+    slices = materialize(numbered.withColumn("_block", floor_div(F.col("_block") - 1, _ROWS_PER_SLICE)), "slices")
+    last = slices.agg(F.max("_block")).first()[0] or 0
+    for number in range(last):
+        resume = materialize(fold(slices.where(F.col("_block") == number), order, resume), "states")
+    return fold(slices.where(F.col("_block") == last), order, resume)
 
-def run_per_batch(rows: DataFrame, batch_keys: Sequence[str], spread_by: Sequence[str], function: BatchFunction) -> DataFrame:
+
+def run_per_batch(
+    rows: DataFrame, batch_keys: Sequence[str], spread_by: Sequence[str], function: BatchFunction
+) -> DataFrame:
     """Run ``function`` over each batch, the rows that are equal in ``batch_keys``; return those keys and its results.
 
     A batch may be most of the table, so it is shared among many instances of the function, each of which finishes

@@ -33,7 +33,6 @@ def split_with_script(rows: DataFrame, text: str, script: str, interpreter: Sequ
         return pa.array(answers, pa.string())
 
     answer = F.arrow_udf(run, "string")(F.to_json(F.struct(F.col(text).alias("text"))).cast("binary"))
-    words = F.coalesce(
-        F.from_json(answer, "array<string>", {"mode": "FAILFAST"}), F.raise_error(f"{name} must answer with JSON arrays")
-    )
+    parsed = F.from_json(answer, "array<string>", {"mode": "FAILFAST"})
+    words = F.coalesce(parsed, F.raise_error(f"{name} must answer with JSON arrays"))
     return rows.dropna(subset=text).select(*rows.drop(text).columns, F.explode(words).alias("word"))

@@ -11,6 +11,7 @@ from millrace.functions.text import fingerprint
 from millrace.functions.times import MICROS_PER_SECOND
 from millrace.operators.chains import by_key_size, follow_links
 from millrace.operators.ordered import as_of
+from millrace.session import materialize
 
 MAX_GROUP = 100_000
 
@@ -26,7 +27,7 @@ def mark_kept(
     require_at_least(0, seconds=seconds)
     horizon = seconds * MICROS_PER_SECOND
     position = F.struct(F.unix_micros(time).alias("at"), *ties)
-    copies = rows.select(fingerprint(*keys).alias("key"), position.alias("node"))
+    copies = materialize(rows.select(fingerprint(*keys).alias("key"), position.alias("node")), "copies")
     kept = by_key_size(copies, ["key"], max_group, partial(_by_fold, horizon), partial(_by_links, horizon))
     marks = kept.select(F.col("node").alias("_position"), F.lit(True).alias("kept"))
     marked = rows.withColumn("_position", position).join(marks, "_position", "left")

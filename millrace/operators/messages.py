@@ -51,24 +51,24 @@ def extract_api_events(messages: DataFrame, time_unit: str = "seconds") -> DataF
     ``failure`` says where reading stopped: ``not_json``, the JSON field's name, ``date`` if the timestamp holds no
     usable instant, or null if all went well.
     """
-    fields = evaluate_once(_parsed(messages), **{f"_{name}": read("_json", name) for name, read in _API_FIELDS.items()})
-    values, readable_so_far = {}, F.lit(True)
-    failure = F.when(~is_object("_json", "message"), "not_json")
+    reads = {f"_{name}": read("_json", name) for name, read in _API_FIELDS.items()}
+    values, failures, readable_so_far = {}, [], F.lit(True)
     for name in _API_FIELDS:
         field = F.col(f"_{name}")
         values[name] = F.when(readable_so_far, field)
+        failures.append(F.when(field.isNull(), name))
         readable_so_far &= field.isNotNull()
-        failure = failure.when(field.isNull(), name)
-    event_time = wrapped_date(values["timestamp"], time_unit)
-    return fields.select(
-        *messages.columns,
-        F.coalesce(values["userId"], F.lit(UNKNOWN_ID)).alias("user_id"),
-        values["appSessionId"].alias("app_session_id"),
-        F.coalesce(values["eventId"], F.lit(UNKNOWN_ID)).alias("event_id"),
-        values["eventType"].alias("event_type"),
-        event_time.alias("event_time"),
-        failure.when(event_time.isNull(), "date").alias("failure"),
+    events = evaluate_once(_parsed(messages), **reads).withColumns(
+        {
+            "user_id": F.coalesce(values["userId"], F.lit(UNKNOWN_ID)),
+            "app_session_id": values["appSessionId"],
+            "event_id": F.coalesce(values["eventId"], F.lit(UNKNOWN_ID)),
+            "event_type": values["eventType"],
+            "event_time": wrapped_date(values["timestamp"], time_unit),
+        }
     )
+    failure = F.when(is_object("_json", "message"), F.coalesce(*failures, F.lit("date"))).otherwise("not_json")
+    return events.withColumn("failure", F.when(F.col("event_time").isNull(), failure)).drop("_json", *reads)
 
 
 def extract_page_views(messages: DataFrame) -> DataFrame:

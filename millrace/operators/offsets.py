@@ -4,7 +4,7 @@
 (``txid``) and ``attempt``, the offsets from ``start_offset`` (included) to ``next_offset`` (excluded) that were read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
@@ -50,9 +50,8 @@ def replay_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     partitions = segments.groupBy(PARTITION).agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
     by_segment = _spread(ranges.join(partitions, PARTITION), _SEGMENT, "_segment")
     by_bin = _spread(by_segment.join(segments, [*PARTITION, "_segment"]), _BIN, "_bin")
-    covered = (F.col("start_offset") <= F.col("log_offset")) & (F.col("log_offset") < F.col("next_offset"))
     binned_log = log.withColumn("_bin", floor_div("log_offset", _BIN))
-    return binned_log.join(by_bin, [*PARTITION, "_bin"]).where(covered).drop("_segment", "_bin")
+    return binned_log.join(by_bin, [*PARTITION, "_bin"]).where(_covers()).drop("_segment", "_bin")
 
 
 def restart_positions(
@@ -97,7 +96,8 @@ def consumer_lag(log: DataFrame, positions: DataFrame) -> DataFrame:
         {"consumed_offset": F.col("position"), "lag_offsets": F.col("end_offset") - F.col("position")}
     )
     measures = ["earliest_offset", "end_offset", "consumed_offset", "lag_offsets"]
-    return lags.groupingSets([READER, ["consumer", "topic"]], *READER).agg(*(F.sum(name).alias(name) for name in measures))
+    with_totals = lags.groupingSets([READER, ["consumer", "topic"]], *READER)
+    return with_totals.agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def lag_history(log: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -111,6 +111,32 @@ def lag_history(log: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def retry_drift(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Compare the first and last attempt of each retried range: the messages that it kept, dropped and added.
+
+    A batch is reported if one of these attempts holds a message.
+    """
+    attempt = F.struct("attempt", "start_offset", "next_offset")
+    retried = (
+        ranges.groupBy(*READER, "txid")
+        .agg(F.min(attempt).alias("first"), F.max(attempt).alias("last"))
+        .where(F.col("first.attempt") < F.col("last.attempt"))
+        .withColumn("start_offset", F.least("first.start_offset", "last.start_offset"))
+        .withColumn("next_offset", F.greatest("first.next_offset", "last.next_offset"))
+    )
+    at_first, at_last = _covers("first."), _covers("last.")
+    return (
+        replay_ranges(log, retried)
+        .where(at_first | at_last)
+        .groupBy("consumer", "topic", "txid")
+        .agg(
+            F.count_if(at_first & at_last).alias("n_kept"),
+            F.count_if(~at_last).alias("n_dropped"),
+            F.count_if(~at_first).alias("n_added"),
+        )
+    )
+
+
 def coverage_spans(ranges: DataFrame) -> DataFrame:
     """Cut everything below a consumer's highest position into disjoint ranges, each with its ``times_read``.
 
@@ -121,7 +147,8 @@ def coverage_spans(ranges: DataFrame) -> DataFrame:
     closes = F.struct(F.col("next_offset").alias("edge"), (-covers.cast("int")).alias("change"))
     edges = final_ranges(ranges).select(*READER, F.inline(F.array(opens, closes)))
     edges = edges.groupBy(*READER, "edge").agg(F.sum("change").alias("change"))
-    swept = preceding(edges, READER, ["edge"], floor_div("edge", _SEGMENT), depth=(F.sum, "change"), start=(F.max, "edge"))
+    block = floor_div("edge", _SEGMENT)
+    swept = preceding(edges, READER, ["edge"], block, depth=(F.sum, "change"), start=(F.max, "edge"))
     return swept.select(
         *READER,
         F.coalesce("start", F.lit(_LOWEST_OFFSET)).alias("start_offset"),
@@ -147,6 +174,11 @@ def missed_messages(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     return texts.where(F.col("times_read") == 0).drop("times_read")
 
 
+def _covers(prefix: str = "") -> Column:
+    offset = F.col("log_offset")
+    return (F.col(f"{prefix}start_offset") <= offset) & (offset < F.col(f"{prefix}next_offset"))
+
+
 def _spread(ranges: DataFrame, width: int, name: str) -> DataFrame:
     """Copy each range into every cell of ``width`` offsets that it covers between ``_low`` and ``_high``."""
     first, past = F.greatest("start_offset", "_low"), F.least("next_offset", F.col("_high") + 1)

@@ -56,10 +56,8 @@ def preceding(
     earlier_rows = Window.partitionBy("_cell").orderBy(*order).rowsBetween(*earlier)
 
     totals = rows.groupBy("_cell").agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
-    carried = totals.select(
-        "_cell",
-        F.struct(*(fold(name).over(earlier_blocks).alias(name) for name, (fold, _) in measures.items())).alias("_carried"),
-    )
+    before_block = [fold(name).over(earlier_blocks).alias(name) for name, (fold, _) in measures.items()]
+    carried = totals.select("_cell", F.struct(*before_block).alias("_carried"))
     results = {
         name: _JOIN_STRETCHES[fold](F.col("_carried")[name], fold(value).over(earlier_rows))
         for name, (fold, value) in measures.items()
@@ -86,14 +84,15 @@ def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, **m
     facts = facts.withColumn("_tie", F.lit(-1))
     block = balanced_blocks(probes.select(at, "_tie").union(facts.select(at, "_tie")), at, "_tie")
 
-    instants = facts.groupBy(*keys, at, "_tie").agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
-    timeline = probes.unionByName(instants, allowMissingColumns=True)
-    scanned = preceding(timeline, keys, [at, "_tie"], block, **{name: (fold, name) for name, (fold, _) in measures.items()})
+    per_instant = [fold(value).alias(name) for name, (fold, value) in measures.items()]
+    timeline = probes.unionByName(facts.groupBy(*keys, at, "_tie").agg(*per_instant), allowMissingColumns=True)
+    over_instants = {name: (fold, name) for name, (fold, _) in measures.items()}
+    scanned = preceding(timeline, keys, [at, "_tie"], block, **over_instants)
     return scanned.where(F.col("_tie") >= 0).drop("_tie")
 
 
 def nth_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, value: str, places: int, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str, places: int, name: str
 ) -> DataFrame:
     """Add ``name``, the ``value`` of the key's row that lies ``places`` earlier; null if there is none."""
     require_at_least(1, places=places)

@@ -83,8 +83,10 @@ def top_n_over_time(counts: DataFrame, n: int, count: str, item: str) -> DataFra
     low, high = floor_div(F.col("start") + size - 1, size), floor_div("end", size)
     # Whole spans of this size run from low to high; those in the middle pair up into spans of the next size.
     unpaired = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
-    spans = stretches.withColumn("size", sizes).where(low < high).select("size", F.explode(unpaired).alias("span"), item, count)
+    sized = stretches.withColumn("size", sizes).where(low < high)
+    spans = sized.select("size", F.explode(unpaired).alias("span"), item, count)
     leaders = top_n(spans.dropna(subset="span"), n, count, item, per=["size", "span"])
 
-    ticks = counts.select("tick", "start").distinct().withColumn("size", sizes).withColumn("span", floor_div("start", size))
-    return top_n(ticks.join(leaders, ["size", "span"]).select("tick", item, count), n, count, item, per=["tick"])
+    ticks = counts.select("tick", "start").distinct().withColumn("size", sizes)
+    candidates = ticks.withColumn("span", floor_div("start", size)).join(leaders, ["size", "span"])
+    return top_n(candidates.select("tick", item, count), n, count, item, per=["tick"])

@@ -41,9 +41,8 @@ class FollowerGraph:
     """
 
     def __init__(self, lists: DataFrame):
-        elements = lists.select(F.col("account").alias("poster"), F.hash("followers").alias("seed"), "followers").select(
-            "poster", "seed", F.posexplode("followers").alias("position", "follower")
-        )
+        seeded = lists.select(F.col("account").alias("poster"), F.hash("followers").alias("seed"), "followers")
+        elements = seeded.select("poster", "seed", F.posexplode("followers").alias("position", "follower"))
         shard = F.pmod(F.col("seed") + floor_div("position", _FOLLOWERS_PER_SHARD), F.lit(_MAX_SHARDS))
         edges = (
             elements.dropna(subset=["poster", "follower"])
@@ -51,17 +50,12 @@ class FollowerGraph:
             .agg(F.min(shard).alias("shard"), F.count("*").alias("listings"))
         )
         self.edges = materialize(edges, "follower-edges")
-        self.accounts = (
-            count_by_key(self.edges, ["poster", "shard"])
-            .groupBy("poster")
-            .agg(F.sum("n").alias("n_followers"), F.collect_list("shard").alias("shards"))
-        )
+        self._shards = count_by_key(self.edges, ["poster", "shard"], "n_followers")
 
     def paths(self, posts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Return ``keys, follower, n_paths``, where every post and every listing of a follower makes a path."""
-        posters = lookup(count_by_key(posts, [*keys, "poster"], "n_posts"), self.accounts, ["poster"])
-        n_paths = F.sum(F.col("n_posts") * F.col("listings"))
-        return self._followers_of(posters).groupBy(*keys, "follower").agg(n_paths.alias("n_paths"))
+        listed = self._followers_of(count_by_key(posts, [*keys, "poster"], "n_posts"))
+        return listed.groupBy(*keys, "follower").agg(F.sum(F.col("n_posts") * F.col("listings")).alias("n_paths"))
 
     def reach(self, posts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Return per key its distinct posters, its exact ``reach``, and ``exposures``, which counts overlaps again."""
@@ -71,7 +65,8 @@ class FollowerGraph:
         )
         gains = self._gains(posters, keys).select(*keys, F.col("gain").alias("reach"))
         measures = ["n_posters", "reach", "exposures"]
-        return add_up(own.unionByName(gains, allowMissingColumns=True), keys).fillna(0, measures).select(*keys, *measures)
+        totals = add_up(own.unionByName(gains, allowMissingColumns=True), keys)
+        return totals.fillna(0, measures).select(*keys, *measures)
 
     def growth(self, posts: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
         """Return ``newly_reached`` and the ``reach`` so far at each value of the integer ``step`` that a key has."""
@@ -81,10 +76,11 @@ class FollowerGraph:
         return grown.select(*keys, F.col("_step").alias(step), F.col("gain").alias("newly_reached"), "reach")
 
     def _posters(self, posts: DataFrame, keys: Sequence[str], step: Column) -> DataFrame:
-        return lookup(posts.groupBy(*keys, "poster").agg(F.min(step).alias("_step")), self.accounts, ["poster"])
+        posters = posts.groupBy(*keys, "poster").agg(F.min(step).alias("_step"))
+        return materialize(lookup(posters, add_up(self._shards.drop("shard"), ["poster"]), ["poster"]), "posters")
 
     def _followers_of(self, posters: DataFrame) -> DataFrame:
-        return posters.withColumn("shard", F.explode("shards")).drop("shards").join(self.edges, ["poster", "shard"])
+        return posters.join(self._shards.drop("n_followers"), "poster").join(self.edges, ["poster", "shard"])
 
     def _gains(self, posters: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Return rows ``keys, _step, gain`` that add up to the number of people first reached at each step.
@@ -110,7 +106,9 @@ class FollowerGraph:
         return of_others.unionByName(leads.select(*keys, "lead._step", F.col("lead.n_followers").alias("gain")))
 
 
-def approx_reach(posts: DataFrame, lists: DataFrame, keys: Sequence[str], precision: int = DEFAULT_PRECISION) -> DataFrame:
+def approx_reach(
+    posts: DataFrame, lists: DataFrame, keys: Sequence[str], precision: int = DEFAULT_PRECISION
+) -> DataFrame:
     """Estimate each key's reach by merging one small summary per poster, however many followers that stands for."""
     edges = follower_edges(lists).dropna().withColumnRenamed("account", "poster")
     audiences = edges.groupBy("poster").agg(distinct_sketch("follower", precision).alias("sketch"))

@@ -44,7 +44,8 @@ class VisitorSketches:
     def add(self, views: DataFrame) -> None:
         """Merge views, dated by their ``view_second``, into the summaries. Adding them twice adds no visitor."""
         day = utc_date(F.timestamp_seconds("view_second")).alias("view_day")
-        self.table.upsert(views.groupBy("page_name", day).agg(distinct_sketch("visitor", self.precision).alias("sketch")))
+        sketch = distinct_sketch("visitor", self.precision).alias("sketch")
+        self.table.upsert(views.groupBy("page_name", day).agg(sketch))
 
     def rollup(self) -> DataFrame:
         """Estimate the visitors per page and day, per page (null day), per day (null page) and overall."""

@@ -69,7 +69,9 @@ class SlidingWindow:
         return F.timestamp_seconds(F.unix_seconds(time) + slides.cast("bigint") * self.slide)
 
 
-def elapsed_since_nth(rows: DataFrame, keys: Sequence[str], time: str, tie: str, places: int, start: Column) -> DataFrame:
+def elapsed_since_nth(
+    rows: DataFrame, keys: Sequence[str], time: str, tie: str, places: int, start: Column
+) -> DataFrame:
     """Add ``elapsed_seconds`` since the key's row ``places`` earlier, or since ``start`` if it has fewer before it.
 
     This tells how much time a window of that many updates really spans. The integer ``tie`` orders equal times.

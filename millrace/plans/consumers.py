@@ -129,6 +129,26 @@ GROUP BY ALL
 """
 
 
+def retried_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether retries repeat the same messages, which decides if a consumer's counters must be revisable."""
+    return offsets.retry_drift(*_log_and_ranges(spark, data_dir))
+
+
+RETRIED_BATCH_DRIFT_SQL = f"""
+WITH attempts AS (
+    SELECT *, attempt = min(attempt) OVER same_range AS is_first, attempt = max(attempt) OVER same_range AS is_last
+    FROM batch_ranges WINDOW same_range AS (PARTITION BY consumer, topic, partition_id, txid)
+),
+covered AS (
+    SELECT consumer, m.topic, txid, m.partition_id, log_offset, max(is_first) AS at_first, max(is_last) AS at_last
+    FROM message_log m JOIN attempts r ON {IN_RANGE_SQL} WHERE is_first <> is_last GROUP BY ALL
+)
+SELECT consumer, topic, txid, count(*) FILTER (at_first AND at_last) AS n_kept,
+    count(*) FILTER (NOT at_last) AS n_dropped, count(*) FILTER (NOT at_first) AS n_added
+FROM covered GROUP BY ALL
+"""
+
+
 def offset_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each consumer read every message exactly once, counting those it skipped or read again."""
     return offsets.coverage_audit(*_log_and_ranges(spark, data_dir))

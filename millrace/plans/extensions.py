@@ -48,7 +48,7 @@ def _payload_fields(row: Row) -> Iterator[tuple[str, str]]:
 
 def custom_function_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal schema drift with a row function that lists each payload's top-level fields and their JSON types."""
-    texts = decode_messages(read_table(spark, data_dir, "message_log"))
+    texts = decode_messages(read_table(spark, data_dir, "message_log", spread=True))
     fields = flat_map_rows(texts, ["message"], _payload_fields, "field_name STRING, json_type STRING")
     return count_by_key(fields, ["topic", "field_name", "json_type"], "n_messages")
 
@@ -74,7 +74,8 @@ def _is_badly_encoded(row: Row) -> bool:
 
 def custom_filter_bad_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep, with a row test, the messages whose key or payload is not valid UTF-8, and say which of them."""
-    bad = filter_rows(read_table(spark, data_dir, "message_log"), ["msg_key", "payload"], _is_badly_encoded)
+    log = read_table(spark, data_dir, "message_log", spread=True)
+    bad = filter_rows(log, ["msg_key", "payload"], _is_badly_encoded)
     flags = [
         F.is_valid_utf8(F.col(column).cast("string")).eqNullSafe(False).alias(flag)
         for column, flag in (("msg_key", "bad_key"), ("payload", "bad_payload"))
@@ -99,7 +100,7 @@ _COUNT_AND_SUMS = Combiner(
 def custom_combiner_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every metric in every delivery with a mergeable aggregate, whose zero fills in where there are no rows."""
     keys = [*DELIVERY, "metric"]
-    measurements = read_table(spark, data_dir, "metric_batches").select(*keys, "units", "amount")
+    measurements = read_table(spark, data_dir, "metric_batches", spread=True).select(*keys, "units", "amount")
     return combine(measurements, keys, _COUNT_AND_SUMS, groups=complete_grid(measurements, DELIVERY, ["metric"]))
 
 
@@ -178,7 +179,7 @@ SELECT txid, count(*) AS n_rows, count(DISTINCT word) AS n_words FROM word_strea
 
 def external_splitter_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of the documents as a separate script splits them, here at white space."""
-    texts = read_table(spark, data_dir, "documents").select("text")
+    texts = read_table(spark, data_dir, "documents", spread=True).select("text")
     return count_by_key(split_with_script(texts, "text", split_white_space.__file__), ["word"])
 
 

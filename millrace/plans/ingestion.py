@@ -29,7 +29,7 @@ from millrace.streaming.horizon import HorizonDedup
 from millrace.streaming.ingestion import PageViewIngestion, ingest
 from millrace.streaming.relay import PUBLISHED_SCHEMA, TAILED_SCHEMA, publish, tail
 
-_SETTINGS_FILE = Path(__file__).resolve().with_name("ingestion.toml").as_uri()
+_SETTINGS_FILE = f"file:{Path(__file__).resolve().with_suffix('.toml')}"
 
 
 def _ingested(spark: SparkSession, data_dir: str, **arguments: object) -> DataFrame:
@@ -104,7 +104,7 @@ QUALIFY row_number() OVER (PARTITION BY app_session_id, event_id ORDER BY arrive
 
 def ingest_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream page views into a typed table, putting invalid messages in quarantine instead of stopping."""
-    log = of_topic(read_stream(spark, data_dir, "message_log"), PAGE_TOPIC)
+    log = of_topic(read_stream(spark, data_dir, "message_log", spread=True), PAGE_TOPIC)
     return PageViewIngestion(spark, scratch_folder(spark, "page-views")).run(log).views.read()
 
 

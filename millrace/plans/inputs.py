@@ -17,12 +17,12 @@ def of_topic(rows: DataFrame, topic: str) -> DataFrame:
 
 def topic_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """Read a topic's messages as text."""
-    return decode_messages(of_topic(read_table(spark, data_dir, "message_log"), topic))
+    return decode_messages(of_topic(read_table(spark, data_dir, "message_log", spread=True), topic))
 
 
 def topic_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """Stream a topic's messages as text."""
-    return decode_messages(of_topic(read_stream(spark, data_dir, "message_log"), topic))
+    return decode_messages(of_topic(read_stream(spark, data_dir, "message_log", spread=True), topic))
 
 
 def of_service(requests: DataFrame, service: str) -> DataFrame:

@@ -10,6 +10,8 @@ from millrace.sources.datasets import read_stream, read_table
 from millrace.streaming.assembling import IntervalJoin, OneToOneJoin
 
 TIMEOUT_SECONDS = 30
+ALL_SIDES = ["gender", "age", "city"]
+FULL_PROFILE = ["user_id", *ALL_SIDES, "started_at", "completed_at"]
 
 # Walks through each user's rows one at a time; ``waiting`` is the row that waited when ``arrival`` came.
 _WALK_SQL = """
@@ -84,8 +86,7 @@ UNION ALL SELECT user_id, ['gender', 'age'][side], gender, age, arrived_at, 'no_
 
 def assemble_three_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the three profile streams by user, with a record wherever all sides arrive within 30 seconds."""
-    fields = ["user_id", "gender", "age", "city", "started_at", "completed_at"]
-    assembly, stream = _profile_sides(spark, data_dir, read_stream, ["gender", "age", "city"], fields)
+    assembly, stream = _profile_sides(spark, data_dir, read_stream, ALL_SIDES, FULL_PROFILE)
     return IntervalJoin(spark, scratch_folder(spark, "full-profiles"), assembly).run(stream).assembled()
 
 
@@ -98,9 +99,15 @@ WHERE epoch_us(completed_at) - epoch_us(started_at) <= 30000000
 """
 
 
+def assemble_three_sides_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the three profile streams one to one, so that a side sent twice never makes a second record."""
+    assembly, stream = _profile_sides(spark, data_dir, read_stream, ALL_SIDES, FULL_PROFILE)
+    return OneToOneJoin(spark, scratch_folder(spark, "full-profiles"), assembly).run(stream).assembled()
+
+
 def duplicate_profile_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the users who break the rule of one row per side, and whether their rows disagree."""
-    return duplicate_sides(*_profile_sides(spark, data_dir, read_table, ["gender", "age", "city"]))
+    return duplicate_sides(*_profile_sides(spark, data_dir, read_table, ALL_SIDES))
 
 
 DUPLICATE_PROFILE_SIDES_SQL = """

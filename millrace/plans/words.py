@@ -64,7 +64,7 @@ SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS place, word, n FROM w
 
 def word_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words of the documents occur 0 to 9 times, 10 to 19 times, and so on."""
-    word_counts = counts.count_words(read_table(spark, data_dir, "documents"), "text")
+    word_counts = counts.count_words(read_table(spark, data_dir, "documents", spread=True), "text")
     return counts.count_histogram(word_counts, width=10).withColumnRenamed("n_keys", "n_words")
 
 
@@ -143,6 +143,21 @@ SELECT request_id, a.word, n FROM asked a ASOF LEFT JOIN growing g ON a.word = g
 """
 
 
+def live_word_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each phrase request from the word counts as they stood at request time, as a live service would have."""
+    requests = of_service(read_table(spark, data_dir, "rpc_requests"), "words")
+    posts = read_table(spark, data_dir, "post_feed")
+    return counts.phrase_totals_at_request_time(requests, posts, "sentence", "posted_at")
+
+
+LIVE_WORD_SUMS_SQL = f"""
+WITH asked AS (SELECT request_id, unnest({words_sql("args")}) AS word FROM rpc_requests)
+SELECT request_id, coalesce(sum(n), 0)::BIGINT AS total
+FROM rpc_requests LEFT JOIN asked USING (request_id) LEFT JOIN ({LIVE_WORD_LOOKUPS_SQL}) USING (request_id, word)
+WHERE service = 'words' GROUP BY ALL
+"""
+
+
 def exclaim_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the word stream through two chained steps that each append three exclamation marks."""
 

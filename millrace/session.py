@@ -20,7 +20,8 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName("millrace").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("millrace").config(map=chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,7 +52,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="millrace-")
-        spark.conf.set(SHARED_FOLDER_SETTING, root)
+        spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/millrace/{label}-{uuid.uuid4().hex}"
 
 

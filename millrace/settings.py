@@ -7,8 +7,12 @@ from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+from millrace.arguments import require_one_of
 from millrace.files import FileSystem
 
+KEEP_RULES = ("first", "latest")
+SCOPES = ("table", "batch")
+
 
 @dataclass(frozen=True)
 class IngestSettings:
@@ -54,6 +58,12 @@ class IngestSettings:
     column_types: Mapping[str, str] = field(default_factory=dict)
     rows_per_insert: int = 50
 
+    def __post_init__(self) -> None:
+        require_one_of(KEEP_RULES, keep=self.keep)
+        require_one_of(SCOPES, scope=self.scope)
+        if self.database_url and not self.job_folder:
+            raise ValueError("a job that writes to a database needs a job_folder for its position")
+
     @classmethod
     def load(cls, spark: SparkSession, settings_file: str | None = None, **arguments: Any) -> Self:
         """Read ``settings_file``, if given, and let every argument that is not ``None`` override it."""

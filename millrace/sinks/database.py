@@ -31,6 +31,13 @@ _STAGING_ATTEMPTS = 3
 # SQL states for an unknown table or schema in PostgreSQL and Derby.
 _UNKNOWN_TABLE_STATES = ("3F000", "42P01", "42X05", "42Y07")
 
+# The embedded database writes no log into the working directory, and its bulk writers take turns however long it takes.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -39,6 +46,18 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def connect(self, spark: SparkSession) -> JavaObject:
+        """Open a JDBC connection for statements; rows never pass through it."""
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        if class_name := self.properties.get("driver"):
+            # A class that came with --jars is visible only to the thread's own class loader.
+            loader = java.lang.Thread.currentThread().getContextClassLoader()
+            return java.lang.Class.forName(class_name, True, loader).newInstance().connect(self.url, properties)
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
 
 def session_database(spark: SparkSession) -> Database:
     """Return the database that the session names, or in local mode a new one embedded in Spark's own process."""
@@ -46,8 +65,8 @@ def session_database(spark: SparkSession) -> Database:
         return Database(url)
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-    # Without this Derby leaves its log in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for name, value in _EMBEDDED_SETTINGS.items():
+        spark._jvm.System.getProperties().putIfAbsent(name, value)
     return Database(f"jdbc:derby:{urlparse(scratch_folder(spark, 'database')).path};create=true")
 
 
@@ -98,16 +117,17 @@ class DatabaseTable:
         splits = {}
         if split_by:
             column = _quoted([split_by])
-            low, high = self._read(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) span").first()
+            span = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) span"
+            low, high = self._read(span).first()
             if low is not None:
                 splits = {"column": split_by, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
         return self._read(self.name, **splits).select(self.columns)
 
-    def append(self, rows: DataFrame, batch: Batch) -> DataFrame:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Insert ``rows`` unless ``batch`` is already loaded; return the rows inserted."""
         return self._write_batch(rows, batch, replace_keys=False)
 
-    def upsert(self, rows: DataFrame, batch: Batch) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Replace or insert ``rows`` (one per key) unless ``batch`` is already loaded; return the rows written."""
         return self._write_batch(rows, batch, replace_keys=True)
 
@@ -118,7 +138,8 @@ class DatabaseTable:
             pending = pending.join(self._read(self._ledger), _BATCH_COLUMNS, "left_anti")
         return self._load(pending, replace_keys=False)
 
-    def _write_batch(self, rows: DataFrame, batch: Batch, replace_keys: bool) -> DataFrame:
+    def _write_batch(self, rows: DataFrame, batch: Batch | None, replace_keys: bool) -> DataFrame:
+        batch = batch or Batch(uuid.uuid4().hex, 0)
         if self.holds(batch):
             return rows.select(self.columns).limit(0)
         return self._load(self._labelled(rows, F.lit(batch.writer), F.lit(batch.number)), replace_keys)
@@ -133,7 +154,8 @@ class DatabaseTable:
         with self._staged(rows) as staging, self._transaction() as sql:
             sql.execute(f"INSERT INTO {self._ledger} ({batches}) SELECT DISTINCT {batches} FROM {staging}")
             if replace_keys:
-                sql.execute(f"DELETE FROM {self.name} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {self._same_key(rows)})")
+                replacement = f"SELECT 1 FROM {staging} s WHERE {self._same_key(rows)}"
+                sql.execute(f"DELETE FROM {self.name} t WHERE EXISTS ({replacement})")
             sql.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
         return rows.select(self.columns)
 
@@ -190,22 +212,21 @@ class DatabaseTable:
         return self.spark.read.jdbc(self.database.url, table, properties=dict(self.database.properties), **splits)
 
     def _has_table(self, table: str) -> bool:
+        connection = self.database.connect(self.spark)
         try:
-            self._read(table)
+            connection.createStatement().execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
         except Py4JJavaError as error:
-            if any(state in _UNKNOWN_TABLE_STATES for state in _sql_states(error.java_exception)):
+            if error.java_exception.getSQLState() in _UNKNOWN_TABLE_STATES:
                 return False
             raise
+        finally:
+            connection.close()
         return True
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         """Yield a JDBC statement whose work is committed if the block ends normally, and rolled back if not."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.database.properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.database.url, properties)
+        connection = self.database.connect(self.spark)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()
@@ -219,11 +240,3 @@ class DatabaseTable:
 
 def _quoted(columns: Sequence[str]) -> str:
     return ", ".join('"' + name.replace('"', '""') + '"' for name in columns)
-
-
-def _sql_states(error: JavaObject | None) -> Iterator[str]:
-    """Yield the SQL states of a JVM error and of its causes."""
-    while error is not None:
-        if "getSQLState" in dir(error):
-            yield error.getSQLState()
-        error = error.getCause()

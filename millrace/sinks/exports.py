@@ -36,9 +36,8 @@ class DelimitedTable(Table):
 
     def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         records = self.spark.read.text(list(folders)).select(F.split("value", f"\\{self.delimiter}").alias("fields"))
-        return records.select(
-            *(self._unescaped(F.col("fields")[at]).cast(field.dataType).alias(field.name) for at, field in enumerate(schema))
-        )
+        values = [self._unescaped(F.col("fields")[position]) for position in range(len(schema))]
+        return records.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))
 
     def _escaped(self, value: Column) -> Column:
         for special, escape in self._escapes:
@@ -68,7 +67,8 @@ class DividedTable(Table):
         """Return the rows with ``value``, opening only its folders."""
         wanted = F.lit(value).cast("string")
         rows = self._with_division(self.folders(), StructType.fromJson(self._current().schema))
-        return rows.where((F.col("division") == _division(wanted)) & F.col(self.column).eqNullSafe(wanted)).drop("division")
+        in_folder = rows.where(F.col("division") == _division(wanted)).drop("division")
+        return in_folder.where(F.col(self.column).eqNullSafe(wanted))
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.select("*", _division(F.col(self.column)).alias("division")).write.partitionBy("division").parquet(folder)

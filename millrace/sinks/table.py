@@ -99,7 +99,9 @@ class _StoredTable:
         live = set(self.folders())
         return [folder for folder in map(self._folder, self._files.names(f"{self.path}/data")) if folder not in live]
 
-    def _write(self, rows: DataFrame, batch: Batch | None, keep_old: bool, removed: DataFrame | None = None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, batch: Batch | None, keep_old: bool, removed: DataFrame | None = None
+    ) -> DataFrame:
         version = self._version()
         old = self._commit(version)
         if old and old.holds(batch):

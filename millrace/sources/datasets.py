@@ -10,6 +10,8 @@ from millrace.files import FileSystem
 # Limits the files per micro-batch of every stream that sets no limit of its own.
 MAX_FILES_SETTING = "spark.millrace.maxFilesPerBatch"
 
+_MEGABYTE = 1 << 20
+
 SCHEMAS = {
     "age_feed": "user_id BIGINT, age INT, arrived_at TIMESTAMP",
     "batch_ranges": (
@@ -44,14 +46,30 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a whole dataset with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a whole dataset with its declared schema. Set ``spread`` before costly work per row."""
+    path = dataset_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_if_small(rows, path) if spread else rows
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a dataset as a stream with its declared schema. Set ``spread`` before costly work per row."""
+    path = dataset_path(data_dir, name)
+    rows = parquet_stream(spark, path, SCHEMAS[name])
+    return spread_if_small(rows, path) if spread else rows
+
 
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a single file out to all cores if its scan would leave most of them idle.
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset as a stream with its declared schema."""
-    return parquet_stream(spark, dataset_path(data_dir, name), SCHEMAS[name])
+    Folders and large files split by themselves and tiny ones are not worth it, so none of these is shuffled.
+    """
+    spark = rows.sparkSession
+    files, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
+    if files.is_file(path) and _MEGABYTE < files.size(path) < 3 * _MEGABYTE * cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:

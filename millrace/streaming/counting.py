@@ -15,14 +15,13 @@ from millrace.operators.counts import (
     bucket_deltas,
     count_by_key,
     count_changes,
-    counts_before,
     histogram_history,
     number_copies,
     tokenize,
 )
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.joins import lookup, with_keys
-from millrace.operators.ordered import running_total
+from millrace.operators.ordered import balanced_blocks, preceding, running_total
 from millrace.sinks.table import Batch
 from millrace.streaming.job import StreamJob, append_unseen, span_of
 
@@ -46,7 +45,8 @@ class GlobalCount(StreamJob):
             reopened = F.col("txid") >= span_of(unseen, "txid")[0]
             counts = add_up(counts.unionByName(history.where(reopened).drop("total")), ["txid"])
             settled = history.where(~reopened).agg(F.max("total")).first()[0] or 0
-        totals = running_total(counts, [], ["txid"], floor_div("txid", BATCHES_PER_BLOCK), F.col("batch_messages"), "total")
+        block = floor_div("txid", BATCHES_PER_BLOCK)
+        totals = running_total(counts, [], ["txid"], block, F.col("batch_messages"), "total")
         self.history.upsert(totals.withColumn("total", F.col("total") + settled), batch)
 
 
@@ -118,7 +118,10 @@ class LiveHistogram(BucketDeltas):
 
 
 class RunningWordCounts(StreamJob):
-    """Numbers each word's occurrences in a stream of texts, by the integer column ``order`` and then by position."""
+    """Numbers each word's occurrences in a stream of texts, by the integer column ``order`` and then by position.
+
+    Rows that are equal in ``order`` must be copies; they count again and take consecutive numbers.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, text: str, order: str, dialect: str = "keep_empty"):
         super().__init__(spark, folder)
@@ -134,16 +137,21 @@ class RunningWordCounts(StreamJob):
         return stream.select(self.order, self.text)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        order = [self.order, "position"]
-        added = tokenize(rows, self.text, self.dialect).withColumn("copies", F.lit(1))
-        if (occurrences := self.occurrences.before(batch)) is None:
-            counted = counts_before(added, "word", order)
-        else:
-            reopened = with_keys(occurrences.where(F.col(self.order) >= span_of(rows, self.order)[0]), added, ["word"])
-            carried = with_keys(self.counts.before(batch), added, ["word"])
+        block = balanced_blocks(rows, self.order)
+        texts = count_by_key(rows, rows.columns, "copies").withColumn("block", block)
+        words, start = tokenize(texts, self.text, self.dialect), None
+        if (occurrences := self.occurrences.before(batch)) is not None:
+            reopened = with_keys(occurrences.where(F.col(self.order) >= span_of(rows, self.order)[0]), words, ["word"])
+            carried = with_keys(self.counts.before(batch), words, ["word"])
             start = _taken_back(carried, reopened.withColumnRenamed("copies", "n"), "word")
-            counted = lookup(counts_before(added.unionByName(reopened.drop("earlier")), "word", order), start, ["word"])
-            counted = counted.withColumn("earlier", F.col("earlier") + F.coalesce("n", F.lit(0))).drop("n")
+            if not reopened.isEmpty():
+                words = words.drop("block").unionByName(reopened.drop("earlier"))
+                words = add_up(words, self.occurrences.keys).withColumn("block", balanced_blocks(words, self.order))
+        counted = preceding(words, ["word"], [self.order, "position"], F.col("block"), earlier=(F.sum, "copies"))
+        counted = counted.drop("block").fillna(0, "earlier")
+        if start is not None:
+            earlier = F.col("earlier") + F.coalesce("n", F.lit(0))
+            counted = lookup(counted, start, ["word"]).withColumn("earlier", earlier).drop("n")
         written = self.occurrences.upsert(counted, batch)
         self.counts.upsert(written.groupBy("word").agg(F.max(F.col("earlier") + F.col("copies")).alias("n")), batch)
 

@@ -1,10 +1,11 @@
 """From a log of JSON messages to a table with one row per key, in Parquet or in a database."""
 
 import logging
+from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ class Feed(NamedTuple):
     key: tuple[str, ...]
     columns: tuple[str, ...]
 
+    def layout(self, settings: IngestSettings) -> tuple[list[str], list[str]]:
+        """Return the key and all the columns of the target, as far as ``settings`` do not choose others."""
+        key, columns = settings.key or self.key, settings.columns or self.columns
+        return list(key), [*(name for name in key if name not in columns), *columns]
+
 
 FEEDS = {
     "events": Feed(
@@ -87,41 +93,26 @@ class IngestReport:
 class Ingestion(StreamJob):
     """Parses a topic's messages and stores one row per key. Bad JSON never drops a message; a null payload does.
 
-    Keyed by the payload, the table only grows: Spark's state store remembers a fingerprint of each payload and new
-    ones are appended. With any other key the first (or latest) message in log order wins, whenever it is delivered.
-    A Parquet target stores each row's place in the log and settles this itself; for a database the state store does.
+    The subclasses differ in where duplicates are recognised; ``ingestion_job`` picks the one that fits the settings.
     """
 
     def __init__(self, spark: SparkSession, settings: IngestSettings):
-        require_one_of(FEEDS, feed=settings.feed)
-        require_one_of(("first", "latest"), keep=settings.keep)
-        require_one_of(("table", "batch"), scope=settings.scope)
-        if settings.database_url and not settings.job_folder:
-            raise ValueError("a job that writes to a database needs a job_folder for its position")
         super().__init__(spark, settings.job_folder or f"{settings.table}/job")
         self.settings = settings
         self.feed = FEEDS[settings.feed]
-        self.key = list(settings.key or self.feed.key)
-        columns = settings.columns or self.feed.columns
-        self.columns = [*(name for name in self.key if name not in columns), *columns]
+        self.key, self.columns = self.feed.layout(settings)
+        self.one_per_key = partial(first_per_key if settings.keep == "first" else latest_per_key, order=LOG_ORDER)
         self.report = IngestReport()
-        self._one_per_key = partial(first_per_key if settings.keep == "first" else latest_per_key, order=LOG_ORDER)
-        self._in_batch_only = settings.scope == "batch"
-        self._by_payload = self.feed.text in self.key and not {*LOG_ORDER, "msg_key"} & set(self.columns)
-        self._appends = self._in_batch_only or self._by_payload
-        self._winners_in_state = not self._appends and bool(settings.database_url)
-        self.output_mode = "update" if self._winners_in_state else "append"
         self.checkpoint = self._choose_checkpoint()
-        self.target = self._open_target()
+        self.target = self._database_target() if settings.database_url else self._parquet_target()
         self.outputs.append(self.target)
 
-    def follow_log(self, every: str | None = None) -> IngestReport:
+    def follow_log(self, every: str | None = None) -> Self:
         """Ingest until the log's present end or, with ``every``, until stopped. Progress is logged as it is made."""
         settings = self.settings
         start = "earliest" if settings.rewind else settings.start
         subscription = Subscription(settings.log, [settings.topic], start, settings.max_per_batch, settings.log_options)
-        self.run(subscription.stream(self.spark, self.checkpoint), every)
-        return self.report
+        return self.run(subscription.stream(self.spark, self.checkpoint), every)
 
     def read(self) -> DataFrame:
         """Return the target's rows."""
@@ -132,32 +123,14 @@ class Ingestion(StreamJob):
         events = events.withColumnRenamed("message", self.feed.text).observe(
             "ingestion", F.count("*").alias("messages"), F.count_if(F.expr(self.feed.failed)).alias("parse_failures")
         )
-        if self._by_payload and not self._in_batch_only:
-            return first_sightings(events.select(self.columns))
-        events = events.select(*self.columns, *(name for name in LOG_ORDER if name not in self.columns))
-        return self._one_per_key(events, self.key) if self._winners_in_state else events
+        return events.select(*self.columns, *(name for name in LOG_ORDER if name not in self.columns))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if self._in_batch_only:
-            written = self.target.append(self._one_per_key(rows, self.key).select(self.columns), batch)
-        elif self._by_payload:
-            written = self.target.append(self._not_inherited(rows), batch)
-        else:
-            written = self.target.upsert(rows if self._winners_in_state else self._one_per_key(rows, self.key), batch)
-        self.report.written += written.count()
-
-    def _not_inherited(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows that the target held before this checkpoint began, of which the state store knows nothing."""
-        inherited = Table(self.spark, f"{self.checkpoint}/inherited")
-        began_empty = f"{self.checkpoint}/began-empty"
-        if not inherited.exists() and not self._files.exists(began_empty):
-            if self.target.exists():
-                inherited.replace(self.target.read().select(fingerprint(self.feed.text).alias("_payload")))
-            else:
-                self._files.create_text(began_empty, "")
-        if not inherited.exists():
-            return rows
-        return rows.join(inherited.read(), fingerprint(self.feed.text) == F.col("_payload"), "left_anti")
+        self.report.written += self._store(rows, batch).count()
+
+    @abstractmethod
+    def _store(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Write a micro-batch to the target and return the rows written."""
 
     def _wait(self, query: StreamingQuery) -> None:
         counted, finished = -1, False
@@ -176,21 +149,84 @@ class Ingestion(StreamJob):
         n_existing = len(self._files.names(folder))
         return f"{folder}/{n_existing if self.settings.rewind else max(n_existing - 1, 0)}"
 
-    def _open_target(self) -> Table | KeyedTable | DatabaseTable:
+    def _parquet_target(self) -> Table | KeyedTable:
+        return Table(self.spark, self.settings.table)
+
+    def _database_target(self) -> DatabaseTable:
         settings = self.settings
-        if settings.database_url:
-            return DatabaseTable(
-                self.spark,
-                Database(settings.database_url, settings.database_properties),
-                settings.table,
-                keys=self.key,
-                values=[name for name in self.columns if name not in self.key],
-                rows_per_insert=settings.rows_per_insert,
-                column_types=settings.column_types,
-            )
-        if self._appends:
-            return Table(self.spark, settings.table)
-        return KeyedTable(self.spark, settings.table, self.key, merge=self._one_per_key)
+        return DatabaseTable(
+            self.spark,
+            Database(settings.database_url, settings.database_properties),
+            settings.table,
+            keys=self.key,
+            values=[name for name in self.columns if name not in self.key],
+            rows_per_insert=settings.rows_per_insert,
+            column_types=settings.column_types,
+        )
+
+
+class _NewPayloads(Ingestion):
+    """The payload decides the whole row, so the table only grows. The state store remembers a fingerprint of each."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_sightings(super().prepare(stream).select(self.columns))
+
+    def _store(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        if (inherited := self._inherited()) is not None:
+            rows = rows.join(inherited, fingerprint(self.feed.text) == F.col("_payload"), "left_anti")
+        return self.target.append(rows, batch)
+
+    def _inherited(self) -> DataFrame | None:
+        """Return the payloads that the target held before this checkpoint began, which its state store never saw."""
+        inherited, began_empty = Table(self.spark, f"{self.checkpoint}/inherited"), f"{self.checkpoint}/began-empty"
+        if inherited.exists():
+            return inherited.read()
+        if not self._files.exists(began_empty):
+            if self.target.exists():
+                return inherited.replace(self.target.read().select(fingerprint(self.feed.text).alias("_payload")))
+            self._files.create_text(began_empty, "")
+        return None
+
+
+class _WinnersInTable(Ingestion):
+    """A Parquet target stores each row's place in the log, and so can tell by itself which message of a key wins."""
+
+    def _parquet_target(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.settings.table, self.key, merge=self.one_per_key)
+
+    def _store(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        return self.target.upsert(self.one_per_key(rows, self.key), batch)
+
+
+class _WinnersInState(Ingestion):
+    """A relational target has only the declared columns, so the state store tells which message of a key wins."""
+
+    output_mode = "update"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self.one_per_key(super().prepare(stream), self.key)
+
+    def _store(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        return self.target.upsert(rows, batch)
+
+
+class _WithinBatches(Ingestion):
+    """Nothing is remembered: a key gets one row in every micro-batch that holds it."""
+
+    def _store(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        return self.target.append(self.one_per_key(rows, self.key).select(self.columns), batch)
+
+
+def ingestion_job(spark: SparkSession, settings: IngestSettings) -> Ingestion:
+    """Make, without starting it, the job that ``settings`` describe."""
+    require_one_of(FEEDS, feed=settings.feed)
+    feed = FEEDS[settings.feed]
+    key, columns = feed.layout(settings)
+    if settings.scope == "batch":
+        return _WithinBatches(spark, settings)
+    if feed.text in key and {*LOG_ORDER, "msg_key"}.isdisjoint(columns):
+        return _NewPayloads(spark, settings)
+    return _WinnersInState(spark, settings) if settings.database_url else _WinnersInTable(spark, settings)
 
 
 def ingest(
@@ -200,9 +236,7 @@ def ingest(
 
     See ``IngestSettings`` for their names, and ``Ingestion.follow_log`` for ``every``.
     """
-    job = Ingestion(spark, IngestSettings.load(spark, settings_file, **arguments))
-    job.follow_log(every)
-    return job
+    return ingestion_job(spark, IngestSettings.load(spark, settings_file, **arguments)).follow_log(every)
 
 
 class PageViewIngestion(StreamJob):

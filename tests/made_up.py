@@ -26,7 +26,7 @@ def _api_payload(rng: random.Random, second: int) -> bytes:
         "appSessionId": rng.choice(["s", "s", "t", "S", ""]),
         "eventId": rng.choice([1, 2, "2", -1]),
         "eventType": rng.choice(EVENT_TYPES),
-        "timestamp": rng.choice([f"/Date({epoch})/", f"/Date({epoch}-0700)/", f"(2)\n/Date({epoch})/ (utc)", "/Date(0)/"]),
+        "timestamp": rng.choice(["/Date({})/", "/Date({}-0700)/", "(2)\n/Date({})/ (utc)", "/Date(0)/"]).format(epoch),
     }
     bad = [None, True, [1], {"userId": 1}, "12.5", " 7", "7\n", 2**31, 12, "/Date(-5)/", "/Date(253402300800)/"]
     if rng.random() < 0.3:
@@ -79,7 +79,8 @@ def _batch_ranges(rng: random.Random) -> list[tuple]:
 
 
 def _sentence(rng: random.Random) -> str | None:
-    pieces = rng.choices([*WORDS, "a\tb", "c\n", "\x0b", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}"], k=rng.randrange(7))
+    spaced = ["a\tb", "c\n", "\x0b", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}"]
+    pieces = rng.choices([*WORDS, *spaced], k=rng.randrange(7))
     return rng.choice([" ".join(pieces)] * 8 + [None, "  "])
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators.counters import Counters
 from millrace.operators.counts import count_words, number_copies, phrase_totals
+from millrace.sinks.database import DatabaseTable, session_database
+from millrace.sinks.table import KeyedTable
 from millrace.streaming.counting import GlobalCount, LiveHistogram
 from millrace.streaming.job import Appends, Upserts
 from millrace.streaming.totals import RetriedTotals, StoredCounters
@@ -65,7 +67,8 @@ def test_deliveries_merge_the_same_at_once_one_by_one_and_twice(spark, tmp_path,
     rng = random.Random(1)
     deliveries = [(1, 0), (1, 1), (2, 0), (3, 0), (3, 1)]
     rows = [(*rng.choice(deliveries), rng.choice([*"abcdefghij", None]), rng.randrange(9)) for _ in range(30)]
-    at_once, stepwise = (StoredCounters(spark, str(tmp_path / name), UNITS, revisable) for name in ("once", "steps"))
+    at_once = StoredCounters(KeyedTable(spark, str(tmp_path / "once"), ["key"]), UNITS, revisable)
+    stepwise = StoredCounters(KeyedTable(spark, str(tmp_path / "steps"), ["key"]), UNITS, revisable)
     at_once.merge(frame(spark, rows, MEASUREMENTS))
     expected = bag(at_once.table.read())
     for delivery in deliveries:
@@ -74,3 +77,12 @@ def test_deliveries_merge_the_same_at_once_one_by_one_and_twice(spark, tmp_path,
     stepwise.take_over(stepwise.table.read().limit(0))
     stepwise.merge(frame(spark, rows, MEASUREMENTS))
     assert bag(stepwise.table.read()) == expected
+
+
+def test_revisable_counters_can_live_in_a_database(spark):
+    values, types = [*UNITS.totals, "txid", *UNITS.previous], {"key": "VARCHAR(20)"}
+    table = DatabaseTable(spark, session_database(spark), "counters", ["key"], values, column_types=types)
+    stored = StoredCounters(table, UNITS, revisable=True)
+    for delivery in ([(1, 0, "a", 1), (1, 0, "b", 2)], [(2, 0, "a", 10)], [(2, 1, "a", 20)]):
+        stored.merge(frame(spark, delivery, MEASUREMENTS))
+    assert sorted(table.read().collect()) == [("a", 2, 21, 2, 1, 1), ("b", 1, 2, 1, None, None)]

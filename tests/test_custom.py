@@ -34,7 +34,8 @@ def test_a_combiner_ignores_how_rows_are_split(spark, monkeypatch, partitions, k
 
 
 @pytest.mark.parametrize("join", [None, lambda earlier, later: (earlier[0] + later[0],)], ids=["serial", "joinable"])
-def test_a_reducer_sees_rows_in_order_whenever_they_are_delivered(spark, tmp_path, join):
+def test_a_reducer_sees_rows_in_order_whenever_they_are_delivered(spark, tmp_path, monkeypatch, join):
+    monkeypatch.setattr(custom, "_ROWS_PER_SLICE", 3)
     inbox = Inbox(spark, tmp_path / "in", "key STRING, at INT, letter STRING")
     reducer = Reducer("spelled STRING", ("",), lambda state, row: (state[0] + row["letter"],), join)
     for first, second in (("dba", "ba"), ("fe", "c"), ("cg", "d")):

@@ -78,3 +78,10 @@ def test_bad_arguments_are_refused(spark):
 def test_credentials_stay_out_of_logs():
     # The password is made up for the test.
     assert "made-up" not in repr(Database("jdbc:none?password=made-up", {"password": "made-up"}))
+
+
+def test_the_jdbc_class_can_be_named(spark):
+    database = Database(session_database(spark).url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    table = DatabaseTable(spark, database, "archive.notes", ["id"], ["text"])
+    table.append(frame(spark, [(1, "a")], SCHEMA))
+    assert table.read().collect() == [(1, "a")]

@@ -57,7 +57,8 @@ def test_ranges_meet_messages_by_bin_even_across_a_vast_gap(spark):
     partition = [F.lit("t").alias("topic"), F.lit(0).alias("partition_id")]
     offset = F.when(F.col("id") < 200_000, F.col("id")).otherwise(F.col("id") + 2**36)
     log = spark.range(400_000).select(*partition, offset.alias("log_offset"))
-    ranges = spark.range(0, 400_000, 4).select(*partition, offset.alias("start_offset"), (offset + 4).alias("next_offset"))
+    ends = [offset.alias("start_offset"), (offset + 4).alias("next_offset")]
+    ranges = spark.range(0, 400_000, 4).select(*partition, *ends)
     everything = frame(spark, [("t", 0, -5, 2**63 - 1)], "t STRING, p INT, start BIGINT, next BIGINT")
     with session_settings(spark, NO_BROADCAST):
         assert replay_ranges(log, ranges.union(everything)).count() == 800_000
@@ -66,7 +67,8 @@ def test_ranges_meet_messages_by_bin_even_across_a_vast_gap(spark):
 def test_a_famous_poster_is_sharded_and_not_listed_for_each_link(spark):
     fans = F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>")
     lists = spark.range(1).select(F.lit("star").alias("account"), fans.alias("followers"))
-    graph = FollowerGraph(lists.union(frame(spark, [("minor", ["1", "new"])], "account STRING, followers ARRAY<STRING>")))
+    minor = frame(spark, [("minor", ["1", "new"])], "account STRING, followers ARRAY<STRING>")
+    graph = FollowerGraph(lists.union(minor))
     assert count_by_key(graph.edges, ["poster", "shard"]).agg(F.max("n")).first()[0] <= 1_024
 
     # Listing the star's followers for each of these links would make ten billion rows.
@@ -93,3 +95,9 @@ def test_scratch_folders_are_shared_or_refused_on_a_cluster(spark):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "x")
+
+
+def test_a_local_session_without_a_shared_folder_gets_its_own():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x").startswith(chosen[0])

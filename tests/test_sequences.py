@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from millrace.operators.assembly import Assembly
 from millrace.operators.horizon import mark_kept
 from millrace.operators.ordered import as_of, balanced_blocks, preceding
+from millrace.plans.profiles import ALL_SIDES, assemble_three_sides_once
 from millrace.streaming.assembling import OneToOneJoin
 from millrace.streaming.horizon import HorizonDedup
+from tests.made_up import datasets, write_datasets
 from tests.support import Inbox, at, bag, frame
 
 # With these limits on a key's rows, no key, only the dominant key, and every key counts as hot.
@@ -19,8 +21,8 @@ GROUP_LIMITS = [1_000, 40, 0]
 
 
 def test_preceding_and_as_of_match_loops(spark):
-    rng = random.Random(1)
-    facts = [(rng.choice(["hot", "hot", "b", None]), rng.randrange(-20, 20), n, rng.choice([1, 5, None])) for n in range(150)]
+    rng, keys = random.Random(1), ["hot", "hot", "b", None]
+    facts = [(rng.choice(keys), rng.randrange(-20, 20), n, rng.choice([1, 5, None])) for n in range(150)]
     rows = frame(spark, facts, "key STRING, at BIGINT, id BIGINT, value BIGINT")
     measures = {"total": (F.sum, "value"), "highest": (F.max, "value")}
 
@@ -76,14 +78,14 @@ def sided(n_sides: int) -> tuple[Assembly, str, list[tuple]]:
     return assembly, schema, sorted(rows, key=repr)
 
 
-def one_to_one_by_loop(sides: list[str], rows: list[tuple]) -> tuple[Counter, Counter]:
+def one_to_one_by_loop(sides: list[str], rows: list[tuple], within: int = 10) -> tuple[Counter, Counter]:
     records, leftovers, waiting = Counter(), Counter(), {}
-    for row in sorted(rows, key=lambda row: (row[-1], sides.index(row[1]), [value or 0 for value in row[2:-1]])):
+    for row in sorted(rows, key=lambda row: (row[-1], sides.index(row[1]), [x for x in row[2:-1] if x is not None])):
         if row[0] is None:
             leftovers[(*row, "no_id")] += 1
             continue
         wait = waiting.setdefault(row[0], {})
-        if any((row[-1] - member[-1]).total_seconds() > 10 for member in wait.values()):
+        if any((row[-1] - member[-1]).total_seconds() > within for member in wait.values()):
             leftovers.update((*member, "expired") for member in wait.values())
             wait.clear()
         if wait.setdefault(row[1], row) is not row:
@@ -119,6 +121,18 @@ def test_three_streamed_sides_pair_up_one_to_one_across_restarts(spark, tmp_path
     assert stored == one_to_one_by_loop(list(assembly.own), rows)
 
 
+def test_the_three_sided_profile_job_matches_the_loop(spark, tmp_path):
+    feeds = {name: rows for name, rows in datasets(seed=1).items() if name.removesuffix("_feed") in ALL_SIDES}
+    tagged = {
+        (user, side, *(value if other == side else None for other in ALL_SIDES), time)
+        for side in ALL_SIDES
+        for user, value, time in feeds[f"{side}_feed"]
+    }
+    records, _ = one_to_one_by_loop(ALL_SIDES, list(tagged), within=30)
+    result = assemble_three_sides_once(spark, str(write_datasets(tmp_path, feeds)))
+    assert records and bag(result) == Counter((*record[:4], *record[-2:]) for record in records)
+
+
 def test_combinations_match_a_loop(spark):
     assembly, schema, rows = sided(3)
     choices = product(*([row for row in rows if row[1] == side and row[0] is not None] for side in assembly.own))
