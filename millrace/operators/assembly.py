@@ -193,7 +193,7 @@ class Assembly:
             F.struct(node(row, False).alias("node"), node(F.least(*of_side), True).alias("target")),
         )
         starts = nodes.groupBy(*self.keys).agg(node(F.min(row), True).alias("node"))
-        chain = follow_links(starts, waits.select(*self.keys, F.inline(links)), self.keys)
+        chain = follow_links(starts, waits.select(*self.keys, F.inline(links)), self.keys, F.col("node.row._at"))
 
         happened = waits.join(chain.where("node.starts_wait").select(*self.keys, "node.row"), [*self.keys, "row"])
         used = happened.select(*self.keys, F.explode("members").alias("row"))

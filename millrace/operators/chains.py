@@ -4,13 +4,21 @@ An ordinary key is small enough to be folded as one array. For a hot key, each r
 chosen next if it were chosen itself, and the chain from the key's first row is found by all tasks together.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.times import floor_div
+from millrace.operators.joins import with_keys
+from millrace.operators.ordered import balanced_blocks
 from millrace.session import materialize
 
+NODES_PER_STRETCH = 250_000
+
 Rule = Callable[[DataFrame], DataFrame]
 
 
@@ -24,20 +32,71 @@ def by_key_size(rows: DataFrame, keys: Sequence[str], max_group: int, small: Rul
     return small(rows.join(hot_keys, list(keys), "left_anti")).unionByName(hot(hot_rows))
 
 
-def follow_links(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def follow_links(starts: DataFrame, links: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
     """Return every ``node`` on the chains that lead from ``starts`` along the ``(node, target)`` rows of ``links``.
 
-    Each key has one start, a node has at most one target, and links form no cycle. Every pass doubles both the known
-    part of the chain and the distance that a link jumps, so a chain of n nodes takes log2(n) passes.
+    Each key has one start and each node one row, whose target is null at the end of a chain. Links form no cycle and
+    lead forward in the integer ``position``. Nodes are cut into stretches of bounded size along it. Each stretch works
+    out where a chain would leave it, the much shorter chain from stretch to stretch is followed, and each stretch
+    then fills in its own part.
     """
+    node, stretch = [*keys, "node"], [*keys, "block", "stretch"]
+    starts = materialize(starts.select(node), "starts")
+    blocks = links.select(*node, "target", balanced_blocks(links, position, F.xxhash64("node")).alias("block"))
+    number = F.row_number().over(Window.partitionBy(*keys, "block").orderBy("node"))
+    nodes = materialize(blocks.withColumn("stretch", floor_div(number, NODES_PER_STRETCH)), "links")
+
+    exits = _with_ids(nodes).groupBy(stretch).applyInArrow(_exits, nodes.schema).select(*node, "target")
+    exits = materialize(exits, "exits")
+    landings = exits.select(*keys, F.col("target").alias("node")).union(starts)
+    leaps = materialize(with_keys(exits, landings, node), "leaps")
+    if leaps.count() <= NODES_PER_STRETCH:
+        entries = _walk_in_groups(starts, leaps, node, keys)
+    else:
+        entries = _walk_by_doubling(starts, leaps, keys)
+    return _walk_in_groups(entries, nodes, node, stretch)
+
+
+def _walk_in_groups(entries: DataFrame, links: DataFrame, node: list[str], group: Sequence[str]) -> DataFrame:
+    """Follow the links from ``entries`` as far as they stay inside their group, which must be small."""
+    marked = links.join(entries.withColumn("entered", F.lit(True)), node, "left").fillna(False, "entered")
+    return _with_ids(marked).groupBy(*group).applyInArrow(_reached, marked.schema).select(node)
+
+
+def _walk_by_doubling(reached: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Follow chains of any size. Each pass doubles both the known part of a chain and the distance of a link."""
     node = [*keys, "node"]
-    reached = materialize(starts.select(node), "chain")
-    links = links.where(F.col("target").isNotNull()).select(*node, "target")
     while True:
-        links = materialize(links, "links")
+        links = materialize(links.dropna(subset="target"), "links")
         found = materialize(reached.join(links, node).select(*keys, F.col("target").alias("node")), "chain")
         if found.isEmpty():
             return reached
         reached = reached.union(found)
         onward = links.select(*keys, F.col("node").alias("target"), F.col("target").alias("onward"))
         links = links.join(onward, [*keys, "target"]).select(*node, F.col("onward").alias("target"))
+
+
+def _with_ids(links: DataFrame) -> DataFrame:
+    """Add flat stand-ins for the nodes, since Arrow cannot look structs up."""
+    return links.withColumns({"node_id": F.to_json("node"), "target_id": F.to_json("target")})
+
+
+def _jumps(links: pa.Table) -> Iterator[np.ndarray]:
+    """Yield the row that each row reaches in 1, 2, 4, ... steps, until all have come to their last one in the table."""
+    found = pc.index_in(links["target_id"], links["node_id"].combine_chunks()).fill_null(-1).to_numpy()
+    jump = np.where(found < 0, np.arange(len(found)), found)
+    yield jump
+    while not np.array_equal(onward := jump[jump], jump):
+        yield (jump := onward)
+
+
+def _exits(links: pa.Table) -> pa.Table:
+    *_, last = _jumps(links)
+    return links.drop_columns(["target", "node_id", "target_id"]).append_column("target", links["target"].take(last))
+
+
+def _reached(links: pa.Table) -> pa.Table:
+    reached = links["entered"].to_numpy().copy()
+    for jump in _jumps(links):
+        reached[jump[reached]] = True
+    return links.filter(reached).drop_columns(["node_id", "target_id"])

@@ -23,6 +23,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """Pass each distinct row of a stream once, however late its copies come; the state is 32 bytes a row.
 
     Spark's streaming deduplication sends every copy to one task, so copies are first thinned out where they are read.
+    The columns must not be nested.
     """
     thinned = stream.mapInArrow(_distinct_within_batches, stream.schema)
     marked = thinned.withColumn("_fingerprint", fingerprint(*stream.columns))

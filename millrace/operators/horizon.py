@@ -51,4 +51,5 @@ def _by_links(horizon: int, copies: DataFrame) -> DataFrame:
     at = F.col("node.at")
     probes = copies.withColumn("back", -(at + horizon + 1))
     links = as_of(probes, copies.withColumn("back", -at), ["key"], "back", target=(F.min, "node"))
-    return follow_links(copies.groupBy("key").agg(F.min("node").alias("node")), links, ["key"])
+    starts = copies.groupBy("key").agg(F.min("node").alias("node"))
+    return follow_links(starts, materialize(links, "links"), ["key"], at)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import floor_div
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.ordered import as_of, preceding
+from millrace.session import materialize
 
 PARTITION = ["topic", "partition_id"]
 READER = ["consumer", *PARTITION]
@@ -50,8 +51,10 @@ def replay_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     partitions = segments.groupBy(PARTITION).agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
     by_segment = _spread(ranges.join(partitions, PARTITION), _SEGMENT, "_segment")
     by_bin = _spread(by_segment.join(segments, [*PARTITION, "_segment"]), _BIN, "_bin")
+    # Once written, few ranges are seen to be few and are broadcast, which spares the log its shuffle.
+    by_bin = materialize(by_bin.drop("_segment"), "binned-ranges")
     binned_log = log.withColumn("_bin", floor_div("log_offset", _BIN))
-    return binned_log.join(by_bin, [*PARTITION, "_bin"]).where(_covers()).drop("_segment", "_bin")
+    return binned_log.join(by_bin, [*PARTITION, "_bin"]).where(_covers()).drop("_bin")
 
 
 def restart_positions(
@@ -79,13 +82,18 @@ def restart_positions(
 
 
 def unread_messages(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """Return, per ``consumer``, the messages from the ``restart_positions`` in ``starts`` to the end noted there."""
+    """Return, per ``consumer``, the messages from the ``restart_positions`` in ``starts`` to the end noted there.
+
+    Pass ``starts`` as a stored table: it has one row per consumer and partition, and when Spark sees that it is small
+    the log is filtered where it lies.
+    """
     backlog = starts.select(*READER, "start_offset", F.col("end_offset").alias("next_offset"))
-    return replay_ranges(log, backlog).select("consumer", *log.columns)
+    return log.join(backlog, PARTITION).where(_covers()).select("consumer", *log.columns)
 
 
 def with_pending_counts(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Add ``n_pending`` to ``restart_positions``: how many messages, not offsets, lie ahead."""
+    starts = materialize(starts, "starts")
     pending = unread_messages(log, starts).groupBy(READER).agg(F.count("*").alias("n_pending"))
     return starts.join(pending, READER, "left").fillna(0, "n_pending")
 

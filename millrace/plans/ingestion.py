@@ -146,7 +146,7 @@ def load_event_batches_database(spark: SparkSession, data_dir: str) -> DataFrame
     keys = ["consumer", "txid", "event_object"]
     table = DatabaseTable(spark, session_database(spark), "event_batches", keys, values=["event_type"])
     table.append_batches(events.withColumnRenamed("message", "event_object"), writer="consumer", number="txid")
-    return table.read(split_by="txid")
+    return table.read()
 
 
 LOAD_EVENT_BATCHES_DATABASE_SQL = f"""WITH {API_EVENTS_SQL}, {FINAL_RANGES_SQL}

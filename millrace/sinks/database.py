@@ -16,6 +16,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from millrace.arguments import require_at_least
 from millrace.session import materialize, scratch_folder
@@ -112,16 +113,20 @@ class DatabaseTable:
         noted = (F.col("load_writer") == batch.writer) & (F.col("load_batch") == batch.number)
         return not self._read(self._ledger).where(noted).isEmpty()
 
-    def read(self, split_by: str | None = None) -> DataFrame:
-        """Return the table's rows, read in parallel by ranges of the integer column ``split_by`` if one is given."""
-        splits = {}
-        if split_by:
-            column = _quoted([split_by])
-            span = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) span"
-            low, high = self._read(span).first()
-            if low is not None:
-                splits = {"column": split_by, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return self._read(self.name, **splits).select(self.columns)
+    def read(self) -> DataFrame:
+        """Return the table's rows, divided among the connections by their integer and text keys."""
+        whole = self._read(self.name)
+        terms = []
+        for key in self.keys:
+            if isinstance(whole.schema[key].dataType, IntegralType):
+                terms.append(_quoted([key]))
+            elif isinstance(whole.schema[key].dataType, StringType):
+                terms.append(f"LENGTH({_quoted([key])})")
+        if not terms:
+            return whole.select(self.columns)
+        total = " + ".join(f"COALESCE(ABS(MOD({term}, {self.connections})), 0)" for term in terms)
+        shares = [f"MOD({total}, {self.connections}) = {share}" for share in range(self.connections)]
+        return self._read(self.name, predicates=shares).select(self.columns)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Insert ``rows`` unless ``batch`` is already loaded; return the rows inserted."""
@@ -208,8 +213,10 @@ class DatabaseTable:
             writer = writer.option("createTableColumnTypes", declared)
         writer.jdbc(self.database.url, table, properties=dict(self.database.properties))
 
-    def _read(self, table: str, **splits: object) -> DataFrame:
-        return self.spark.read.jdbc(self.database.url, table, properties=dict(self.database.properties), **splits)
+    def _read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        # Without a fetch size some databases send a task its whole result at once.
+        properties = {"fetchsize": "1000", **self.database.properties}
+        return self.spark.read.jdbc(self.database.url, table, predicates=predicates, properties=properties)
 
     def _has_table(self, table: str) -> bool:
         connection = self.database.connect(self.spark)

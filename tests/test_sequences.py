@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators import chains
 from millrace.operators.assembly import Assembly
 from millrace.operators.horizon import mark_kept
 from millrace.operators.ordered import as_of, balanced_blocks, preceding
@@ -16,8 +17,12 @@ from millrace.streaming.horizon import HorizonDedup
 from tests.made_up import datasets, write_datasets
 from tests.support import Inbox, at, bag, frame
 
-# With these limits on a key's rows, no key, only the dominant key, and every key counts as hot.
-GROUP_LIMITS = [1_000, 40, 0]
+
+@pytest.fixture(params=[1_000, 40, 0], ids=["no hot key", "one hot key", "all keys hot, in tiny stretches"])
+def max_group(request, monkeypatch):
+    if request.param == 0:
+        monkeypatch.setattr(chains, "NODES_PER_STRETCH", 3)
+    return request.param
 
 
 def test_preceding_and_as_of_match_loops(spark):
@@ -38,7 +43,16 @@ def test_preceding_and_as_of_match_loops(spark):
     assert bag(answered) == Counter((key, time, *measured(key, (time + 1,).__gt__)) for key, time in probes)
 
 
-@pytest.mark.parametrize("max_group", GROUP_LIMITS)
+@pytest.mark.parametrize("nodes_per_stretch", [100, 250_000])
+def test_a_long_chain_is_followed_to_its_end(spark, monkeypatch, nodes_per_stretch):
+    monkeypatch.setattr(chains, "NODES_PER_STRETCH", nodes_per_stretch)
+    nodes = spark.range(30_000).select(F.lit("k").alias("key"), F.struct("id").alias("node"))
+    onward = F.col("node.id") + 7
+    links = nodes.withColumn("target", F.when(onward < 30_000, F.struct(onward.alias("id"))))
+    chain = chains.follow_links(nodes.where("node.id = 3"), links, ["key"], F.col("node.id"))
+    assert sorted(row.node.id for row in chain.collect()) == list(range(3, 30_000, 7))
+
+
 def test_horizon_dedup_matches_a_loop(spark, max_group):
     rng = random.Random(2)
     rows = sorted((at(rng.randrange(60) * 5), n, rng.choice(["hot", "hot", "hot", "", None])) for n in range(100))
@@ -101,7 +115,7 @@ def record_of(members: list[tuple]) -> tuple:
     return (members[0][0], *(member[2 + n] for n, member in enumerate(members)), *times, min(times), max(times))
 
 
-@pytest.mark.parametrize(("n_sides", "max_group"), list(product([2, 3], GROUP_LIMITS)))
+@pytest.mark.parametrize("n_sides", [2, 3])
 def test_one_to_one_matches_a_loop(spark, n_sides, max_group):
     assembly, schema, rows = sided(n_sides)
     records, leftovers = one_to_one_by_loop(list(assembly.own), rows)
