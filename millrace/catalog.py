@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from millrace.plans import audiences, consumers, events, extensions, ingestion, metrics, profiles, trending, words
 
@@ -14,7 +14,7 @@ FAMILIES = (ingestion, events, consumers, words, metrics, trending, profiles, au
 class NamedJob(NamedTuple):
     """A job, its family, and the DuckDB SQL for its result if there is any."""
 
-    run: Callable[[SparkSession, str], DataFrame]
+    run: Callable[..., DataFrame]
     family: str
     sql: str | None
 
@@ -23,6 +23,12 @@ class NamedJob(NamedTuple):
         """What the job is for, in one sentence."""
         return inspect.getdoc(self.run).splitlines()[0]
 
+    @property
+    def options(self) -> list[inspect.Parameter]:
+        """The job's keyword arguments, all of which have defaults."""
+        parameters = inspect.signature(self.run).parameters.values()
+        return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+
 
 def named_jobs() -> dict[str, NamedJob]:
     """Return every public function of the job families."""

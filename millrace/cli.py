@@ -1,12 +1,14 @@
 """The command line: ``python -m millrace ingest | tail | run | list``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from millrace.catalog import named_jobs
+from millrace.catalog import NamedJob, named_jobs
 from millrace.functions.times import TIME_UNITS
 from millrace.session import build_session, scratch_folder
 from millrace.settings import KEEP_RULES, SCOPES
@@ -17,6 +19,11 @@ from millrace.streaming.relay import CONSOLE, tail
 _LOG_HELP = "kafka://host:port, or the path of a Parquet archive of the log"
 _EVERY_HELP = "keep running, with a batch this often (such as '5 seconds'); by default stop once caught up"
 _LIMIT_HELP = "the most messages (Kafka) or files (archive) in a batch"
+_OPTION_HELP = {
+    "folder": "where the job keeps its tables and position, and goes on from them; by default it starts afresh",
+    "table": "the target's path, where the job also keeps its position; by default it starts afresh",
+    "settings_file": "a TOML file, which the other arguments override",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,8 +57,8 @@ def _tail(
     tail(spark, subscription, checkpoint, output, every).awaitTermination()
 
 
-def _run(job: str, data_dir: str, output: str | None) -> None:
-    result = named_jobs()[job].run(_session(), data_dir)
+def _run(job: NamedJob, data_dir: str, output: str | None, **options: object) -> None:
+    result = job.run(_session(), data_dir, **options)
     if output:
         result.write.parquet(output)
     else:
@@ -66,8 +73,17 @@ def _list() -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Jobs for event streams, on Spark.")
     commands = parser.add_subparsers(required=True)
+    _describe_ingest(commands.add_parser("ingest", help="stream a topic's JSON messages into a table, one row per key"))
+    _describe_tail(commands.add_parser("tail", help="show or store a log's messages as text"))
+    run = commands.add_parser("run", help="run a named job over a folder of datasets")
+    jobs = run.add_subparsers(required=True, metavar="job", help="see the list command")
+    for name, job in named_jobs().items():
+        _describe_job(jobs.add_parser(name, description=inspect.getdoc(job.run)), job)
+    commands.add_parser("list", help="list the named jobs").set_defaults(command=_list)
+    return parser
 
-    command = commands.add_parser("ingest", help="stream a topic's JSON messages into a table, one row per key")
+
+def _describe_ingest(command: argparse.ArgumentParser) -> None:
     command.set_defaults(command=_ingest)
     command.add_argument("--settings", dest="settings_file", help="a TOML file, which the other arguments override")
     command.add_argument("--log", help=_LOG_HELP)
@@ -80,13 +96,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--columns", nargs="+", help="the columns to store")
     command.add_argument("--keep", choices=KEEP_RULES, help="which message of a key is stored")
     command.add_argument("--scope", choices=SCOPES, help="where duplicates are removed")
+    command.add_argument("--remember", help="how long payloads are recognised, such as '2 days' (default: for ever)")
     command.add_argument("--start", choices=START_POSITIONS, help="where a new job begins (default: latest)")
     command.add_argument("--rewind", action="store_true", default=None, help="read again from the earliest offsets")
     command.add_argument("--time-unit", choices=TIME_UNITS, help="what /Date(n)/ counts")
     command.add_argument("--max-per-batch", type=int, help=_LIMIT_HELP)
     command.add_argument("--every", help=_EVERY_HELP)
 
-    command = commands.add_parser("tail", help="show or store a log's messages as text")
+
+def _describe_tail(command: argparse.ArgumentParser) -> None:
     command.set_defaults(command=_tail)
     command.add_argument("log", help=_LOG_HELP)
     command.add_argument("--topics", nargs="+", default=[], help="by default all")
@@ -96,11 +114,20 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--max-per-batch", type=int, help=_LIMIT_HELP)
     command.add_argument("--every", help=_EVERY_HELP)
 
-    command = commands.add_parser("run", help="run a named job over a folder of datasets")
-    command.set_defaults(command=_run)
-    command.add_argument("job", choices=named_jobs(), metavar="job", help="see the list command")
-    command.add_argument("data_dir")
-    command.add_argument("--output", help="a new Parquet folder for the result; by default its head is shown")
 
-    commands.add_parser("list", help="list the named jobs").set_defaults(command=_list)
-    return parser
+def _describe_job(command: argparse.ArgumentParser, job: NamedJob) -> None:
+    command.set_defaults(command=_run, job=job)
+    command.add_argument("data_dir", help="the folder that holds the datasets")
+    command.add_argument("--output", help="a new Parquet folder for the result; by default its head is shown")
+    for option in job.options:
+        hint = _OPTION_HELP.get(option.name) if option.default is None else "default: %(default)s"
+        flag = f"--{option.name.replace('_', '-')}"
+        command.add_argument(flag, default=option.default, help=hint, **_parsing_of(option.annotation))
+
+
+def _parsing_of(annotation: Any) -> dict[str, Any]:
+    """Say how to parse an option that is a flag, a sequence, or a plain value that may be optional."""
+    kind, *_ = get_args(annotation) or [annotation]
+    if kind is bool:
+        return {"action": "store_true"}
+    return {"type": kind, "nargs": "+" if get_origin(annotation) is Sequence else None}

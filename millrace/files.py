@@ -28,6 +28,9 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def remove_folder(self, folder: str) -> None:
+        self._hadoop.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -1,43 +1,51 @@
 """Typed reads of top-level JSON fields that give null, never an error, for whatever is damaged.
 
-Documents are parsed to Spark's variant type because it keeps the JSON type of each value: a string field must refuse
-the number 12, while an integer field must accept the string "12".
+A string field must refuse the number 12, and an integer field must accept 7.9 but not "7.9". Documents are therefore
+parsed to Spark's variant type, which keeps the JSON type of each value. Asking for that type costs more than parsing
+does, so fields are read as text, and the type is looked up only where the text leaves it in doubt.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+# Makes a field's value from its text and from the same field as a variant.
+FieldReader = Callable[[Column, Column], Column]
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly ``columns`` so that each is computed once per row.
-
-    Spark copies an ordinary column's expression into every later filter that mentions it. It does not do so with the
-    output of a generator, here one that yields exactly one row.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
+_DIGITS = r"\A[+-]?[0-9]+\z"
+# How JSON values other than strings look as text.
+_MAYBE_NO_STRING = r"\A(?:[{\[]|(?:true|false|-?Infinity|-?[0-9][0-9.E+-]*)\z)"
 
-def is_object(document: str, text: str) -> Column:
-    """Tell whether ``text``, which was parsed into ``document``, is a well-formed JSON object. Never null."""
-    return F.col(document).isNotNull() & F.col(text).rlike(r"\A\s*\{")
 
-
-def string_field(document: str, name: str) -> Column:
+def string_field(text: Column, variant: Column) -> Column:
     """Read a field that holds a JSON string."""
-    return F.when(_json_type(document, name) == "STRING", _field(document, name, "string"))
+    return F.when(~text.rlike(_MAYBE_NO_STRING) | (F.schema_of_variant(variant) == "STRING"), text)
 
 
-def integer_field(document: str, name: str) -> Column:
+def integer_field(text: Column, variant: Column) -> Column:
     """Read a field that holds a number (cut toward zero) or a string of digits with optional sign, within 32 bits."""
-    json_type = _json_type(document, name)
-    digits_only = _field(document, name, "string").rlike(r"\A[+-]?[0-9]+\z")
-    return F.when(~json_type.isin("STRING", "BOOLEAN") | digits_only, _field(document, name, "int"))
+    may_be_number = ~F.schema_of_variant(variant).isin("STRING", "BOOLEAN")
+    return F.when(text.rlike(_DIGITS), text.try_cast("int")).when(may_be_number, variant.try_cast("int"))
+
 
+def with_json_fields(rows: DataFrame, document: str, fields: Mapping[str, FieldReader], name: str) -> DataFrame:
+    """Add the struct ``name`` with the ``fields`` of the column ``document``; it is null unless that is an object."""
+    as_text = StructType([StructField(field, StringType()) for field in fields]).toDDL()
+    parsed = evaluate_once(rows, "_document", F.try_parse_json(document))
+    parsed = evaluate_once(parsed, "_texts", F.try_variant_get("_document", "$", as_text))
+    texts, values = F.col("_texts"), []
+    for field, read in fields.items():
+        variant = F.try_variant_get("_document", f'$["{field}"]', "variant")
+        values.append(read(texts[field], variant).alias(field))
+    return evaluate_once(parsed, name, F.when(texts.isNotNull(), F.struct(*values))).drop("_document", "_texts")
 
-def _field(document: str, name: str, data_type: str) -> Column:
-    return F.try_variant_get(document, f'$["{name}"]', data_type)
 
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
 
-def _json_type(document: str, name: str) -> Column:
-    return F.schema_of_variant(_field(document, name, "variant"))
+    Spark copies an ordinary column's expression into every later filter that mentions it. It does not do so with the
+    output of a generator, here one that yields exactly one row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))

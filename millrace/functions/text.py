@@ -1,12 +1,17 @@
 """Bytes to text, text to words, and values to fingerprints."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_one_of
 
 DIALECTS = ("keep_empty", "drop_trailing", "white_space")
 
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS}
+
 
 def utf8_text(data: str) -> Column:
     """Read the binary column ``data`` as UTF-8; malformed sequences become U+FFFD and null stays null."""
@@ -28,11 +33,11 @@ def words(text: str, dialect: str = "drop_trailing") -> Column:
     return F.when(only_spaces, F.array()).otherwise(F.split(F.rtrim(text), " "))
 
 
-def fingerprint(*columns: str) -> Column:
+def fingerprint(rows: DataFrame, columns: Sequence[str]) -> Column:
     """Return 32 bytes (SHA-256) that stand in for the values of ``columns`` in shuffles and in stream state."""
-    to_the_microsecond = {
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    }
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), to_the_microsecond), 256))
+    if [kind for _, kind in rows.select(*columns).dtypes] == ["string"]:
+        # One text needs no encoding. Null becomes a byte that UTF-8 never uses.
+        content = F.coalesce(F.col(columns[0]).cast("binary"), F.lit(b"\xff"))
+    else:
+        content = F.to_json(F.struct(*columns), _EXACT_TIMES)
+    return F.unhex(F.sha2(content, 256))

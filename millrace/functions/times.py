@@ -51,5 +51,6 @@ def wrapped_date(text: Column, unit: str = "seconds") -> Column:
     """
     require_one_of(TIME_UNITS, unit=unit)
     number = F.regexp_extract(text, r"(?s)\A.*\(([0-9]+)", 1).try_cast("bigint")
-    in_range = number < _END_OF_YEAR_9999 * TIME_UNITS[unit]
-    return F.timestamp_micros(F.when(in_range, number) * (MICROS_PER_SECOND // TIME_UNITS[unit]))
+    too_late = F.lit(_END_OF_YEAR_9999 * TIME_UNITS[unit])
+    in_range = F.nullif(F.least(number, too_late), too_late)
+    return F.timestamp_micros(in_range * (MICROS_PER_SECOND // TIME_UNITS[unit]))

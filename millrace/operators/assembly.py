@@ -9,9 +9,9 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from millrace.arguments import require_at_least
 from millrace.functions.times import MICROS_PER_SECOND, floor_div
-from millrace.operators.chains import by_key_size, follow_links
+from millrace.operators.chains import NODES_PER_STRETCH, by_key_size, follow_links, number_rows
 from millrace.operators.counts import count_by_key
-from millrace.operators.ordered import as_of, balanced_blocks, preceding
+from millrace.operators.ordered import preceding
 from millrace.session import materialize
 
 MAX_GROUP = 20_000
@@ -168,38 +168,29 @@ class Assembly:
     def _by_links(self, nodes: DataFrame) -> DataFrame:
         """Work out for every row what would happen if it started a wait, then follow the waits that do happen.
 
-        A complete wait links to its last row, which links on to the row that follows it. An incomplete one links to
-        the first row after its deadline.
+        A complete wait links to the row after its last member, and an incomplete one to the first after its deadline.
         """
-        row, at = F.col("row"), F.col("row._at")
-        deadline = at + self.within_micros
-        of_side = {f"next_{number}": F.when(row["_side"] == number, row) for number in range(1, len(self.own) + 1)}
-        probes = nodes.withColumn("back", -(deadline + 1))
-        waits = as_of(probes, nodes.withColumn("back", -at), self.keys, "back", after_deadline=(F.min, row))
+        node, side = F.col("node"), F.col("row._side")
+        numbered = materialize(number_rows(nodes, self.keys, self.within_micros), "numbered-sides")
+        of_side = {f"next_{number}": F.when(side == number, node) for number in range(1, len(self.own) + 1)}
         nearest = {name: (F.min, value) for name, value in of_side.items()}
-        waits = preceding(waits, self.keys, [row.desc()], balanced_blocks(nodes, -at), **nearest)
+        waits = preceding(numbered, self.keys, [-node], floor_div(-node, NODES_PER_STRETCH), **nearest)
         candidates = F.array(*(F.coalesce(value, name) for name, value in of_side.items()))
-        in_time = F.filter(candidates, lambda member: member["_at"] <= deadline)
-        waits = materialize(waits.withColumn("members", in_time), "waits")
-
-        def node(member: Column, starts_wait: bool) -> Column:
-            return F.when(member.isNotNull(), F.struct(member.alias("row"), F.lit(starts_wait).alias("starts_wait")))
+        waits = waits.withColumn("members", F.filter(candidates, lambda member: member < F.col("beyond")))
 
         complete = F.size("members") == len(self.own)
-        last_member, next_wait = node(F.array_max("members"), False), node(F.col("after_deadline"), True)
-        after_wait = F.when(complete, last_member).otherwise(next_wait)
-        links = F.array(
-            F.struct(node(row, True).alias("node"), after_wait.alias("target")),
-            F.struct(node(row, False).alias("node"), node(F.least(*of_side), True).alias("target")),
+        target = F.when(complete, F.array_max("members") + 1).otherwise(F.col("beyond"))
+        happened = follow_links(waits.select(*self.keys, "node", "members", target.alias("target")), self.keys)
+        seats = happened.select(*self.keys, node.alias("wait"), complete.alias("complete"), "members")
+        seats = seats.withColumn("node", F.explode("members")).drop("members")
+
+        reason = F.when(F.col("wait").isNull(), "same_side").when(~F.col("complete"), "expired")
+        return (
+            numbered.join(seats, [*self.keys, "node"], "left")
+            .groupBy(F.coalesce("wait", "node"), *self.keys, reason.alias("reason"))
+            .agg(F.collect_list("row").alias("members"))
+            .select(*self.keys, "members", "reason")
         )
-        starts = nodes.groupBy(*self.keys).agg(node(F.min(row), True).alias("node"))
-        chain = follow_links(starts, waits.select(*self.keys, F.inline(links)), self.keys, F.col("node.row._at"))
-
-        happened = waits.join(chain.where("node.starts_wait").select(*self.keys, "node.row"), [*self.keys, "row"])
-        used = happened.select(*self.keys, F.explode("members").alias("row"))
-        refused = nodes.join(used, [*self.keys, "row"], "left_anti")
-        outcomes = happened.select(*self.keys, "members", F.when(~complete, "expired").alias("reason"))
-        return outcomes.unionByName(self._set_aside(refused, "same_side"))
 
 
 def duplicate_sides(assembly: Assembly, rows: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def throughput(rows: DataFrame, keys: Sequence[str], time: str, every: int = 5)
 def duplicate_audit(events: DataFrame) -> DataFrame:
     """Count, per hour of ``arrived_at``, the texts (``message``) seen, kept, suppressed and without ``event_type``."""
     hour = slot_start("arrived_at", HOUR).alias("hour_start")
-    copies = events.groupBy(fingerprint("message").alias("text"), hour).agg(
+    copies = events.groupBy(fingerprint(events, ["message"]).alias("text"), hour).agg(
         F.count("*").alias("seen"), F.count_if(F.col("event_type").isNull()).alias("parse_errors")
     )
     # However often a text is resent, it has only one row per hour by now.

@@ -1,102 +1,115 @@
 """Rules that must take a key's rows one after the other, such as "keep a row, then ignore the next ten minutes".
 
-An ordinary key is small enough to be folded as one array. For a hot key, each row instead says which row would be
-chosen next if it were chosen itself, and the chain from the key's first row is found by all tasks together.
+An ordinary key is small enough to be folded as one array. A hot key is not. Its rows are numbered instead, each says
+which row would be chosen next if it were chosen itself, and all tasks together follow the chain from the first row.
+
+Rows come as their keys and a struct ``row``, which sorts them and starts with ``_at``, their time as an integer.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
-from millrace.operators.joins import with_keys
-from millrace.operators.ordered import balanced_blocks
+from millrace.operators.ordered import balanced_blocks, preceding
 from millrace.session import materialize
 
-NODES_PER_STRETCH = 250_000
+NODES_PER_STRETCH = 100_000
 
 Rule = Callable[[DataFrame], DataFrame]
 
 
 def by_key_size(rows: DataFrame, keys: Sequence[str], max_group: int, small: Rule, hot: Rule) -> DataFrame:
-    """Apply ``small`` to the (non-null) keys with at most ``max_group`` rows and ``hot`` to the others."""
-    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > max_group).select(*keys)
-    if hot_keys.isEmpty():
+    """Apply ``hot`` to the keys with more than ``max_group`` rows, and to any that share their hash; else ``small``."""
+    key_hash = F.xxhash64(*keys)
+    sizes = rows.groupBy(key_hash.alias("_hot")).count()
+    hot_hashes = materialize(sizes.where(F.col("count") > max_group).select("_hot"), "hot-keys")
+    if hot_hashes.isEmpty():
         return small(rows)
-    hot_keys = materialize(hot_keys, "hot-keys")
-    hot_rows = materialize(rows.join(hot_keys, list(keys), "left_semi"), "hot-rows")
-    return small(rows.join(hot_keys, list(keys), "left_anti")).unionByName(hot(hot_rows))
+    is_hot = key_hash == F.col("_hot")
+    hot_rows = materialize(rows.join(hot_hashes, is_hot, "left_semi"), "hot-rows")
+    return small(rows.join(hot_hashes, is_hot, "left_anti")).unionByName(hot(hot_rows))
 
 
-def follow_links(starts: DataFrame, links: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
-    """Return every ``node`` on the chains that lead from ``starts`` along the ``(node, target)`` rows of ``links``.
+def number_rows(rows: DataFrame, keys: Sequence[str], within: int) -> DataFrame:
+    """Add ``node``, which numbers a key's rows from 0, and ``beyond``, the first node more than ``within`` later.
 
-    Each key has one start and each node one row, whose target is null at the end of a chain. Links form no cycle and
-    lead forward in the integer ``position``. Nodes are cut into stretches of bounded size along it. Each stretch works
-    out where a chain would leave it, the much shorter chain from stretch to stretch is followed, and each stretch
-    then fills in its own part.
+    Every row is put on a timeline twice, at its arrival and at its deadline. Deadlines come in the order of their
+    rows, so at a deadline the earlier deadlines give the node, and the arrivals so far give the first one beyond.
     """
-    node, stretch = [*keys, "node"], [*keys, "block", "stretch"]
-    starts = materialize(starts.select(node), "starts")
-    blocks = links.select(*node, "target", balanced_blocks(links, position, F.xxhash64("node")).alias("block"))
-    number = F.row_number().over(Window.partitionBy(*keys, "block").orderBy("node"))
-    nodes = materialize(blocks.withColumn("stretch", floor_div(number, NODES_PER_STRETCH)), "links")
-
-    exits = _with_ids(nodes).groupBy(stretch).applyInArrow(_exits, nodes.schema).select(*node, "target")
-    exits = materialize(exits, "exits")
-    landings = exits.select(*keys, F.col("target").alias("node")).union(starts)
-    leaps = materialize(with_keys(exits, landings, node), "leaps")
+    moments = rows.select(*keys, "row", F.explode(F.lit([0, 1])).alias("is_deadline"))
+    moments = moments.withColumn("moment", F.col("row._at") + F.col("is_deadline") * F.lit(within).cast("bigint"))
+    counts = {"node": (F.sum, "is_deadline"), "beyond": (F.sum, 1 - F.col("is_deadline"))}
+    counted = preceding(moments, keys, ["moment", "is_deadline", "row"], balanced_blocks(moments, "moment"), **counts)
+    return counted.where(F.col("is_deadline") == 1).select(*keys, "row", "node", "beyond").fillna(0, "node")
+
+
+def follow_links(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows of ``links`` on the chain that leads from each (non-null) key's ``node`` 0 along ``target``.
+
+    Nodes are distinct integers. A target is greater than its node, and a chain ends at a target that is no node.
+    Nodes are cut into stretches of bounded size. Each stretch works out where a chain would leave it, the much
+    shorter chain from stretch to stretch is followed, and each stretch then fills in its own part.
+    """
+    node, stretch = [*keys, "node"], [*keys, "stretch"]
+    links = materialize(links, "links")
+    steps = links.select(*node, "target", floor_div("node", NODES_PER_STRETCH).alias("stretch"))
+    starts = steps.where(F.col("node") == 0).select(node)
+
+    crossings = steps.where(floor_div("target", NODES_PER_STRETCH) > F.col("stretch"))
+    landings = starts.union(crossings.select(*keys, "target")).distinct()
+    exits = steps.groupBy(stretch).applyInArrow(_exits, steps.schema).drop("stretch")
+    leaps = materialize(exits.join(landings, node, "left_semi"), "leaps")
     if leaps.count() <= NODES_PER_STRETCH:
         entries = _walk_in_groups(starts, leaps, node, keys)
     else:
         entries = _walk_by_doubling(starts, leaps, keys)
-    return _walk_in_groups(entries, nodes, node, stretch)
+    return links.join(_walk_in_groups(entries, steps, node, stretch), node, "left_semi")
 
 
 def _walk_in_groups(entries: DataFrame, links: DataFrame, node: list[str], group: Sequence[str]) -> DataFrame:
     """Follow the links from ``entries`` as far as they stay inside their group, which must be small."""
     marked = links.join(entries.withColumn("entered", F.lit(True)), node, "left").fillna(False, "entered")
-    return _with_ids(marked).groupBy(*group).applyInArrow(_reached, marked.schema).select(node)
+    return marked.groupBy(*group).applyInArrow(_reached, marked.schema).select(node)
 
 
 def _walk_by_doubling(reached: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Follow chains of any size. Each pass doubles both the known part of a chain and the distance of a link."""
     node = [*keys, "node"]
     while True:
-        links = materialize(links.dropna(subset="target"), "links")
         found = materialize(reached.join(links, node).select(*keys, F.col("target").alias("node")), "chain")
         if found.isEmpty():
             return reached
         reached = reached.union(found)
         onward = links.select(*keys, F.col("node").alias("target"), F.col("target").alias("onward"))
-        links = links.join(onward, [*keys, "target"]).select(*node, F.col("onward").alias("target"))
-
-
-def _with_ids(links: DataFrame) -> DataFrame:
-    """Add flat stand-ins for the nodes, since Arrow cannot look structs up."""
-    return links.withColumns({"node_id": F.to_json("node"), "target_id": F.to_json("target")})
+        doubled = links.join(onward, [*keys, "target"]).select(*node, F.col("onward").alias("target"))
+        links = materialize(doubled, "links")
 
 
 def _jumps(links: pa.Table) -> Iterator[np.ndarray]:
-    """Yield the row that each row reaches in 1, 2, 4, ... steps, until all have come to their last one in the table."""
-    found = pc.index_in(links["target_id"], links["node_id"].combine_chunks()).fill_null(-1).to_numpy()
-    jump = np.where(found < 0, np.arange(len(found)), found)
+    """Yield the row that each of the sorted rows reaches in 1, 2, 4, ... steps, until none gets further in them."""
+    nodes, targets = links["node"].to_numpy(), links["target"].to_numpy()
+    found = np.searchsorted(nodes, targets)
+    jump = np.where(nodes.take(found, mode="clip") == targets, found, np.arange(len(nodes)))
     yield jump
     while not np.array_equal(onward := jump[jump], jump):
         yield (jump := onward)
 
 
 def _exits(links: pa.Table) -> pa.Table:
+    """Replace each target by the first one outside the table that the chain comes to."""
+    links = links.sort_by("node")
     *_, last = _jumps(links)
-    return links.drop_columns(["target", "node_id", "target_id"]).append_column("target", links["target"].take(last))
+    return links.drop_columns("target").append_column("target", links["target"].take(last))
 
 
 def _reached(links: pa.Table) -> pa.Table:
+    """Keep the rows that the ``entered`` ones lead to, and these themselves."""
+    links = links.sort_by("node")
     reached = links["entered"].to_numpy().copy()
     for jump in _jumps(links):
         reached[jump[reached]] = True
-    return links.filter(reached).drop_columns(["node_id", "target_id"])
+    return links.filter(reached)

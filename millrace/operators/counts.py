@@ -91,9 +91,9 @@ def number_copies(counted: DataFrame) -> DataFrame:
 def count_changes(batch_counts: DataFrame, key: str, start: DataFrame | None = None) -> DataFrame:
     """Turn counts ``n`` per ``(txid, key)`` into cumulative ones, with ``prev_n``, which is null the first time.
 
-    ``start`` holds each key's count ``n`` before these batches.
+    ``start`` holds each key's count ``n`` before these batches. However frequent a key is, it has one row per batch.
     """
-    totals = running_total(batch_counts, [key], ["txid"], floor_div("txid", BATCHES_PER_BLOCK), F.col("n"), "total")
+    totals = batch_counts.withColumn("total", F.sum("n").over(Window.partitionBy(key).orderBy("txid")))
     total = F.col("total")
     if start is not None:
         totals = lookup(totals, start.select(key, F.col("n").alias("start")), [key])

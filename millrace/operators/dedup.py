@@ -1,9 +1,9 @@
 """One row per key. Copies are reduced inside each task first, so a dominant key barely reaches the shuffle."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import fingerprint
@@ -11,31 +11,41 @@ from millrace.functions.text import fingerprint
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's first row by the ``order`` columns. Works on tables and, in update mode, on streams."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, last=False)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row by the ``order`` columns. Works on tables and, in update mode, on streams."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, last=True)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
+def first_sightings(stream: DataFrame, identity: Sequence[str] | None = None, remember: str | None = None) -> DataFrame:
     """Pass each distinct row of a stream once, however late its copies come; the state is 32 bytes a row.
 
+    If some columns follow from the others, name those others as ``identity``. No column may be nested.
+
+    With ``remember`` ("2 days") the state is bounded: a row may be forgotten, and pass again, that long after it was
+    processed. As that is measured by the clock and not by the data, no row is ever dropped for being late.
+
     Spark's streaming deduplication sends every copy to one task, so copies are first thinned out where they are read.
-    The columns must not be nested.
     """
     thinned = stream.mapInArrow(_distinct_within_batches, stream.schema)
-    marked = thinned.withColumn("_fingerprint", fingerprint(*stream.columns))
-    return marked.dropDuplicates(["_fingerprint"]).drop("_fingerprint")
-
-
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_picked"))
-    return picked.select(*keys, "_picked.*").select(rows.columns)
+    marked = thinned.withColumn("_fingerprint", fingerprint(stream, identity or stream.columns))
+    if remember is None:
+        return marked.dropDuplicates(["_fingerprint"]).select(stream.columns)
+    timed = marked.withColumn("_processed_at", F.current_timestamp()).withWatermark("_processed_at", remember)
+    return timed.dropDuplicatesWithinWatermark(["_fingerprint"]).select(stream.columns)
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool) -> DataFrame:
+    if rows.isStreaming:
+        pick = F.max_by if last else F.min_by
+        picked = rows.groupBy(*keys).agg(pick(F.struct(*rows.drop(*keys).columns), F.struct(*order)).alias("_picked"))
+        return picked.select(*keys, "_picked.*").select(rows.columns)
+    # Spark turns this filter into a limit per key that every task applies before the shuffle. That takes a sort, which
+    # a leading hash makes fast whatever the keys are.
+    in_order = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc if last else F.asc, order))
+    return rows.withColumn("_number", F.row_number().over(in_order)).where(F.col("_number") == 1).drop("_number")
 
 
 def _distinct_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,15 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.functions.text import fingerprint
 from millrace.functions.times import MICROS_PER_SECOND
-from millrace.operators.chains import by_key_size, follow_links
-from millrace.operators.ordered import as_of
-from millrace.session import materialize
+from millrace.operators.chains import by_key_size, follow_links, number_rows
 
 MAX_GROUP = 100_000
 
@@ -26,30 +24,34 @@ def mark_kept(
     """
     require_at_least(0, seconds=seconds)
     horizon = seconds * MICROS_PER_SECOND
-    position = F.struct(F.unix_micros(time).alias("at"), *ties)
-    copies = materialize(rows.select(fingerprint(*keys).alias("key"), position.alias("node")), "copies")
-    kept = by_key_size(copies, ["key"], max_group, partial(_by_fold, horizon), partial(_by_links, horizon))
-    marks = kept.select(F.col("node").alias("_position"), F.lit(True).alias("kept"))
-    marked = rows.withColumn("_position", position).join(marks, "_position", "left")
-    return marked.select(*rows.columns, F.col("kept").isNotNull().alias("kept"))
-
-
-def _by_fold(horizon: int, copies: DataFrame) -> DataFrame:
-    groups = copies.groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    kept = F.aggregate(
-        "nodes",
-        F.array(F.get("nodes", 0)),
-        lambda so_far, node: F.when(
-            node["at"] - F.element_at(so_far, -1)["at"] > horizon, F.array_append(so_far, node)
-        ).otherwise(so_far),
-    )
-    return groups.select("key", F.explode(kept).alias("node"))
-
-
-def _by_links(horizon: int, copies: DataFrame) -> DataFrame:
-    # With time negated, "the first copy beyond my horizon" is an as-of lookup.
-    at = F.col("node.at")
-    probes = copies.withColumn("back", -(at + horizon + 1))
-    links = as_of(probes, copies.withColumn("back", -at), ["key"], "back", target=(F.min, "node"))
-    starts = copies.groupBy("key").agg(F.min("node").alias("node"))
-    return follow_links(starts, materialize(links, "links"), ["key"], at)
+    row = F.struct(F.unix_micros(time).alias("_at"), *ties, *rows.drop(*keys, *ties).columns)
+    copies = rows.select(*keys, row.alias("row"))
+    marked = by_key_size(copies, keys, max_group, partial(_by_fold, keys, horizon), partial(_by_links, keys, horizon))
+    return marked.select(*keys, "row.*", "kept").select(*rows.columns, "kept")
+
+
+def _by_fold(keys: Sequence[str], horizon: int, copies: DataFrame) -> DataFrame:
+    """Walk through each key's copies as one array, noting the indexes of those that are kept."""
+    indexes = F.sequence(F.lit(0), F.size("rows") - 1)
+
+    def note_if_kept(so_far: Column, index: Column) -> Column:
+        since_last = F.get("rows", index)["_at"] - F.get("rows", F.element_at(so_far, -1))["_at"]
+        return F.when(since_last > horizon, F.array_append(so_far, index)).otherwise(so_far)
+
+    def verdicts(chosen: Column | str, kept: bool) -> Column:
+        return F.transform(chosen, lambda index: F.struct(F.get("rows", index).alias("row"), F.lit(kept).alias("kept")))
+
+    # Collecting sorts by the grouping columns, which is much faster when a number leads them than when a text does.
+    groups = copies.groupBy(F.xxhash64(*keys), *keys).agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    groups = groups.withColumn("chosen", F.aggregate(indexes, F.array(F.lit(0)), note_if_kept))
+    judged = F.concat(verdicts("chosen", True), verdicts(F.array_except(indexes, "chosen"), False))
+    return groups.select(*keys, F.inline(judged))
+
+
+def _by_links(keys: Sequence[str], horizon: int, copies: DataFrame) -> DataFrame:
+    """Link the first copy of each instant to the first one beyond its horizon; those on the chain are kept."""
+    copies = copies.withColumn("_key", fingerprint(copies, keys))
+    instants = copies.groupBy("row._at", "_key").agg(F.min("row").alias("row"))
+    links = number_rows(instants, ["_key"], horizon).withColumnRenamed("beyond", "target")
+    kept = follow_links(links, ["_key"]).select("_key", "row", F.lit(True).alias("kept"))
+    return copies.join(kept, ["_key", "row"], "left").select(*keys, "row", F.col("kept").isNotNull().alias("kept"))

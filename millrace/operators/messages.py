@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_fields import evaluate_once, integer_field, is_object, string_field
+from millrace.functions.json_fields import evaluate_once, integer_field, string_field, with_json_fields
 from millrace.functions.text import utf8_text
 from millrace.functions.times import wrapped_date
 
@@ -19,6 +19,7 @@ _API_FIELDS = {
     "eventType": string_field,
     "timestamp": string_field,
 }
+_PAGE_VIEW_FIELDS = {"time": integer_field, "userid": integer_field, "pagename": string_field}
 
 
 def decode_messages(log: DataFrame) -> DataFrame:
@@ -35,13 +36,14 @@ def decode_keyed_messages(log: DataFrame) -> DataFrame:
 
 def extract_event_types(messages: DataFrame) -> DataFrame:
     """Add ``event_type``, the JSON string ``eventType`` of ``message``, or null."""
-    return _parsed(messages).select(*messages.columns, string_field("_json", "eventType").alias("event_type"))
+    parsed = with_json_fields(messages, "message", {"eventType": string_field}, "_json")
+    return parsed.withColumn("event_type", F.col("_json.eventType")).drop("_json")
 
 
 def extract_user_ids(messages: DataFrame) -> DataFrame:
     """Add ``user_id``, the JSON integer ``userId`` of ``message``, or -1."""
-    user_id = F.coalesce(integer_field("_json", "userId"), F.lit(UNKNOWN_ID))
-    return _parsed(messages).select(*messages.columns, user_id.alias("user_id"))
+    parsed = with_json_fields(messages, "message", {"userId": integer_field}, "_json")
+    return parsed.withColumn("user_id", F.coalesce("_json.userId", F.lit(UNKNOWN_ID))).drop("_json")
 
 
 def extract_api_events(messages: DataFrame, time_unit: str = "seconds") -> DataFrame:
@@ -51,24 +53,22 @@ def extract_api_events(messages: DataFrame, time_unit: str = "seconds") -> DataF
     ``failure`` says where reading stopped: ``not_json``, the JSON field's name, ``date`` if the timestamp holds no
     usable instant, or null if all went well.
     """
-    reads = {f"_{name}": read("_json", name) for name, read in _API_FIELDS.items()}
-    values, failures, readable_so_far = {}, [], F.lit(True)
+    json = F.col("_json")
+    values, failure, readable_so_far = {}, F.when(json.isNull(), "not_json"), F.lit(True)
     for name in _API_FIELDS:
-        field = F.col(f"_{name}")
-        values[name] = F.when(readable_so_far, field)
-        failures.append(F.when(field.isNull(), name))
-        readable_so_far &= field.isNotNull()
-    events = evaluate_once(_parsed(messages), **reads).withColumns(
+        values[name] = F.when(readable_so_far, json[name])
+        failure = failure.when(json[name].isNull(), name)
+        readable_so_far &= json[name].isNotNull()
+    events = with_json_fields(messages, "message", _API_FIELDS, "_json").withColumns(
         {
             "user_id": F.coalesce(values["userId"], F.lit(UNKNOWN_ID)),
             "app_session_id": values["appSessionId"],
             "event_id": F.coalesce(values["eventId"], F.lit(UNKNOWN_ID)),
             "event_type": values["eventType"],
-            "event_time": wrapped_date(values["timestamp"], time_unit),
         }
     )
-    failure = F.when(is_object("_json", "message"), F.coalesce(*failures, F.lit("date"))).otherwise("not_json")
-    return events.withColumn("failure", F.when(F.col("event_time").isNull(), failure)).drop("_json", *reads)
+    events = evaluate_once(events, "event_time", wrapped_date(values["timestamp"], time_unit))
+    return events.withColumn("failure", failure.when(F.col("event_time").isNull(), "date")).drop("_json")
 
 
 def extract_page_views(messages: DataFrame) -> DataFrame:
@@ -77,24 +77,21 @@ def extract_page_views(messages: DataFrame) -> DataFrame:
     A view needs an integer ``time`` and a string ``pagename``; otherwise the reason is ``not_json``, ``bad_time`` or
     ``bad_pagename``. Without a readable ``userid`` the visitor is ``anonymous``.
     """
-    fields = evaluate_once(
-        _parsed(messages),
-        view_second=integer_field("_json", "time"),
-        visitor=F.coalesce(integer_field("_json", "userid").cast("string"), F.lit(ANONYMOUS)),
-        page_name=string_field("_json", "pagename"),
-    )
+    json = F.col("_json")
     reason = (
-        F.when(F.col("view_second").isNotNull(), F.when(F.col("page_name").isNull(), "bad_pagename"))
-        .when(is_object("_json", "message"), "bad_time")
-        .otherwise("not_json")
+        F.when(json.isNull(), "not_json")
+        .when(json["time"].isNull(), "bad_time")
+        .when(json["pagename"].isNull(), "bad_pagename")
+    )
+    return with_json_fields(messages, "message", _PAGE_VIEW_FIELDS, "_json").select(
+        *messages.columns,
+        json["time"].alias("view_second"),
+        F.coalesce(json["userid"].cast("string"), F.lit(ANONYMOUS)).alias("visitor"),
+        json["pagename"].alias("page_name"),
+        reason.alias("reason"),
     )
-    return fields.withColumn("reason", reason).drop("_json")
 
 
 def valid_page_views(messages: DataFrame) -> DataFrame:
     """Keep the messages that are valid page views, with their typed fields."""
     return extract_page_views(messages).where(F.col("reason").isNull()).drop("reason")
-
-
-def _parsed(messages: DataFrame) -> DataFrame:
-    return evaluate_once(messages, _json=F.try_parse_json("message"))

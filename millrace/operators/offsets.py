@@ -4,7 +4,7 @@
 (``txid``) and ``attempt``, the offsets from ``start_offset`` (included) to ``next_offset`` (excluded) that were read.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
@@ -15,8 +15,11 @@ from millrace.session import materialize
 PARTITION = ["topic", "partition_id"]
 READER = ["consumer", *PARTITION]
 
+# Widths in offsets: of the cells in which ranges meet messages, of those in which the log's extent is noted, and of
+# those that one task scans in order.
 _BIN = 1 << 8
 _SEGMENT = 1 << 22
+_OFFSETS_PER_BLOCK = 1 << 18
 _LOWEST_OFFSET = -(1 << 63)
 
 
@@ -27,10 +30,17 @@ def log_bounds(log: DataFrame) -> DataFrame:
     )
 
 
+def log_gaps(log: DataFrame) -> DataFrame:
+    """Return the ranges of offsets, between a partition's first and last message, that hold no message."""
+    block = floor_div("log_offset", _OFFSETS_PER_BLOCK)
+    scanned = preceding(log, PARTITION, ["log_offset"], block, previous=(F.max, "log_offset"))
+    start, end = F.col("previous") + 1, F.col("log_offset")
+    return scanned.where(start < end).select(*PARTITION, start.alias("start_offset"), end.alias("next_offset"))
+
+
 def final_ranges(ranges: DataFrame) -> DataFrame:
     """Keep the last attempt at each batch in each partition."""
-    needed = ranges.select(*READER, "txid", "attempt", "start_offset", "next_offset", "saved_at")
-    return latest_per_key(needed, [*READER, "txid"], ["attempt"])
+    return latest_per_key(ranges, [*READER, "txid"], ["attempt"])
 
 
 def saved_positions(ranges: DataFrame) -> DataFrame:
@@ -145,6 +155,22 @@ def retry_drift(log: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def handovers(ranges: DataFrame) -> DataFrame:
+    """Find the final ranges whose ``deployment`` or ``broker`` is not that of the reader's batch before.
+
+    A reader has one final range per batch, however many messages its partition holds.
+    """
+    in_order = Window.partitionBy(READER).orderBy("txid")
+    changes = {f"new_{name}": ~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in ("deployment", "broker")}
+    compared = final_ranges(ranges).withColumns(
+        {**changes, "jump": F.col("start_offset") - F.lag("next_offset").over(in_order)}
+    )
+    jump = F.col("jump")
+    outcome = F.when(jump == 0, "resumed").when(jump > 0, "skipped").otherwise("rewound")
+    taken_over = compared.where(jump.isNotNull() & (F.col("new_deployment") | F.col("new_broker")))
+    return taken_over.select(*READER, "txid", *changes, "jump", outcome.alias("outcome"))
+
+
 def coverage_spans(ranges: DataFrame) -> DataFrame:
     """Cut everything below a consumer's highest position into disjoint ranges, each with its ``times_read``.
 

@@ -5,6 +5,7 @@ A window over a key sorts all of the key's rows in one place. Here the order is
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,22 +24,40 @@ Measure = tuple[Callable[[Column | str], Column], Column | str]
 _JOIN_STRETCHES = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
-def balanced_blocks(rows: DataFrame, *order: Column | str) -> Column:
+def balanced_blocks(rows: DataFrame, *order: Column | str, only_hot: Sequence[str] = ()) -> Column:
     """Return a block number that never falls as the integer ``order`` values rise and cuts ``rows`` about evenly.
 
-    The cuts are a fixed number of rows picked by hash in one pass, so a burst in the data gets many blocks. They are
-    constants in the returned expression, so a retried task puts every row in the same block again.
+    The cuts are a fixed number of rows picked at random in one pass, so a burst in the data gets many blocks. They
+    are constants in the returned expression, so a retried task puts every row in the same block again.
+
+    With the key columns given as ``only_hot``, the block is null for keys with less than half a task's share of rows.
     """
-    position = F.array(*order).cast("array<bigint>")
+    values = [(F.col(value) if isinstance(value, str) else value).cast("bigint") for value in order]
+    key_hash = F.xxhash64(*only_hot) if only_hot else F.lit(0)
     n_cuts = min(_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS) - 1
-    picked = rows.select(position.alias("position")).orderBy(F.xxhash64("position")).take(n_cuts)
-    cuts = F.from_json(F.lit(json.dumps(sorted(row.position for row in picked))), "array<array<bigint>>")
-    halves = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
-    return F.aggregate(
-        halves,
-        F.lit(0),
-        lambda block, half: F.when(F.try_element_at(cuts, block + half) <= position, block + half).otherwise(block),
-    )
+    picked = rows.select(key_hash, *values).orderBy(F.rand(seed=0)).take(n_cuts)
+    if not only_hot:
+        return _cuts_reached(values, [row[1:] for row in picked])
+    hot = {key for key, n in Counter(row[0] for row in picked).items() if n >= _BLOCKS_PER_TASK // 2}
+    return F.when(key_hash.isin(hot), _cuts_reached(values, [row[1:] for row in picked if row[0] in hot]))
+
+
+def _cuts_reached(values: Sequence[Column], cuts: Sequence[tuple[int, ...]]) -> Column:
+    """Count, by binary search, the ``cuts`` that are at most ``values``."""
+    cuts = sorted(set(cuts))
+    if not cuts:
+        return F.lit(0)
+    # One constant array per order value. Through JSON a long one takes a single call to the JVM.
+    bounds = [F.from_json(F.lit(json.dumps(bound)), "array<bigint>") for bound in zip(*cuts)]
+
+    def search(block: Column, half: Column) -> Column:
+        is_reached = F.lit(True)
+        for value, bound in zip(reversed(values), reversed(bounds)):
+            cut = F.get(bound, block + half - 1)
+            is_reached = F.when(value == cut, is_reached).otherwise(value > cut)
+        return F.when(is_reached, block + half).otherwise(block)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))]), F.lit(0), search)
 
 
 def preceding(
@@ -47,22 +66,25 @@ def preceding(
     """Add each measure, aggregated over the key's rows before this one in ``order``; null for the first row.
 
     ``block`` must never fall along ``order``. Use ``balanced_blocks``, or a plain division where rows are known to
-    be distinct in an integer order.
+    be distinct in an integer order. A key that is small enough to be scanned whole may have null in all its rows.
     """
-    rows = rows.withColumn("_cell", F.struct(*keys, block.alias("_block")))
+    # As a struct, null keys join like any others. The hash only makes sorting fast.
+    cell = ["_hash", "_cell"]
+    rows = rows.withColumn("_cell", F.struct(*keys, block.alias("_block"))).withColumn("_hash", F.xxhash64("_cell"))
     earlier = (Window.unboundedPreceding, -1)
     same_key = F.col("_cell").withField("_block", F.lit(0))
-    earlier_blocks = Window.partitionBy(same_key).orderBy("_cell._block").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy("_cell").orderBy(*order).rowsBetween(*earlier)
+    earlier_blocks = Window.partitionBy(F.xxhash64(same_key), same_key).orderBy("_cell._block").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(cell).orderBy(*order).rowsBetween(*earlier)
 
-    totals = rows.groupBy("_cell").agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
+    cut_rows = rows.where(F.col("_cell._block").isNotNull())
+    totals = cut_rows.groupBy(cell).agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
     before_block = [fold(name).over(earlier_blocks).alias(name) for name, (fold, _) in measures.items()]
-    carried = totals.select("_cell", F.struct(*before_block).alias("_carried"))
+    carried = totals.select(*cell, F.struct(*before_block).alias("_carried"))
     results = {
         name: _JOIN_STRETCHES[fold](F.col("_carried")[name], fold(value).over(earlier_rows))
         for name, (fold, value) in measures.items()
     }
-    return rows.join(carried, "_cell").withColumns(results).drop("_cell", "_carried")
+    return rows.join(carried, cell, "left").withColumns(results).drop(*cell, "_carried")
 
 
 def running_total(
@@ -82,7 +104,8 @@ def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, **m
     # Probes sort after the facts of their instant, and the hash lets blocks cut through a crowd of them.
     probes = probes.withColumn("_tie", F.shiftrightunsigned(F.xxhash64(*probes.columns), 1))
     facts = facts.withColumn("_tie", F.lit(-1))
-    block = balanced_blocks(probes.select(at, "_tie").union(facts.select(at, "_tie")), at, "_tie")
+    position = [*keys, at, "_tie"]
+    block = balanced_blocks(probes.select(position).union(facts.select(position)), at, "_tie", only_hot=keys)
 
     per_instant = [fold(value).alias(name) for name, (fold, value) in measures.items()]
     timeline = probes.unionByName(facts.groupBy(*keys, at, "_tie").agg(*per_instant), allowMissingColumns=True)
@@ -94,9 +117,14 @@ def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, **m
 def nth_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str, places: int, name: str
 ) -> DataFrame:
-    """Add ``name``, the ``value`` of the key's row that lies ``places`` earlier; null if there is none."""
+    """Add ``name``, the ``value`` of the key's row that lies ``places`` earlier; null if there is none.
+
+    That row may lie in another block, so the rows of keys that have blocks are numbered and joined by number.
+    """
     require_at_least(1, places=places)
-    numbered = running_total(rows, keys, order, block, F.lit(1), "_number")
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    small_keys = rows.where(block.isNull()).withColumn(name, F.lag(value, places).over(in_order))
+    numbered = running_total(rows.where(block.isNotNull()), keys, order, block, F.lit(1), "_number")
     seat = F.struct(*keys, "_number").alias("_seat")
     shifted = numbered.withColumn("_number", F.col("_number") + places).select(seat, F.col(value).alias(name))
-    return numbered.select(*rows.columns, seat).join(shifted, "_seat", "left").drop("_seat")
+    return numbered.select(*rows.columns, seat).join(shifted, "_seat", "left").drop("_seat").unionByName(small_keys)

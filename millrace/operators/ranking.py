@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from millrace.arguments import require_at_least
 from millrace.functions.times import floor_div
 from millrace.operators.dedup import latest_per_key
-from millrace.operators.ordered import preceding
 from millrace.session import shuffle_partitions
 
 UPDATE_ORDER = ["reported_at", "update_id"]
 
-# An item has one row per tick, so a block of this many ticks holds at most this many of its rows.
-_TICKS_PER_BLOCK = 1 << 16
-
 
 def top_n(rows: DataFrame, n: int, count: str, item: str, per: Sequence[str] = ()) -> DataFrame:
     """Keep the ``n`` rows with the highest ``count``, overall or ``per`` group, and give each its ``place`` from 1.
@@ -74,9 +70,8 @@ def top_n_over_time(counts: DataFrame, n: int, count: str, item: str) -> DataFra
     top_level = (last - first).bit_length()
     counts = counts.withColumn("start", F.col("tick") - first)
 
-    backwards = floor_div(-F.col("start"), _TICKS_PER_BLOCK)
-    stretches = preceding(counts, [item], [F.desc("start")], backwards, end=(F.min, "start"))
-    stretches = stretches.where(F.col(count) > 0).withColumn("end", F.coalesce("end", F.lit(1 << top_level)))
+    next_start = F.lead("start", default=1 << top_level).over(Window.partitionBy(item).orderBy("start"))
+    stretches = counts.withColumn("end", next_start).where(F.col(count) > 0)
     sizes = F.explode(F.lit([1 << level for level in range(top_level + 1)]))
 
     size = F.col("size")

@@ -6,20 +6,18 @@
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.sketches import DEFAULT_PRECISION, distinct_sketch
 from millrace.functions.times import floor_div
 from millrace.operators.counts import add_up, count_by_key
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import running_total
 from millrace.session import materialize, scratch_folder
 from millrace.sinks.table import Table
 
 _FOLLOWERS_PER_SHARD = 1_024
 _MAX_SHARDS = 4_096
-_STEPS_PER_BLOCK = 1 << 16
 
 
 def follower_edges(lists: DataFrame) -> DataFrame:
@@ -72,7 +70,8 @@ class FollowerGraph:
         """Return ``newly_reached`` and the ``reach`` so far at each value of the integer ``step`` that a key has."""
         quiet = posts.select(*keys, F.col(step).alias("_step"), F.lit(0).alias("gain"))
         gains = add_up(self._gains(self._posters(posts, keys, F.col(step)), keys).unionByName(quiet), [*keys, "_step"])
-        grown = running_total(gains, keys, ["_step"], floor_div("_step", _STEPS_PER_BLOCK), F.col("gain"), "reach")
+        # However often a link is posted, it has only one row per step by now.
+        grown = gains.withColumn("reach", F.sum("gain").over(Window.partitionBy(*keys).orderBy("_step")))
         return grown.select(*keys, F.col("_step").alias(step), F.col("gain").alias("newly_reached"), "reach")
 
     def _posters(self, posts: DataFrame, keys: Sequence[str], step: Column) -> DataFrame:

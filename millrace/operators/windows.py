@@ -77,6 +77,6 @@ def elapsed_since_nth(
     This tells how much time a window of that many updates really spans. The integer ``tie`` orders equal times.
     """
     require_at_least(1, places=places)
-    block = balanced_blocks(rows, F.unix_micros(time), tie)
+    block = balanced_blocks(rows, F.unix_micros(time), tie, only_hot=keys)
     paired = nth_previous(rows, keys, [time, tie], block, time, places, "_since")
     return paired.withColumn("elapsed_seconds", seconds_between(F.coalesce("_since", start), time)).drop("_since")

@@ -1,5 +1,9 @@
 """Named jobs over a folder of datasets. Each is a function of ``(spark, data_dir)`` that returns its result.
 
-A job that stores tables does so in a new folder under ``spark.checkpoint.dir``. Beside most jobs stands the same
-result in plain DuckDB SQL, as ``<NAME>_SQL``; the tests compare the two.
+Keyword arguments change a job's settings; durations are seconds. A job that stores tables keeps them and its position
+under ``folder`` (for ingestion, ``table``), and a later call with the same folder takes in only what is new. Without
+one it starts afresh in a new folder under ``spark.checkpoint.dir``.
+
+Beside most jobs stands the result of their default settings in plain DuckDB SQL, as ``<NAME>_SQL``, and beside each
+estimate the exact figure. The tests compare the two.
 """

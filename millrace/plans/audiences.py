@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.sketches import DEFAULT_PRECISION
 from millrace.functions.times import HOUR, slot_start
 from millrace.operators import reach, visitors
 from millrace.operators.counts import count_by_key
@@ -37,8 +38,12 @@ link_reach AS (
 )"""
 
 
+def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "follower_lists", spread=True)
+
+
 def _graph(spark: SparkSession, data_dir: str) -> reach.FollowerGraph:
-    return reach.FollowerGraph(read_table(spark, data_dir, "follower_lists"))
+    return reach.FollowerGraph(_lists(spark, data_dir))
 
 
 def _linked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,18 +55,24 @@ def _page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follower_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the follower lists into an edge table with one row per list element."""
+    """Flatten the follower lists into an edge table with one row per list element.
+
+    Nothing is cleaned: repeated and null elements stay, so the edges show the lists as they are stored.
+    """
     return reach.follower_edges(read_table(spark, data_dir, "follower_lists"))
 
 
 FOLLOWER_EDGES_SQL = "SELECT account, unnest(followers) AS follower FROM follower_lists"
 
 
-def post_follower_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the stream of posts with each poster's number of followers; null for an unknown poster."""
-    counts = reach.follower_counts(read_table(spark, data_dir, "follower_lists")).withColumnRenamed("account", "poster")
+def post_follower_lookup(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Enrich the stream of posts with each poster's number of followers; null for an unknown poster.
+
+    An account's lists may be split and overlap; each follower counts once. Posts are neither dropped nor multiplied.
+    """
+    counts = reach.follower_counts(_lists(spark, data_dir)).withColumnRenamed("account", "poster")
     counts = materialize(counts.dropna(subset="poster"), "follower-counts")
-    job = Appends(spark, scratch_folder(spark, "enriched-posts"), lambda posts: lookup(posts, counts, ["poster"]))
+    job = Appends(spark, folder, lambda posts: lookup(posts, counts, ["poster"]))
     return job.run(read_stream(spark, data_dir, "post_feed").select("post_id", "poster")).table.read()
 
 
@@ -75,7 +86,11 @@ SELECT post_id, poster, n_followers FROM post_feed LEFT JOIN counts USING (poste
 
 
 def two_hop_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the people that each requested link reaches through its posters, and by how many paths."""
+    """List the people that each requested link reaches through its posters, and by how many paths.
+
+    Every post of the link with every listing of the follower is a path. The result is as large as all audiences
+    together; ``url_reach_requests`` gets their sizes far more cheaply.
+    """
     requested = of_service(read_table(spark, data_dir, "rpc_requests"), "reach").select(F.col("args").alias("url"))
     return _graph(spark, data_dir).paths(with_keys(_linked_posts(spark, data_dir), requested, ["url"]), ["url"])
 
@@ -86,8 +101,11 @@ WHERE follower IS NOT NULL AND url IN (SELECT args FROM rpc_requests WHERE servi
 """
 
 
-def url_reach_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each streamed link request with the number of distinct people who follow anyone who posted the link."""
+def url_reach_requests(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Answer each streamed link request with the number of distinct people who follow anyone who posted the link.
+
+    Each batch works out a link once, however often it is asked for. An unknown link reaches 0.
+    """
     graph, posts = _graph(spark, data_dir), _linked_posts(spark, data_dir)
 
     def answer(requests: DataFrame) -> DataFrame:
@@ -95,7 +113,7 @@ def url_reach_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         return lookup(requests, reaches, ["url"]).fillna(0, "reach")
 
     requests = of_service(read_stream(spark, data_dir, "rpc_requests"), "reach")
-    service = Appends(spark, scratch_folder(spark, "reach-answers"), answer)
+    service = Appends(spark, folder, answer)
     return service.run(requests.select("request_id", F.col("args").alias("url"))).table.read()
 
 
@@ -105,23 +123,35 @@ FROM rpc_requests LEFT JOIN link_reach ON args = link_reach.url WHERE service =
 """
 
 
-def reach_all_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the exact reach of every posted link into a table that requests can be served from."""
+def reach_all_urls(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Precompute the exact reach of every posted link into a table that requests can be served from.
+
+    ``exposures`` adds up the followers of a link's posters, while ``reach`` counts each person once.
+    """
     reaches = _graph(spark, data_dir).reach(_linked_posts(spark, data_dir), ["url"])
-    return KeyedTable(spark, scratch_folder(spark, "link-reach"), ["url"]).replace(reaches)
+    return KeyedTable(spark, folder or scratch_folder(spark, "link-reach"), ["url"]).replace(reaches)
 
 
 REACH_ALL_URLS_SQL = f"WITH {_REACH_SQL} SELECT * FROM link_reach"
 
 
-def approx_url_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the reach of every posted link from a small summary of each poster's followers."""
-    return reach.approx_reach(_linked_posts(spark, data_dir), read_table(spark, data_dir, "follower_lists"), ["url"])
+def approx_url_reach(spark: SparkSession, data_dir: str, *, precision: int = DEFAULT_PRECISION) -> DataFrame:
+    """Estimate the reach of every posted link from a small summary of each poster's followers.
+
+    The standard error is about 1.2% at the default ``precision``. Only a link that reaches nobody gets 0.
+    """
+    return reach.approx_reach(_linked_posts(spark, data_dir), _lists(spark, data_dir), ["url"], precision)
+
 
+EXACT_URL_REACH_SQL = f"WITH {_REACH_SQL} SELECT url, reach FROM link_reach"
 
-def reach_growth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how each link's audience grows hour by hour as posts stream in."""
-    job = ReachGrowth(spark, scratch_folder(spark, "reach-growth"), _graph(spark, data_dir))
+
+def reach_growth_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Track how each link's audience grows hour by hour as posts stream in.
+
+    There is a row for each hour in which the link was posted. A late post counts in its own hour.
+    """
+    job = ReachGrowth(spark, folder, _graph(spark, data_dir))
     return job.run(read_stream(spark, data_dir, "post_feed")).reach.read()
 
 
@@ -138,15 +168,20 @@ FROM gains
 """
 
 
-def trending_url_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five most posted links of the last three hours, every hour, with the reach each had in that time."""
-    window, entry = SlidingWindow(length=3 * HOUR, slide=HOUR), ["window_end", "url"]
+def trending_url_reach(
+    spark: SparkSession, data_dir: str, *, length: int = 3 * HOUR, slide: int = HOUR, top: int = 5
+) -> DataFrame:
+    """Rank the five most posted links of the last three hours, every hour, with the reach each had in that time.
+
+    A repeated post counts once. Only those who posted the link inside the window bring their followers.
+    """
+    window, entry = SlidingWindow(length, slide), ["window_end", "url"]
     posts = _linked_posts(spark, data_dir)
     slots = slot_counts(posts.select("post_id", "posted_at", "url").distinct(), ["url"], "posted_at", window.slide)
-    top = materialize(top_n(window.counts(slots, ["url"]), 5, "n", "url", per=["window_end"]), "top-links")
+    ranked = materialize(top_n(window.counts(slots, ["url"]), top, "n", "url", per=["window_end"]), "top-links")
     posters = posts.select(slot_start("posted_at", window.slide).alias("slot_start"), "url", "poster")
-    reaches = _graph(spark, data_dir).reach(with_keys(window.spread(posters), top, entry), entry)
-    return top.join(reaches, entry).select("window_end", "place", "url", F.col("n").alias("n_posts"), "reach")
+    reaches = _graph(spark, data_dir).reach(with_keys(window.spread(posters), ranked, entry), entry)
+    return ranked.join(reaches, entry).select("window_end", "place", "url", F.col("n").alias("n_posts"), "reach")
 
 
 TRENDING_URL_REACH_SQL = f"""WITH {_EDGES_SQL},
@@ -164,11 +199,14 @@ FROM counts QUALIFY place <= 5
 """
 
 
-def cascade_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, hop by hop, how far the five most shared links could spread if every follower passed them on."""
+def cascade_reach(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
+    """Show, hop by hop, how far the five most shared links could spread if every follower passed them on.
+
+    Posters are 0 hops away. An account counts once per link, at its shortest distance, and hops are not limited.
+    """
     posters = _linked_posts(spark, data_dir).select("url", "poster").dropna().distinct()
-    starts = with_keys(posters, top_n(count_by_key(posters, ["url"]), 5, "n", "url"), ["url"])
-    reached = reach.cascade(starts, read_table(spark, data_dir, "follower_lists"), ["url"])
+    starts = with_keys(posters, top_n(count_by_key(posters, ["url"]), top, "n", "url"), ["url"])
+    reached = reach.cascade(starts, _lists(spark, data_dir), ["url"])
     return count_by_key(reached, ["url", "hops"], "n_accounts")
 
 
@@ -185,24 +223,30 @@ SELECT url, hops, count(*) AS n_accounts FROM reached GROUP BY ALL
 """
 
 
-def distinct_page_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the table of who has visited which page from the stream of page views."""
+def distinct_page_visitors(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Maintain the table of who has visited which page from the stream of page views.
+
+    A pair is appended when it is first seen. Visitors without a readable user id share the name ``anonymous``.
+    """
     visits = valid_page_views(topic_stream(spark, data_dir, PAGE_TOPIC)).select("page_name", "visitor")
-    return Appends(spark, scratch_folder(spark, "page-visitors")).run(first_sightings(visits)).table.read()
+    return Appends(spark, folder).run(first_sightings(visits)).table.read()
 
 
 DISTINCT_PAGE_VISITORS_SQL = f"WITH {PAGE_VIEWS_SQL} SELECT DISTINCT page_name, visitor FROM views"
 
 
-def page_visitor_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each streamed page request with the exact number of distinct visitors of the page."""
+def page_visitor_requests(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Answer each streamed page request with the exact number of distinct visitors of the page.
+
+    All anonymous views count as one visitor. An unknown page has 0.
+    """
     counts = materialize(visitors.visitor_counts(_page_views(spark, data_dir)), "visitor-counts")
 
     def answer(requests: DataFrame) -> DataFrame:
         return lookup(requests, counts, ["page_name"]).fillna(0, "n_visitors")
 
     requests = of_service(read_stream(spark, data_dir, "rpc_requests"), "visitors")
-    service = Appends(spark, scratch_folder(spark, "visitor-answers"), answer)
+    service = Appends(spark, folder, answer)
     return service.run(requests.select("request_id", F.col("args").alias("page_name"))).table.read()
 
 
@@ -214,7 +258,10 @@ FROM rpc_requests LEFT JOIN counts USING (args) WHERE service = 'visitors'
 
 
 def page_audience_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each page's distinct signed-in visitors down by gender, with their mean age."""
+    """Break each page's distinct signed-in visitors down by gender, with their mean age.
+
+    Gender and age are each user's latest known ones. Users without a known gender are grouped under null.
+    """
     genders, ages = read_table(spark, data_dir, "gender_feed"), read_table(spark, data_dir, "age_feed")
     return visitors.audience_by_profile(_page_views(spark, data_dir), genders, ages)
 
@@ -231,13 +278,32 @@ LEFT JOIN genders USING (user_id) LEFT JOIN ages USING (user_id) GROUP BY ALL
 """
 
 
-def approx_page_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct visitors of every page with a small, fixed amount of memory per page."""
-    return visitors.approx_visitor_counts(_page_views(spark, data_dir))
+def approx_page_visitors(spark: SparkSession, data_dir: str, *, precision: int = DEFAULT_PRECISION) -> DataFrame:
+    """Estimate the distinct visitors of every page with a small, fixed amount of memory per page.
+
+    A page takes ``2 ** precision`` registers at most. The default gives a standard error of about 1.2%.
+    """
+    return visitors.approx_visitor_counts(_page_views(spark, data_dir), precision)
+
 
+EXACT_PAGE_VISITORS_SQL = f"""WITH {PAGE_VIEWS_SQL}
+SELECT page_name, count(DISTINCT visitor) AS n_visitors FROM views GROUP BY page_name
+"""
+
+
+def visitor_sketch_rollup(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, precision: int = DEFAULT_PRECISION
+) -> DataFrame:
+    """Store a mergeable summary of visitors per page and day, and answer all days and the whole site from them.
 
-def visitor_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a mergeable summary of visitors per page and day, and answer all days and the whole site from them."""
-    sketches = visitors.VisitorSketches(spark, scratch_folder(spark, "visitor-sketches"))
+    A null day stands for all days and a null page for all pages. Merging the same views again adds no visitor.
+    """
+    sketches = visitors.VisitorSketches(spark, folder or scratch_folder(spark, "visitor-sketches"), precision)
     sketches.add(_page_views(spark, data_dir))
     return sketches.rollup()
+
+
+EXACT_VISITOR_ROLLUP_SQL = f"""WITH {PAGE_VIEWS_SQL},
+dated AS (SELECT *, make_timestamp(view_second::BIGINT * 1000000)::DATE AS view_day FROM views)
+SELECT page_name, view_day, count(DISTINCT visitor) AS n_visitors FROM dated GROUP BY CUBE (page_name, view_day)
+"""

@@ -37,7 +37,10 @@ def _log_and_ranges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def replay_batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read again exactly the messages that each recorded batch attempt covered, failed attempts too."""
+    """Read again exactly the messages that each recorded batch attempt covered, failed attempts too.
+
+    A message appears once for every attempt that covers it. Ranges that are empty or outside the log give nothing.
+    """
     log, ranges = _log_and_ranges(spark, data_dir)
     attempt = ["consumer", "txid", "attempt", *offsets.PARTITION]
     replayed = offsets.replay_ranges(log, ranges.select(*attempt, "start_offset", "next_offset").distinct())
@@ -51,7 +54,10 @@ FROM messages m JOIN batch_ranges r ON {IN_RANGE_SQL}
 
 
 def page_views_per_user_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each visitor's page views within every recorded batch; nothing carries over between batches."""
+    """Count each visitor's page views within every recorded batch; nothing carries over between batches.
+
+    A batch is what its last attempt read. All visitors without a readable user id count as ``anonymous``.
+    """
     ranges = offsets.final_ranges(of_topic(read_table(spark, data_dir, "batch_ranges"), PAGE_TOPIC))
     views = valid_page_views(offsets.replay_ranges(topic_messages(spark, data_dir, PAGE_TOPIC), ranges))
     return count_by_key(views, ["consumer", "txid", "visitor"], "n_views")
@@ -62,10 +68,15 @@ SELECT consumer, txid, visitor, count(*) AS n_views FROM views m JOIN final_rang
 """
 
 
-def resume_unread_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract for every consumer the messages past its saved positions, and store the new positions."""
+def resume_unread_messages(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Extract for every consumer the messages past its saved positions, and store the new positions.
+
+    A position outside the log falls back to the earliest offset, and a partition without one gives nothing. A second
+    run on ``folder`` goes on from the stored positions and returns only what is new.
+    """
     log, ranges = _log_and_ranges(spark, data_dir)
-    return IncrementalExtract(spark, scratch_folder(spark, "unread")).run(log, offsets.saved_positions(ranges))
+    extract = IncrementalExtract(spark, folder or scratch_folder(spark, "unread"))
+    return extract.run(log, offsets.saved_positions(ranges))
 
 
 RESUME_UNREAD_MESSAGES_SQL = f"""WITH {MESSAGES_SQL}, {_POSITIONS_SQL}
@@ -75,10 +86,15 @@ WHERE log_offset >= if(saved BETWEEN earliest AND log_end, saved, earliest)
 """
 
 
-def restart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide where each consumer restarts in every partition and why, giving up backlogs of over 100,000 offsets."""
+def restart_positions(
+    spark: SparkSession, data_dir: str, *, max_behind: int | None = 100_000, from_start: bool = False
+) -> DataFrame:
+    """Decide where each consumer restarts in every partition and why, giving up backlogs of over 100,000 offsets.
+
+    ``offsets.restart_positions`` has the rules. ``n_pending`` is the number of messages that then lie ahead.
+    """
     log, ranges = _log_and_ranges(spark, data_dir)
-    starts = offsets.restart_positions(log, offsets.saved_positions(ranges), max_behind=100_000)
+    starts = offsets.restart_positions(log, offsets.saved_positions(ranges), max_behind, from_start)
     return offsets.with_pending_counts(log, starts).drop("end_offset")
 
 
@@ -97,7 +113,10 @@ FROM starts s JOIN message_log USING (topic, partition_id) GROUP BY ALL
 
 
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how far each consumer is behind the end of the log, per partition and in total."""
+    """Report how far each consumer is behind the end of the log, per partition and in total.
+
+    Lag is in offsets, and negative for a position beyond the log. A topic's total has a null partition.
+    """
     log, ranges = _log_and_ranges(spark, data_dir)
     return offsets.consumer_lag(log, offsets.saved_positions(ranges))
 
@@ -111,7 +130,10 @@ GROUP BY GROUPING SETS ((consumer, topic, partition_id), (consumer, topic))
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far behind each consumer was at the moment it saved each batch."""
+    """Show how far behind each consumer was at the moment it saved each batch.
+
+    Each position is compared with the end that its partition had then. A batch reports the sum and the greatest.
+    """
     return offsets.lag_history(*_log_and_ranges(spark, data_dir))
 
 
@@ -130,7 +152,10 @@ GROUP BY ALL
 
 
 def retried_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether retries repeat the same messages, which decides if a consumer's counters must be revisable."""
+    """Show whether retries repeat the same messages, which decides if a consumer's counters must be revisable.
+
+    Each retried batch has the number of messages that its last attempt kept, dropped and added against the first.
+    """
     return offsets.retry_drift(*_log_and_ranges(spark, data_dir))
 
 
@@ -150,7 +175,10 @@ FROM covered GROUP BY ALL
 
 
 def offset_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether each consumer read every message exactly once, counting those it skipped or read again."""
+    """Check whether each consumer read every message exactly once, counting those it skipped or read again.
+
+    Only the last attempt at each batch counts, and only messages below the furthest position in their partition.
+    """
     return offsets.coverage_audit(*_log_and_ranges(spark, data_dir))
 
 
@@ -174,9 +202,12 @@ FROM readers LEFT JOIN passed USING (consumer, topic, partition_id) GROUP BY ALL
 """
 
 
-def backfill_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover into a table the events that a consumer skipped and never got through a resend."""
-    recovered = Table(spark, scratch_folder(spark, "recovered"))
+def backfill_missed_events(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Recover into a table the events that a consumer skipped and never got through a resend.
+
+    A second run on ``folder`` adds only what has been missed since.
+    """
+    recovered = Table(spark, folder or scratch_folder(spark, "recovered"))
     ranges = of_topic(read_table(spark, data_dir, "batch_ranges"), API_TOPIC)
     backfill_events(topic_messages(spark, data_dir, API_TOPIC), ranges, recovered)
     return recovered.read()
@@ -187,3 +218,38 @@ SELECT consumer, message AS event_object, own_type AS event_type
 FROM passed JOIN api USING (topic, partition_id, log_offset)
 WHERE message IS NOT NULL GROUP BY ALL HAVING max(times_read) = 0
 """
+
+
+def consumer_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the batches with which a new deployment or another broker took a partition over, and how it went on.
+
+    These are the moments at which consumers lose or repeat messages. ``jump`` is the distance from the end of the batch
+    before; the ``outcome`` is ``resumed`` if it is 0, else ``skipped`` or ``rewound``.
+    """
+    return offsets.handovers(read_table(spark, data_dir, "batch_ranges"))
+
+
+CONSUMER_HANDOVERS_SQL = f"""WITH {FINAL_RANGES_SQL}
+SELECT consumer, topic, partition_id, txid,
+    deployment IS DISTINCT FROM lag(deployment) OVER in_order AS new_deployment,
+    broker IS DISTINCT FROM lag(broker) OVER in_order AS new_broker,
+    start_offset - lag(next_offset) OVER in_order AS jump,
+    CASE sign(jump) WHEN 0 THEN 'resumed' WHEN 1 THEN 'skipped' ELSE 'rewound' END AS outcome
+FROM final_ranges WINDOW in_order AS (PARTITION BY consumer, topic, partition_id ORDER BY txid)
+QUALIFY jump IS NOT NULL AND (new_deployment OR new_broker)
+"""
+
+
+def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of offsets that are missing inside each partition, which no replay can bring back.
+
+    A gap runs from ``start_offset`` (included) to ``next_offset`` (excluded), like the range of a batch.
+    """
+    return offsets.log_gaps(read_table(spark, data_dir, "message_log"))
+
+
+LOG_OFFSET_GAPS_SQL = """
+SELECT topic, partition_id, lag(log_offset) OVER in_order + 1 AS start_offset, log_offset AS next_offset
+FROM message_log WINDOW in_order AS (PARTITION BY topic, partition_id ORDER BY log_offset)
+QUALIFY start_offset < next_offset
+"""

@@ -17,13 +17,12 @@ from millrace.plans.inputs import (
     text_sql,
     topic_messages,
 )
-from millrace.session import scratch_folder
 from millrace.sources.datasets import read_stream, read_table
 from millrace.streaming.job import Upserts
 
 
-def _api_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.extract_api_events(topic_messages(spark, data_dir, API_TOPIC))
+def _api_events(spark: SparkSession, data_dir: str, time_unit: str = "seconds") -> DataFrame:
+    return messages.extract_api_events(topic_messages(spark, data_dir, API_TOPIC), time_unit)
 
 
 def _distinct_api_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,10 @@ def _distinct_api_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the keys and payloads of the whole log to text, telling keyed messages from unkeyed ones."""
+    """Decode the keys and payloads of the whole log to text, telling keyed messages from unkeyed ones.
+
+    An empty key is still a key. Bytes that are not UTF-8 become U+FFFD; nothing else is changed or dropped.
+    """
     decoded = messages.decode_keyed_messages(read_table(spark, data_dir, "message_log"))
     return decoded.select("topic", "partition_id", "log_offset", "keyed", "key_text", "message")
 
@@ -44,10 +46,15 @@ FROM messages
 """
 
 
-def extract_api_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every API message into a typed row, with defaults from the first damaged field on."""
+def extract_api_events(spark: SparkSession, data_dir: str, *, time_unit: str = "seconds") -> DataFrame:
+    """Turn every API message into a typed row, with defaults from the first damaged field on.
+
+    No message is dropped: unreadable ids are -1 and other fields null. ``time_unit`` says what the number in
+    ``/Date(n)/`` counts, ``seconds`` or ``milliseconds``.
+    """
     fields = ["user_id", "app_session_id", "event_id", "event_type", "event_time"]
-    return _api_events(spark, data_dir).select("partition_id", "log_offset", *fields, F.col("message").alias("event"))
+    events = _api_events(spark, data_dir, time_unit)
+    return events.select("partition_id", "log_offset", *fields, F.col("message").alias("event"))
 
 
 EXTRACT_API_EVENTS_SQL = f"""WITH {API_EVENTS_SQL}
@@ -56,7 +63,10 @@ SELECT partition_id, log_offset, user_id, app_session_id, event_id, event_type,
 
 
 def page_view_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the page-view messages that fail validation, with the reason and the raw text."""
+    """List the page-view messages that fail validation, with the reason and the raw text.
+
+    The reason is the first of ``not_json``, ``bad_time`` and ``bad_pagename`` that applies. A bad user id is none.
+    """
     views = messages.extract_page_views(topic_messages(spark, data_dir, PAGE_TOPIC))
     return views.dropna(subset="reason").select("partition_id", "log_offset", "reason", "message")
 
@@ -70,7 +80,10 @@ FROM page_messages WHERE view_second IS NULL OR page_name IS NULL
 
 
 def api_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day of arrival where the parsing of API messages first fails, to find broken senders."""
+    """Count per day of arrival where the parsing of API messages first fails, to find broken senders.
+
+    The failure is ``not_json``, a JSON field's name, ``date`` or ``none``, so a day's counts add up to its messages.
+    """
     outcomes = _api_events(spark, data_dir).select(utc_date("arrived_at").alias("arrival_day"), "failure")
     return count_by_key(outcomes.fillna("none", "failure"), ["arrival_day", "failure"], "n_messages")
 
@@ -85,9 +98,12 @@ FROM api GROUP BY ALL
 """
 
 
-def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every five seconds each topic's messages, their total and their mean rate since its first."""
-    return audits.throughput(read_table(spark, data_dir, "message_log"), ["topic"], "arrived_at", every=5)
+def ingest_throughput(spark: SparkSession, data_dir: str, *, every: int = 5) -> DataFrame:
+    """Report every five seconds each topic's messages, their total and their mean rate since its first.
+
+    Ticks without a message have no row, but their time counts toward the rate.
+    """
+    return audits.throughput(read_table(spark, data_dir, "message_log"), ["topic"], "arrived_at", every)
 
 
 INGEST_THROUGHPUT_SQL = f"""
@@ -103,7 +119,10 @@ FROM totals
 
 
 def ingest_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per hour how many events ingestion saw, kept, suppressed as duplicates and could not parse."""
+    """Report per hour how many events ingestion saw, kept, suppressed as duplicates and could not parse.
+
+    A payload is kept in the hour in which it first arrived. Parse errors include those of duplicates.
+    """
     texts = topic_messages(spark, data_dir, API_TOPIC).dropna(subset="message")
     return audits.duplicate_audit(messages.extract_event_types(texts))
 
@@ -121,7 +140,10 @@ FROM numbered GROUP BY ALL
 
 
 def dedup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the four ingestion keys by the rows each keeps and the different payloads each would lose."""
+    """Compare the four ingestion keys by the rows each keeps and the different payloads each would lose.
+
+    The keys are ``payload``, ``user``, ``time_type`` and ``session_event``. Run this before choosing one.
+    """
     candidates = {
         "user": ["user_id"],
         "time_type": ["event_time", "event_type"],
@@ -145,13 +167,16 @@ SELECT key_name, seen, kept, seen - kept AS duplicates, n_texts - kept AS lost_p
 """
 
 
-def resent_payload_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the deliveries of each payload on the live log and list those that were sent more than once."""
+def resent_payload_counts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Count the deliveries of each payload on the live log and list those that were sent more than once.
+
+    Payloads compare as text within a topic, however far apart they come. Each has its first and last arrival.
+    """
     texts = messages.decode_messages(read_stream(spark, data_dir, "message_log").dropna(subset="payload"))
     deliveries = texts.groupBy("topic", "message").agg(
         F.count("*").alias("n_deliveries"), F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
     )
-    job = Upserts(spark, scratch_folder(spark, "resent"), ["topic", "message"])
+    job = Upserts(spark, folder, ["topic", "message"])
     return job.run(deliveries.where(F.col("n_deliveries") > 1)).table.read()
 
 
@@ -161,9 +186,12 @@ FROM messages WHERE message IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 """
 
 
-def event_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per event type how late events arrive against their own time, to size windows and watermarks."""
-    return audits.lateness(_api_events(spark, data_dir), ["event_type"], "event_time", "arrived_at", late_after=300)
+def event_lateness_report(spark: SparkSession, data_dir: str, *, late_after: int = 300) -> DataFrame:
+    """Measure per event type how late events arrive against their own time, to size windows and watermarks.
+
+    Delays are whole seconds, and the 99th percentile is exact. Events without a time of their own are left out.
+    """
+    return audits.lateness(_api_events(spark, data_dir), ["event_type"], "event_time", "arrived_at", late_after)
 
 
 EVENT_LATENESS_REPORT_SQL = f"""WITH {API_EVENTS_SQL},
@@ -194,11 +222,14 @@ FROM api WHERE event_time IS NOT NULL GROUP BY ALL
 """
 
 
-def top_users_per_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten most active users of each event type, without resends."""
+def top_users_per_event_type(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+    """Find the ten most active users of each event type, without resends.
+
+    Ties go to the lower user id. Events without a type or a user are left out.
+    """
     events = _distinct_api_events(spark, data_dir).dropna(subset="event_type")
     counts = count_by_key(events.where(F.col("user_id") != messages.UNKNOWN_ID), ["event_type", "user_id"], "n_events")
-    return top_n(counts, 10, "n_events", "user_id", per=["event_type"])
+    return top_n(counts, top, "n_events", "user_id", per=["event_type"])
 
 
 TOP_USERS_PER_EVENT_TYPE_SQL = f"""WITH {API_EVENTS_SQL},

@@ -1,7 +1,7 @@
 """Jobs that run a caller's own code through each of the extension points in ``operators.custom``."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,6 @@ from millrace.operators.grids import complete_grid
 from millrace.operators.messages import LOG_ORDER, decode_messages, extract_api_events
 from millrace.plans.inputs import API_EVENTS_SQL, API_TOPIC, MESSAGES_SQL, topic_stream
 from millrace.scripts import split_white_space
-from millrace.session import scratch_folder
 from millrace.sources.datasets import read_table
 from millrace.streaming.reducing import OrderedReduction
 
@@ -47,7 +46,10 @@ def _payload_fields(row: Row) -> Iterator[tuple[str, str]]:
 
 
 def custom_function_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reveal schema drift with a row function that lists each payload's top-level fields and their JSON types."""
+    """Reveal schema drift with a row function that lists each payload's top-level fields and their JSON types.
+
+    A misspelled or mistyped field shows as a rare row. Payloads that are no JSON object have no fields.
+    """
     texts = decode_messages(read_table(spark, data_dir, "message_log", spread=True))
     fields = flat_map_rows(texts, ["message"], _payload_fields, "field_name STRING, json_type STRING")
     return count_by_key(fields, ["topic", "field_name", "json_type"], "n_messages")
@@ -73,7 +75,10 @@ def _is_badly_encoded(row: Row) -> bool:
 
 
 def custom_filter_bad_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep, with a row test, the messages whose key or payload is not valid UTF-8, and say which of them."""
+    """Keep, with a row test, the messages whose key or payload is not valid UTF-8, and say which of them.
+
+    Decoding would hide such bytes behind U+FFFD. Null and empty values are valid.
+    """
     log = read_table(spark, data_dir, "message_log", spread=True)
     bad = filter_rows(log, ["msg_key", "payload"], _is_badly_encoded)
     flags = [
@@ -98,7 +103,10 @@ _COUNT_AND_SUMS = Combiner(
 
 
 def custom_combiner_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total every metric in every delivery with a mergeable aggregate, whose zero fills in where there are no rows."""
+    """Total every metric in every delivery with a mergeable aggregate, whose zero fills in where there are no rows.
+
+    Failed attempts count too, so that the attempts at one batch can be compared.
+    """
     keys = [*DELIVERY, "metric"]
     measurements = read_table(spark, data_dir, "metric_batches", spread=True).select(*keys, "units", "amount")
     return combine(measurements, keys, _COUNT_AND_SUMS, groups=complete_grid(measurements, DELIVERY, ["metric"]))
@@ -131,11 +139,14 @@ _TYPE_CHANGES = Reducer(
 )
 
 
-def custom_reducer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold each session's streamed events in arrival order with a reducer that tracks changes of event type."""
+def custom_reducer_sessions(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Fold each session's streamed events in arrival order with a reducer that tracks changes of event type.
+
+    Sessions never time out, resends count, and messages without a type are skipped.
+    """
     events = extract_api_events(topic_stream(spark, data_dir, API_TOPIC)).dropna(subset="event_type")
     events = events.withColumn("arrived_at", F.unix_micros("arrived_at"))
-    job = OrderedReduction(spark, scratch_folder(spark, "sessions"), ["app_session_id"], LOG_ORDER, _TYPE_CHANGES)
+    job = OrderedReduction(spark, folder, ["app_session_id"], LOG_ORDER, _TYPE_CHANGES)
     return job.run(events.select("app_session_id", *LOG_ORDER, "event_type")).results()
 
 
@@ -167,7 +178,10 @@ _DISTINCT_WORDS = BatchFunction(
 
 
 def custom_batch_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each batch's rows and distinct words with a function that sees every row and reports at the end."""
+    """Count each batch's rows and distinct words with a function that sees every row and reports at the end.
+
+    Repeated rows and null words count as rows. Nothing carries over between batches.
+    """
     words = read_table(spark, data_dir, "word_stream").select("txid", "word")
     return add_up(run_per_batch(words, ["txid"], ["word"], _DISTINCT_WORDS), ["txid"])
 
@@ -177,10 +191,16 @@ SELECT txid, count(*) AS n_rows, count(DISTINCT word) AS n_words FROM word_strea
 """
 
 
-def external_splitter_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words of the documents as a separate script splits them, here at white space."""
+def external_splitter_word_count(
+    spark: SparkSession, data_dir: str, *, script: str | None = None, interpreter: Sequence[str] = ()
+) -> DataFrame:
+    """Count the words of the documents as a separate script splits them, here at white space.
+
+    Give your own ``script``, and its ``interpreter`` unless it is Python. ``split_with_script`` describes what it
+    must do.
+    """
     texts = read_table(spark, data_dir, "documents", spread=True).select("text")
-    return count_by_key(split_with_script(texts, "text", split_white_space.__file__), ["word"])
+    return count_by_key(split_with_script(texts, "text", script or split_white_space.__file__, interpreter), ["word"])
 
 
 EXTERNAL_SPLITTER_WORD_COUNT_SQL = """

@@ -1,5 +1,6 @@
 """Jobs that move messages from the log into tables, files, a database or another log."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,25 +22,44 @@ from millrace.plans.inputs import (
     topic_stream,
 )
 from millrace.session import scratch_folder
-from millrace.sinks.database import DatabaseTable, session_database
+from millrace.settings import IngestSettings, read_settings
+from millrace.sinks.database import Database, DatabaseTable, session_database
 from millrace.sinks.exports import DelimitedTable, DividedTable
 from millrace.sources.datasets import dataset_path, read_stream, read_table
 from millrace.sources.logs import Subscription
 from millrace.streaming.horizon import HorizonDedup
-from millrace.streaming.ingestion import PageViewIngestion, ingest
+from millrace.streaming.ingestion import PageViewIngestion, ingestion_job
 from millrace.streaming.relay import PUBLISHED_SCHEMA, TAILED_SCHEMA, publish, tail
 
-_SETTINGS_FILE = f"file:{Path(__file__).resolve().with_suffix('.toml')}"
+SETTINGS_FILE = f"file:{Path(__file__).resolve().with_suffix('.toml')}"
 
 
-def _ingested(spark: SparkSession, data_dir: str, **arguments: object) -> DataFrame:
-    log, table = dataset_path(data_dir, "message_log"), scratch_folder(spark, "ingested")
-    return ingest(spark, _SETTINGS_FILE, log=log, table=table, **arguments).read()
+def _ingested(
+    spark: SparkSession, data_dir: str, table: str | None, settings_file: str | None = None, **arguments: object
+) -> DataFrame:
+    """Ingest the archived log. Arguments override ``settings_file``, which overrides the jobs' common settings."""
+    common = read_settings(spark, SETTINGS_FILE) | {"log": dataset_path(data_dir, "message_log")}
+    common["table"] = table or scratch_folder(spark, "ingested")
+    settings = IngestSettings.load(spark, settings_file, defaults=common, table=table, **arguments)
+    return ingestion_job(spark, settings).follow_log().read()
 
 
-def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw JSON events into a table that holds each distinct payload once, with its event type."""
-    return _ingested(spark, data_dir, feed="events")
+def ingest_events(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str | None = None,
+    table: str | None = None,
+    start: str | None = None,
+    rewind: bool | None = None,
+    settings_file: str | None = None,
+) -> DataFrame:
+    """Stream raw JSON events into a table that holds each distinct payload once, with its event type.
+
+    Payloads compare as text. One that cannot be parsed is stored with a null type, and a null one is skipped. The job
+    logs how many messages, duplicates and parse failures it saw. ``IngestSettings`` describes the arguments.
+    """
+    return _ingested(spark, data_dir, table, settings_file, feed="events", topic=topic, start=start, rewind=rewind)
 
 
 INGEST_EVENTS_SQL = f"""WITH {API_EVENTS_SQL}
@@ -47,9 +67,14 @@ SELECT DISTINCT message AS event_object, own_type AS event_type FROM api WHERE m
 """
 
 
-def ingest_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw JSON events into a table that holds each distinct payload once, with its user or -1."""
-    return _ingested(spark, data_dir, feed="user_events")
+def ingest_user_events(
+    spark: SparkSession, data_dir: str, *, table: str | None = None, settings_file: str | None = None
+) -> DataFrame:
+    """Stream raw JSON events into a table that holds each distinct payload once, with its user or -1.
+
+    ``settings_file`` may name the topic, the table and whatever else ``IngestSettings`` describes.
+    """
+    return _ingested(spark, data_dir, table, settings_file, feed="user_events")
 
 
 INGEST_USER_EVENTS_SQL = f"""WITH {API_EVENTS_SQL}
@@ -57,9 +82,12 @@ SELECT DISTINCT user_id, message AS event FROM api WHERE message IS NOT NULL
 """
 
 
-def ingest_first_user_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each user's first event in log order while the log streams in."""
-    return _ingested(spark, data_dir, feed="user_events", key=["user_id"])
+def ingest_first_user_event(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """Keep each user's first event in log order while the log streams in.
+
+    Log order is by arrival, partition and offset. All messages without a readable user share the row of user -1.
+    """
+    return _ingested(spark, data_dir, table, feed="user_events", key=["user_id"])
 
 
 INGEST_FIRST_USER_EVENT_SQL = f"""WITH {API_EVENTS_SQL}
@@ -68,10 +96,10 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY arrived_at, partition_i
 """
 
 
-def upsert_latest_user_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_latest_user_event(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
     """Keep each user's most recent event by upserting from the stream; an older message never replaces a newer."""
     columns = ["user_id", "arrived_at", "event"]
-    return _ingested(spark, data_dir, feed="user_events", key=["user_id"], columns=columns, keep="latest")
+    return _ingested(spark, data_dir, table, feed="user_events", key=["user_id"], columns=columns, keep="latest")
 
 
 UPSERT_LATEST_USER_EVENT_SQL = f"""WITH {API_EVENTS_SQL}
@@ -80,9 +108,20 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY arrived_at DESC, partit
 """
 
 
-def ingest_api_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream API events into a table with the first payload of each event time and type."""
-    return _ingested(spark, data_dir, feed="api_events")
+def ingest_api_events(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str | None = None,
+    table: str | None = None,
+    key: Sequence[str] = ("event_time", "event_type"),
+) -> DataFrame:
+    """Stream API events into a table with the first payload of each event time and type.
+
+    Null is a key value, so the messages that cannot be parsed at all share one row. ``dedup_key_audit`` shows how
+    many different payloads this ``key``, or another, gives up.
+    """
+    return _ingested(spark, data_dir, table, feed="api_events", topic=topic, key=key)
 
 
 INGEST_API_EVENTS_SQL = f"""WITH {API_EVENTS_SQL}
@@ -91,9 +130,12 @@ QUALIFY row_number() OVER (PARTITION BY event_time, event_type ORDER BY arrived_
 """
 
 
-def ingest_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream API events into a table with the first delivery of each numbered event of each session."""
-    return _ingested(spark, data_dir, feed="api_events", key=["app_session_id", "event_id"])
+def ingest_session_events(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """Stream API events into a table with the first delivery of each numbered event of each session.
+
+    This key also recognises a resend whose text has changed. All columns of a row come from the same message.
+    """
+    return _ingested(spark, data_dir, table, feed="api_events", key=["app_session_id", "event_id"])
 
 
 INGEST_SESSION_EVENTS_SQL = f"""WITH {API_EVENTS_SQL}
@@ -102,10 +144,13 @@ QUALIFY row_number() OVER (PARTITION BY app_session_id, event_id ORDER BY arrive
 """
 
 
-def ingest_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream page views into a typed table, putting invalid messages in quarantine instead of stopping."""
+def ingest_page_views(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Stream page views into a typed table, putting invalid messages in quarantine instead of stopping.
+
+    Every valid message gives a row, a resend too. The others are in the job's table ``quarantine``, with a reason.
+    """
     log = of_topic(read_stream(spark, data_dir, "message_log", spread=True), PAGE_TOPIC)
-    return PageViewIngestion(spark, scratch_folder(spark, "page-views")).run(log).views.read()
+    return PageViewIngestion(spark, folder).run(log).views.read()
 
 
 INGEST_PAGE_VIEWS_SQL = f"""WITH {PAGE_VIEWS_SQL}
@@ -113,11 +158,16 @@ SELECT partition_id, log_offset, view_second, visitor, page_name FROM views
 """
 
 
-def dedup_within_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppress resent events on the stream, forgetting each payload ten minutes after it was kept."""
+def dedup_within_horizon(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, seconds: int = 600
+) -> DataFrame:
+    """Suppress resent events on the stream, forgetting each payload ten minutes after it was kept.
+
+    Suppressed copies do not extend the time, so a payload that keeps coming passes about once in ``seconds``.
+    """
     address = ["partition_id", "log_offset"]
     texts = topic_stream(spark, data_dir, API_TOPIC).dropna(subset="message")
-    job = HorizonDedup(spark, scratch_folder(spark, "horizon"), ["event_object"], "arrived_at", address, seconds=600)
+    job = HorizonDedup(spark, folder, keys=["event_object"], time="arrived_at", ties=address, seconds=seconds)
     return job.run(texts.select(*address, "arrived_at", F.col("message").alias("event_object"))).kept()
 
 
@@ -138,15 +188,32 @@ SELECT partition_id, log_offset, arrived_at, message AS event_object FROM instan
 """
 
 
-def load_event_batches_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert every recorded batch of events into a relational table once, without duplicates inside a batch."""
+def load_event_batches_database(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    url: str | None = None,
+    table: str = "event_batches",
+    rows_per_insert: int = 50,
+) -> DataFrame:
+    """Insert every recorded batch of events into a relational table once, without duplicates inside a batch.
+
+    A batch is what the last attempt of a consumer's ``txid`` read. Loaded batches are skipped, so the job can simply
+    be run again. Without a JDBC ``url`` it uses ``session_database``.
+    """
     ranges = final_ranges(of_topic(read_table(spark, data_dir, "batch_ranges"), API_TOPIC))
     batches = replay_ranges(topic_messages(spark, data_dir, API_TOPIC), ranges).select("consumer", "txid", "message")
     events = extract_event_types(batches.dropna(subset="message").distinct())
-    keys = ["consumer", "txid", "event_object"]
-    table = DatabaseTable(spark, session_database(spark), "event_batches", keys, values=["event_type"])
-    table.append_batches(events.withColumnRenamed("message", "event_object"), writer="consumer", number="txid")
-    return table.read()
+    target = DatabaseTable(
+        spark,
+        Database(url) if url else session_database(spark),
+        table,
+        keys=["consumer", "txid", "event_object"],
+        values=["event_type"],
+        rows_per_insert=rows_per_insert,
+    )
+    target.append_batches(events.withColumnRenamed("message", "event_object"), writer="consumer", number="txid")
+    return target.read()
 
 
 LOAD_EVENT_BATCHES_DATABASE_SQL = f"""WITH {API_EVENTS_SQL}, {FINAL_RANGES_SQL}
@@ -155,10 +222,22 @@ FROM api m JOIN final_ranges r ON {IN_RANGE_SQL} WHERE message IS NOT NULL
 """
 
 
-def tail_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every partition of the log from its start and give each message as text."""
-    folder = scratch_folder(spark, "tail")
-    subscription = Subscription(dataset_path(data_dir, "message_log"), start="earliest")
+def tail_topics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    topics: Sequence[str] = (),
+    start: str = "earliest",
+    max_per_batch: int | None = None,
+) -> DataFrame:
+    """Follow every partition of the log from its start and give each message as text.
+
+    Bytes that are not UTF-8 become U+FFFD. ``Subscription`` describes the arguments, and the ``tail`` command prints
+    the same to the console.
+    """
+    folder = folder or scratch_folder(spark, "tail")
+    subscription = Subscription(dataset_path(data_dir, "message_log"), topics, start, max_per_batch)
     tail(spark, subscription, f"{folder}/checkpoint", output=f"{folder}/messages").awaitTermination()
     return spark.read.schema(TAILED_SCHEMA).parquet(f"{folder}/messages")
 
@@ -166,12 +245,17 @@ def tail_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 TAIL_TOPICS_SQL = f"WITH {MESSAGES_SQL} SELECT topic, partition_id, log_offset, message FROM messages"
 
 
-def republish_api_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the API events to another topic, keyed by session where there is one, and read that topic back."""
-    folder = scratch_folder(spark, "republished")
+def republish_api_events(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, out_topic: str = "api_by_session"
+) -> DataFrame:
+    """Publish the API events to another topic, keyed by session where there is one, and read that topic back.
+
+    With that key a consumer finds all of a session in one partition. Only messages without a payload are left out.
+    """
+    folder = folder or scratch_folder(spark, "republished")
     events = extract_api_events(topic_stream(spark, data_dir, API_TOPIC).dropna(subset="message"))
     keyed = events.select(F.col("app_session_id").alias("key"), "message")
-    publish(keyed, f"{folder}/log", "api_by_session", f"{folder}/checkpoint").awaitTermination()
+    publish(keyed, f"{folder}/log", out_topic, f"{folder}/checkpoint").awaitTermination()
     published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{folder}/log")
     return published.select(
         F.col("topic").alias("out_topic"), utf8_text("key").alias("out_key"), utf8_text("value").alias("message")
@@ -183,11 +267,16 @@ SELECT 'api_by_session' AS out_topic, app_session_id AS out_key, message FROM ap
 """
 
 
-def export_events_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the events as pipe-delimited files for a bulk load, and read them back to show that nothing is lost."""
+def export_events_delimited(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, delimiter: str = "|"
+) -> DataFrame:
+    """Export the events as pipe-delimited files for a bulk load, and read them back to show that nothing is lost.
+
+    Every message gives one line in the text format of SQL ``COPY``. A second run on ``folder`` replaces the export.
+    """
     events = extract_event_types(topic_messages(spark, data_dir, API_TOPIC))
     records = events.select("partition_id", "log_offset", "event_type", F.col("message").alias("event_object"))
-    return DelimitedTable(spark, scratch_folder(spark, "export"), delimiter="|").replace(records)
+    return DelimitedTable(spark, folder or scratch_folder(spark, "export"), delimiter).replace(records)
 
 
 EXPORT_EVENTS_DELIMITED_SQL = f"""WITH {API_EVENTS_SQL}
@@ -195,10 +284,13 @@ SELECT partition_id, log_offset, own_type AS event_type, message AS event_object
 """
 
 
-def split_events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the typed API events in one folder per type, so that a type can be read alone, and read them back."""
+def split_events_by_type(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Store the typed API events in one folder per type, so that a type can be read alone, and read them back.
+
+    Messages without a type are dropped and resends stay. ``DividedTable.read_one`` reads a single type.
+    """
     events = extract_api_events(topic_messages(spark, data_dir, API_TOPIC)).dropna(subset="event_type")
-    table = DividedTable(spark, scratch_folder(spark, "by-type"), "event_type")
+    table = DividedTable(spark, folder or scratch_folder(spark, "by-type"), "event_type")
     return table.replace(events.select("event_type", F.col("message").alias("event")))
 
 

@@ -5,13 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.assembly import Assembly, duplicate_sides
-from millrace.session import scratch_folder
 from millrace.sources.datasets import read_stream, read_table
 from millrace.streaming.assembling import IntervalJoin, OneToOneJoin
 
 TIMEOUT_SECONDS = 30
 ALL_SIDES = ["gender", "age", "city"]
-FULL_PROFILE = ["user_id", *ALL_SIDES, "started_at", "completed_at"]
+FULL_PROFILE = ("user_id", *ALL_SIDES, "started_at", "completed_at")
 
 # Walks through each user's rows one at a time; ``waiting`` is the row that waited when ``arrival`` came.
 _WALK_SQL = """
@@ -47,22 +46,28 @@ def _profile_sides(
     data_dir: str,
     read: Callable[[SparkSession, str, str], DataFrame],
     sides: Sequence[str],
+    timeout: int = TIMEOUT_SECONDS,
     fields: Sequence[str] | None = None,
 ) -> tuple[Assembly, DataFrame]:
     feeds = {side: read(spark, data_dir, f"{side}_feed") for side in sides}
-    assembly = Assembly({side: feed.columns for side, feed in feeds.items()}, "arrived_at", TIMEOUT_SECONDS, fields)
+    assembly = Assembly({side: feed.columns for side, feed in feeds.items()}, "arrived_at", timeout, fields)
     return assembly, assembly.tagged(feeds)
 
 
-def _joined_one_to_one(spark: SparkSession, data_dir: str) -> OneToOneJoin:
+def _joined_one_to_one(spark: SparkSession, data_dir: str, folder: str | None, timeout: int) -> OneToOneJoin:
     fields = ["user_id", "gender", "age", "completed_at"]
-    assembly, stream = _profile_sides(spark, data_dir, read_stream, ["gender", "age"], fields)
-    return OneToOneJoin(spark, scratch_folder(spark, "profiles"), assembly).run(stream)
+    assembly, stream = _profile_sides(spark, data_dir, read_stream, ["gender", "age"], timeout, fields)
+    return OneToOneJoin(spark, folder, assembly).run(stream)
 
 
-def assemble_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the gender and age streams one to one by user, within 30 seconds; a paired row is used up."""
-    return _joined_one_to_one(spark, data_dir).assembled()
+def assemble_profiles(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, timeout: int = TIMEOUT_SECONDS
+) -> DataFrame:
+    """Join the gender and age streams one to one by user, within 30 seconds; a paired row is used up.
+
+    A user can pair again later. Repeated rows count once, and ``unmatched_profile_rows`` gives those left over.
+    """
+    return _joined_one_to_one(spark, data_dir, folder, timeout).assembled()
 
 
 ASSEMBLE_PROFILES_SQL = f"""WITH RECURSIVE {_WALK_SQL}
@@ -70,9 +75,14 @@ SELECT user_id, gender, age, completed_at FROM meetings WHERE paired
 """
 
 
-def unmatched_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the rows that the one-to-one profile join cannot pair in a dead-letter table, with reasons."""
-    return _joined_one_to_one(spark, data_dir).dead_letters.read().drop("waiting_since")
+def unmatched_profile_rows(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, timeout: int = TIMEOUT_SECONDS
+) -> DataFrame:
+    """Collect the rows that the one-to-one profile join cannot pair in a dead-letter table, with reasons.
+
+    A row has ``no_id``, came while another of the ``same_side`` was waiting, or ``expired`` without a partner.
+    """
+    return _joined_one_to_one(spark, data_dir, folder, timeout).dead_letters.read().drop("waiting_since")
 
 
 UNMATCHED_PROFILE_ROWS_SQL = f"""WITH RECURSIVE {_WALK_SQL},
@@ -84,10 +94,20 @@ UNION ALL SELECT user_id, ['gender', 'age'][side], gender, age, arrived_at, 'no_
 """
 
 
-def assemble_three_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the three profile streams by user, with a record wherever all sides arrive within 30 seconds."""
-    assembly, stream = _profile_sides(spark, data_dir, read_stream, ALL_SIDES, FULL_PROFILE)
-    return IntervalJoin(spark, scratch_folder(spark, "full-profiles"), assembly).run(stream).assembled()
+def assemble_three_sides(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    timeout: int = TIMEOUT_SECONDS,
+    fields: Sequence[str] = FULL_PROFILE,
+) -> DataFrame:
+    """Join the three profile streams by user, with a record wherever all sides arrive within 30 seconds.
+
+    Rows are not used up, so a side that is sent twice with different values gives two records.
+    """
+    assembly, stream = _profile_sides(spark, data_dir, read_stream, ALL_SIDES, timeout, fields)
+    return IntervalJoin(spark, folder, assembly).run(stream).assembled()
 
 
 ASSEMBLE_THREE_SIDES_SQL = """
@@ -99,14 +119,22 @@ WHERE epoch_us(completed_at) - epoch_us(started_at) <= 30000000
 """
 
 
-def assemble_three_sides_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the three profile streams one to one, so that a side sent twice never makes a second record."""
-    assembly, stream = _profile_sides(spark, data_dir, read_stream, ALL_SIDES, FULL_PROFILE)
-    return OneToOneJoin(spark, scratch_folder(spark, "full-profiles"), assembly).run(stream).assembled()
+def assemble_three_sides_once(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, timeout: int = TIMEOUT_SECONDS
+) -> DataFrame:
+    """Join the three profile streams one to one, so that a side sent twice never makes a second record.
+
+    The first row of a side counts. A wait that still lacks a side after ``timeout`` seconds expires as a whole.
+    """
+    assembly, stream = _profile_sides(spark, data_dir, read_stream, ALL_SIDES, timeout, FULL_PROFILE)
+    return OneToOneJoin(spark, folder, assembly).run(stream).assembled()
 
 
 def duplicate_profile_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users who break the rule of one row per side, and whether their rows disagree."""
+    """Find the users who break the rule of one row per side, and whether their rows disagree.
+
+    ``n_values`` is 1 where a side was merely repeated, and higher where its rows differ. Null counts as a value.
+    """
     return duplicate_sides(*_profile_sides(spark, data_dir, read_table, ALL_SIDES))
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.text import fingerprint
+from millrace.functions.sketches import DEFAULT_PRECISION
 from millrace.functions.times import MINUTE
 from millrace.operators import ranking
 from millrace.operators.dedup import first_sightings
@@ -20,13 +20,18 @@ from millrace.plans.inputs import (
     topic_stream,
     window_ends_sql,
 )
-from millrace.session import scratch_folder
 from millrace.sources.datasets import read_stream, read_table
 from millrace.streaming.rankings import LatestRanking, RankingSnapshots
-from millrace.streaming.trending import FrequentKeys, RollingCounts, RollingDistinct, RollingTop, SlotCounts
+from millrace.streaming.trending import (
+    ClosedWindowTop,
+    FrequentKeys,
+    RollingCounts,
+    RollingDistinct,
+    RollingTop,
+    SlotCounts,
+)
 
 FIVE_MINUTES = SlidingWindow(length=5 * MINUTE, slide=MINUTE)
-NINE_SECONDS = SlidingWindow(length=9, slide=3)
 
 _TIMED_WORDS_SQL = "timed AS (SELECT * FROM word_stream WHERE word IS NOT NULL AND emitted_at IS NOT NULL)"
 _ACCEPTED_SQL = "accepted AS (SELECT DISTINCT * FROM rank_updates WHERE item IS NOT NULL AND item_count >= 0)"
@@ -36,9 +41,14 @@ def _timed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, data_dir, "word_stream").select("emitted_at", "word")
 
 
-def slot_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each word of the stream per one-minute slot."""
-    job = SlotCounts(spark, scratch_folder(spark, "slot-counts"), "word", "emitted_at", MINUTE)
+def slot_word_counts(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, seconds: int = MINUTE
+) -> DataFrame:
+    """Count each word of the stream per one-minute slot.
+
+    A row counts in the slot of its own time, however late it comes. Rows without a word or a time are skipped.
+    """
+    job = SlotCounts(spark, folder, "word", "emitted_at", seconds)
     return job.run(_timed_words(spark, data_dir)).slots.read()
 
 
@@ -47,9 +57,14 @@ SELECT to_timestamp({slot_sql("emitted_at", 60)}) AS slot_start, word, count(*)
 """
 
 
-def rolling_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each word over the last five minutes, every minute, with the time that the window really covers."""
-    job = RollingCounts(spark, scratch_folder(spark, "rolling-counts"), "word", "emitted_at", FIVE_MINUTES)
+def rolling_word_counts(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, length: int = 5 * MINUTE, slide: int = MINUTE
+) -> DataFrame:
+    """Count each word over the last five minutes, every minute, with the time that the window really covers.
+
+    ``length`` and ``slide`` are seconds. The first windows reach back before the stream's start and so cover less.
+    """
+    job = RollingCounts(spark, folder, "word", "emitted_at", SlidingWindow(length, slide))
     return job.run(_timed_words(spark, data_dir)).with_actual_seconds()
 
 
@@ -61,10 +76,14 @@ FROM windowed GROUP BY window_end, word
 """
 
 
-def rolling_counts_with_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each word over the last nine seconds, every three, and report it once with 0 when it leaves the window."""
-    folder = scratch_folder(spark, "rolling-zeros")
-    job = RollingCounts(spark, folder, "word", "emitted_at", NINE_SECONDS, with_zeros=True)
+def rolling_counts_with_zeros(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, length: int = 9, slide: int = 3
+) -> DataFrame:
+    """Count each word over the last nine seconds, every three, and report it once with 0 when it leaves the window.
+
+    The zero lets a ranking further on drop the word. After it the word has no row until it returns.
+    """
+    job = RollingCounts(spark, folder, "word", "emitted_at", SlidingWindow(length, slide), with_zeros=True)
     return job.run(_timed_words(spark, data_dir)).counts.read()
 
 
@@ -76,9 +95,14 @@ SELECT *, 0 FROM (SELECT to_timestamp(epoch(window_end) + 3), word FROM windowed
 """
 
 
-def rolling_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the five most frequent words of the last nine seconds, every three seconds."""
-    job = RollingTop(spark, scratch_folder(spark, "top-words"), "word", "emitted_at", NINE_SECONDS, n=5)
+def rolling_top_words(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, length: int = 9, slide: int = 3, top: int = 5
+) -> DataFrame:
+    """Report the five most frequent words of the last nine seconds, every three seconds.
+
+    Ties go to the word that sorts first. A late row corrects the rankings of the windows that it belongs to.
+    """
+    job = RollingTop(spark, folder, "word", "emitted_at", SlidingWindow(length, slide), n=top)
     return job.run(_timed_words(spark, data_dir)).rankings.read()
 
 
@@ -90,13 +114,43 @@ FROM counts QUALIFY place <= 5
 """
 
 
-def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five most viewed pages of the last five minutes, every minute; views over ten minutes late go aside."""
+def closed_window_top_words(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    length: int = 9,
+    slide: int = 3,
+    top: int = 5,
+    wait: int = 15 * MINUTE,
+) -> DataFrame:
+    """Publish each window's five most frequent words once and for good, when stragglers have had 15 minutes to come.
+
+    This is ``rolling_top_words`` for readers that cannot take corrections. The windows of the stream's last ``wait``
+    seconds are still open; a later run on ``folder`` publishes them.
+    """
+    job = ClosedWindowTop(spark, folder, "word", "emitted_at", SlidingWindow(length, slide), n=top, wait=wait)
+    return job.run(_timed_words(spark, data_dir)).rankings.read()
+
+
+CLOSED_WINDOW_TOP_WORDS_SQL = f"""
+SELECT * FROM ({ROLLING_TOP_WORDS_SQL})
+WHERE epoch_us(window_end) <= (SELECT max(epoch_us(emitted_at)) - 900000000 FROM word_stream WHERE word IS NOT NULL)
+"""
+
+
+def trending_pages(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, top: int = 5, late_after: int = 10 * MINUTE
+) -> DataFrame:
+    """Rank the five most viewed pages of the last five minutes, every minute; views over ten minutes late go aside.
+
+    Windows follow the views' own time. A view is late by its own arrival, so the result does not depend on batches.
+    """
     views = valid_page_views(topic_stream(spark, data_dir, PAGE_TOPIC)).select(
         "partition_id", "log_offset", "arrived_at", F.timestamp_seconds("view_second").alias("viewed_at"), "page_name"
     )
-    late = F.col("arrived_at") > F.col("viewed_at") + timedelta(minutes=10)
-    job = RollingTop(spark, scratch_folder(spark, "top-pages"), "page_name", "viewed_at", FIVE_MINUTES, n=5, late=late)
+    late = F.col("arrived_at") > F.col("viewed_at") + timedelta(seconds=late_after)
+    job = RollingTop(spark, folder, "page_name", "viewed_at", FIVE_MINUTES, n=top, late=late)
     return job.run(views).rankings.read().withColumnRenamed("n", "n_views")
 
 
@@ -112,12 +166,15 @@ FROM counts QUALIFY place <= 5
 """
 
 
-def rolling_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse, deduplicate and count API events per type in sliding five-minute windows of their own time."""
+def rolling_event_type_counts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Parse, deduplicate and count API events per type in sliding five-minute windows of their own time.
+
+    Messages with the same text are one event. Events without a time are skipped, and none is too late.
+    """
     events = extract_api_events(topic_stream(spark, data_dir, API_TOPIC)).dropna(subset="event_time")
-    distinct = first_sightings(events.select(fingerprint("message").alias("payload"), "event_time", "event_type"))
-    job = RollingCounts(spark, scratch_folder(spark, "event-counts"), "event_type", "event_time", FIVE_MINUTES)
-    return job.run(distinct).counts.read().withColumnRenamed("n", "n_events")
+    distinct = first_sightings(events.select("message", "event_time", "event_type"), identity=["message"])
+    job = RollingCounts(spark, folder, "event_type", "event_time", FIVE_MINUTES)
+    return job.run(distinct.drop("message")).counts.read().withColumnRenamed("n", "n_events")
 
 
 ROLLING_EVENT_TYPE_COUNTS_SQL = f"""WITH {API_EVENTS_SQL},
@@ -127,26 +184,48 @@ SELECT window_end, event_type, count(*) AS n_events FROM windowed GROUP BY ALL
 """
 
 
-def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every minute how many distinct users sent events in the last five minutes."""
+def approx_rolling_active_users(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, precision: int = DEFAULT_PRECISION
+) -> DataFrame:
+    """Estimate every minute how many distinct users sent events in the last five minutes.
+
+    Windows follow the time of arrival. The number of messages is exact; those without a user are skipped.
+    """
     events = extract_user_ids(topic_stream(spark, data_dir, API_TOPIC)).where(F.col("user_id") != UNKNOWN_ID)
-    job = RollingDistinct(spark, scratch_folder(spark, "active-users"), "user_id", "arrived_at", FIVE_MINUTES)
+    job = RollingDistinct(spark, folder, "user_id", "arrived_at", FIVE_MINUTES, precision)
     estimates = job.run(events.select("arrived_at", "user_id")).estimates()
     return estimates.withColumnsRenamed({"n": "n_messages", "approx_distinct": "approx_users"})
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the words that make up about a thousandth of the stream or more, with memory that never grows."""
-    job = FrequentKeys(spark, scratch_folder(spark, "frequent-words"), "word", capacity=2_000)
-    return job.run(read_stream(spark, data_dir, "word_stream").select("word")).frequent(one_in=1_000)
+EXACT_ROLLING_ACTIVE_USERS_SQL = f"""WITH {API_EVENTS_SQL},
+windowed AS (SELECT {window_ends_sql("arrived_at", 300, 60)} AS window_end, user_id FROM api WHERE user_id <> -1)
+SELECT window_end, count(*) AS n_messages, count(DISTINCT user_id) AS n_users FROM windowed GROUP BY window_end
+"""
+
+
+def approx_frequent_words(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, one_in: int = 1_000
+) -> DataFrame:
+    """Find the words that make up about a thousandth of the stream or more, with memory that never grows.
+
+    Every word with twice that share is reported and none with less than it. Counts may be too low by half of it.
+    """
+    job = FrequentKeys(spark, folder, "word", capacity=2 * one_in)
+    return job.run(read_stream(spark, data_dir, "word_stream").select("word")).frequent(one_in)
 
 
-def elapsed_since_nth_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure at every update of an item how much time its last five updates really spanned."""
+EXACT_WORD_COUNTS_SQL = "SELECT word, count(*) AS n FROM word_stream WHERE word IS NOT NULL GROUP BY word"
+
+
+def elapsed_since_nth_update(spark: SparkSession, data_dir: str, *, places: int = 5) -> DataFrame:
+    """Measure at every update of an item how much time its last five updates really spanned.
+
+    An item with fewer earlier updates is measured from the first update of the whole table. Repeated rows count once.
+    """
     updates = read_table(spark, data_dir, "rank_updates").select("update_id", "item", "reported_at")
     start = updates.agg(F.min("reported_at")).scalar()
-    timed = elapsed_since_nth(updates.dropna(subset="item").distinct(), ["item"], "reported_at", "update_id", 5, start)
-    return timed.drop("reported_at")
+    distinct = updates.dropna(subset="item").distinct()
+    return elapsed_since_nth(distinct, ["item"], "reported_at", "update_id", places, start).drop("reported_at")
 
 
 ELAPSED_SINCE_NTH_UPDATE_SQL = """
@@ -157,9 +236,12 @@ FROM updates WHERE item IS NOT NULL WINDOW in_order AS (PARTITION BY item ORDER
 """
 
 
-def rank_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each ranker's top ten items from a stream of count updates, a new count replacing the old."""
-    job = LatestRanking(spark, scratch_folder(spark, "latest-ranking"), n=10, per=["ranker"])
+def rank_latest_counts(spark: SparkSession, data_dir: str, *, folder: str | None = None, top: int = 10) -> DataFrame:
+    """Keep each ranker's top ten items from a stream of count updates, a new count replacing the old.
+
+    The latest update holds even if it is lower. Those without an item or a valid count go to the table ``rejected``.
+    """
+    job = LatestRanking(spark, folder, n=top, per=["ranker"])
     return job.run(read_stream(spark, data_dir, "rank_updates")).ranking.read().drop(*ranking.UPDATE_ORDER)
 
 
@@ -174,9 +256,12 @@ FROM latest QUALIFY place <= 10
 """
 
 
-def merge_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the reports of all rankers into one top ten; later entries replace earlier ones and zeros drop out."""
-    merged = ranking.merge_rankings(read_table(spark, data_dir, "rank_updates"), n=10)
+def merge_rankings(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+    """Merge the reports of all rankers into one top ten; later entries replace earlier ones and zeros drop out.
+
+    Each item carries the ranker and the window length of its latest report.
+    """
+    merged = ranking.merge_rankings(read_table(spark, data_dir, "rank_updates"), top)
     return merged.select("place", "item", "item_count", "ranker", "window_seconds")
 
 
@@ -189,9 +274,14 @@ FROM latest WHERE item_count > 0 QUALIFY place <= 10
 """
 
 
-def ranking_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the overall top ten every two seconds as count updates stream in, keeping the history."""
-    job = RankingSnapshots(spark, scratch_folder(spark, "snapshots"), n=10, every=2)
+def ranking_snapshots(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, top: int = 10, every: int = 2
+) -> DataFrame:
+    """Publish the overall top ten every two seconds as count updates stream in, keeping the history.
+
+    There is a ranking for each tick with an update. It rests on every item's latest count before the tick's end.
+    """
+    job = RankingSnapshots(spark, folder, n=top, every=every)
     return job.run(read_stream(spark, data_dir, "rank_updates")).snapshots.read()
 
 

@@ -25,10 +25,8 @@ totals AS (SELECT txid, word, (sum(added) OVER (PARTITION BY word ORDER BY txid)
 changes AS (SELECT *, lag(n) OVER (PARTITION BY word ORDER BY txid) AS prev_n FROM totals)"""
 
 
-def _stored_word_counts(sentences: DataFrame) -> KeyedTable:
-    spark = sentences.sparkSession
-    job = Upserts(spark, scratch_folder(spark, "word-counts"), ["word"])
-    return job.run(counts.count_words(sentences, "sentence")).table
+def _stored_word_counts(sentences: DataFrame, folder: str | None) -> KeyedTable:
+    return Upserts(sentences.sparkSession, folder, ["word"]).run(counts.count_words(sentences, "sentence")).table
 
 
 def _numbered_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +34,11 @@ def _numbered_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every post into positioned words under each of the three splitting rules."""
+    """Split every post into positioned words under each of the three splitting rules.
+
+    The rules differ in what they make of stray white space; see ``functions.text.words``. A repeated post counts
+    once.
+    """
     posts = read_table(spark, data_dir, "post_feed").select("post_id", "sentence").distinct()
     return counts.tokenize_all_dialects(posts, "sentence")
 
@@ -52,9 +54,12 @@ SELECT post_id, dialect, unnest(range(len(pieces)))::INT AS position, unnest(pie
 """
 
 
-def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten most frequent words over all posts."""
-    return top_n(counts.count_words(read_table(spark, data_dir, "post_feed"), "sentence"), 10, "n", "word")
+def top_words(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+    """Find the ten most frequent words over all posts.
+
+    Repeated posts count again, and ties go to the word that sorts first.
+    """
+    return top_n(counts.count_words(read_table(spark, data_dir, "post_feed"), "sentence"), top, "n", "word")
 
 
 TOP_WORDS_SQL = f"""WITH {_POST_WORDS_SQL}
@@ -62,10 +67,13 @@ SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS place, word, n FROM w
 """
 
 
-def word_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many words of the documents occur 0 to 9 times, 10 to 19 times, and so on."""
+def word_count_histogram(spark: SparkSession, data_dir: str, *, width: int = 10) -> DataFrame:
+    """Show how many words of the documents occur 0 to 9 times, 10 to 19 times, and so on.
+
+    A word's bucket is its count divided by ``width``. Buckets without a word have no row.
+    """
     word_counts = counts.count_words(read_table(spark, data_dir, "documents", spread=True), "text")
-    return counts.count_histogram(word_counts, width=10).withColumnRenamed("n_keys", "n_words")
+    return counts.count_histogram(word_counts, width).withColumnRenamed("n_keys", "n_words")
 
 
 WORD_COUNT_HISTOGRAM_SQL = f"""
@@ -74,19 +82,22 @@ SELECT n // 10 AS bucket, count(*) AS n_words FROM (SELECT count(*) AS n FROM wo
 """
 
 
-def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored table of cumulative word counts over the stream of posts."""
-    return _stored_word_counts(read_stream(spark, data_dir, "post_feed")).read()
+def word_count_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Keep a stored table of cumulative word counts over the stream of posts.
+
+    Words lie between single spaces and compare exactly. Each batch writes only the words that it changes.
+    """
+    return _stored_word_counts(read_stream(spark, data_dir, "post_feed"), folder).read()
 
 
 WORD_COUNT_STREAM_SQL = f"WITH {_POST_WORDS_SQL} SELECT word, n FROM word_counts"
 
 
-def merged_feed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_feed_word_count(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Count words over two streams of sentences whose fields are named differently, merged by position."""
     posts = read_stream(spark, data_dir, "post_feed").select("sentence")
     turns = read_stream(spark, data_dir, "conversations").select("text")
-    return _stored_word_counts(posts.union(turns)).read()
+    return _stored_word_counts(posts.union(turns), folder).read()
 
 
 MERGED_FEED_WORD_COUNT_SQL = f"""
@@ -95,9 +106,12 @@ SELECT word, count(*) AS n FROM (SELECT unnest({words_sql("sentence")}) AS word
 """
 
 
-def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every word in the stream of posts the number of times it has occurred so far."""
-    job = RunningWordCounts(spark, scratch_folder(spark, "running-counts"), "sentence", order="post_id")
+def running_word_counts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Give every word in the stream of posts the number of times it has occurred so far.
+
+    Occurrences are numbered by post id and position, however the posts are delivered. Empty pieces count as words.
+    """
+    job = RunningWordCounts(spark, folder, "sentence", order="post_id")
     return job.run(read_stream(spark, data_dir, "post_feed")).numbered()
 
 
@@ -108,14 +122,18 @@ SELECT *, row_number() OVER (PARTITION BY word ORDER BY post_id, position) AS ru
 """
 
 
-def word_sum_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each streamed phrase request with the sum of the stored counts of its words."""
-    word_counts = _stored_word_counts(read_stream(spark, data_dir, "post_feed"))
+def word_sum_requests(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Answer each streamed phrase request with the sum of the stored counts of its words.
+
+    The counts are brought up to date first. A word that is asked twice counts twice, and an unknown one adds nothing.
+    """
+    folder = folder or scratch_folder(spark, "word-sums")
+    word_counts = _stored_word_counts(read_stream(spark, data_dir, "post_feed"), f"{folder}/counts")
 
     def answer(requests: DataFrame) -> DataFrame:
         return counts.phrase_totals(requests, word_counts.read())
 
-    service = Appends(spark, scratch_folder(spark, "word-sums"), answer)
+    service = Appends(spark, f"{folder}/answers", answer)
     return service.run(of_service(read_stream(spark, data_dir, "rpc_requests"), "words")).table.read()
 
 
@@ -128,9 +146,13 @@ WHERE service = 'words' GROUP BY ALL
 
 
 def live_word_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look requested words up in counts that are still growing, giving each count as it stood at request time."""
+    """Look requested words up in counts that are still growing, giving each count as it stood at request time.
+
+    There is a row per request and distinct word. The count is null if the word had not been posted yet.
+    """
     requests = of_service(read_table(spark, data_dir, "rpc_requests"), "words")
-    return counts.counts_at_request_time(requests, read_table(spark, data_dir, "post_feed"), "sentence", "posted_at")
+    posts = read_table(spark, data_dir, "post_feed", spread=True)
+    return counts.counts_at_request_time(requests, posts, "sentence", "posted_at")
 
 
 LIVE_WORD_LOOKUPS_SQL = f"""WITH {_POST_WORDS_SQL},
@@ -146,7 +168,7 @@ SELECT request_id, a.word, n FROM asked a ASOF LEFT JOIN growing g ON a.word = g
 def live_word_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each phrase request from the word counts as they stood at request time, as a live service would have."""
     requests = of_service(read_table(spark, data_dir, "rpc_requests"), "words")
-    posts = read_table(spark, data_dir, "post_feed")
+    posts = read_table(spark, data_dir, "post_feed", spread=True)
     return counts.phrase_totals_at_request_time(requests, posts, "sentence", "posted_at")
 
 
@@ -158,7 +180,7 @@ WHERE service = 'words' GROUP BY ALL
 """
 
 
-def exclaim_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclaim_words(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Pass the word stream through two chained steps that each append three exclamation marks."""
 
     def exclaim(rows: DataFrame) -> DataFrame:
@@ -166,25 +188,28 @@ def exclaim_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
     words = read_stream(spark, data_dir, "word_stream").transform(exclaim).transform(exclaim)
     shouted = words.select("partition_id", "log_offset", F.col("word").alias("shouted"))
-    return Appends(spark, scratch_folder(spark, "shouted")).run(shouted).table.read()
+    return Appends(spark, folder).run(shouted).table.read()
 
 
 EXCLAIM_WORDS_SQL = "SELECT partition_id, log_offset, word || '!!!!!!' AS shouted FROM word_stream"
 
 
-def exclaim_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclaim_requests(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Answer each streamed echo request with its own text and an exclamation mark."""
     requests = of_service(read_stream(spark, data_dir, "rpc_requests"), "exclaim")
     answers = requests.select("request_id", F.concat("args", F.lit("!")).alias("result"))
-    return Appends(spark, scratch_folder(spark, "echoes")).run(answers).table.read()
+    return Appends(spark, folder).run(answers).table.read()
 
 
 EXCLAIM_REQUESTS_SQL = "SELECT request_id, args || '!' AS result FROM rpc_requests WHERE service = 'exclaim'"
 
 
-def global_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one total of all messages that stays exact when batches are replayed, and report it after each batch."""
-    job = GlobalCount(spark, scratch_folder(spark, "global-count"))
+def global_count_history(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Keep one total of all messages that stays exact when batches are replayed, and report it after each batch.
+
+    A message is known by its partition and offset, so it counts once however often its batch is delivered.
+    """
+    job = GlobalCount(spark, folder)
     return job.run(_numbered_words(spark, data_dir).drop("word")).history.read()
 
 
@@ -194,18 +219,24 @@ FROM (SELECT txid, count(DISTINCT (partition_id, log_offset)) AS batch_messages
 """
 
 
-def word_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit the change log of word counts: each word that a batch touches, with its new and its previous count."""
-    job = CountChanges(spark, scratch_folder(spark, "count-changes"), "word")
+def word_count_changes(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Emit the change log of word counts: each word that a batch touches, with its new and its previous count.
+
+    Replayed messages count once. The previous count is null in a word's first batch.
+    """
+    job = CountChanges(spark, folder, "word")
     return job.run(_numbered_words(spark, data_dir)).changes.read()
 
 
 WORD_COUNT_CHANGES_SQL = f"WITH {_CHANGES_SQL} SELECT txid, word, n, prev_n FROM changes"
 
 
-def bucket_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn changing word counts into the additions and retractions that keep a histogram of them up to date."""
-    job = BucketDeltas(spark, scratch_folder(spark, "bucket-deltas"), "word", width=10)
+def bucket_deltas(spark: SparkSession, data_dir: str, *, folder: str | None = None, width: int = 10) -> DataFrame:
+    """Turn changing word counts into the additions and retractions that keep a histogram of them up to date.
+
+    A word gives +1 for the bucket that it enters and -1 for the one it leaves, and nothing while it stays.
+    """
+    job = BucketDeltas(spark, folder, "word", width)
     return job.run(_numbered_words(spark, data_dir)).deltas.read()
 
 
@@ -215,9 +246,14 @@ UNION ALL SELECT txid, word, prev_n // 10, -1 FROM changes WHERE n // 10 <> prev
 """
 
 
-def live_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain word counts and their histogram batch by batch, safe against replays, and report every stage of it."""
-    job = LiveHistogram(spark, scratch_folder(spark, "live-histogram"), "word", width=10)
+def live_count_histogram(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, width: int = 10
+) -> DataFrame:
+    """Maintain word counts and their histogram batch by batch, safe against replays, and report every stage of it.
+
+    There is a row per batch and bucket. A bucket that has emptied stays in the report with 0.
+    """
+    job = LiveHistogram(spark, folder, "word", width)
     return job.run(_numbered_words(spark, data_dir)).history.read().withColumnRenamed("n_keys", "n_words")
 
 

@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.files import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -15,8 +18,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream job plans the same queries in every batch: keep their generated code, and build them with fewer calls.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that ``materialize`` has created in this thread's innermost ``temporary_results`` block.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
@@ -63,10 +73,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     broadcast only when it really is small.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    _temporary_folders.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize`` created inside it, and nothing else."""
+    created: list[str] = []
+    outer = _temporary_folders.set(created)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in created:
+            FileSystem(spark, folder).remove_folder(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of the block; a lost partition is recomputed from its lineage."""

@@ -28,6 +28,8 @@ class IngestSettings:
         columns: The columns to store besides the key; by default the feed's own.
         keep: Whether the ``first`` or the ``latest`` message of a key is stored.
         scope: Whether duplicates are removed in the whole ``table`` or only within each micro-``batch``.
+        remember: For how long at least, such as ``2 days``, a job whose key is the payload recognises a resend. By
+            default it does so for ever, and its state grows by a fingerprint per row.
         start: Where a new job begins: at the ``latest`` or the ``earliest`` offsets.
         rewind: Leave the saved position behind and read again from the earliest offsets.
         max_per_batch: The most messages (Kafka) or files (archive) in a micro-batch.
@@ -48,6 +50,7 @@ class IngestSettings:
     columns: Sequence[str] = ()
     keep: str = "first"
     scope: str = "table"
+    remember: str | None = None
     start: str = "latest"
     rewind: bool = False
     max_per_batch: int | None = None
@@ -65,9 +68,15 @@ class IngestSettings:
             raise ValueError("a job that writes to a database needs a job_folder for its position")
 
     @classmethod
-    def load(cls, spark: SparkSession, settings_file: str | None = None, **arguments: Any) -> Self:
-        """Read ``settings_file``, if given, and let every argument that is not ``None`` override it."""
-        values = tomllib.loads(FileSystem(spark, settings_file).read_text(settings_file)) if settings_file else {}
+    def load(
+        cls,
+        spark: SparkSession,
+        settings_file: str | None = None,
+        defaults: Mapping[str, Any] | None = None,
+        **arguments: Any,
+    ) -> Self:
+        """Start from ``defaults``, override them by ``settings_file``, and that by every argument but ``None``."""
+        values = dict(defaults or {}) | (read_settings(spark, settings_file) if settings_file else {})
         values |= {name: value for name, value in arguments.items() if value is not None}
         if unknown := values.keys() - {setting.name for setting in fields(cls)}:
             raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
@@ -75,3 +84,8 @@ class IngestSettings:
         if missing := required - values.keys():
             raise ValueError(f"missing settings: {', '.join(sorted(missing))}")
         return cls(**values)
+
+
+def read_settings(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read a TOML file from any file system that the session can reach."""
+    return tomllib.loads(FileSystem(spark, path).read_text(path))

@@ -1,5 +1,6 @@
 """Stream jobs that keep stored tables up to date.
 
-No job drops a row for being late, and none depends on how its input is cut into micro-batches: a late row corrects
-what was written before. A job that is stopped at any point and started again on its folder gives the same tables.
+Unless a job says otherwise, it drops no row for being late and does not depend on how its input is cut into
+micro-batches: a late row corrects what was written before. A job that is stopped at any point and started again on
+its folder gives the same tables.
 """

@@ -22,7 +22,7 @@ class OneToOneJoin(StreamJob):
     late it is delivered, the row moves from there into a record.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, assembly: Assembly):
+    def __init__(self, spark: SparkSession, folder: str | None, assembly: Assembly):
         super().__init__(spark, folder)
         self.assembly = assembly
         self.records = self._keyed_table("records", assembly.columns)
@@ -51,7 +51,7 @@ class OneToOneJoin(StreamJob):
 class IntervalJoin(StreamJob):
     """Appends to ``records`` each of ``Assembly.combinations`` once, in the batch that delivers its last side."""
 
-    def __init__(self, spark: SparkSession, folder: str, assembly: Assembly):
+    def __init__(self, spark: SparkSession, folder: str | None, assembly: Assembly):
         super().__init__(spark, folder)
         self.assembly = assembly
         self.sides = self._table("sides")

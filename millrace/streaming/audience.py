@@ -17,7 +17,7 @@ class ReachGrowth(StreamJob):
     brings something new, so a late post corrects its own hour and all later ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, graph: FollowerGraph):
+    def __init__(self, spark: SparkSession, folder: str | None, graph: FollowerGraph):
         super().__init__(spark, folder)
         self.graph = graph
         self.posters = self._table("posters")

@@ -29,7 +29,7 @@ from millrace.streaming.job import StreamJob, append_unseen, span_of
 class GlobalCount(StreamJob):
     """Keeps the number of distinct messages: ``total`` with the ``txid`` that last changed it, and its ``history``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
         self.messages = self._table("messages")
         self.history = self._keyed_table("history", ["txid"])
@@ -53,7 +53,7 @@ class GlobalCount(StreamJob):
 class CountChanges(StreamJob):
     """Keeps ``counts``, each non-null key's ``n, prev_n, txid``, and ``changes``, the same after every batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str):
+    def __init__(self, spark: SparkSession, folder: str | None, key: str):
         super().__init__(spark, folder)
         self.key = key
         self.messages = self._table("messages")
@@ -79,7 +79,7 @@ class CountChanges(StreamJob):
 class BucketDeltas(CountChanges):
     """Also keeps ``deltas``: the additions and retractions that carry a histogram of the counts forward."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, width: int = 10):
+    def __init__(self, spark: SparkSession, folder: str | None, key: str, width: int = 10):
         require_at_least(1, width=width)
         super().__init__(spark, folder, key)
         self.width = width
@@ -96,7 +96,7 @@ class BucketDeltas(CountChanges):
 class LiveHistogram(BucketDeltas):
     """Also keeps ``buckets``, each bucket's ``n_keys, txid``, and ``history``, the histogram after every batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, width: int = 10):
+    def __init__(self, spark: SparkSession, folder: str | None, key: str, width: int = 10):
         super().__init__(spark, folder, key, width)
         self.history = self._keyed_table("history", ["txid", "bucket"])
         self.buckets = self._table("buckets")
@@ -123,7 +123,7 @@ class RunningWordCounts(StreamJob):
     Rows that are equal in ``order`` must be copies; they count again and take consecutive numbers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, text: str, order: str, dialect: str = "keep_empty"):
+    def __init__(self, spark: SparkSession, folder: str | None, text: str, order: str, dialect: str = "keep_empty"):
         super().__init__(spark, folder)
         self.text, self.order, self.dialect = text, order, dialect
         self.occurrences = self._keyed_table("occurrences", [order, "position", "word"])

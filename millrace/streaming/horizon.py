@@ -22,7 +22,7 @@ class HorizonDedup(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], time: str, ties: Sequence[str], seconds: int
+        self, spark: SparkSession, folder: str | None, keys: Sequence[str], time: str, ties: Sequence[str], seconds: int
     ):
         require_at_least(0, seconds=seconds)
         super().__init__(spark, folder)

@@ -169,11 +169,12 @@ class _NewPayloads(Ingestion):
     """The payload decides the whole row, so the table only grows. The state store remembers a fingerprint of each."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(super().prepare(stream).select(self.columns))
+        events = super().prepare(stream).select(self.columns)
+        return first_sightings(events, identity=[self.feed.text], remember=self.settings.remember)
 
     def _store(self, rows: DataFrame, batch: Batch) -> DataFrame:
         if (inherited := self._inherited()) is not None:
-            rows = rows.join(inherited, fingerprint(self.feed.text) == F.col("_payload"), "left_anti")
+            rows = rows.join(inherited, fingerprint(rows, [self.feed.text]) == F.col("_payload"), "left_anti")
         return self.target.append(rows, batch)
 
     def _inherited(self) -> DataFrame | None:
@@ -183,7 +184,8 @@ class _NewPayloads(Ingestion):
             return inherited.read()
         if not self._files.exists(began_empty):
             if self.target.exists():
-                return inherited.replace(self.target.read().select(fingerprint(self.feed.text).alias("_payload")))
+                stored = self.target.read()
+                return inherited.replace(stored.select(fingerprint(stored, [self.feed.text]).alias("_payload")))
             self._files.create_text(began_empty, "")
         return None
 
@@ -222,10 +224,12 @@ def ingestion_job(spark: SparkSession, settings: IngestSettings) -> Ingestion:
     require_one_of(FEEDS, feed=settings.feed)
     feed = FEEDS[settings.feed]
     key, columns = feed.layout(settings)
+    if settings.scope == "table" and feed.text in key and {*LOG_ORDER, "msg_key"}.isdisjoint(columns):
+        return _NewPayloads(spark, settings)
+    if settings.remember:
+        raise ValueError("remember applies only where the payload is the key of the whole table")
     if settings.scope == "batch":
         return _WithinBatches(spark, settings)
-    if feed.text in key and {*LOG_ORDER, "msg_key"}.isdisjoint(columns):
-        return _NewPayloads(spark, settings)
     return _WinnersInState(spark, settings) if settings.database_url else _WinnersInTable(spark, settings)
 
 
@@ -242,7 +246,7 @@ def ingest(
 class PageViewIngestion(StreamJob):
     """Appends a log's valid page views to ``views`` and every other message, with its reason, to ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
         self.views = self._table("views")
         self.quarantine = self._table("quarantine")

@@ -12,16 +12,17 @@ from pyspark.sql.types import TimestampType
 
 from millrace.files import FileSystem
 from millrace.operators.joins import without_keys
-from millrace.session import default_settings
+from millrace.session import default_settings, scratch_folder, temporary_results
 from millrace.sinks.database import DatabaseTable
 from millrace.sinks.table import Batch, KeyedTable, Table
 
-# Stream state belongs on disk, not on the executors' heaps.
+# Stream state belongs on disk, not on the executors' heaps. Counting its rows would cost a read before every write.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,16 +36,19 @@ def start_query(
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint and tables live under ``folder``. Making it again on that folder resumes it."""
+    """A job whose checkpoint and tables live under ``folder``. Making it again on that folder resumes it.
+
+    Without a folder the job starts afresh in a new one under ``spark.checkpoint.dir``.
+    """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None):
         self.spark = spark
-        self.folder = folder
-        self.checkpoint = f"{folder}/checkpoint"
+        self.folder = folder or scratch_folder(spark, type(self).__name__)
+        self.checkpoint = f"{self.folder}/checkpoint"
         self.outputs: list[Table | KeyedTable | DatabaseTable] = []
-        self._files = FileSystem(spark, folder)
+        self._files = FileSystem(spark, self.folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Add the steps that run on the stream itself, such as those that use Spark's state store."""
@@ -93,7 +97,8 @@ class StreamJob(ABC):
         if any(table.holds(batch) for table in self.outputs):
             # A table skips a retried batch unread, but Spark's state moves on only if the batch is computed.
             rows.write.format("noop").mode("append").save()
-        self.apply(rows, batch)
+        with temporary_results(self.spark):
+            self.apply(rows, batch)
 
 
 class Appends(StreamJob):
@@ -103,7 +108,7 @@ class Appends(StreamJob):
     a request service too: requests stream in, and ``step`` answers them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, step: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None, step: Callable[[DataFrame], DataFrame] | None = None):
         super().__init__(spark, folder)
         self.step = step
         self.table = self._table("rows")
@@ -117,7 +122,7 @@ class Upserts(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str | None, keys: Sequence[str]):
         super().__init__(spark, folder)
         self.table = self._keyed_table("rows", keys)
 

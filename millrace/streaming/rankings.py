@@ -23,7 +23,7 @@ _latest_update = partial(latest_per_key, order=UPDATE_ORDER)
 class LatestRanking(StreamJob):
     """Keeps ``ranking``, the present top ``n`` items ``per`` group, and sets invalid updates aside in ``rejected``."""
 
-    def __init__(self, spark: SparkSession, folder: str, n: int = 10, per: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str | None, n: int = 10, per: Sequence[str] = ()):
         require_at_least(1, n=n)
         super().__init__(spark, folder)
         self.n, self.per = n, per
@@ -43,7 +43,7 @@ class RankingSnapshots(StreamJob):
     A batch ranks anew the ticks from its earliest update on, starting from the counts that stood just before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n: int = 10, every: int = 2):
+    def __init__(self, spark: SparkSession, folder: str | None, n: int = 10, every: int = 2):
         require_at_least(1, n=n, every=every)
         super().__init__(spark, folder)
         self.n, self.every = n, every

@@ -18,7 +18,9 @@ class OrderedReduction(StreamJob):
     again from ``history``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], order: Sequence[str], reducer: Reducer):
+    def __init__(
+        self, spark: SparkSession, folder: str | None, keys: Sequence[str], order: Sequence[str], reducer: Reducer
+    ):
         super().__init__(spark, folder)
         self.keys, self.order, self.reducer = keys, order, reducer
         self.history = self._table("history")

@@ -2,6 +2,7 @@
 
 Each batch adds its own counts to a stored table. Nothing is held in memory between batches, so a key costs nothing
 once it has left the window, and no watermark is needed: a row counts in its windows however late it comes.
+``ClosedWindowTop`` is the exception, for readers that need results which never change.
 """
 
 from collections.abc import Sequence
@@ -25,7 +26,7 @@ from millrace.streaming.job import StreamJob, span_of
 class SlotCounts(StreamJob):
     """Keeps ``slots``: the count ``n`` of each key in each slot of ``seconds``."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, time: str, seconds: int):
+    def __init__(self, spark: SparkSession, folder: str | None, key: str, time: str, seconds: int):
         require_at_least(1, seconds=seconds)
         super().__init__(spark, folder)
         self.key, self.time, self.seconds = key, time, seconds
@@ -39,7 +40,13 @@ class RollingCounts(StreamJob):
     """Keeps ``counts``: the count ``n`` of each key in each sliding window; see ``SlidingWindow.counts``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: str, time: str, window: SlidingWindow, with_zeros: bool = False
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        key: str,
+        time: str,
+        window: SlidingWindow,
+        with_zeros: bool = False,
     ):
         super().__init__(spark, folder)
         self.key, self.time, self.window, self.with_zeros = key, time, window, with_zeros
@@ -66,7 +73,7 @@ class RollingTop(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: str | None,
         key: str,
         time: str,
         window: SlidingWindow,
@@ -102,13 +109,41 @@ class RollingTop(StreamJob):
         self.rankings.upsert(top_n(counts, self.n, "n", self.key, per=["window_end"]), batch)
 
 
+class ClosedWindowTop(StreamJob):
+    """Appends to ``rankings`` the ``n`` most frequent keys of each sliding window, once the window has closed.
+
+    A window closes when the stream has shown a time ``wait`` seconds past its end. Until then its counts are in the
+    state store, which holds nothing else. Rows of a slot that has closed no longer count; the query's progress
+    reports them as dropped by the watermark.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None, key: str, time: str, window: SlidingWindow, n: int, wait: int
+    ):
+        require_at_least(1, n=n)
+        require_at_least(0, wait=wait)
+        super().__init__(spark, folder)
+        self.key, self.time, self.window, self.n, self.wait = key, time, window, n, wait
+        self.rankings = self._table("rankings")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        slide, length = f"{self.window.slide} seconds", f"{self.window.slots * self.window.slide} seconds"
+        timed = stream.dropna(subset=[self.key, self.time]).withWatermark(self.time, f"{self.wait} seconds")
+        slots = timed.groupBy(F.window(self.time, slide).alias("slot"), self.key).count()
+        counts = slots.groupBy(F.window("slot", length, slide), self.key).agg(F.sum("count").alias("n"))
+        return counts.select(F.col("window.end").alias("window_end"), self.key, "n")
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self.rankings.append(top_n(rows, self.n, "n", self.key, per=["window_end"]), batch)
+
+
 class RollingDistinct(StreamJob):
     """Estimates the distinct values of ``column`` per sliding window, from one summary of bounded size per slot."""
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: str | None,
         column: str,
         time: str,
         window: SlidingWindow,
@@ -141,7 +176,7 @@ class FrequentKeys(StreamJob):
     1 / (capacity + 1) of all rows. The summary's null key counts all rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, capacity: int = 2_000):
+    def __init__(self, spark: SparkSession, folder: str | None, key: str, capacity: int = 2_000):
         require_at_least(1, capacity=capacity)
         super().__init__(spark, folder)
         self.key, self.capacity = key, capacity

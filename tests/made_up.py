@@ -73,7 +73,8 @@ def _batch_ranges(rng: random.Random) -> list[tuple]:
                         if consumer == "wild" and rng.random() < 0.3:
                             end = rng.choice([0, 2**62])
                         saved_at = at(rng.randrange(-1, 17) * 300)
-                        rows.append((consumer, topic, partition, txid, attempt, position, end, saved_at, None, None))
+                        served_by = rng.choice(["one", "one", "two", None]), rng.choice([("b.invalid", 1), None, None])
+                        rows.append((consumer, topic, partition, txid, attempt, position, end, saved_at, *served_by))
                     position += rng.choice([-8, 4, 9]) if consumer == "rewinding" else 9
     return rows
 

@@ -10,22 +10,15 @@ from millrace.functions.sketches import distinct_sketch
 from millrace.operators.reach import approx_reach
 from millrace.operators.visitors import VisitorSketches, approx_visitor_counts
 from millrace.plans import audiences, trending
-from millrace.plans.inputs import API_EVENTS_SQL, PAGE_VIEWS_SQL, window_ends_sql
 from millrace.streaming.trending import FrequentKeys
 from tests.made_up import datasets, write_datasets
 from tests.support import Inbox, bag, frame, sql_result
 
 EXACT_SQL = {
-    audiences.approx_page_visitors: f"""WITH {PAGE_VIEWS_SQL}
-        SELECT page_name, count(DISTINCT visitor) FROM views GROUP BY ALL""",
-    audiences.visitor_sketch_rollup: f"""WITH {PAGE_VIEWS_SQL}
-        SELECT page_name, make_timestamp(view_second::BIGINT * 1000000)::DATE AS view_day, count(DISTINCT visitor)
-        FROM views GROUP BY CUBE (page_name, view_day)""",
-    audiences.approx_url_reach: f"SELECT url, reach FROM ({audiences.REACH_ALL_URLS_SQL})",
-    trending.approx_rolling_active_users: f"""WITH {API_EVENTS_SQL}
-        SELECT window_end, count(*), count(DISTINCT user_id)
-        FROM (SELECT {window_ends_sql("arrived_at", 300, 60)} AS window_end, user_id FROM api WHERE user_id <> -1)
-        GROUP BY window_end""",
+    audiences.approx_page_visitors: audiences.EXACT_PAGE_VISITORS_SQL,
+    audiences.visitor_sketch_rollup: audiences.EXACT_VISITOR_ROLLUP_SQL,
+    audiences.approx_url_reach: audiences.EXACT_URL_REACH_SQL,
+    trending.approx_rolling_active_users: trending.EXACT_ROLLING_ACTIVE_USERS_SQL,
 }
 
 
@@ -95,7 +88,7 @@ def assert_frequent(estimates: dict, exact: dict, one_in: int) -> None:
 
 
 def test_frequent_words(spark, data_dir):
-    exact = sql_result(data_dir, "SELECT word, count(*) FROM word_stream WHERE word IS NOT NULL GROUP BY word")
+    exact = sql_result(data_dir, trending.EXACT_WORD_COUNTS_SQL)
     assert_frequent(by_key(trending.approx_frequent_words(spark, str(data_dir))), by_key(exact), one_in=1_000)
 
 

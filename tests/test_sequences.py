@@ -46,11 +46,8 @@ def test_preceding_and_as_of_match_loops(spark):
 @pytest.mark.parametrize("nodes_per_stretch", [100, 250_000])
 def test_a_long_chain_is_followed_to_its_end(spark, monkeypatch, nodes_per_stretch):
     monkeypatch.setattr(chains, "NODES_PER_STRETCH", nodes_per_stretch)
-    nodes = spark.range(30_000).select(F.lit("k").alias("key"), F.struct("id").alias("node"))
-    onward = F.col("node.id") + 7
-    links = nodes.withColumn("target", F.when(onward < 30_000, F.struct(onward.alias("id"))))
-    chain = chains.follow_links(nodes.where("node.id = 3"), links, ["key"], F.col("node.id"))
-    assert sorted(row.node.id for row in chain.collect()) == list(range(3, 30_000, 7))
+    links = spark.range(30_000).selectExpr("'k' AS key", "id AS node", "id + 7 AS target")
+    assert sorted(row.node for row in chains.follow_links(links, ["key"]).collect()) == list(range(0, 30_000, 7))
 
 
 def test_horizon_dedup_matches_a_loop(spark, max_group):
