@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from millrace.catalog import NamedJob, named_jobs
 from millrace.functions.times import TIME_UNITS
-from millrace.session import build_session, scratch_folder
+from millrace.scratch import scratch_folder
+from millrace.session import build_session
 from millrace.settings import KEEP_RULES, SCOPES
 from millrace.sources.logs import START_POSITIONS, Subscription
 from millrace.streaming.ingestion import FEEDS, ingest

@@ -12,7 +12,7 @@ from millrace.functions.times import MICROS_PER_SECOND, floor_div
 from millrace.operators.chains import NODES_PER_STRETCH, by_key_size, follow_links, number_rows
 from millrace.operators.counts import count_by_key
 from millrace.operators.ordered import preceding
-from millrace.session import materialize
+from millrace.scratch import materialize
 
 MAX_GROUP = 20_000
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
 from millrace.operators.ordered import balanced_blocks, preceding
-from millrace.session import materialize
+from millrace.scratch import materialize
 
 NODES_PER_STRETCH = 100_000
 

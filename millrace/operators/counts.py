@@ -1,74 +1,37 @@
-"""Words, counts per key, how counts change from batch to batch, and histograms of them."""
+"""Counts per key, and how they change from batch to batch."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.arguments import require_at_least
-from millrace.functions.text import DIALECTS, words
 from millrace.functions.times import floor_div
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import as_of, running_total
+from millrace.operators.ordered import running_total
 from millrace.session import shuffle_partitions
 
-# A key has one row per batch, so a block of this many batch numbers holds at most this many of its rows.
-BATCHES_PER_BLOCK = 1 << 16
+_BATCHES_PER_BLOCK = 1 << 16
 _COPIES_PER_SLICE = 1 << 14
 
 
-def tokenize(rows: DataFrame, text: str, dialect: str = "drop_trailing") -> DataFrame:
-    """Replace the column ``text`` by one row per ``word``, with its ``position`` from 0."""
-    return rows.select(*rows.drop(text).columns, F.posexplode(words(text, dialect)).alias("position", "word"))
-
-
-def tokenize_all_dialects(rows: DataFrame, text: str) -> DataFrame:
-    """Tokenize under every ``dialect`` in one pass, to compare them."""
-    splits = F.array(*(F.struct(F.lit(name).alias("dialect"), words(text, name).alias("pieces")) for name in DIALECTS))
-    carried = rows.drop(text).columns
-    by_dialect = rows.select(*carried, F.inline(splits))
-    return by_dialect.select(*carried, "dialect", F.posexplode("pieces").alias("position", "word"))
-
-
 def count_by_key(rows: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     """Count the rows of each key."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def count_words(rows: DataFrame, text: str, dialect: str = "drop_trailing") -> DataFrame:
-    """Return ``word, n`` over the column ``text`` of a table or a stream."""
-    return count_by_key(tokenize(rows.select(text), text, dialect), ["word"])
-
-
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum every column but the keys, keeping its name."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
-def phrase_totals(requests: DataFrame, counts: DataFrame) -> DataFrame:
-    """Answer each ``(request_id, args)`` with the ``total`` of its words' counts; unknown words add nothing."""
-    asked = requests.select("request_id", F.explode_outer(words("args")).alias("word"))
-    return _total_per_request(lookup(asked, counts.dropna(subset="word"), ["word"]))
-
-
-def counts_at_request_time(requests: DataFrame, texts: DataFrame, text: str, time: str) -> DataFrame:
-    """Give each distinct word of a request its count ``n`` in the texts up to ``requested_at``; null if none yet."""
-    return _counted_then(requests, F.explode(F.array_distinct(words("args"))), texts, text, time)
-
-
-def phrase_totals_at_request_time(requests: DataFrame, texts: DataFrame, text: str, time: str) -> DataFrame:
-    """Give the ``phrase_totals`` that each request would have got from the texts up to its ``requested_at``."""
-    return _total_per_request(_counted_then(requests, F.explode_outer(words("args")), texts, text, time))
-
+def subtract_counts(counts: DataFrame, less: DataFrame, key: str) -> DataFrame:
+    """Take the counts ``n`` in ``less``, which may have many rows per key, off those in ``counts``."""
+    return add_up(counts.select(key, "n").union(less.select(key, -F.col("n"))), [key])
 
-def _counted_then(requests: DataFrame, asked_words: Column, texts: DataFrame, text: str, time: str) -> DataFrame:
-    asked = requests.select("request_id", asked_words.alias("word"), F.unix_micros("requested_at").alias("at"))
-    said = texts.select(F.explode(words(text)).alias("word"), F.unix_micros(time).alias("at"))
-    return as_of(asked, said, ["word"], "at", n=(F.sum, F.lit(1))).drop("at")
 
-
-def _total_per_request(found: DataFrame) -> DataFrame:
-    return found.groupBy("request_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
+def total_by_batch(batches: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` up to and including each batch, to one row per ``txid``."""
+    return running_total(batches, [], ["txid"], floor_div("txid", _BATCHES_PER_BLOCK), value, name)
 
 
 def number_copies(counted: DataFrame) -> DataFrame:
@@ -99,39 +62,3 @@ def count_changes(batch_counts: DataFrame, key: str, start: DataFrame | None = N
         totals = lookup(totals, start.select(key, F.col("n").alias("start")), [key])
         total += F.coalesce("start", F.lit(0))
     return totals.select("txid", key, total.alias("n"), F.nullif(total - F.col("n"), F.lit(0)).alias("prev_n"))
-
-
-def count_histogram(counts: DataFrame, width: int = 10) -> DataFrame:
-    """Count the keys (``n_keys``) whose count ``n`` lies in each ``bucket`` of ``width``."""
-    require_at_least(1, width=width)
-    return count_by_key(counts.select(floor_div("n", width).alias("bucket")), ["bucket"], "n_keys")
-
-
-def bucket_deltas(changes: DataFrame, key: str, width: int = 10) -> DataFrame:
-    """Turn ``count_changes`` into a ``delta`` of +1 for each bucket that a key enters and -1 for each it leaves."""
-    require_at_least(1, width=width)
-    new, old = floor_div("n", width), floor_div("prev_n", width)
-    moves = F.array(
-        F.struct(new.alias("bucket"), F.lit(1).alias("delta")), F.struct(old.alias("bucket"), F.lit(-1).alias("delta"))
-    )
-    return changes.where(~new.eqNullSafe(old)).select("txid", key, F.inline(moves)).dropna(subset="bucket")
-
-
-def histogram_history(deltas: DataFrame, batches: DataFrame) -> DataFrame:
-    """Return the histogram ``(txid, bucket, n_keys)`` after each distinct ``txid`` of ``batches``.
-
-    A bucket is reported from its first delta on, also when it is empty again. Each change of a bucket is repeated
-    over the batches until its next one, so only rows of the result are ever made.
-    """
-    batches = batches.select("txid").distinct()
-    steps = running_total(batches, [], ["txid"], floor_div("txid", BATCHES_PER_BLOCK), F.lit(1), "step")
-    in_order = Window.partitionBy("bucket").orderBy("step")
-    changes = add_up(deltas.select("txid", "bucket", "delta"), ["txid", "bucket"]).join(steps, "txid")
-    spans = changes.select(
-        "bucket",
-        "step",
-        F.sum("delta").over(in_order).alias("n_keys"),
-        F.lead("step", default=batches.count() + 1).over(in_order).alias("until"),
-    )
-    filled = spans.withColumn("step", F.explode(F.sequence("step", F.col("until") - 1)))
-    return filled.join(steps, "step").select("txid", "bucket", "n_keys")

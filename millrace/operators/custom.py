@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from millrace.functions.times import floor_div
 from millrace.operators.counts import count_by_key
 from millrace.operators.ordered import balanced_blocks, running_total
-from millrace.session import materialize, shuffle_partitions
+from millrace.scratch import materialize
+from millrace.session import shuffle_partitions
 
 Row = dict[str, Any]
 
@@ -175,11 +176,24 @@ def _keys_and(rows: DataFrame, keys: Sequence[str], fields: StructType) -> Struc
     return StructType([*(rows.schema[key] for key in keys), *fields]).toNullable()
 
 
+def _python_rows(batch: pa.RecordBatch) -> Iterator[Row]:
+    names = batch.schema.names
+    return (dict(zip(names, values)) for values in zip(*map(_python_values, batch.columns)))
+
+
+def _python_values(column: pa.Array) -> list:
+    """Convert through NumPy where that gives the same values, since it is many times faster."""
+    is_plain_number = (pa.types.is_integer(column.type) or pa.types.is_floating(column.type)) and not column.null_count
+    if is_plain_number or pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _per_row(inputs: Sequence[str], function: Callable[[Row], Any], result_type: DataType) -> Column:
     arrow_type = to_arrow_type(result_type)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.array([function(row) for row in batch.to_pylist()], arrow_type)
+        return pa.array([function(row) for row in _python_rows(pa.RecordBatch.from_struct_array(batch))], arrow_type)
 
     return F.arrow_udf(apply, result_type)(F.struct(*inputs))
 
@@ -189,7 +203,7 @@ def _map_tasks(rows: DataFrame, function: Callable[[Iterator[Row]], Iterator[tup
     arrow_type = to_arrow_type(schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = function(row for batch in batches for row in batch.to_pylist())
+        results = function(row for batch in batches for row in _python_rows(batch))
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_type))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
 from millrace.operators.ordered import running_total
-from millrace.session import materialize
+from millrace.scratch import materialize
 
 _BLOCKS = 1 << 12
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import floor_div
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.ordered import as_of, preceding
-from millrace.session import materialize
+from millrace.scratch import materialize
 
 PARTITION = ["topic", "partition_id"]
 READER = ["consumer", *PARTITION]
@@ -55,9 +55,9 @@ def replay_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     one task. Offsets are cut into small bins instead and the join is on the bin; no message is copied for it. A range
     is spread only over the stretches of offsets that hold messages, so gaps and wild positions cost nothing.
     """
-    segments = log.groupBy(*PARTITION, floor_div("log_offset", _SEGMENT).alias("_segment")).agg(
-        F.min("log_offset").alias("_low"), F.max("log_offset").alias("_high")
-    )
+    extent = F.min("log_offset").alias("_low"), F.max("log_offset").alias("_high")
+    segments = log.groupBy(*PARTITION, floor_div("log_offset", _SEGMENT).alias("_segment")).agg(*extent)
+    segments = materialize(segments, "log-segments")
     partitions = segments.groupBy(PARTITION).agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
     by_segment = _spread(ranges.join(partitions, PARTITION), _SEGMENT, "_segment")
     by_bin = _spread(by_segment.join(segments, [*PARTITION, "_segment"]), _BIN, "_bin")

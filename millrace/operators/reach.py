@@ -1,6 +1,7 @@
 """Who is reached when accounts post a link: the distinct followers of its posters.
 
-``posts`` has a ``poster`` column and the columns that name an audience, such as the link, or the link and a window.
+``posts`` has a ``poster`` column and the ``keys`` that name an audience, such as the link, or the link and a window.
+``lists`` has an ``account`` and an array of its ``followers``; an account may have several rows that overlap.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from millrace.functions.sketches import DEFAULT_PRECISION, distinct_sketch
 from millrace.functions.times import floor_div
 from millrace.operators.counts import add_up, count_by_key
-from millrace.operators.joins import lookup
-from millrace.session import materialize, scratch_folder
+from millrace.operators.joins import lookup, with_keys
+from millrace.scratch import materialize, scratch_folder
 from millrace.sinks.table import Table
 
 _FOLLOWERS_PER_SHARD = 1_024
@@ -21,7 +22,7 @@ _MAX_SHARDS = 4_096
 
 
 def follower_edges(lists: DataFrame) -> DataFrame:
-    """Flatten ``(account, followers)`` into one ``(account, follower)`` row per list element."""
+    """Flatten the lists into one ``(account, follower)`` row per list element."""
     return lists.select("account", F.explode("followers").alias("follower"))
 
 
@@ -31,78 +32,49 @@ def follower_counts(lists: DataFrame) -> DataFrame:
     return edges.groupBy("account").agg(F.count_distinct("follower").alias("n_followers"))
 
 
-class FollowerGraph:
-    """Follower lists, stored once as distinct edges so that many questions can be put to them.
+def sharded_edges(lists: DataFrame) -> DataFrame:
+    """Return each distinct ``(poster, follower)`` with its number of ``listings`` and a ``shard``.
 
-    An account's followers are cut into shards, more of them the more it has, and joins are on (poster, shard). The
-    audience of a famous account is thus spread over many tasks.
+    An account has the more shards the more followers it has. A join on poster and shard therefore spreads the
+    audience of a famous account over many tasks, and costs an ordinary account nothing.
     """
-
-    def __init__(self, lists: DataFrame):
-        seeded = lists.select(F.col("account").alias("poster"), F.hash("followers").alias("seed"), "followers")
-        elements = seeded.select("poster", "seed", F.posexplode("followers").alias("position", "follower"))
-        shard = F.pmod(F.col("seed") + floor_div("position", _FOLLOWERS_PER_SHARD), F.lit(_MAX_SHARDS))
-        edges = (
-            elements.dropna(subset=["poster", "follower"])
-            .groupBy("poster", "follower")
-            .agg(F.min(shard).alias("shard"), F.count("*").alias("listings"))
-        )
-        self.edges = materialize(edges, "follower-edges")
-        self._shards = count_by_key(self.edges, ["poster", "shard"], "n_followers")
-
-    def paths(self, posts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Return ``keys, follower, n_paths``, where every post and every listing of a follower makes a path."""
-        listed = self._followers_of(count_by_key(posts, [*keys, "poster"], "n_posts"))
-        return listed.groupBy(*keys, "follower").agg(F.sum(F.col("n_posts") * F.col("listings")).alias("n_paths"))
-
-    def reach(self, posts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Return per key its distinct posters, its exact ``reach``, and ``exposures``, which counts overlaps again."""
-        posters = self._posters(posts, keys, F.lit(0))
-        own = posters.select(
-            *keys, F.col("poster").isNotNull().cast("int").alias("n_posters"), F.col("n_followers").alias("exposures")
-        )
-        gains = self._gains(posters, keys).select(*keys, F.col("gain").alias("reach"))
-        measures = ["n_posters", "reach", "exposures"]
-        totals = add_up(own.unionByName(gains, allowMissingColumns=True), keys)
-        return totals.fillna(0, measures).select(*keys, *measures)
-
-    def growth(self, posts: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
-        """Return ``newly_reached`` and the ``reach`` so far at each value of the integer ``step`` that a key has."""
-        quiet = posts.select(*keys, F.col(step).alias("_step"), F.lit(0).alias("gain"))
-        gains = add_up(self._gains(self._posters(posts, keys, F.col(step)), keys).unionByName(quiet), [*keys, "_step"])
-        # However often a link is posted, it has only one row per step by now.
-        grown = gains.withColumn("reach", F.sum("gain").over(Window.partitionBy(*keys).orderBy("_step")))
-        return grown.select(*keys, F.col("_step").alias(step), F.col("gain").alias("newly_reached"), "reach")
-
-    def _posters(self, posts: DataFrame, keys: Sequence[str], step: Column) -> DataFrame:
-        posters = posts.groupBy(*keys, "poster").agg(F.min(step).alias("_step"))
-        return materialize(lookup(posters, add_up(self._shards.drop("shard"), ["poster"]), ["poster"]), "posters")
-
-    def _followers_of(self, posters: DataFrame) -> DataFrame:
-        return posters.join(self._shards.drop("n_followers"), "poster").join(self.edges, ["poster", "shard"])
-
-    def _gains(self, posters: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Return rows ``keys, _step, gain`` that add up to the number of people first reached at each step.
-
-        Listing the followers of a famous account for each of its links would dwarf everything else. So each key's
-        most followed poster, its lead, is never listed: it brings its known number of followers. Only the other
-        posters' followers are listed, and those who follow the lead too are taken off again.
-        """
-        followed = posters.dropna(subset="n_followers")
-        leads = followed.groupBy(*keys).agg(F.max(F.struct("n_followers", "poster", "_step")).alias("lead"))
-        others = lookup(followed, leads, keys).where(F.col("poster") != F.col("lead.poster"))
-        listed = (
-            self._followers_of(others)
-            .groupBy(*keys, F.col("lead.poster").alias("poster"), F.col("lead._step").alias("lead_step"), "follower")
-            .agg(F.min("_step").alias("_step"))
-        )
-        follows_lead = F.col("listings").isNotNull()
-        entries = F.array(
-            F.struct("_step", F.lit(1).alias("gain")),
-            F.struct(F.greatest("_step", "lead_step").alias("_step"), (-follows_lead.cast("int")).alias("gain")),
-        )
-        of_others = listed.join(self.edges, ["poster", "follower"], "left").select(*keys, F.inline(entries))
-        return of_others.unionByName(leads.select(*keys, "lead._step", F.col("lead.n_followers").alias("gain")))
+    seeded = lists.select(F.col("account").alias("poster"), F.hash("followers").alias("seed"), "followers")
+    elements = seeded.select("poster", "seed", F.posexplode("followers").alias("position", "follower"))
+    shard = F.pmod(F.col("seed") + floor_div("position", _FOLLOWERS_PER_SHARD), F.lit(_MAX_SHARDS))
+    return (
+        elements.dropna(subset=["poster", "follower"])
+        .groupBy("poster", "follower")
+        .agg(F.min(shard).alias("shard"), F.count("*").alias("listings"))
+    )
+
+
+def audience_paths(posts: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return ``keys, follower, n_paths``, where every post and every listing of a follower makes a path."""
+    posters = materialize(count_by_key(posts, [*keys, "poster"], "n_posts"), "posters")
+    listed = _with_followers(posters, _edges_of(posters, lists))
+    return listed.groupBy(*keys, "follower").agg(F.sum(F.col("n_posts") * F.col("listings")).alias("n_paths"))
+
+
+def exact_reach(posts: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return per key ``n_posters``, its exact ``reach``, and ``exposures``, which counts overlaps again."""
+    posters, edges = _posters_and_edges(posts, lists, keys, step=F.lit(0))
+    own = posters.select(
+        *keys, F.col("poster").isNotNull().cast("int").alias("n_posters"), F.col("n_followers").alias("exposures")
+    )
+    gains = _gains(posters, edges, keys).select(*keys, F.col("gain").alias("reach"))
+    measures = ["n_posters", "reach", "exposures"]
+    totals = add_up(own.unionByName(gains, allowMissingColumns=True), keys)
+    return totals.fillna(0, measures).select(*keys, *measures)
+
+
+def reach_growth(posts: DataFrame, lists: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+    """Return ``newly_reached`` and the ``reach`` so far at each value of the integer ``step`` that a key has."""
+    posters, edges = _posters_and_edges(posts, lists, keys, F.col(step))
+    all_steps = posts.select(*keys, F.col(step).alias("_step"), F.lit(0).alias("gain"))
+    gains = add_up(_gains(posters, edges, keys).unionByName(all_steps), [*keys, "_step"])
+    # However often a link is posted, it has only one row per step by now.
+    so_far = F.sum("gain").over(Window.partitionBy(*keys).orderBy("_step"))
+    return gains.select(*keys, F.col("_step").alias(step), F.col("gain").alias("newly_reached"), so_far.alias("reach"))
 
 
 def approx_reach(
@@ -131,3 +103,49 @@ def cascade(posts: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFram
             return reached.read()
         followers = lists.join(frontier, "account").select(*keys, F.explode("followers").alias("account"))
         found = followers.dropna().distinct().join(reached.read(), [*keys, "account"], "left_anti")
+
+
+def _edges_of(posters: DataFrame, lists: DataFrame) -> DataFrame:
+    """Store the ``sharded_edges`` of these posters. The lists of all other accounts are never flattened."""
+    theirs = with_keys(lists, posters.select(F.col("poster").alias("account")), ["account"])
+    return materialize(sharded_edges(theirs), "follower-edges")
+
+
+def _posters_and_edges(
+    posts: DataFrame, lists: DataFrame, keys: Sequence[str], step: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Return each key's distinct posters, with their first ``_step`` and ``n_followers``, and these posters' edges."""
+    posters = materialize(posts.groupBy(*keys, "poster").agg(F.min(step).alias("_step")), "posters")
+    edges = _edges_of(posters, lists)
+    sized = lookup(posters, count_by_key(edges, ["poster"], "n_followers"), ["poster"])
+    return materialize(sized, "sized-posters"), edges
+
+
+def _with_followers(posters: DataFrame, edges: DataFrame) -> DataFrame:
+    return posters.join(edges.select("poster", "shard").distinct(), "poster").join(edges, ["poster", "shard"])
+
+
+def _gains(posters: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return rows ``keys, _step, gain`` that add up to the number of people first reached at each step.
+
+    Listing the followers of a famous account for each of its links would dwarf everything else. So each key's most
+    followed poster, its lead, is never listed: it brings its known number of followers. Only the other posters'
+    followers are listed, and those who follow the lead too are taken off again, at the later of their two steps.
+    """
+    followed = posters.dropna(subset="n_followers")
+    leads = followed.groupBy(*keys).agg(F.max(F.struct("n_followers", "poster", "_step")).alias("lead"))
+    of_leads = leads.select(*keys, "lead._step", F.col("lead.n_followers").alias("gain"))
+
+    others = lookup(followed, leads, keys).where(F.col("poster") != F.col("lead.poster"))
+    listed = (
+        _with_followers(others, edges)
+        .groupBy(*keys, F.col("lead.poster").alias("poster"), F.col("lead._step").alias("lead_step"), "follower")
+        .agg(F.min("_step").alias("_step"))
+    )
+    follows_lead = F.col("listings").isNotNull()
+    entries = F.array(
+        F.struct("_step", F.lit(1).alias("gain")),
+        F.struct(F.greatest("_step", "lead_step").alias("_step"), (-follows_lead.cast("int")).alias("gain")),
+    )
+    of_others = listed.join(edges, ["poster", "follower"], "left").select(*keys, F.inline(entries))
+    return of_others.unionByName(of_leads)

@@ -12,16 +12,9 @@ from millrace.operators.joins import lookup, with_keys
 from millrace.operators.messages import valid_page_views
 from millrace.operators.ranking import top_n
 from millrace.operators.windows import SlidingWindow, slot_counts
-from millrace.plans.inputs import (
-    PAGE_TOPIC,
-    PAGE_VIEWS_SQL,
-    of_service,
-    slot_sql,
-    topic_messages,
-    topic_stream,
-    window_ends_sql,
-)
-from millrace.session import materialize, scratch_folder
+from millrace.plans.inputs import PAGE_TOPIC, of_service, topic_messages, topic_stream
+from millrace.plans.sql import PAGE_VIEWS_SQL, slot_sql, window_ends_sql
+from millrace.scratch import materialize, scratch_folder
 from millrace.sinks.table import KeyedTable
 from millrace.sources.datasets import read_stream, read_table
 from millrace.streaming.audience import ReachGrowth
@@ -42,10 +35,6 @@ def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "follower_lists", spread=True)
 
 
-def _graph(spark: SparkSession, data_dir: str) -> reach.FollowerGraph:
-    return reach.FollowerGraph(_lists(spark, data_dir))
-
-
 def _linked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_feed").dropna(subset="url")
 
@@ -92,7 +81,8 @@ def two_hop_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     together; ``url_reach_requests`` gets their sizes far more cheaply.
     """
     requested = of_service(read_table(spark, data_dir, "rpc_requests"), "reach").select(F.col("args").alias("url"))
-    return _graph(spark, data_dir).paths(with_keys(_linked_posts(spark, data_dir), requested, ["url"]), ["url"])
+    posts = with_keys(_linked_posts(spark, data_dir), requested, ["url"])
+    return reach.audience_paths(posts, _lists(spark, data_dir), ["url"])
 
 
 TWO_HOP_AUDIENCE_SQL = f"""WITH {_EDGES_SQL}
@@ -106,10 +96,10 @@ def url_reach_requests(spark: SparkSession, data_dir: str, *, folder: str | None
 
     Each batch works out a link once, however often it is asked for. An unknown link reaches 0.
     """
-    graph, posts = _graph(spark, data_dir), _linked_posts(spark, data_dir)
 
     def answer(requests: DataFrame) -> DataFrame:
-        reaches = graph.reach(with_keys(posts, requests, ["url"]), ["url"]).select("url", "reach")
+        posts = with_keys(_linked_posts(spark, data_dir), requests, ["url"])
+        reaches = reach.exact_reach(posts, _lists(spark, data_dir), ["url"]).select("url", "reach")
         return lookup(requests, reaches, ["url"]).fillna(0, "reach")
 
     requests = of_service(read_stream(spark, data_dir, "rpc_requests"), "reach")
@@ -128,7 +118,7 @@ def reach_all_urls(spark: SparkSession, data_dir: str, *, folder: str | None = N
 
     ``exposures`` adds up the followers of a link's posters, while ``reach`` counts each person once.
     """
-    reaches = _graph(spark, data_dir).reach(_linked_posts(spark, data_dir), ["url"])
+    reaches = reach.exact_reach(_linked_posts(spark, data_dir), _lists(spark, data_dir), ["url"])
     return KeyedTable(spark, folder or scratch_folder(spark, "link-reach"), ["url"]).replace(reaches)
 
 
@@ -151,7 +141,7 @@ def reach_growth_stream(spark: SparkSession, data_dir: str, *, folder: str | Non
 
     There is a row for each hour in which the link was posted. A late post counts in its own hour.
     """
-    job = ReachGrowth(spark, folder, _graph(spark, data_dir))
+    job = ReachGrowth(spark, folder, _lists(spark, data_dir))
     return job.run(read_stream(spark, data_dir, "post_feed")).reach.read()
 
 
@@ -180,7 +170,7 @@ def trending_url_reach(
     slots = slot_counts(posts.select("post_id", "posted_at", "url").distinct(), ["url"], "posted_at", window.slide)
     ranked = materialize(top_n(window.counts(slots, ["url"]), top, "n", "url", per=["window_end"]), "top-links")
     posters = posts.select(slot_start("posted_at", window.slide).alias("slot_start"), "url", "poster")
-    reaches = _graph(spark, data_dir).reach(with_keys(window.spread(posters), ranked, entry), entry)
+    reaches = reach.exact_reach(with_keys(window.spread(posters), ranked, entry), _lists(spark, data_dir), entry)
     return ranked.join(reaches, entry).select("window_end", "place", "url", F.col("n").alias("n_posts"), "reach")
 
 

@@ -5,18 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators import offsets
 from millrace.operators.counts import count_by_key
 from millrace.operators.messages import decode_messages, valid_page_views
-from millrace.plans.inputs import (
-    API_EVENTS_SQL,
-    API_TOPIC,
-    FINAL_RANGES_SQL,
-    IN_RANGE_SQL,
-    MESSAGES_SQL,
-    PAGE_TOPIC,
-    PAGE_VIEWS_SQL,
-    of_topic,
-    topic_messages,
-)
-from millrace.session import scratch_folder
+from millrace.plans.inputs import API_TOPIC, PAGE_TOPIC, of_topic, topic_messages
+from millrace.plans.sql import API_EVENTS_SQL, FINAL_RANGES_SQL, IN_RANGE_SQL, MESSAGES_SQL, PAGE_VIEWS_SQL
+from millrace.scratch import scratch_folder
 from millrace.sinks.table import Table
 from millrace.sources.datasets import read_table
 from millrace.streaming.catch_up import IncrementalExtract, backfill_events

@@ -7,16 +7,8 @@ from millrace.functions.times import utc_date
 from millrace.operators import audits, messages
 from millrace.operators.counts import count_by_key
 from millrace.operators.ranking import top_n
-from millrace.plans.inputs import (
-    API_EVENTS_SQL,
-    API_TOPIC,
-    MESSAGES_SQL,
-    PAGE_TOPIC,
-    PAGE_VIEWS_SQL,
-    slot_sql,
-    text_sql,
-    topic_messages,
-)
+from millrace.plans.inputs import API_TOPIC, PAGE_TOPIC, topic_messages
+from millrace.plans.sql import API_EVENTS_SQL, MESSAGES_SQL, PAGE_VIEWS_SQL, slot_sql, text_sql
 from millrace.sources.datasets import read_stream, read_table
 from millrace.streaming.job import Upserts
 

@@ -1,7 +1,7 @@
 """Jobs that run a caller's own code through each of the extension points in ``operators.custom``."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,8 @@ from millrace.operators.custom import (
 from millrace.operators.external import split_with_script
 from millrace.operators.grids import complete_grid
 from millrace.operators.messages import LOG_ORDER, decode_messages, extract_api_events
-from millrace.plans.inputs import API_EVENTS_SQL, API_TOPIC, MESSAGES_SQL, topic_stream
+from millrace.plans.inputs import API_TOPIC, topic_stream
+from millrace.plans.sql import API_EVENTS_SQL, MESSAGES_SQL
 from millrace.scripts import split_white_space
 from millrace.sources.datasets import read_table
 from millrace.streaming.reducing import OrderedReduction
@@ -34,15 +35,21 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _payload_fields(row: Row) -> Iterator[tuple[str, str]]:
-    try:
-        document = json.loads(row["message"] or "", parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return
-    if isinstance(document, dict):
-        for name, value in document.items():
-            # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
-            yield name.encode(errors="replace").decode(), _JSON_TYPES[type(value)]
+class _PayloadFields:
+    """A row function that gives the name and JSON type of each top-level field of ``message``."""
+
+    # Making a decoder costs as much as using it, and it cannot be pickled, so each task makes its own.
+    decoder: json.JSONDecoder | None = None
+
+    def __call__(self, row: Row) -> list[tuple[str, str]]:
+        self.decoder = self.decoder or json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+        try:
+            document = self.decoder.decode(row["message"] or "")
+        except (ValueError, RecursionError):
+            return []
+        fields = document.items() if isinstance(document, dict) else []
+        # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
+        return [(name.encode(errors="replace").decode(), _JSON_TYPES[type(value)]) for name, value in fields]
 
 
 def custom_function_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +58,7 @@ def custom_function_payload_fields(spark: SparkSession, data_dir: str) -> DataFr
     A misspelled or mistyped field shows as a rare row. Payloads that are no JSON object have no fields.
     """
     texts = decode_messages(read_table(spark, data_dir, "message_log", spread=True))
-    fields = flat_map_rows(texts, ["message"], _payload_fields, "field_name STRING, json_type STRING")
+    fields = flat_map_rows(texts, ["message"], _PayloadFields(), "field_name STRING, json_type STRING")
     return count_by_key(fields, ["topic", "field_name", "json_type"], "n_messages")
 
 

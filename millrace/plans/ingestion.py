@@ -9,19 +9,9 @@ from pyspark.sql import functions as F
 from millrace.functions.text import utf8_text
 from millrace.operators.messages import extract_api_events, extract_event_types
 from millrace.operators.offsets import final_ranges, replay_ranges
-from millrace.plans.inputs import (
-    API_EVENTS_SQL,
-    API_TOPIC,
-    FINAL_RANGES_SQL,
-    IN_RANGE_SQL,
-    MESSAGES_SQL,
-    PAGE_TOPIC,
-    PAGE_VIEWS_SQL,
-    of_topic,
-    topic_messages,
-    topic_stream,
-)
-from millrace.session import scratch_folder
+from millrace.plans.inputs import API_TOPIC, PAGE_TOPIC, of_topic, topic_messages, topic_stream
+from millrace.plans.sql import API_EVENTS_SQL, FINAL_RANGES_SQL, IN_RANGE_SQL, MESSAGES_SQL, PAGE_VIEWS_SQL
+from millrace.scratch import scratch_folder
 from millrace.settings import IngestSettings, read_settings
 from millrace.sinks.database import Database, DatabaseTable, session_database
 from millrace.sinks.exports import DelimitedTable, DividedTable

@@ -1,4 +1,4 @@
-"""The views of the message log that several named jobs start from, and their counterparts in SQL."""
+"""The views of the datasets that several named jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,79 +28,3 @@ def topic_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 def of_service(requests: DataFrame, service: str) -> DataFrame:
     """Keep the requests to one service."""
     return requests.where(F.col("service") == service)
-
-
-def words_sql(text: str) -> str:
-    """SQL for the list of words in ``text``, trailing empty ones dropped."""
-    return f"CASE WHEN {text} <> '' AND rtrim({text}, ' ') = '' THEN [] ELSE string_split(rtrim({text}, ' '), ' ') END"
-
-
-def slot_sql(time: str, seconds: int) -> str:
-    """SQL for the epoch second at which the slot of ``time`` starts."""
-    return f"(floor(epoch_us({time}) / {seconds * 1_000_000})::BIGINT * {seconds})"
-
-
-def window_ends_sql(time: str, length: int, slide: int) -> str:
-    """SQL that gives one row for the end of each sliding window that holds ``time``."""
-    return f"to_timestamp({slot_sql(time, slide)} + unnest(range({slide}, {length + 1}, {slide})))"
-
-
-def text_sql(data: str) -> str:
-    """SQL for the bytes ``data`` as text, with U+FFFD for malformed sequences. It matches UTF-8 in hexadecimal."""
-    more = "[89AB]."
-    three, four = f"E0[AB].|ED[89].|E[1-9ABCEF]{more}", f"F0[9AB].|F48.|F[123]{more}"
-    whole = f"[0-7].|(C[2-9A-F]|D.){more}|({three}){more}|({four}){more}{more}"
-    pieces = f"regexp_extract_all(hex({data}), '{whole}|({four}){more}|{three}|{four}|..')"
-    mended = f"list_transform({pieces}, lambda p: if(regexp_full_match(p, '{whole}'), p, 'EFBFBD'))"
-    return f"coalesce(try(decode({data})), decode(unhex(array_to_string({mended}, ''))))"
-
-
-def _string_sql(name: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{name}') = 'VARCHAR' THEN json_extract_string(doc, '$.{name}') END"
-
-
-def _integer_sql(name: str) -> str:
-    kind, text = f"json_type(doc, '$.{name}')", f"json_extract_string(doc, '$.{name}')"
-    readable = f"{kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR regexp_full_match({text}, '[+-]?[0-9]+')"
-    return f"CASE WHEN {readable} THEN try_cast(trunc(try_cast({text} AS DOUBLE)) AS INTEGER) END"
-
-
-MESSAGES_SQL = f"""
-texts AS (SELECT *, {text_sql("payload")} AS message FROM message_log),
-messages AS (
-    SELECT *, CASE WHEN json_valid(message) AND regexp_matches(message, '^\\s*[{{]') THEN message END AS doc FROM texts
-)"""
-
-API_EVENTS_SQL = f"""{MESSAGES_SQL},
-api_fields AS (
-    SELECT *, {_integer_sql("userId")} AS f1, {_string_sql("appSessionId")} AS f2, {_integer_sql("eventId")} AS f3,
-        {_string_sql("eventType")} AS own_type, {_string_sql("timestamp")} AS f5
-    FROM messages WHERE topic = '{API_TOPIC}'
-),
-api AS (
-    SELECT *, list_position([f1 IS NULL, f2 IS NULL, f3 IS NULL, own_type IS NULL, f5 IS NULL, true], true) AS stop,
-        try_cast(regexp_extract_all(f5, '[(]([0-9]+)', 1)[-1] AS BIGINT) AS epoch_second,
-        coalesce(f1, -1) AS user_id, if(stop > 2, f2, NULL) AS app_session_id, if(stop > 3, f3, -1) AS event_id,
-        if(stop > 4, own_type, NULL) AS event_type,
-        to_timestamp(if(stop > 5 AND epoch_second < 253402300800, epoch_second, NULL)) AS event_time
-    FROM api_fields
-)"""
-
-PAGE_VIEWS_SQL = f"""{MESSAGES_SQL},
-page_messages AS (
-    SELECT *, {_integer_sql("time")} AS view_second, {_string_sql("pagename")} AS page_name,
-        {_integer_sql("userid")} AS user_id, coalesce(user_id::VARCHAR, 'anonymous') AS visitor
-    FROM messages WHERE topic = '{PAGE_TOPIC}'
-),
-views AS (SELECT * FROM page_messages WHERE view_second IS NOT NULL AND page_name IS NOT NULL)"""
-
-FINAL_RANGES_SQL = """
-final_ranges AS (
-    SELECT * FROM batch_ranges
-    QUALIFY row_number() OVER (PARTITION BY consumer, topic, partition_id, txid ORDER BY attempt DESC) = 1
-)"""
-
-IN_RANGE_SQL = (
-    "m.topic = r.topic AND m.partition_id = r.partition_id"
-    " AND m.log_offset >= r.start_offset AND m.log_offset < r.next_offset"
-)

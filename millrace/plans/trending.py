@@ -11,15 +11,8 @@ from millrace.operators import ranking
 from millrace.operators.dedup import first_sightings
 from millrace.operators.messages import UNKNOWN_ID, extract_api_events, extract_user_ids, valid_page_views
 from millrace.operators.windows import SlidingWindow, elapsed_since_nth
-from millrace.plans.inputs import (
-    API_EVENTS_SQL,
-    API_TOPIC,
-    PAGE_TOPIC,
-    PAGE_VIEWS_SQL,
-    slot_sql,
-    topic_stream,
-    window_ends_sql,
-)
+from millrace.plans.inputs import API_TOPIC, PAGE_TOPIC, topic_stream
+from millrace.plans.sql import API_EVENTS_SQL, PAGE_VIEWS_SQL, slot_sql, window_ends_sql
 from millrace.sources.datasets import read_stream, read_table
 from millrace.streaming.rankings import LatestRanking, RankingSnapshots
 from millrace.streaming.trending import (

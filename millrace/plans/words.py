@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import counts
+from millrace.operators.histograms import count_histogram
 from millrace.operators.ranking import top_n
-from millrace.plans.inputs import of_service, words_sql
-from millrace.session import scratch_folder
+from millrace.operators.words import (
+    count_words,
+    counts_at_request_time,
+    phrase_totals,
+    phrase_totals_at_request_time,
+    tokenize_all_dialects,
+)
+from millrace.plans.inputs import of_service
+from millrace.plans.sql import words_sql
+from millrace.scratch import scratch_folder
 from millrace.sinks.table import KeyedTable
 from millrace.sources.datasets import read_stream, read_table
-from millrace.streaming.counting import BucketDeltas, CountChanges, GlobalCount, LiveHistogram, RunningWordCounts
+from millrace.streaming.counting import BucketDeltas, CountChanges, GlobalCount, LiveHistogram
 from millrace.streaming.job import Appends, Upserts
+from millrace.streaming.numbering import RunningWordCounts
 
 _POST_WORDS_SQL = f"""
 post_words AS (SELECT posted_at, unnest({words_sql("sentence")}) AS word FROM post_feed),
@@ -26,7 +35,7 @@ changes AS (SELECT *, lag(n) OVER (PARTITION BY word ORDER BY txid) AS prev_n FR
 
 
 def _stored_word_counts(sentences: DataFrame, folder: str | None) -> KeyedTable:
-    return Upserts(sentences.sparkSession, folder, ["word"]).run(counts.count_words(sentences, "sentence")).table
+    return Upserts(sentences.sparkSession, folder, ["word"]).run(count_words(sentences, "sentence")).table
 
 
 def _numbered_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +49,7 @@ def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     once.
     """
     posts = read_table(spark, data_dir, "post_feed").select("post_id", "sentence").distinct()
-    return counts.tokenize_all_dialects(posts, "sentence")
+    return tokenize_all_dialects(posts, "sentence")
 
 
 TOKENIZE_SENTENCES_SQL = f"""
@@ -59,7 +68,7 @@ def top_words(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame
 
     Repeated posts count again, and ties go to the word that sorts first.
     """
-    return top_n(counts.count_words(read_table(spark, data_dir, "post_feed"), "sentence"), top, "n", "word")
+    return top_n(count_words(read_table(spark, data_dir, "post_feed"), "sentence"), top, "n", "word")
 
 
 TOP_WORDS_SQL = f"""WITH {_POST_WORDS_SQL}
@@ -72,8 +81,8 @@ def word_count_histogram(spark: SparkSession, data_dir: str, *, width: int = 10)
 
     A word's bucket is its count divided by ``width``. Buckets without a word have no row.
     """
-    word_counts = counts.count_words(read_table(spark, data_dir, "documents", spread=True), "text")
-    return counts.count_histogram(word_counts, width).withColumnRenamed("n_keys", "n_words")
+    word_counts = count_words(read_table(spark, data_dir, "documents", spread=True), "text")
+    return count_histogram(word_counts, width).withColumnRenamed("n_keys", "n_words")
 
 
 WORD_COUNT_HISTOGRAM_SQL = f"""
@@ -131,7 +140,7 @@ def word_sum_requests(spark: SparkSession, data_dir: str, *, folder: str | None
     word_counts = _stored_word_counts(read_stream(spark, data_dir, "post_feed"), f"{folder}/counts")
 
     def answer(requests: DataFrame) -> DataFrame:
-        return counts.phrase_totals(requests, word_counts.read())
+        return phrase_totals(requests, word_counts.read())
 
     service = Appends(spark, f"{folder}/answers", answer)
     return service.run(of_service(read_stream(spark, data_dir, "rpc_requests"), "words")).table.read()
@@ -152,7 +161,7 @@ def live_word_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = of_service(read_table(spark, data_dir, "rpc_requests"), "words")
     posts = read_table(spark, data_dir, "post_feed", spread=True)
-    return counts.counts_at_request_time(requests, posts, "sentence", "posted_at")
+    return counts_at_request_time(requests, posts, "sentence", "posted_at")
 
 
 LIVE_WORD_LOOKUPS_SQL = f"""WITH {_POST_WORDS_SQL},
@@ -169,7 +178,7 @@ def live_word_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each phrase request from the word counts as they stood at request time, as a live service would have."""
     requests = of_service(read_table(spark, data_dir, "rpc_requests"), "words")
     posts = read_table(spark, data_dir, "post_feed", spread=True)
-    return counts.phrase_totals_at_request_time(requests, posts, "sentence", "posted_at")
+    return phrase_totals_at_request_time(requests, posts, "sentence", "posted_at")
 
 
 LIVE_WORD_SUMS_SQL = f"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from millrace.arguments import require_at_least
-from millrace.session import materialize, scratch_folder
+from millrace.scratch import materialize, scratch_folder
 from millrace.sinks.table import Batch
 
 URL_SETTING = "spark.millrace.database.url"

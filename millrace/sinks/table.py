@@ -89,6 +89,10 @@ class _StoredTable:
         """Make ``rows`` the whole table and return them as stored."""
         return self._write(rows, batch, keep_old=False)
 
+    def compact(self) -> None:
+        """Rewrite the table as one part, which spares its readers all merging. Its job must not be running."""
+        self.replace(self.read())
+
     def folders(self) -> list[str]:
         """Return the folders that make up the table now."""
         parts = self._current().parts

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.assembly import Assembly
-from millrace.session import cached
+from millrace.scratch import cached
 from millrace.sinks.table import Batch
 from millrace.streaming.job import StreamJob, append_unseen, span_of
 
@@ -37,7 +37,7 @@ class OneToOneJoin(StreamJob):
         records, leftovers = self.records.before(batch), self.dead_letters.before(batch)
         if records is not None:
             # Whatever was decided before the batch's earliest row stands. The rest is decided again.
-            time, (earliest, _) = F.col(assembly.time), span_of(rows, assembly.time)
+            time, earliest = F.col(assembly.time), span_of(rows, assembly.time).low
             oldest_wait = earliest - timedelta(microseconds=assembly.within_micros)
             still_waited = F.col("waiting_since") >= oldest_wait
             records = records.where(F.col("completed_at") >= earliest)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import HOUR, slot_number, slot_time
 from millrace.operators.joins import with_keys
-from millrace.operators.reach import FollowerGraph
+from millrace.operators.reach import reach_growth
 from millrace.sinks.table import Batch
 from millrace.streaming.job import StreamJob, append_unseen
 
@@ -17,9 +17,9 @@ class ReachGrowth(StreamJob):
     brings something new, so a late post corrects its own hour and all later ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, graph: FollowerGraph):
+    def __init__(self, spark: SparkSession, folder: str | None, follower_lists: DataFrame):
         super().__init__(spark, folder)
-        self.graph = graph
+        self.follower_lists = follower_lists
         self.posters = self._table("posters")
         self.reach = self._keyed_table("reach", ["url", "hour_start"])
 
@@ -30,5 +30,6 @@ class ReachGrowth(StreamJob):
         posts = append_unseen(self.posters, rows, batch, along="hour")
         if (earlier := self.posters.before(batch)) is not None:
             posts = posts.unionByName(with_keys(earlier, posts, ["url"]))
-        growth = self.graph.growth(posts, ["url"], "hour").withColumn("hour_start", slot_time(F.col("hour"), HOUR))
-        self.reach.upsert(growth.select("url", "hour_start", "newly_reached", "reach"), batch)
+        growth = reach_growth(posts, self.follower_lists, ["url"], "hour")
+        hour_start = slot_time(F.col("hour"), HOUR).alias("hour_start")
+        self.reach.upsert(growth.select("url", hour_start, "newly_reached", "reach"), batch)

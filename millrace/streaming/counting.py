@@ -1,27 +1,18 @@
-"""Counts over a stream of numbered batches that may be replayed, and running counts of words.
+"""Counts over a stream of numbered batches that may be replayed.
 
 The sender's batch number is ``txid``. A micro-batch may hold many such batches or part of one. Rows that were seen
-before are replays and change nothing; new rows of a stored batch correct it and the batches after it.
+before are replays and change nothing. New rows of a batch that is already stored *reopen* it and the batches after
+it: what was stored for those is worked out again. In a stream that comes in order, nothing is ever reopened.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
-from millrace.functions.times import floor_div
-from millrace.operators.counts import (
-    BATCHES_PER_BLOCK,
-    add_up,
-    bucket_deltas,
-    count_by_key,
-    count_changes,
-    histogram_history,
-    number_copies,
-    tokenize,
-)
+from millrace.operators.counts import add_up, count_by_key, count_changes, subtract_counts, total_by_batch
 from millrace.operators.dedup import latest_per_key
-from millrace.operators.joins import lookup, with_keys
-from millrace.operators.ordered import balanced_blocks, preceding, running_total
+from millrace.operators.histograms import bucket_deltas, histogram_history
+from millrace.operators.joins import with_keys
 from millrace.sinks.table import Batch
 from millrace.streaming.job import StreamJob, append_unseen, span_of
 
@@ -40,14 +31,14 @@ class GlobalCount(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         unseen = append_unseen(self.messages, rows, batch, along="txid")
-        counts, settled = count_by_key(unseen, ["txid"], "batch_messages"), 0
+        counts = count_by_key(unseen, ["txid"], "batch_messages")
+        settled_total = 0
         if (history := self.history.before(batch)) is not None:
-            reopened = F.col("txid") >= span_of(unseen, "txid")[0]
-            counts = add_up(counts.unionByName(history.where(reopened).drop("total")), ["txid"])
-            settled = history.where(~reopened).agg(F.max("total")).first()[0] or 0
-        block = floor_div("txid", BATCHES_PER_BLOCK)
-        totals = running_total(counts, [], ["txid"], block, F.col("batch_messages"), "total")
-        self.history.upsert(totals.withColumn("total", F.col("total") + settled), batch)
+            is_reopened = F.col("txid") >= span_of(unseen, "txid").low
+            counts = add_up(counts.unionByName(history.where(is_reopened).drop("total")), ["txid"])
+            settled_total = history.where(~is_reopened).agg(F.max("total")).first()[0] or 0
+        totals = total_by_batch(counts, F.col("batch_messages"), "total")
+        self.history.upsert(totals.withColumn("total", F.col("total") + settled_total), batch)
 
 
 class CountChanges(StreamJob):
@@ -62,16 +53,22 @@ class CountChanges(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         unseen = append_unseen(self.messages, rows, batch, along="txid")
-        added, start = count_by_key(unseen.dropna(subset=self.key), ["txid", self.key]), None
-        if (changes := self.changes.before(batch)) is not None:
-            reopened = with_keys(changes.where(F.col("txid") >= span_of(unseen, "txid")[0]), added, [self.key])
-            reopened = reopened.select("txid", self.key, (F.col("n") - F.coalesce("prev_n", F.lit(0))).alias("n"))
-            start = _taken_back(with_keys(self.counts.before(batch), added, [self.key]), reopened, self.key)
-            added = add_up(added.unionByName(reopened), ["txid", self.key])
-        changed = self.changes.upsert(count_changes(added, self.key, start), batch)
+        changed = self.changes.upsert(self._changes_by(unseen, batch), batch)
         self.counts.upsert(latest_per_key(changed, [self.key], ["txid"]), batch)
         self._pass_on(unseen, changed, batch)
 
+    def _changes_by(self, unseen: DataFrame, batch: Batch) -> DataFrame:
+        """Return the changes of the keys in ``unseen``, from its first ``txid`` on."""
+        key = self.key
+        added = count_by_key(unseen.dropna(subset=key), ["txid", key])
+        stored = self.changes.before(batch)
+        if stored is None:
+            return count_changes(added, key)
+        reopened = with_keys(stored.where(F.col("txid") >= span_of(unseen, "txid").low), added, [key])
+        added_then = reopened.select("txid", key, (F.col("n") - F.coalesce("prev_n", F.lit(0))).alias("n"))
+        start = subtract_counts(with_keys(self.counts.before(batch), added, [key]), added_then, key)
+        return count_changes(add_up(added.unionByName(added_then), ["txid", key]), key, start)
+
     def _pass_on(self, unseen: DataFrame, changed: DataFrame, batch: Batch) -> None:
         """Let a subclass carry the batch's new messages and changed counts into further tables."""
 
@@ -86,10 +83,10 @@ class BucketDeltas(CountChanges):
         self.deltas = self._keyed_table("deltas", ["txid", key, "bucket"])
 
     def _pass_on(self, unseen: DataFrame, changed: DataFrame, batch: Batch) -> None:
-        outdated = self.deltas.before(batch)
-        if outdated is not None:
-            recent = outdated.where(F.col("txid") >= span_of(unseen, "txid")[0])
-            outdated = with_keys(recent, changed, ["txid", self.key])
+        outdated = None
+        if (stored := self.deltas.before(batch)) is not None:
+            reopened = stored.where(F.col("txid") >= span_of(unseen, "txid").low)
+            outdated = with_keys(reopened, changed, ["txid", self.key])
         self.deltas.upsert(bucket_deltas(changed, self.key, self.width), batch, remove=outdated)
 
 
@@ -103,59 +100,21 @@ class LiveHistogram(BucketDeltas):
 
     def _pass_on(self, unseen: DataFrame, changed: DataFrame, batch: Batch) -> None:
         super()._pass_on(unseen, changed, batch)
-        deltas, batches, outdated = self.deltas.read().drop(self.key), unseen.select("txid"), None
-        if (history := self.history.before(batch)) is not None:
-            if unseen.isEmpty():
-                return
-            txid, (first, _) = F.col("txid"), span_of(unseen, "txid")
-            _, last_settled = span_of(history.where(txid < first), "txid")
-            standing = history.where(txid == last_settled).withColumn("txid", first)
-            deltas = deltas.where(txid >= first).unionByName(standing.withColumnRenamed("n_keys", "delta"))
-            outdated = history.where(txid >= first)
-            batches = self.messages.read().where(txid >= first)
-        written = self.history.upsert(histogram_history(deltas, batches), batch, remove=outdated)
+        stored = self.history.before(batch)
+        if stored is None:
+            written = self.history.upsert(histogram_history(self.deltas.read(), unseen), batch)
+        elif unseen.isEmpty():
+            return
+        else:
+            first = span_of(unseen, "txid").low
+            outdated = stored.where(F.col("txid") >= first)
+            written = self.history.upsert(self._history_from(first, stored), batch, remove=outdated)
         self.buckets.replace(latest_per_key(written, ["bucket"], ["txid"]), batch)
 
-
-class RunningWordCounts(StreamJob):
-    """Numbers each word's occurrences in a stream of texts, by the integer column ``order`` and then by position.
-
-    Rows that are equal in ``order`` must be copies; they count again and take consecutive numbers.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | None, text: str, order: str, dialect: str = "keep_empty"):
-        super().__init__(spark, folder)
-        self.text, self.order, self.dialect = text, order, dialect
-        self.occurrences = self._keyed_table("occurrences", [order, "position", "word"])
-        self.counts = self._keyed_table("counts", ["word"])
-
-    def numbered(self) -> DataFrame:
-        """Return every occurrence with its ``running_count``."""
-        return number_copies(self.occurrences.read()).select(self.order, "position", "word", "running_count")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(self.order, self.text)
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        block = balanced_blocks(rows, self.order)
-        texts = count_by_key(rows, rows.columns, "copies").withColumn("block", block)
-        words, start = tokenize(texts, self.text, self.dialect), None
-        if (occurrences := self.occurrences.before(batch)) is not None:
-            reopened = with_keys(occurrences.where(F.col(self.order) >= span_of(rows, self.order)[0]), words, ["word"])
-            carried = with_keys(self.counts.before(batch), words, ["word"])
-            start = _taken_back(carried, reopened.withColumnRenamed("copies", "n"), "word")
-            if not reopened.isEmpty():
-                words = words.drop("block").unionByName(reopened.drop("earlier"))
-                words = add_up(words, self.occurrences.keys).withColumn("block", balanced_blocks(words, self.order))
-        counted = preceding(words, ["word"], [self.order, "position"], F.col("block"), earlier=(F.sum, "copies"))
-        counted = counted.drop("block").fillna(0, "earlier")
-        if start is not None:
-            earlier = F.col("earlier") + F.coalesce("n", F.lit(0))
-            counted = lookup(counted, start, ["word"]).withColumn("earlier", earlier).drop("n")
-        written = self.occurrences.upsert(counted, batch)
-        self.counts.upsert(written.groupBy("word").agg(F.max(F.col("earlier") + F.col("copies")).alias("n")), batch)
-
-
-def _taken_back(counts: DataFrame, reopened: DataFrame, key: str) -> DataFrame:
-    """Return each key's count ``n`` as it was before the ``reopened`` rows were added to it."""
-    return add_up(counts.select(key, "n").union(reopened.select(key, -F.col("n"))), [key])
+    def _history_from(self, first: Column, stored: DataFrame) -> DataFrame:
+        """Return the histograms from the batch ``first`` on. The one before it enters as that batch's deltas."""
+        txid = F.col("txid")
+        last_settled = span_of(stored.where(txid < first), "txid").high
+        opening = stored.where(txid == last_settled).withColumn("txid", first).withColumnRenamed("n_keys", "delta")
+        deltas = self.deltas.read().where(txid >= first).drop(self.key)
+        return histogram_history(deltas.unionByName(opening), self.messages.read().where(txid >= first))

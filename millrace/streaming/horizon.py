@@ -35,7 +35,7 @@ class HorizonDedup(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if (verdicts := self.verdicts.before(batch)) is not None:
-            time, (earliest, _) = F.col(self.time), span_of(rows, self.time)
+            time, earliest = F.col(self.time), span_of(rows, self.time).low
             remembered = verdicts.where(time >= earliest - timedelta(seconds=self.seconds))
             # Stored rows that come after a late one are judged again.
             in_play = remembered.where(F.col("kept") | (time >= earliest)).drop("kept")

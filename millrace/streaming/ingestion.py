@@ -23,7 +23,7 @@ from millrace.operators.messages import (
     extract_page_views,
     extract_user_ids,
 )
-from millrace.session import cached
+from millrace.scratch import cached
 from millrace.settings import IngestSettings
 from millrace.sinks.database import Database, DatabaseTable
 from millrace.sinks.table import Batch, KeyedTable, Table

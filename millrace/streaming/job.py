@@ -3,7 +3,7 @@
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from pyspark.sql.types import TimestampType
 
 from millrace.files import FileSystem
 from millrace.operators.joins import without_keys
-from millrace.session import default_settings, scratch_folder, temporary_results
+from millrace.scratch import scratch_folder, temporary_results
+from millrace.session import default_settings
 from millrace.sinks.database import DatabaseTable
 from millrace.sinks.table import Batch, KeyedTable, Table
 
@@ -130,15 +131,22 @@ class Upserts(StreamJob):
         self.table.upsert(rows, batch)
 
 
-def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """Return the least and greatest of an integer or timestamp column as constants, null if there are no rows.
+class Span(NamedTuple):
+    """The least and the greatest of some values."""
+
+    low: Column
+    high: Column
+
+
+def span_of(rows: DataFrame, column: str) -> Span:
+    """Return the span of an integer or timestamp column as constants, null if there are no rows.
 
     A filter on constants reaches the Parquet scan, which then skips the files outside a micro-batch's span.
     """
     is_time = isinstance(rows.schema[column].dataType, TimestampType)
     number = F.unix_micros(column) if is_time else F.col(column)
     low, high = (F.lit(end).cast("bigint") for end in rows.agg(F.min(number), F.max(number)).first())
-    return (F.timestamp_micros(low), F.timestamp_micros(high)) if is_time else (low, high)
+    return Span(F.timestamp_micros(low), F.timestamp_micros(high)) if is_time else Span(low, high)
 
 
 def append_unseen(table: Table, rows: DataFrame, batch: Batch, along: str) -> DataFrame:

@@ -56,19 +56,20 @@ class RankingSnapshots(StreamJob):
         self.rejected.append(rejected_updates(rows), batch)
         tick = slot_number("reported_at", self.every).alias("tick")
         ticked = accepted_updates(rows).select(tick, "item", "item_count", *UPDATE_ORDER)
-        counts = self.updates.upsert(_latest_update(ticked, self.updates.keys), batch)
-        reopened, outdated = F.lit(True), self.snapshots.before(batch)
-        if outdated is not None:
-            if counts.isEmpty():
-                return
-            first, _ = span_of(counts, "tick")
-            reopened = F.col("tick_end") > slot_time(first, self.every)
-            outdated = outdated.where(reopened)
+        added = self.updates.upsert(_latest_update(ticked, self.updates.keys), batch)
+        published = self.snapshots.before(batch)
+        if published is None:
+            self.snapshots.upsert(self._ranked(added), batch)
+        elif not added.isEmpty():
+            first = span_of(added, "tick").low
             standing = self._standing_before(first, batch).withColumn("tick", first - 1)
             counts = self.updates.read().where(F.col("tick") >= first).unionByName(standing)
+            is_reopened = F.col("tick_end") > slot_time(first, self.every)
+            self.snapshots.upsert(self._ranked(counts).where(is_reopened), batch, remove=published.where(is_reopened))
+
+    def _ranked(self, counts: DataFrame) -> DataFrame:
         tick_end = slot_time(F.col("tick") + 1, self.every).alias("tick_end")
-        ranked = top_n_over_time(counts, self.n, "item_count", "item").select(tick_end, "place", "item", "item_count")
-        self.snapshots.upsert(ranked.where(reopened), batch, remove=outdated)
+        return top_n_over_time(counts, self.n, "item_count", "item").select(tick_end, "place", "item", "item_count")
 
     def _standing_before(self, first: Column, batch: Batch) -> DataFrame:
         """Return each item's last update before the tick ``first``.
@@ -79,6 +80,6 @@ class RankingSnapshots(StreamJob):
         tick, updates = F.col("tick"), self.updates.read()
         baseline = self.baseline.before(batch)
         if baseline is not None and not baseline.isEmpty() and baseline.where(tick >= first).isEmpty():
-            updates = baseline.unionByName(updates.where(tick > span_of(baseline, "tick")[1]))
+            updates = baseline.unionByName(updates.where(tick > span_of(baseline, "tick").high))
         self.baseline.replace(_latest_update(updates.where(tick < first - HOUR // self.every), ["item"]), batch)
         return _latest_update(updates.where(tick < first), ["item"])

@@ -18,7 +18,7 @@ from millrace.operators.counts import add_up
 from millrace.operators.joins import with_keys
 from millrace.operators.ranking import top_n
 from millrace.operators.windows import SlidingWindow, slot_counts
-from millrace.session import cached
+from millrace.scratch import cached
 from millrace.sinks.table import Batch
 from millrace.streaming.job import StreamJob, span_of
 
@@ -55,7 +55,7 @@ class RollingCounts(StreamJob):
     def with_actual_seconds(self) -> DataFrame:
         """Return the counts with the time each window really covers, which is less just after the stream's start."""
         counts = self.counts.read()
-        start = span_of(counts, "window_end")[0] - timedelta(seconds=self.window.slide)
+        start = span_of(counts, "window_end").low - timedelta(seconds=self.window.slide)
         return counts.withColumn("actual_seconds", self.window.covered_seconds(start))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -98,16 +98,18 @@ class RollingTop(StreamJob):
 
     def _count_and_rank(self, rows: DataFrame, batch: Batch) -> None:
         added = self.slots.upsert(slot_counts(rows, [self.key], self.time, self.window.slide), batch)
-        if self.slots.before(batch) is None:
-            counts = self.window.counts(added, [self.key])
-        else:
-            touched = self.window.spread(added.select("slot_start").distinct())
-            needed = self.window.slots_of(touched)
-            nearby = self.slots.read().where(F.col("slot_start").between(*span_of(needed, "slot_start")))
-            counts = self.window.counts(with_keys(nearby, needed, ["slot_start"]), [self.key])
-            counts = with_keys(counts, touched, ["window_end"])
+        is_first_batch = self.slots.before(batch) is None
+        counts = self.window.counts(added, [self.key]) if is_first_batch else self._windows_touched_by(added)
         self.rankings.upsert(top_n(counts, self.n, "n", self.key, per=["window_end"]), batch)
 
+    def _windows_touched_by(self, added: DataFrame) -> DataFrame:
+        """Return the counts of all keys in the windows that hold one of the ``added`` slots."""
+        touched = self.window.spread(added.select("slot_start").distinct())
+        needed = self.window.slots_of(touched)
+        nearby = self.slots.read().where(F.col("slot_start").between(*span_of(needed, "slot_start")))
+        counts = self.window.counts(with_keys(nearby, needed, ["slot_start"]), [self.key])
+        return with_keys(counts, touched, ["window_end"])
+
 
 class ClosedWindowTop(StreamJob):
     """Appends to ``rankings`` the ``n`` most frequent keys of each sliding window, once the window has closed.
@@ -185,12 +187,13 @@ class FrequentKeys(StreamJob):
     def frequent(self, one_in: int) -> DataFrame:
         """Return the keys whose estimate, ``approx_n``, is at least one in ``one_in`` of all rows."""
         summary = self.summary.read()
-        _, total = span_of(summary, "n")
+        total = span_of(summary, "n").high
         keys = summary.dropna(subset=self.key).where(F.col("n") * one_in >= total)
         return keys.select(self.key, F.col("n").alias("approx_n"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         counts = rows.dropna(subset=self.key).rollup(self.key).agg(F.count("*").alias("n"))
+        # Besides the counters, the summary holds the total and the first count that did not fit.
         size = self.capacity + 2
         if (summary := self.summary.before(batch)) is not None:
             did_not_fit = summary.where(F.col("place") == size).first()

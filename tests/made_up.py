@@ -109,7 +109,7 @@ def datasets(seed: int) -> dict[str, list[tuple]]:
             (pick([1, 2, 3, 7, 70_000]), n % 3, n, pick([at(n), at(n * 3), at(n / 7), None]), pick([*WORDS, None]))
             for n in range(240)
         ]
-        + [(0, 9, 0, at(0), None), (5, 9, 1, None, None)],
+        + [(0, 9, 0, at(0), None), (5, 9, 1, None, None), (7, 9, 2, at(1_200), "b")],
         "post_feed": [
             (n, at(rng.randrange(24) * 900), pick([*ACCOUNTS, "nobody", None]), _sentence(rng), pick([*LINKS, None]))
             for n in range(80)

@@ -7,6 +7,9 @@ import pytest
 
 from millrace.catalog import named_jobs
 from millrace.cli import main
+from millrace.sinks.table import Table
+from millrace.sources.datasets import SCHEMAS
+from tests.support import add_file, at
 
 README = (Path(__file__).parents[1] / "README.md").read_text()
 
@@ -24,6 +27,47 @@ def test_a_result_can_be_stored(spark, sample_data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 
+def test_a_job_takes_its_settings_as_options(spark, sample_data, tmp_path):
+    main(["run", "top_words", str(sample_data), "--top", "3", "--output", str(tmp_path / "top")])
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 3
+    main(["run", "restart_positions", str(sample_data), "--from-start", "--output", str(tmp_path / "starts")])
+    assert spark.read.parquet(str(tmp_path / "starts")).select("reason").distinct().collect() == [("forced",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "complaint"),
+    [
+        ("rolling_top_words", "--length 5", "length must be at least 6"),
+        ("rolling_top_words", "--top 0", "must be at least 1"),
+        ("elapsed_since_nth_update", "--places 0", "places must be at least 1"),
+        ("assemble_three_sides", "--fields user_id height", "no side has the output fields"),
+    ],
+)
+def test_bad_options_are_refused(spark, sample_data, job, options, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        main(["run", job, str(sample_data), *options.split()])
+
+
+def test_a_job_goes_on_from_its_folder(spark, tmp_path):
+    posts = tmp_path / "post_feed.parquet"
+    command = ["run", "word_count_stream", str(tmp_path), "--folder", str(tmp_path / "job")]
+    add_file(posts, [(1, at(0), "p", "a b", None)], SCHEMAS["post_feed"])
+    main(command)
+    # A file that the job has read is never opened again.
+    next(posts.iterdir()).write_text("no longer Parquet")
+    add_file(posts, [(2, at(1), "p", "b", None)], SCHEMAS["post_feed"])
+    main([*command, "--output", str(tmp_path / "counts")])
+    assert sorted(spark.read.parquet(str(tmp_path / "counts")).collect()) == [("a", 1), ("b", 2)]
+
+
+def test_a_named_ingestion_takes_its_topic_and_table_from_a_settings_file(spark, tmp_path):
+    log = [(topic, 0, 0, at(0), None, b'{"userId":%d}' % user) for user, topic in enumerate(["api_events", "clicks"])]
+    add_file(tmp_path / "message_log.parquet", log, SCHEMAS["message_log"])
+    (tmp_path / "own.toml").write_text(f'topic = "clicks"\ntable = "{tmp_path}/table"\n')
+    main(["run", "ingest_user_events", str(tmp_path), "--settings-file", str(tmp_path / "own.toml")])
+    assert Table(spark, f"{tmp_path}/table").read().collect() == [(1, '{"userId":1}')]
+
+
 @pytest.mark.parametrize("example", re.findall(r"```python\n(.*?)```", README, re.DOTALL), ids=["job", "operator"])
 def test_the_examples_run(spark, sample_data, tmp_path, capsys, example):
     exec(example, {"spark": spark, "data_dir": str(sample_data), "job_folder": str(tmp_path)})

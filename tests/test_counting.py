@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.counters import Counters
-from millrace.operators.counts import count_words, number_copies, phrase_totals
+from millrace.operators.counts import number_copies
+from millrace.operators.words import count_words, phrase_totals
 from millrace.sinks.database import DatabaseTable, session_database
 from millrace.sinks.table import KeyedTable
 from millrace.streaming.counting import GlobalCount, LiveHistogram

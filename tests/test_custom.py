@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,7 +14,7 @@ from millrace.operators.custom import BatchFunction, Combiner, Reducer
 from millrace.operators.external import split_with_script
 from millrace.streaming.job import Appends
 from millrace.streaming.reducing import OrderedReduction
-from tests.support import Inbox, bag, frame
+from tests.support import Inbox, at, bag, frame
 
 
 def test_row_functions_and_tests_run_on_a_stream_and_keep_the_input_fields(spark, tmp_path):
@@ -24,6 +25,15 @@ def test_row_functions_and_tests_run_on_a_stream_and_keep_the_input_fields(spark
     assert sorted(stored.collect()) == [(1, "abc", 0, "a"), (1, "abc", 2, "c")]
 
 
+def test_a_function_sees_every_value_unchanged(spark):
+    schema = "whole BIGINT, sparse BIGINT, real DOUBLE, text STRING, data BINARY, amount DECIMAL(5,2), time TIMESTAMP"
+    rows = [(2**62 + 1, 2**62 + 1, 0.5, "\x00", b"\xff", Decimal("1.10"), at(0)), (0, *[None] * 6)]
+    table = frame(spark, rows, schema).coalesce(1)
+    copies = ", ".join(f"copy_of_{name} {kind}" for name, kind in table.dtypes)
+    echoed = custom.flat_map_rows(table, table.columns, lambda row: [tuple(row.values())], copies)
+    assert bag(echoed) == Counter(row * 2 for row in rows)
+
+
 @pytest.mark.parametrize(("partitions", "keys_per_task"), [(1, 1_000), (5, 2)])
 def test_a_combiner_ignores_how_rows_are_split(spark, monkeypatch, partitions, keys_per_task):
     monkeypatch.setattr(custom, "_KEYS_PER_TASK", keys_per_task)

@@ -98,6 +98,16 @@ def test_duplicates_can_be_removed_within_each_batch_only(log, run):
     assert stored_types(run(scope="batch", max_per_batch=1)) == ["a", "a"]
 
 
+@pytest.mark.parametrize(("remember", "expected"), [("1 day", ["a", "b"]), ("1 millisecond", ["a", "a", "b"])])
+def test_a_payload_is_recognised_only_as_long_as_it_is_remembered(spark, log, tmp_path, remember, expected):
+    settings = {"log": str(log.folder), "topic": "clicks", "start": "earliest", "table": str(tmp_path / "table")}
+    # The second message arrived long before the first, which must not make it late.
+    for offset, kind in ((10**6, "a"), (0, "b"), (5, "a")):
+        log.deliver(message(offset, event(kind)), message(offset + 1, event(kind)))
+        job = ingest(spark, remember=remember, **settings)
+    assert stored_types(job) == expected
+
+
 def test_arguments_override_the_settings_file(spark, log, tmp_path, capsys):
     log.deliver(message(0, event("a")), message(0, event("b"), topic="other"))
     settings = tmp_path / "ingest.toml"
@@ -114,6 +124,7 @@ def test_arguments_override_the_settings_file(spark, log, tmp_path, capsys):
         ({"topics": "t"}, "unknown settings: topics"),
         ({"feed": "other"}, "feed must be one of"),
         ({"start": "middle"}, "start must be one of"),
+        ({"remember": "1 day", "feed": "api_events"}, "remember applies only"),
         ({"database_url": "jdbc:none"}, "job_folder"),
     ],
 )

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from millrace.functions.text import words
+from millrace.functions.text import fingerprint, words
 from millrace.operators.messages import (
     decode_keyed_messages,
     extract_api_events,
@@ -13,7 +13,7 @@ from millrace.operators.messages import (
     extract_page_views,
     extract_user_ids,
 )
-from tests.support import frame
+from tests.support import at, frame
 
 EVENT = {"userId": 7, "appSessionId": "s1", "eventId": 3, "eventType": "click", "timestamp": "/Date(1411000000)/"}
 TIME = datetime(2014, 9, 18, 0, 26, 40, tzinfo=UTC)
@@ -83,6 +83,26 @@ def test_the_event_type_is_a_top_level_string_whatever_else_is_missing(spark):
     assert extracted(spark, extract_event_types, expected) == expected
 
 
+def test_a_string_is_told_from_another_value_with_the_same_text(spark):
+    others = ["12", "-0", "1.5", "100.0", "1e-7", "1E+400", "-1e400", "9" * 50, "true", "false", "[1]", '{"a":1}']
+    expected = {f'{{"eventType":{text}}}': (None,) for text in others}
+    expected |= {json.dumps({"eventType": text}): (text,) for text in [*others, "Infinity", "1.0E-7", "12\n"]}
+    assert extracted(spark, extract_event_types, expected) == expected
+
+
+@pytest.mark.parametrize(
+    ("schema", "rows"),
+    [
+        ("a STRING", [(None,), ("",), ("null",), ("\N{LATIN SMALL LETTER Y WITH DIAERESIS}",)]),
+        ("a STRING, b STRING", [("x", None), (None, "x"), ("x", ""), ("", "x"), (None, None)]),
+        ("a TIMESTAMP", [(at(0),), (at(1e-6),)]),
+    ],
+)
+def test_values_that_barely_differ_have_different_fingerprints(spark, schema, rows):
+    twice = frame(spark, rows * 2, schema)
+    assert twice.select(fingerprint(twice, twice.columns)).distinct().dropna().count() == len(rows)
+
+
 def test_page_views_give_the_first_reason_that_applies(spark):
     expected = {
         '{"time":"5","userid":"007","pagename":""}': (5, "7", "", None),

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 
 from millrace.files import FileSystem
 from millrace.operators.assembly import Assembly
-from millrace.operators.counts import count_words
 from millrace.operators.custom import Reducer
 from millrace.operators.dedup import first_sightings
-from millrace.operators.reach import FollowerGraph
 from millrace.operators.windows import SlidingWindow
+from millrace.operators.words import count_words
 from millrace.plans.metrics import USAGE
 from millrace.sources.datasets import SCHEMAS
 from millrace.streaming.assembling import IntervalJoin, OneToOneJoin
 from millrace.streaming.audience import ReachGrowth
-from millrace.streaming.counting import GlobalCount, LiveHistogram, RunningWordCounts
+from millrace.streaming.counting import GlobalCount, LiveHistogram
 from millrace.streaming.horizon import HorizonDedup
 from millrace.streaming.ingestion import PageViewIngestion
 from millrace.streaming.job import Appends, Upserts
+from millrace.streaming.numbering import RunningWordCounts
 from millrace.streaming.rankings import LatestRanking, RankingSnapshots
 from millrace.streaming.reducing import OrderedReduction
 from millrace.streaming.totals import RetriedTotals
@@ -43,7 +43,7 @@ def as_sides(stream):
 
 
 def reach_growth(spark, folder):
-    return ReachGrowth(spark, folder, FollowerGraph(frame(spark, DATA["follower_lists"], SCHEMAS["follower_lists"])))
+    return ReachGrowth(spark, folder, frame(spark, DATA["follower_lists"], SCHEMAS["follower_lists"]))
 
 
 # Each case is a dataset, what is done to its stream, and the job with its arguments.

@@ -1,19 +1,18 @@
 """The properties of plans that keep jobs working on large and skewed data."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.counts import count_by_key
+from millrace.operators.dedup import first_per_key
 from millrace.operators.joins import lookup
 from millrace.operators.offsets import replay_ranges
 from millrace.operators.ordered import balanced_blocks
 from millrace.operators.ranking import top_n
-from millrace.operators.reach import FollowerGraph, cascade
+from millrace.operators.reach import cascade, exact_reach, sharded_edges
 from millrace.plans import events
-from millrace.session import scratch_folder
 from millrace.sinks.table import KeyedTable
 from tests.support import at, executed_plan, frame, session_settings
 
@@ -35,6 +34,18 @@ def test_a_top_is_cut_before_the_shuffle(spark):
     assert "TakeOrderedAndProject" in executed_plan(top_n(rows, 3, "n", "id"))
 
 
+def test_a_keys_rows_are_cut_down_to_one_before_the_shuffle(spark):
+    rows = spark.range(100).withColumn("key", F.col("id") % 2)
+    assert re.search(r"WindowGroupLimit .*, 1, Partial", executed_plan(first_per_key(rows, ["key"], ["id"])))
+
+
+def test_only_hot_keys_are_cut_into_blocks(spark):
+    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 5_000))
+    blocks = rows.groupBy("key").agg(F.count_distinct(balanced_blocks(rows, "id", only_hot=["key"])).alias("n"))
+    [(hot_key, n_blocks)] = blocks.where("n > 0").collect()
+    assert hot_key is None and n_blocks > 8
+
+
 def test_blocks_cut_through_a_burst(spark):
     rows = spark.range(60_000).withColumn("time", F.when(F.col("id") % 2 == 0, 5).otherwise(F.col("id") * 1_000))
     sizes = rows.groupBy(balanced_blocks(rows, "time", "id")).count()
@@ -66,14 +77,14 @@ def test_ranges_meet_messages_by_bin_even_across_a_vast_gap(spark):
 
 def test_a_famous_poster_is_sharded_and_not_listed_for_each_link(spark):
     fans = F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>")
-    lists = spark.range(1).select(F.lit("star").alias("account"), fans.alias("followers"))
+    star = spark.range(1).select(F.lit("star").alias("account"), fans.alias("followers"))
     minor = frame(spark, [("minor", ["1", "new"])], "account STRING, followers ARRAY<STRING>")
-    graph = FollowerGraph(lists.union(minor))
-    assert count_by_key(graph.edges, ["poster", "shard"]).agg(F.max("n")).first()[0] <= 1_024
+    lists = star.union(minor)
+    assert count_by_key(sharded_edges(lists), ["poster", "shard"]).agg(F.max("n")).first()[0] <= 1_024
 
     # Listing the star's followers for each of these links would make ten billion rows.
     posts = spark.range(100_000).select(F.col("id").alias("url"), F.explode(F.lit(["star", "minor"])).alias("poster"))
-    assert graph.reach(posts, ["url"]).drop("url").distinct().collect() == [(2, 100_001, 100_002)]
+    assert exact_reach(posts, lists, ["url"]).drop("url").distinct().collect() == [(2, 100_001, 100_002)]
 
 
 def test_a_cascade_follows_a_long_cycle_to_its_end(spark):
@@ -88,16 +99,3 @@ def test_a_filter_on_a_key_reaches_every_part_of_a_keyed_table(spark, tmp_path):
         table.upsert(frame(spark, [(at(n), n)], "time TIMESTAMP, n INT"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
         assert executed_plan(table.read().where(F.col("time") >= at(2))).count("GreaterThanOrEqual(time,") == 3
-
-
-def test_scratch_folders_are_shared_or_refused_on_a_cluster(spark):
-    assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "x")
-
-
-def test_a_local_session_without_a_shared_folder_gets_its_own():
-    chosen = []
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    assert scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x").startswith(chosen[0])

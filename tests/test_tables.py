@@ -73,6 +73,8 @@ def test_upserts_and_removals_behave_like_a_dict_through_compactions(spark, tmp_
         assert bag(table.read()) == Counter(model.items())
     assert len(table.folders()) <= 5
     assert table.unused_folders() and not set(table.unused_folders()) & set(table.folders())
+    table.compact()
+    assert len(table.folders()) == 1 and bag(table.read()) == Counter(model.items())
 
 
 @pytest.mark.parametrize("delimiter", DELIMITERS)

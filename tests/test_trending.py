@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.operators.ranking import merge_rankings, top_n, top_n_over_time
 from millrace.operators.windows import SlidingWindow, elapsed_since_nth, slot_counts
 from millrace.streaming.rankings import LatestRanking, RankingSnapshots
-from millrace.streaming.trending import RollingCounts, RollingTop
+from millrace.streaming.trending import ClosedWindowTop, RollingCounts, RollingTop
 from tests.support import Inbox, at, bag, frame, session_settings
 
 TIMED = "key STRING, time TIMESTAMP"
@@ -21,15 +21,20 @@ def update(second: int, item: str | None, count: int | None) -> tuple:
 
 
 @pytest.mark.parametrize(
-    ("slots", "expected"),
+    ("slots", "rows_per_slot", "expected"),
     [
-        (2, [4, 5, 1, 0, None, 2, 2, 0, None, None]),
-        (3, [4, 5, 5, 1, 0, 2, 2, 2, 0, None]),
-        (4, [4, 5, 5, 5, 1, 2, 2, 2, 2, 0]),
+        # The count at each tick, or None where the key has no row.
+        (2, [4, 1, 0, 0, 0, 2], [4, 5, 1, 0, None, 2, 2, 0, None, None]),
+        (3, [4, 1, 0, 0, 0, 2], [4, 5, 5, 1, 0, 2, 2, 2, 0, None]),
+        (4, [4, 1, 0, 0, 0, 2], [4, 5, 5, 5, 1, 2, 2, 2, 2, 0]),
+        (2, [3, 2, 0, 0, 1], [3, 5, 2, 0, 1, 1, 0]),
+        (3, [3, 2, 0, 0, 1], [3, 5, 5, 2, 1, 1, 1, 0]),
+        (4, [3, 2, 0, 0, 1], [3, 5, 5, 5, 3, 1, 1, 1, 0]),
+        (5, [3, 2, 0, 0, 1], [3, 5, 5, 5, 6, 3, 1, 1, 1, 0]),
     ],
 )
-def test_a_key_is_reported_once_with_zero_when_it_leaves_the_window(spark, slots, expected):
-    rows = [("k", at(slot * 10 + n * 3)) for slot, size in enumerate([4, 1, 0, 0, 0, 2]) for n in range(size)]
+def test_a_key_is_reported_once_with_zero_when_it_leaves_the_window(spark, slots, rows_per_slot, expected):
+    rows = [("k", at(slot * 10 + n * 3)) for slot, size in enumerate(rows_per_slot) for n in range(size)]
     per_slot, window = slot_counts(frame(spark, rows, TIMED), ["key"], "time", 10), SlidingWindow(slots * 10, 10)
     counts = Counter((at(tick * 10), "k", n) for tick, n in enumerate(expected, start=1) if n is not None)
     assert bag(window.counts(per_slot, ["key"], with_zeros=True)) == counts
@@ -49,6 +54,28 @@ def test_late_rows_are_set_aside_and_do_not_rank(spark, tmp_path):
     assert job.late_rows.read().count() == 2
 
 
+def test_a_window_is_published_once_it_closes_and_never_changes(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", TIMED)
+
+    def published_after(*rows):
+        job = ClosedWindowTop(spark, str(tmp_path / "job"), "key", "time", SlidingWindow(6, 3), n=1, wait=10)
+        return bag(job.run(inbox.deliver(*((key, at(second)) for key, second in rows))).rankings.read())
+
+    assert published_after(("a", 0), ("a", 12)) == Counter()
+    first, second = (at(3), 1, "in time", 2), (at(6), 1, "in time", 2)
+    assert published_after(("in time", 1), ("in time", 2), ("a", 13)) == Counter([first])
+    assert published_after(*[("too late", 2)] * 3, ("a", 16)) == Counter([first, second])
+
+
+def test_elapsed_time_is_right_for_a_hot_key_beside_many_small_ones(spark):
+    number = F.col("id")
+    key = F.when(number % 2 == 0, -1).otherwise(number % 400)
+    rows = spark.range(4_000).select("id", key.alias("key"), F.timestamp_seconds("id").alias("time"))
+    timed = elapsed_since_nth(rows, ["key"], "time", "id", 3, F.timestamp_seconds(F.lit(0)))
+    expected = Counter((n, min(n, 1_200 if n % 2 else 6)) for n in range(4_000))
+    assert bag(timed.select("id", "elapsed_seconds")) == expected
+
+
 @pytest.mark.parametrize("places", [1, 2, 5, 9])
 def test_elapsed_time_reaches_back_that_many_rows_or_to_the_start(spark, places):
     seconds = [1.5, 3, 3, 10.25, 15, 21, 28.9]
@@ -112,6 +139,7 @@ def test_snapshots_follow_a_long_stream_and_a_very_late_update(spark, tmp_path):
         lambda spark, folder: SlidingWindow(length=5, slide=3),
         lambda spark, folder: SlidingWindow(length=5, slide=0),
         lambda spark, folder: RollingTop(spark, folder, "key", "time", SlidingWindow(), n=0),
+        lambda spark, folder: ClosedWindowTop(spark, folder, "key", "time", SlidingWindow(), n=1, wait=-1),
         lambda spark, folder: LatestRanking(spark, folder, n=-1),
         lambda spark, folder: RankingSnapshots(spark, folder, n=0),
         lambda spark, folder: RankingSnapshots(spark, folder, every=0),
