@@ -10,6 +10,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._parquet_reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,6 +23,14 @@ class FileSystem:
         """Return the bytes in a file, or in all files under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
+    def row_groups(self, path: str) -> int:
+        """Return the number of row groups in a Parquet file, which is the most tasks that can share its scan."""
+        reader = self._parquet_reader.open(self._hadoop.getConf(), self._path(path))
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def names(self, folder: str) -> list[str]:
         """Return the sorted names in ``folder``; a missing folder has none."""
         if not self.exists(folder):

@@ -11,7 +11,7 @@ from millrace.arguments import require_at_least
 from millrace.functions.times import MICROS_PER_SECOND, floor_div
 from millrace.operators.chains import NODES_PER_STRETCH, by_key_size, follow_links, number_rows
 from millrace.operators.counts import count_by_key
-from millrace.operators.ordered import preceding
+from millrace.operators.ordered import fixed_blocks, preceding
 from millrace.scratch import materialize
 
 MAX_GROUP = 20_000
@@ -174,7 +174,7 @@ class Assembly:
         numbered = materialize(number_rows(nodes, self.keys, self.within_micros), "numbered-sides")
         of_side = {f"next_{number}": F.when(side == number, node) for number in range(1, len(self.own) + 1)}
         nearest = {name: (F.min, value) for name, value in of_side.items()}
-        waits = preceding(numbered, self.keys, [-node], floor_div(-node, NODES_PER_STRETCH), **nearest)
+        waits = preceding(numbered, self.keys, [-node], fixed_blocks(-node, NODES_PER_STRETCH), **nearest)
         candidates = F.array(*(F.coalesce(value, name) for name, value in of_side.items()))
         waits = waits.withColumn("members", F.filter(candidates, lambda member: member < F.col("beyond")))
 

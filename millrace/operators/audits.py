@@ -9,7 +9,7 @@ from millrace.arguments import require_at_least
 from millrace.functions.text import fingerprint
 from millrace.functions.times import HOUR, floor_div, seconds_between, slot_number, slot_start, slot_time
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import preceding, running_total
+from millrace.operators.ordered import fixed_blocks, preceding, running_total
 
 # Rows here are distinct in an integer order, so a block of this width holds at most this many.
 _BLOCK = 1 << 18
@@ -19,7 +19,7 @@ def throughput(rows: DataFrame, keys: Sequence[str], time: str, every: int = 5)
     """Report, for each tick of ``every`` seconds with a row, the key's count, its total and its mean rate so far."""
     require_at_least(1, every=every)
     ticks = rows.groupBy(*keys, slot_number(time, every).alias("tick")).agg(F.count("*").alias("n_messages"))
-    block = floor_div("tick", _BLOCK)
+    block = fixed_blocks("tick", _BLOCK)
     ticks = preceding(ticks, keys, ["tick"], block, before=(F.sum, "n_messages"), first=(F.min, "tick"))
     total = F.coalesce("before", F.lit(0)) + F.col("n_messages")
     seconds = (F.col("tick") + 1 - F.coalesce("first", "tick")) * every
@@ -80,7 +80,7 @@ def lateness(rows: DataFrame, keys: Sequence[str], own_time: str, arrival: str,
     timed = rows.dropna(subset=[own_time, arrival])
     delays = timed.groupBy(*keys, seconds_between(own_time, arrival).alias("delay")).agg(F.count("*").alias("n"))
     totals = delays.groupBy(*keys).agg(F.sum(n).alias("total"))
-    ranked = lookup(running_total(delays, keys, ["delay"], floor_div(delay, _BLOCK), n, "up_to"), totals, keys)
+    ranked = lookup(running_total(delays, keys, ["delay"], fixed_blocks(delay, _BLOCK), n, "up_to"), totals, keys)
     return ranked.groupBy(*keys).agg(
         F.sum(n).alias("n_messages"),
         F.sum(F.when(delay < 0, n).otherwise(0)).alias("n_early"),

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import floor_div
 from millrace.operators.joins import lookup
-from millrace.operators.ordered import running_total
+from millrace.operators.ordered import fixed_blocks, running_total
 from millrace.session import shuffle_partitions
 
 _BATCHES_PER_BLOCK = 1 << 16
@@ -31,7 +30,7 @@ def subtract_counts(counts: DataFrame, less: DataFrame, key: str) -> DataFrame:
 
 def total_by_batch(batches: DataFrame, value: Column, name: str) -> DataFrame:
     """Add ``name``, the sum of ``value`` up to and including each batch, to one row per ``txid``."""
-    return running_total(batches, [], ["txid"], floor_div("txid", _BATCHES_PER_BLOCK), value, name)
+    return running_total(batches, [], ["txid"], fixed_blocks("txid", _BATCHES_PER_BLOCK), value, name)
 
 
 def number_copies(counted: DataFrame) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
-from millrace.operators.ordered import running_total
+from millrace.operators.ordered import serial_numbers
 from millrace.scratch import materialize
 
-_BLOCKS = 1 << 12
-
 
 def complete_grid(rows: DataFrame, lines: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Return one row for each distinct value of ``lines`` in ``rows`` with each distinct value of ``columns``.
@@ -23,11 +21,10 @@ def complete_grid(rows: DataFrame, lines: Sequence[str], columns: Sequence[str])
         F.struct(F.lit(None).alias("line"), F.struct(*columns).alias("column")),
     )
     labels = rows.select(F.inline(sides)).distinct().withColumn("is_line", F.col("line").isNotNull())
-    block = F.pmod(F.xxhash64("line", "column"), F.lit(_BLOCKS))
-    labels = materialize(running_total(labels, ["is_line"], ["line", "column"], block, F.lit(1), "number"), "grid")
+    labels = materialize(serial_numbers(labels, "number", per=["is_line"]), "grid")
     n_lines, n_columns = labels.agg(F.count("line"), F.count("column")).first()
     cells = rows.sparkSession.range(n_lines * n_columns).select(
-        (floor_div("id", n_columns) + 1).alias("y"), (F.col("id") % n_columns + 1).alias("x")
+        floor_div("id", n_columns).alias("y"), (F.col("id") % n_columns).alias("x")
     )
     return (
         cells.join(labels.where("is_line").select("line", F.col("number").alias("y")), "y")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
 from millrace.operators.dedup import latest_per_key
-from millrace.operators.ordered import as_of, preceding
+from millrace.operators.ordered import as_of, fixed_blocks, preceding
 from millrace.scratch import materialize
 
 PARTITION = ["topic", "partition_id"]
@@ -32,7 +32,7 @@ def log_bounds(log: DataFrame) -> DataFrame:
 
 def log_gaps(log: DataFrame) -> DataFrame:
     """Return the ranges of offsets, between a partition's first and last message, that hold no message."""
-    block = floor_div("log_offset", _OFFSETS_PER_BLOCK)
+    block = fixed_blocks("log_offset", _OFFSETS_PER_BLOCK)
     scanned = preceding(log, PARTITION, ["log_offset"], block, previous=(F.max, "log_offset"))
     start, end = F.col("previous") + 1, F.col("log_offset")
     return scanned.where(start < end).select(*PARTITION, start.alias("start_offset"), end.alias("next_offset"))
@@ -181,7 +181,7 @@ def coverage_spans(ranges: DataFrame) -> DataFrame:
     closes = F.struct(F.col("next_offset").alias("edge"), (-covers.cast("int")).alias("change"))
     edges = final_ranges(ranges).select(*READER, F.inline(F.array(opens, closes)))
     edges = edges.groupBy(*READER, "edge").agg(F.sum("change").alias("change"))
-    block = floor_div("edge", _SEGMENT)
+    block = fixed_blocks("edge", _SEGMENT)
     swept = preceding(edges, READER, ["edge"], block, depth=(F.sum, "change"), start=(F.max, "edge"))
     return swept.select(
         *READER,

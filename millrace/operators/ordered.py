@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
+from millrace.functions.times import floor_div
 from millrace.session import shuffle_partitions
 
 _BLOCKS_PER_TASK = 8
 _MAX_BLOCKS = 32_768
+_HASH_BLOCK_BITS = 12
 
 # An aggregate function (``F.sum``, ``F.min`` or ``F.max``) and what it is applied to.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
@@ -24,6 +26,12 @@ Measure = tuple[Callable[[Column | str], Column], Column | str]
 _JOIN_STRETCHES = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
+def fixed_blocks(order: Column | str, width: int) -> Column:
+    """Return a block number for every ``width`` values of ``order``, an integer in which a key's rows are distinct."""
+    # Once Spark sees that this is never null, ``preceding`` uses its input unfiltered twice and computes it only once.
+    return F.coalesce(floor_div(order, width), F.lit(0))
+
+
 def balanced_blocks(rows: DataFrame, *order: Column | str, only_hot: Sequence[str] = ()) -> Column:
     """Return a block number that never falls as the integer ``order`` values rise and cuts ``rows`` about evenly.
 
@@ -65,8 +73,8 @@ def preceding(
 ) -> DataFrame:
     """Add each measure, aggregated over the key's rows before this one in ``order``; null for the first row.
 
-    ``block`` must never fall along ``order``. Use ``balanced_blocks``, or a plain division where rows are known to
-    be distinct in an integer order. A key that is small enough to be scanned whole may have null in all its rows.
+    ``block`` must never fall along ``order``. Use ``fixed_blocks`` or ``balanced_blocks``. A key that is small enough
+    to be scanned whole may have null in all its rows.
     """
     # As a struct, null keys join like any others. The hash only makes sorting fast.
     cell = ["_hash", "_cell"]
@@ -95,6 +103,12 @@ def running_total(
     return summed.withColumn(name, F.coalesce("_before", F.lit(0)) + value).drop("_before")
 
 
+def serial_numbers(rows: DataFrame, name: str, per: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``, which numbers distinct ``rows`` from 0 without gaps, overall or ``per`` group, in no set order."""
+    block = F.shiftrightunsigned(F.hash(*rows.columns), 32 - _HASH_BLOCK_BITS)
+    return preceding(rows, per, rows.columns, block, **{name: (F.sum, F.lit(1))}).fillna(0, name)
+
+
 def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, **measures: Measure) -> DataFrame:
     """Add to each probe the measures over its key's facts whose integer column ``at`` is at most the probe's own.
 

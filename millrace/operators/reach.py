@@ -5,7 +5,6 @@
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from millrace.functions.sketches import DEFAULT_PRECISION, distinct_sketch
 from millrace.functions.times import floor_div
 from millrace.operators.counts import add_up, count_by_key
 from millrace.operators.joins import lookup, with_keys
-from millrace.scratch import materialize, scratch_folder
-from millrace.sinks.table import Table
+from millrace.scratch import materialize
+from millrace.session import shuffle_partitions
 
 _FOLLOWERS_PER_SHARD = 1_024
 _MAX_SHARDS = 4_096
@@ -88,23 +87,6 @@ def approx_reach(
     return posters.groupBy(*keys).agg(estimate.alias("approx_reach"))
 
 
-def cascade(posts: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return ``keys, account, hops``: how far each account is from a poster if every follower passes the link on.
-
-    This is a breadth-first search with no limit on depth. Each hop expands only the accounts that the last one found
-    and is appended to a table in the shared folder, so plans stay short and a lost executor costs one hop at most.
-    """
-    spark = posts.sparkSession
-    reached = Table(spark, scratch_folder(spark, "cascade"))
-    found = posts.select(*keys, F.col("poster").alias("account")).dropna().distinct()
-    for hops in count():
-        frontier = reached.append(found.withColumn("hops", F.lit(hops)))
-        if frontier.isEmpty():
-            return reached.read()
-        followers = lists.join(frontier, "account").select(*keys, F.explode("followers").alias("account"))
-        found = followers.dropna().distinct().join(reached.read(), [*keys, "account"], "left_anti")
-
-
 def _edges_of(posters: DataFrame, lists: DataFrame) -> DataFrame:
     """Store the ``sharded_edges`` of these posters. The lists of all other accounts are never flattened."""
     theirs = with_keys(lists, posters.select(F.col("poster").alias("account")), ["account"])
@@ -122,7 +104,10 @@ def _posters_and_edges(
 
 
 def _with_followers(posters: DataFrame, edges: DataFrame) -> DataFrame:
-    return posters.join(edges.select("poster", "shard").distinct(), "poster").join(edges, ["poster", "shard"])
+    shards = posters.join(edges.select("poster", "shard").distinct(), "poster")
+    # These few rows each become up to a shardful, so they must not be coalesced into few tasks for being small.
+    dealt = shards.repartition(shuffle_partitions(shards.sparkSession), *shards.columns)
+    return dealt.join(edges, ["poster", "shard"])
 
 
 def _gains(posters: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.sketches import DEFAULT_PRECISION
 from millrace.functions.times import HOUR, slot_start
 from millrace.operators import reach, visitors
+from millrace.operators.cascade import cascade
 from millrace.operators.counts import count_by_key
 from millrace.operators.dedup import first_sightings
 from millrace.operators.joins import lookup, with_keys
@@ -196,7 +197,7 @@ def cascade_reach(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFr
     """
     posters = _linked_posts(spark, data_dir).select("url", "poster").dropna().distinct()
     starts = with_keys(posters, top_n(count_by_key(posters, ["url"]), top, "n", "url"), ["url"])
-    reached = reach.cascade(starts, _lists(spark, data_dir), ["url"])
+    reached = cascade(starts, read_table(spark, data_dir, "follower_lists"), ["url"])
     return count_by_key(reached, ["url", "hops"], "n_accounts")
 
 

@@ -50,24 +50,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read a whole dataset with its declared schema. Set ``spread`` before costly work per row."""
     path = dataset_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread_if_small(rows, path) if spread else rows
+    return spread_over_cores(rows, path) if spread else rows
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a dataset as a stream with its declared schema. Set ``spread`` before costly work per row."""
     path = dataset_path(data_dir, name)
     rows = parquet_stream(spark, path, SCHEMAS[name])
-    return spread_if_small(rows, path) if spread else rows
+    return spread_over_cores(rows, path) if spread else rows
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a single file out to all cores if its scan would leave most of them idle.
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a single file out to all cores if it has too few row groups to keep half of them busy.
 
-    Folders and large files split by themselves and tiny ones are not worth it, so none of these is shuffled.
+    Folders and other files split by themselves and tiny ones are not worth it, so none of these is shuffled.
     """
     spark = rows.sparkSession
     files, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
-    if files.is_file(path) and _MEGABYTE < files.size(path) < 3 * _MEGABYTE * cores:
+    if files.is_file(path) and files.size(path) > _MEGABYTE and 2 * files.row_groups(path) < cores:
         return rows.repartition(cores)
     return rows
 

@@ -13,7 +13,7 @@ from millrace.arguments import require_at_least, require_one_of
 from millrace.files import FileSystem
 from millrace.operators.offsets import PARTITION, log_bounds
 from millrace.sinks.table import Table
-from millrace.sources.datasets import SCHEMAS, parquet_stream, spread_if_small
+from millrace.sources.datasets import SCHEMAS, parquet_stream, spread_over_cores
 
 KAFKA_SCHEME = "kafka://"
 START_POSITIONS = ("earliest", "latest")
@@ -50,7 +50,7 @@ class Subscription:
         if self.location.startswith(KAFKA_SCHEME):
             return from_kafka(spark.readStream.format("kafka").options(**self.kafka_options()).load())
         archive = parquet_stream(spark, self.location, SCHEMAS["message_log"], self.max_per_batch)
-        messages = spread_if_small(self._of_topics(archive), self.location)
+        messages = spread_over_cores(self._of_topics(archive), self.location)
         skipped = self._skipped_at_start(spark, checkpoint)
         if skipped is None:
             return messages

@@ -7,6 +7,7 @@ from millrace.operators.counts import add_up, count_by_key, number_copies, subtr
 from millrace.operators.joins import lookup, with_keys
 from millrace.operators.ordered import balanced_blocks, preceding
 from millrace.operators.words import tokenize
+from millrace.scratch import cached
 from millrace.sinks.table import Batch
 from millrace.streaming.job import StreamJob, span_of
 
@@ -33,28 +34,29 @@ class RunningWordCounts(StreamJob):
         return stream.select(self.order, self.text)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        texts = count_by_key(rows, rows.columns, "copies").withColumn("block", balanced_blocks(rows, self.order))
-        words = tokenize(texts, self.text, self.dialect)
-        stored = self.occurrences.before(batch)
-        if stored is None:
-            counted = self._counted(words)
-        else:
-            overtaken = stored.where(F.col(self.order) >= span_of(rows, self.order).low)
-            counted = self._counted_on(words, self.counts.before(batch), overtaken)
-        written = self.occurrences.upsert(counted, batch)
+        with cached(count_by_key(rows, rows.columns, "copies")) as texts:
+            words = tokenize(texts, self.text, self.dialect)
+            stored = self.occurrences.before(batch)
+            if stored is None:
+                counted = self._counted(words)
+            else:
+                overtaken = stored.where(F.col(self.order) >= span_of(texts, self.order).low)
+                counted = self._counted_on(words, self.counts.before(batch), overtaken)
+            written = self.occurrences.upsert(counted, batch)
         self.counts.upsert(written.groupBy("word").agg(F.max(F.col("earlier") + F.col("copies")).alias("n")), batch)
 
     def _counted(self, words: DataFrame) -> DataFrame:
         """Add ``earlier``, counting from 0."""
-        counted = preceding(words, ["word"], [self.order, "position"], F.col("block"), earlier=(F.sum, "copies"))
-        return counted.drop("block").fillna(0, "earlier")
+        block = balanced_blocks(words, self.order, only_hot=["word"])
+        counted = preceding(words, ["word"], [self.order, "position"], block, earlier=(F.sum, "copies"))
+        return counted.fillna(0, "earlier")
 
     def _counted_on(self, words: DataFrame, totals: DataFrame, overtaken: DataFrame) -> DataFrame:
         """Add ``earlier``, going on from ``totals``, and count the same words' ``overtaken`` occurrences again."""
-        reopened = with_keys(overtaken, words, ["word"]).drop("earlier")
-        start = subtract_counts(with_keys(totals, words, ["word"]), reopened.withColumnRenamed("copies", "n"), "word")
+        start = with_keys(totals, words, ["word"])
         if not overtaken.isEmpty():
-            both = words.drop("block").unionByName(reopened)
-            words = add_up(both, self.occurrences.keys).withColumn("block", balanced_blocks(both, self.order))
+            reopened = with_keys(overtaken, words, ["word"]).drop("earlier")
+            start = subtract_counts(start, reopened.withColumnRenamed("copies", "n"), "word")
+            words = add_up(words.unionByName(reopened), self.occurrences.keys)
         counted = lookup(self._counted(words), start, ["word"])
         return counted.withColumn("earlier", F.col("earlier") + F.coalesce("n", F.lit(0))).drop("n")

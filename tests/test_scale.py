@@ -1,25 +1,35 @@
 """The properties of plans that keep jobs working on large and skewed data."""
 
 import re
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.cascade import cascade
 from millrace.operators.counts import count_by_key
 from millrace.operators.dedup import first_per_key
 from millrace.operators.joins import lookup
 from millrace.operators.offsets import replay_ranges
 from millrace.operators.ordered import balanced_blocks
 from millrace.operators.ranking import top_n
-from millrace.operators.reach import cascade, exact_reach, sharded_edges
+from millrace.operators.reach import exact_reach, sharded_edges
 from millrace.plans import events
 from millrace.sinks.table import KeyedTable
-from tests.support import at, executed_plan, frame, session_settings
+from millrace.sources.datasets import read_table
+from tests.support import at, bag, executed_plan, frame, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+PARSING_JOBS = [
+    events.extract_api_events,
+    events.page_view_rejects,
+    events.daily_active_users,
+    events.event_lateness_report,
+]
 
 
-@pytest.mark.parametrize("job", [events.extract_api_events, events.page_view_rejects, events.daily_active_users])
+@pytest.mark.parametrize("job", PARSING_JOBS)
 def test_json_is_parsed_once_in_the_jvm_and_only_for_the_topic(spark, sample_data, job):
     with session_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1_000}):
         plan = executed_plan(job(spark, str(sample_data)))
@@ -28,6 +38,16 @@ def test_json_is_parsed_once_in_the_jvm_and_only_for_the_topic(spark, sample_dat
     assert "msg_key" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(10**6, True), (2, False)])
+def test_a_file_is_dealt_out_only_if_its_scan_cannot_be_shared(
+    spark, sample_data, tmp_path, rows_per_group, is_shuffled
+):
+    documents = pq.read_table(sample_data / "documents.parquet")
+    pq.write_table(documents, tmp_path / "documents.parquet", row_group_size=rows_per_group, compression="none")
+    plan = executed_plan(read_table(spark, str(tmp_path), "documents", spread=True).select("doc_id"))
+    assert ("Exchange" in plan) == (is_shuffled and spark.sparkContext.defaultParallelism > 2)
+
+
 def test_a_top_is_cut_before_the_shuffle(spark):
     rows = spark.range(100).select((F.col("id") % 2).alias("group"), "id", F.col("id").alias("n"))
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(top_n(rows, 3, "n", "id", per=["group"])))
@@ -93,6 +113,12 @@ def test_a_cascade_follows_a_long_cycle_to_its_end(spark):
     assert sorted((row.hops, row.account) for row in reached.collect()) == [(n, str(n)) for n in range(20)]
 
 
+def test_a_cascade_keeps_more_links_apart_than_one_number_has_bits(spark):
+    lists = frame(spark, [(str(n), [str(n // 2), None]) for n in range(150)], "account STRING, followers ARRAY<STRING>")
+    reached = cascade(frame(spark, [(n, str(n)) for n in range(150)], "url INT, poster STRING"), lists, ["url"])
+    assert bag(reached) == Counter((n, str(n >> hops), hops) for n in range(150) for hops in range(n.bit_length() + 1))
+
+
 def test_a_filter_on_a_key_reaches_every_part_of_a_keyed_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["time"])
     for n in range(3):
