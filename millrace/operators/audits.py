@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
@@ -34,22 +34,23 @@ def throughput(rows: DataFrame, keys: Sequence[str], time: str, every: int = 5)
 
 
 def duplicate_audit(events: DataFrame) -> DataFrame:
-    """Count, per hour of ``arrived_at``, the texts (``message``) seen, kept, suppressed and without ``event_type``."""
-    hour = slot_start("arrived_at", HOUR).alias("hour_start")
-    copies = events.groupBy(fingerprint(events, ["message"]).alias("text"), hour).agg(
-        F.count("*").alias("seen"), F.count_if(F.col("event_type").isNull()).alias("parse_errors")
+    """Count, per hour of ``arrived_at``, the texts (``message``) seen, kept, suppressed and without ``event_type``.
+
+    One pass forms two kinds of groups: each text's, which is kept in its first hour, and each hour's, for the counts.
+    """
+    keyed = events.withColumns({"text": fingerprint(events, ["message"]), "hour": slot_number("arrived_at", HOUR)})
+    groups = keyed.groupingSets([["text"], ["hour"]], "text", "hour").agg(
+        F.min("arrived_at").alias("first_at"),
+        F.count("*").alias("n"),
+        F.count_if(F.col("event_type").isNull()).alias("n_untyped"),
     )
-    # However often a text is resent, it has only one row per hour by now.
-    is_first = F.col("hour_start") == F.min("hour_start").over(Window.partitionBy("text"))
-    return (
-        copies.withColumn("is_first", is_first)
-        .groupBy("hour_start")
-        .agg(
-            F.sum("seen").alias("seen"),
-            F.count_if("is_first").alias("kept"),
-            (F.sum("seen") - F.count_if("is_first")).alias("duplicates"),
-            F.sum("parse_errors").alias("parse_errors"),
-        )
+    is_hour = F.col("text").isNull()
+    seen, kept = F.sum(F.when(is_hour, F.col("n"))), F.count("text")
+    return groups.groupBy(slot_start("first_at", HOUR).alias("hour_start")).agg(
+        seen.alias("seen"),
+        kept.alias("kept"),
+        (seen - kept).alias("duplicates"),
+        F.sum(F.when(is_hour, F.col("n_untyped"))).alias("parse_errors"),
     )
 
 

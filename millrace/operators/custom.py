@@ -140,7 +140,8 @@ def reduce_in_order(
         return fold(packed(stretches), [], resume)
 
     numbered = running_total(rows, keys, order, block, F.lit(1), "_block")
-    slices = materialize(numbered.withColumn("_block", floor_div(F.col("_block") - 1, _ROWS_PER_SLICE)), "slices")
+    sliced = numbered.withColumn("_block", floor_div(F.col("_block") - 1, _ROWS_PER_SLICE))
+    slices = materialize(sliced, "slices", partition_by="_block")
     last = slices.agg(F.max("_block")).first()[0] or 0
     for number in range(last):
         resume = materialize(fold(slices.where(F.col("_block") == number), order, resume), "states")

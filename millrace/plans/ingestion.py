@@ -28,8 +28,8 @@ def _ingested(
     spark: SparkSession, data_dir: str, table: str | None, settings_file: str | None = None, **arguments: object
 ) -> DataFrame:
     """Ingest the archived log. Arguments override ``settings_file``, which overrides the jobs' common settings."""
-    common = read_settings(spark, SETTINGS_FILE) | {"log": dataset_path(data_dir, "message_log")}
-    common["table"] = table or scratch_folder(spark, "ingested")
+    places = {"log": dataset_path(data_dir, "message_log"), "table": scratch_folder(spark, "ingested")}
+    common = read_settings(spark, SETTINGS_FILE) | places
     settings = IngestSettings.load(spark, settings_file, defaults=common, table=table, **arguments)
     return ingestion_job(spark, settings).follow_log().read()
 

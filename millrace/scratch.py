@@ -30,14 +30,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/millrace/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     The result has no lineage, survives the loss of any executor, and has a size that the planner knows, so it is
-    broadcast only when it really is small.
+    broadcast only when it really is small. Each value of the column ``partition_by`` can be read alone.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
     _temporary_folders.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -5,6 +5,7 @@ target and notes their batches in ``<table>_loads``, so a batch is either loaded
 plain enough for PostgreSQL and Derby.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from millrace.arguments import require_at_least
-from millrace.scratch import materialize, scratch_folder
+from millrace.scratch import materialize, scratch_folder, temporary_results
 from millrace.sinks.table import Batch
 
 URL_SETTING = "spark.millrace.database.url"
+ROWS_PER_TRANSACTION = 2_000_000
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 _BATCH_COLUMNS = ["load_writer", "load_batch"]
@@ -136,24 +138,31 @@ class DatabaseTable:
         """Replace or insert ``rows`` (one per key) unless ``batch`` is already loaded; return the rows written."""
         return self._write_batch(rows, batch, replace_keys=True)
 
-    def append_batches(self, rows: DataFrame, writer: str, number: str) -> DataFrame:
-        """Insert many batches at once, each named by the columns ``writer`` and ``number``, skipping loaded ones."""
+    def append_batches(self, rows: DataFrame, writer: str, number: str) -> None:
+        """Insert many batches, each named by the columns ``writer`` and ``number``, skipping those that are loaded.
+
+        Whole batches are grouped into transactions of moderate size, so a failure in a long load costs only one.
+        """
         pending = self._labelled(rows, F.col(writer), F.col(number))
         if self._has_table(self._ledger):
             pending = pending.join(self._read(self._ledger), _BATCH_COLUMNS, "left_anti")
-        return self._load(pending, replace_keys=False)
+        with temporary_results(self.spark):
+            for group in _in_groups(materialize(pending, "pending-batches")):
+                self._load(group, replace_keys=False)
 
     def _write_batch(self, rows: DataFrame, batch: Batch | None, replace_keys: bool) -> DataFrame:
         batch = batch or Batch(uuid.uuid4().hex, 0)
         if self.holds(batch):
             return rows.select(self.columns).limit(0)
-        return self._load(self._labelled(rows, F.lit(batch.writer), F.lit(batch.number)), replace_keys)
+        stored = materialize(self._labelled(rows, F.lit(batch.writer), F.lit(batch.number)), "database-batch")
+        self._load(stored, replace_keys)
+        return stored.select(self.columns)
 
     def _labelled(self, rows: DataFrame, writer: Column, number: Column) -> DataFrame:
         return rows.select(*self.columns, writer.alias("load_writer"), number.cast("bigint").alias("load_batch"))
 
-    def _load(self, rows: DataFrame, replace_keys: bool) -> DataFrame:
-        rows = materialize(rows, "database-load")
+    def _load(self, rows: DataFrame, replace_keys: bool) -> None:
+        """Load labelled ``rows``, which are read several times, in one transaction."""
         self._create_tables(rows)
         columns, batches = _quoted(self.columns), _quoted(_BATCH_COLUMNS)
         with self._staged(rows) as staging, self._transaction() as sql:
@@ -162,7 +171,6 @@ class DatabaseTable:
                 replacement = f"SELECT 1 FROM {staging} s WHERE {self._same_key(rows)}"
                 sql.execute(f"DELETE FROM {self.name} t WHERE EXISTS ({replacement})")
             sql.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
-        return rows.select(self.columns)
 
     def _same_key(self, rows: DataFrame) -> str:
         """Match nulls only in the key columns that have any, since a plain equality lets the database use its index."""
@@ -245,5 +253,17 @@ class DatabaseTable:
             connection.close()
 
 
+def _in_groups(rows: DataFrame) -> Iterator[DataFrame]:
+    """Divide labelled rows into groups of about ``ROWS_PER_TRANSACTION``, keeping each batch together."""
+    n_groups = math.ceil(rows.count() / ROWS_PER_TRANSACTION)
+    if n_groups <= 1:
+        yield rows
+        return
+    grouped = rows.withColumn("load_group", F.pmod(F.xxhash64(*_BATCH_COLUMNS), F.lit(n_groups)))
+    grouped = materialize(grouped.hint("rebalance", "load_group"), "load-groups", partition_by="load_group")
+    for group in range(n_groups):
+        yield grouped.where(F.col("load_group") == group).drop("load_group")
+
+
 def _quoted(columns: Sequence[str]) -> str:
     return ", ".join('"' + name.replace('"', '""') + '"' for name in columns)

@@ -1,5 +1,6 @@
 """The datasets that the named jobs read, each a Parquet file or folder called ``<name>.parquet``."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from millrace.files import FileSystem
 # Limits the files per micro-batch of every stream that sets no limit of its own.
 MAX_FILES_SETTING = "spark.millrace.maxFilesPerBatch"
 
-_MEGABYTE = 1 << 20
+_TINY_FILE_BYTES = 1 << 19
+_LEAST_BYTES_PER_TASK = 1 << 22
 
 SCHEMAS = {
     "age_feed": "user_id BIGINT, age INT, arrived_at TIMESTAMP",
@@ -61,15 +63,17 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = Fa
 
 
 def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a single file out to all cores if it has too few row groups to keep half of them busy.
+    """Deal the rows of a single file out to all cores if its scan would leave half of them idle.
 
-    Folders and other files split by themselves and tiny ones are not worth it, so none of these is shuffled.
+    A scan task takes at least a row group and a few megabytes. Folders and files with enough of both split by
+    themselves and tiny ones are not worth it, so none of these is shuffled.
     """
     spark = rows.sparkSession
     files, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
-    if files.is_file(path) and files.size(path) > _MEGABYTE and 2 * files.row_groups(path) < cores:
-        return rows.repartition(cores)
-    return rows
+    if not files.is_file(path) or (size := files.size(path)) < _TINY_FILE_BYTES:
+        return rows
+    scan_tasks = min(files.row_groups(path), math.ceil(size / _LEAST_BYTES_PER_TASK))
+    return rows.repartition(cores) if 2 * scan_tasks <= cores else rows
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:

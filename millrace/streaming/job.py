@@ -119,13 +119,25 @@ class Appends(StreamJob):
 
 
 class Upserts(StreamJob):
-    """Keeps ``table`` equal to a streaming aggregate by ``keys``, writing only the keys that each batch changes."""
+    """Keeps ``table`` equal to a streaming aggregate by ``keys``, writing only the keys that each batch changes.
+
+    Pass a ``table`` with the same keys to keep the aggregate in a database, or elsewhere than in the job's folder.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str | None, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        keys: Sequence[str],
+        table: KeyedTable | DatabaseTable | None = None,
+    ):
         super().__init__(spark, folder)
-        self.table = self._keyed_table("rows", keys)
+        self.table = table or KeyedTable(spark, f"{self.folder}/rows", keys)
+        if self.table.keys != list(keys):
+            raise ValueError(f"the table has the keys {self.table.keys}, not {list(keys)}")
+        self.outputs.append(self.table)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.table.upsert(rows, batch)

@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from millrace.operators.words import count_words
 from millrace.sinks.database import Database, DatabaseTable, session_database
 from millrace.sinks.table import Batch
-from tests.support import bag, frame
+from millrace.streaming.job import Upserts
+from tests.support import Inbox, bag, frame
 
 SCHEMA = "id BIGINT, text STRING"
 
@@ -34,6 +36,34 @@ def test_loading_many_batches_skips_the_loaded_ones(spark, table):
     assert sorted(table.read().collect()) == [(1, "first"), (2, "new"), (3, "other")]
 
 
+def test_a_long_load_keeps_its_whole_batches_when_it_fails_and_is_finished_by_a_second_run(spark, table, monkeypatch):
+    monkeypatch.setattr("millrace.sinks.database.ROWS_PER_TRANSACTION", 20)
+    rows = spark.range(60).selectExpr("'job' AS consumer", "id div 5 AS txid", "id", "string(id div 5) AS text")
+    load, failures = table._load, iter([False, True])
+
+    def fail_the_second_time(group, replace_keys):
+        if next(failures, False):
+            raise OSError("connection lost")
+        load(group, replace_keys)
+
+    monkeypatch.setattr(table, "_load", fail_the_second_time)
+    with pytest.raises(OSError, match="connection lost"):
+        table.append_batches(rows, "consumer", "txid")
+    sizes = Counter(row.text for row in table.read().collect())
+    assert 0 < len(sizes) < 12 and set(sizes.values()) == {5}
+    table.append_batches(rows, "consumer", "txid")
+    assert bag(table.read()) == bag(rows.select("id", "text"))
+
+
+def test_a_streaming_aggregate_can_be_kept_in_a_database(spark, tmp_path):
+    types = {"word": "VARCHAR(20)"}
+    counts = DatabaseTable(spark, session_database(spark), "counts", ["word"], ["n"], column_types=types)
+    inbox = Inbox(spark, tmp_path / "in", "sentence STRING")
+    for sentence in ("a b", "b c"):
+        Upserts(spark, str(tmp_path / "job"), ["word"], counts).run(count_words(inbox.deliver((sentence,)), "sentence"))
+    assert sorted(counts.read().collect()) == [("a", 1), ("b", 2), ("c", 1)]
+
+
 def test_a_refused_row_fails_the_whole_batch_which_can_be_retried(spark, table):
     table.append(frame(spark, [(1, "kept")], SCHEMA), Batch("job", 0))
     with table._transaction() as sql:

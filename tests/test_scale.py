@@ -38,14 +38,12 @@ def test_json_is_parsed_once_in_the_jvm_and_only_for_the_topic(spark, sample_dat
     assert "msg_key" not in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(10**6, True), (2, False)])
-def test_a_file_is_dealt_out_only_if_its_scan_cannot_be_shared(
-    spark, sample_data, tmp_path, rows_per_group, is_shuffled
-):
-    documents = pq.read_table(sample_data / "documents.parquet")
-    pq.write_table(documents, tmp_path / "documents.parquet", row_group_size=rows_per_group, compression="none")
+@pytest.mark.parametrize(("file", "is_shuffled"), [("documents.parquet", True), ("documents.parquet/part", False)])
+def test_a_file_with_one_row_group_is_dealt_out_and_a_folder_is_not(spark, sample_data, tmp_path, file, is_shuffled):
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    pq.write_table(pq.read_table(sample_data / "documents.parquet"), tmp_path / file, compression="none")
     plan = executed_plan(read_table(spark, str(tmp_path), "documents", spread=True).select("doc_id"))
-    assert ("Exchange" in plan) == (is_shuffled and spark.sparkContext.defaultParallelism > 2)
+    assert ("Exchange" in plan) == (is_shuffled and spark.sparkContext.defaultParallelism > 1)
 
 
 def test_a_top_is_cut_before_the_shuffle(spark):
