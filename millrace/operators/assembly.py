@@ -89,18 +89,19 @@ class Assembly:
         return self._with_span(joined.where(wanted)).select(self.columns)
 
     def one_to_one(self, rows: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
-        """Decide what becomes of distinct tagged rows when each may be used once; see ``records`` and ``leftovers``.
+        """Decide what becomes of tagged rows when each may be used once; see ``records`` and ``leftovers``.
 
         A key's rows are taken by time, then side, then value. When nothing waits, a row starts a wait. Rows of the
         missing sides join it, and the last of them completes the record. A second row of a side that already waits
-        is refused. Keys with more than ``max_group`` rows are worked on by many tasks, with the same result.
+        is refused, and a repeated row counts once. Keys with more than ``max_group`` rows are worked on by many
+        tasks, with the same result.
         """
         side = F.array_position(F.lit(list(self.own)), F.col("side")).cast("int")
         row = F.struct(F.unix_micros(self.time).alias("_at"), side.alias("_side"), *self.values)
         nodes = rows.select(*self.keys, row.alias("row"))
         no_id = reduce(Column.__or__, (F.col(key).isNull() for key in self.keys))
         outcomes = by_key_size(nodes.where(~no_id), self.keys, max_group, self._by_fold, self._by_links)
-        return outcomes.unionByName(self._set_aside(nodes.where(no_id), "no_id"))
+        return outcomes.unionByName(self._set_aside(nodes.where(no_id).distinct(), "no_id"))
 
     def records(self, outcomes: DataFrame) -> DataFrame:
         """Return the complete records among the outcomes of ``one_to_one``."""
@@ -161,7 +162,7 @@ class Assembly:
         def finish(last: Column) -> Column:
             return F.when(F.size(last["waiting"]) > 0, closed(last, last["waiting"], "expired")).otherwise(last["done"])
 
-        groups = nodes.groupBy(*self.keys).agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        groups = nodes.groupBy(*self.keys).agg(F.sort_array(F.collect_set("row")).alias("rows"))
         start = state(nobody, F.array().cast(ArrayType(outcome_type)))
         return groups.select(*self.keys, F.inline(F.aggregate("rows", start, step, finish)))
 
@@ -171,7 +172,7 @@ class Assembly:
         A complete wait links to the row after its last member, and an incomplete one to the first after its deadline.
         """
         node, side = F.col("node"), F.col("row._side")
-        numbered = materialize(number_rows(nodes, self.keys, self.within_micros), "numbered-sides")
+        numbered = materialize(number_rows(nodes.distinct(), self.keys, self.within_micros), "numbered-sides")
         of_side = {f"next_{number}": F.when(side == number, node) for number in range(1, len(self.own) + 1)}
         nearest = {name: (F.min, value) for name, value in of_side.items()}
         waits = preceding(numbered, self.keys, [-node], fixed_blocks(-node, NODES_PER_STRETCH), **nearest)

@@ -11,6 +11,7 @@ from millrace.functions.times import floor_div
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.ordered import as_of, fixed_blocks, preceding
 from millrace.scratch import materialize
+from millrace.session import shuffle_partitions
 
 PARTITION = ["topic", "partition_id"]
 READER = ["consumer", *PARTITION]
@@ -60,6 +61,8 @@ def replay_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     segments = materialize(segments, "log-segments")
     partitions = segments.groupBy(PARTITION).agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
     by_segment = _spread(ranges.join(partitions, PARTITION), _SEGMENT, "_segment")
+    # One range may span most of the log, so its segments are dealt out before each turns into thousands of bins.
+    by_segment = by_segment.repartition(shuffle_partitions(log.sparkSession), *PARTITION, "_segment", "start_offset")
     by_bin = _spread(by_segment.join(segments, [*PARTITION, "_segment"]), _BIN, "_bin")
     # Once written, few ranges are seen to be few and are broadcast, which spares the log its shuffle.
     by_bin = materialize(by_bin.drop("_segment"), "binned-ranges")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.functions.times import floor_div
+from millrace.scratch import materialize
 from millrace.session import shuffle_partitions
 
-_BLOCKS_PER_TASK = 8
+_BLOCKS_PER_TASK = 16
 _MAX_BLOCKS = 32_768
 _HASH_BLOCK_BITS = 12
 
@@ -35,15 +36,15 @@ def fixed_blocks(order: Column | str, width: int) -> Column:
 def balanced_blocks(rows: DataFrame, *order: Column | str, only_hot: Sequence[str] = ()) -> Column:
     """Return a block number that never falls as the integer ``order`` values rise and cuts ``rows`` about evenly.
 
-    The cuts are a fixed number of rows picked at random in one pass, so a burst in the data gets many blocks. They
-    are constants in the returned expression, so a retried task puts every row in the same block again.
+    The cuts are a few rows per shuffle task, picked at random, so a burst in the data gets many blocks. They only
+    divide the work, and as constants in the returned expression they give a retried task the same blocks again.
 
     With the key columns given as ``only_hot``, the block is null for keys with less than half a task's share of rows.
     """
     values = [(F.col(value) if isinstance(value, str) else value).cast("bigint") for value in order]
     key_hash = F.xxhash64(*only_hot) if only_hot else F.lit(0)
-    n_cuts = min(_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS) - 1
-    picked = rows.select(key_hash, *values).orderBy(F.rand(seed=0)).take(n_cuts)
+    n_cuts = min(_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
+    picked = rows.select(key_hash, *values).sample(n_cuts / max(rows.count(), n_cuts), seed=0).collect()
     if not only_hot:
         return _cuts_reached(values, [row[1:] for row in picked])
     hot = {key for key, n in Counter(row[0] for row in picked).items() if n >= _BLOCKS_PER_TASK // 2}
@@ -139,6 +140,7 @@ def nth_previous(
     in_order = Window.partitionBy(*keys).orderBy(*order)
     small_keys = rows.where(block.isNull()).withColumn(name, F.lag(value, places).over(in_order))
     numbered = running_total(rows.where(block.isNotNull()), keys, order, block, F.lit(1), "_number")
+    numbered = materialize(numbered, "numbered-rows")
     seat = F.struct(*keys, "_number").alias("_seat")
     shifted = numbered.withColumn("_number", F.col("_number") + places).select(seat, F.col(value).alias(name))
     return numbered.select(*rows.columns, seat).join(shifted, "_seat", "left").drop("_seat").unionByName(small_keys)

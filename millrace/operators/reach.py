@@ -79,12 +79,24 @@ def reach_growth(posts: DataFrame, lists: DataFrame, keys: Sequence[str], step:
 def approx_reach(
     posts: DataFrame, lists: DataFrame, keys: Sequence[str], precision: int = DEFAULT_PRECISION
 ) -> DataFrame:
-    """Estimate each key's reach by merging one small summary per poster, however many followers that stands for."""
+    """Estimate each key's reach by merging one small summary per poster, however many followers that stands for.
+
+    Reach lies between the largest audience of a key's posters and the sum of them all. Where these differ by less
+    than a summary's own error, as for most links of a famous account, their middle will do and no summary is copied.
+    """
     edges = follower_edges(lists).dropna().withColumnRenamed("account", "poster")
     audiences = edges.groupBy("poster").agg(distinct_sketch("follower", precision).alias("sketch"))
-    posters = lookup(posts.select(*keys, "poster").distinct(), audiences, ["poster"])
-    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0))
-    return posters.groupBy(*keys).agg(estimate.alias("approx_reach"))
+    audiences = materialize(audiences.withColumn("size", F.hll_sketch_estimate("sketch")), "audiences")
+    posters = lookup(posts.select(*keys, "poster").distinct(), audiences.drop("sketch"), ["poster"])
+    posters = materialize(posters, "sized-posters")
+
+    low, high = F.col("low"), F.col("high")
+    bounds = posters.fillna(0, "size").groupBy(*keys).agg(F.max("size").alias("low"), F.sum("size").alias("high"))
+    nearly_agree = high - low <= low / 2 ** (precision / 2)
+    from_bounds = bounds.where(nearly_agree).select(*keys, floor_div(low + high, 2).alias("approx_reach"))
+    to_merge = with_keys(posters, bounds.where(~nearly_agree), keys).join(audiences, "poster")
+    merged = to_merge.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_reach"))
+    return from_bounds.unionByName(merged)
 
 
 def _edges_of(posters: DataFrame, lists: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ waiting rows in tables instead, and a batch reads back only those within the tim
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.assembly import Assembly
-from millrace.scratch import cached
+from millrace.scratch import cached, materialize
 from millrace.sinks.table import Batch
 from millrace.streaming.job import StreamJob, append_unseen, span_of
 
@@ -36,17 +36,21 @@ class OneToOneJoin(StreamJob):
         assembly = self.assembly
         records, leftovers = self.records.before(batch), self.dead_letters.before(batch)
         if records is not None:
-            # Whatever was decided before the batch's earliest row stands. The rest is decided again.
-            time, earliest = F.col(assembly.time), span_of(rows, assembly.time).low
-            oldest_wait = earliest - timedelta(microseconds=assembly.within_micros)
-            still_waited = F.col("waiting_since") >= oldest_wait
-            records = records.where(F.col("completed_at") >= earliest)
-            leftovers = leftovers.where(time >= oldest_wait).where((time >= earliest) | still_waited)
-            rows = rows.unionByName(assembly.taken_apart(records)).unionByName(leftovers.select(rows.columns))
-        with cached(assembly.one_to_one(rows.distinct())) as outcomes:
+            records, leftovers = self._undecided_at(span_of(rows, assembly.time).low, records, leftovers)
+            stored_rows = assembly.taken_apart(records).unionByName(leftovers.select(rows.columns))
+            rows = rows.unionByName(materialize(stored_rows, "reopened-sides"))
+        with cached(assembly.one_to_one(rows)) as outcomes:
             self.records.upsert(assembly.records(outcomes), batch, remove=records)
             self.dead_letters.upsert(assembly.leftovers(outcomes), batch, remove=leftovers)
 
+    def _undecided_at(self, moment: Column, records: DataFrame, leftovers: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the records and leftovers that a row arriving at ``moment`` might change. All earlier ones stand."""
+        time = F.col(self.assembly.time)
+        oldest_wait = moment - timedelta(microseconds=self.assembly.within_micros)
+        recent = leftovers.where(time >= oldest_wait)
+        still_waited = F.col("waiting_since") >= oldest_wait
+        return records.where(F.col("completed_at") >= moment), recent.where((time >= moment) | still_waited)
+
 
 class IntervalJoin(StreamJob):
     """Appends to ``records`` each of ``Assembly.combinations`` once, in the batch that delivers its last side."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.arguments import require_at_least
 from millrace.operators.horizon import mark_kept
 from millrace.operators.joins import with_keys
+from millrace.scratch import materialize
 from millrace.sinks.table import Batch
 from millrace.streaming.job import StreamJob, span_of
 
@@ -39,5 +40,5 @@ class HorizonDedup(StreamJob):
             remembered = verdicts.where(time >= earliest - timedelta(seconds=self.seconds))
             # Stored rows that come after a late one are judged again.
             in_play = remembered.where(F.col("kept") | (time >= earliest)).drop("kept")
-            rows = rows.unionByName(with_keys(in_play, rows, self.keys))
+            rows = rows.unionByName(materialize(with_keys(in_play, rows, self.keys), "remembered"))
         self.verdicts.upsert(mark_kept(rows, self.keys, self.time, self.ties, self.seconds), batch)

@@ -83,7 +83,7 @@ class IngestReport:
 
     @property
     def duplicates(self) -> int:
-        """The messages that needed no row of their own."""
+        """The messages for which no row was written. A keyed Parquet target merges more away when it is read."""
         return self.messages - self.written
 
     def __str__(self) -> str:

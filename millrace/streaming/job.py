@@ -1,6 +1,8 @@
 """Running a stream into tables, batch by batch and safely across restarts."""
 
 import json
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
@@ -17,6 +19,8 @@ from millrace.session import default_settings
 from millrace.sinks.database import DatabaseTable
 from millrace.sinks.table import Batch, KeyedTable, Table
 
+logger = logging.getLogger(__name__)
+
 # Stream state belongs on disk, not on the executors' heaps. Counting its rows would cost a read before every write.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -93,6 +97,7 @@ class StreamJob(ABC):
         return start_query(self.spark, writer, self.checkpoint, every)
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
         # Batch numbers start over with a new checkpoint, so they count per query id.
         batch = Batch(json.loads(self._files.read_text(f"{self.checkpoint}/metadata"))["id"], number)
         if any(table.holds(batch) for table in self.outputs):
@@ -100,6 +105,7 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
         with temporary_results(self.spark):
             self.apply(rows, batch)
+        logger.info("batch %d of %s took %.1f s", number, self.folder, time.monotonic() - started)
 
 
 class Appends(StreamJob):

@@ -67,6 +67,16 @@ def test_the_empty_name_is_a_follower_and_null_is_not(spark):
     assert by_key(approx_reach(posts, lists, ["url"])) == {("x",): 1, ("y",): 0, ("z",): 0}
 
 
+def test_reach_is_close_whether_or_not_one_poster_dominates(spark):
+    audiences = [("star", 1, 50_000), ("twin", 1, 50_000), ("rival", 25_001, 75_000), ("minor", 49_901, 50_100)]
+    followers = F.sequence("first", "last").cast("array<string>").alias("followers")
+    lists = frame(spark, audiences, "account STRING, first INT, last INT").select("account", followers)
+    with_the_star = [(name, poster) for name, *_ in audiences for poster in ("star", name)]
+    posts = frame(spark, with_the_star, "url STRING, poster STRING")
+    exact = {("star",): 50_000, ("twin",): 50_000, ("rival",): 75_000, ("minor",): 50_100}
+    assert_close(by_key(approx_reach(posts, lists, ["url"])), exact)
+
+
 def test_merging_a_day_twice_adds_no_visitors(spark, tmp_path):
     schema = "page_name STRING, visitor STRING, view_second INT"
     sketches = VisitorSketches(spark, str(tmp_path))
