@@ -23,7 +23,7 @@ class OneToOneJoin(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, assembly: Assembly):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, columns=assembly.columns, within_micros=assembly.within_micros)
         self.assembly = assembly
         self.records = self._keyed_table("records", assembly.columns)
         self.dead_letters = self._keyed_table("dead_letters", [*assembly.keys, "side", *assembly.values, assembly.time])
@@ -56,7 +56,7 @@ class IntervalJoin(StreamJob):
     """Appends to ``records`` each of ``Assembly.combinations`` once, in the batch that delivers its last side."""
 
     def __init__(self, spark: SparkSession, folder: str | None, assembly: Assembly):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, columns=assembly.columns, within_micros=assembly.within_micros)
         self.assembly = assembly
         self.sides = self._table("sides")
         self.records = self._table("records")

@@ -44,8 +44,8 @@ class GlobalCount(StreamJob):
 class CountChanges(StreamJob):
     """Keeps ``counts``, each non-null key's ``n, prev_n, txid``, and ``changes``, the same after every batch."""
 
-    def __init__(self, spark: SparkSession, folder: str | None, key: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str | None, key: str, **definition: object):
+        super().__init__(spark, folder, key=key, **definition)
         self.key = key
         self.messages = self._table("messages")
         self.changes = self._keyed_table("changes", ["txid", key])
@@ -78,7 +78,7 @@ class BucketDeltas(CountChanges):
 
     def __init__(self, spark: SparkSession, folder: str | None, key: str, width: int = 10):
         require_at_least(1, width=width)
-        super().__init__(spark, folder, key)
+        super().__init__(spark, folder, key, width=width)
         self.width = width
         self.deltas = self._keyed_table("deltas", ["txid", key, "bucket"])
 

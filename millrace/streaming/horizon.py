@@ -26,7 +26,7 @@ class HorizonDedup(StreamJob):
         self, spark: SparkSession, folder: str | None, keys: Sequence[str], time: str, ties: Sequence[str], seconds: int
     ):
         require_at_least(0, seconds=seconds)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, keys=keys, time=time, seconds=seconds)
         self.keys, self.time, self.ties, self.seconds = keys, time, ties, seconds
         self.verdicts = self._keyed_table("verdicts", [time, *ties])
 

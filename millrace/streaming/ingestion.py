@@ -97,12 +97,15 @@ class Ingestion(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, settings: IngestSettings):
-        super().__init__(spark, settings.job_folder or f"{settings.table}/job")
         self.settings = settings
         self.feed = FEEDS[settings.feed]
         self.key, self.columns = self.feed.layout(settings)
+        folder = settings.job_folder or f"{settings.table}/job"
+        super().__init__(spark, folder, feed=settings.feed, key=self.key, columns=self.columns, keep=settings.keep)
         self.one_per_key = partial(first_per_key if settings.keep == "first" else latest_per_key, order=LOG_ORDER)
         self.report = IngestReport()
+        # Spark tells what a batch saw only some time after it is written, and the report must add both at once.
+        self._written_by_batch: dict[int, int] = {}
         self.checkpoint = self._choose_checkpoint()
         self.target = self._database_target() if settings.database_url else self._parquet_target()
         self.outputs.append(self.target)
@@ -126,7 +129,7 @@ class Ingestion(StreamJob):
         return events.select(*self.columns, *(name for name in LOG_ORDER if name not in self.columns))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.report.written += self._store(rows, batch).count()
+        self._written_by_batch[batch.number] = self._store(rows, batch).count()
 
     @abstractmethod
     def _store(self, rows: DataFrame, batch: Batch) -> DataFrame:
@@ -141,6 +144,7 @@ class Ingestion(StreamJob):
                     counted = progress.batchId
                     self.report.messages += seen["messages"]
                     self.report.parse_failures += seen["parse_failures"]
+                    self.report.written += self._written_by_batch.pop(counted)
                     logger.info("%s after batch %d: %s", self.settings.topic, counted, self.report)
 
     def _choose_checkpoint(self) -> str:

@@ -43,17 +43,19 @@ def start_query(
 class StreamJob(ABC):
     """A job whose checkpoint and tables live under ``folder``. Making it again on that folder resumes it.
 
-    Without a folder the job starts afresh in a new one under ``spark.checkpoint.dir``.
+    Without a folder the job starts afresh in a new one under ``spark.checkpoint.dir``. ``definition`` holds the
+    settings that its tables depend on. A folder that was begun with others is refused, since going on would mix them.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str | None):
+    def __init__(self, spark: SparkSession, folder: str | None, **definition: object):
         self.spark = spark
         self.folder = folder or scratch_folder(spark, type(self).__name__)
         self.checkpoint = f"{self.folder}/checkpoint"
         self.outputs: list[Table | KeyedTable | DatabaseTable] = []
         self._files = FileSystem(spark, self.folder)
+        self._definition = json.dumps({"job": type(self).__name__, **definition}, default=str, sort_keys=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Add the steps that run on the stream itself, such as those that use Spark's state store."""
@@ -93,9 +95,17 @@ class StreamJob(ABC):
         return table
 
     def _start(self, prepared: DataFrame, every: str | None) -> StreamingQuery:
+        self._claim_folder()
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         return start_query(self.spark, writer, self.checkpoint, every)
 
+    def _claim_folder(self) -> None:
+        path = f"{self.folder}/job.json"
+        if not self._files.exists(path):
+            self._files.create_text(path, self._definition)
+        elif (begun_as := self._files.read_text(path)) != self._definition:
+            raise ValueError(f"{self.folder} belongs to {begun_as}, not to {self._definition}")
+
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         started = time.monotonic()
         # Batch numbers start over with a new checkpoint, so they count per query id.
@@ -139,7 +149,7 @@ class Upserts(StreamJob):
         keys: Sequence[str],
         table: KeyedTable | DatabaseTable | None = None,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, keys=keys)
         self.table = table or KeyedTable(spark, f"{self.folder}/rows", keys)
         if self.table.keys != list(keys):
             raise ValueError(f"the table has the keys {self.table.keys}, not {list(keys)}")

@@ -21,7 +21,7 @@ class RunningWordCounts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, text: str, order: str, dialect: str = "keep_empty"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, text=text, order=order, dialect=dialect)
         self.text, self.order, self.dialect = text, order, dialect
         self.occurrences = self._keyed_table("occurrences", [order, "position", "word"])
         self.counts = self._keyed_table("counts", ["word"])

@@ -25,7 +25,7 @@ class LatestRanking(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None, n: int = 10, per: Sequence[str] = ()):
         require_at_least(1, n=n)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, per=per)
         self.n, self.per = n, per
         self.rejected = self._table("rejected")
         self.latest = self._keyed_table("latest", [*per, "item"], merge=_latest_update)
@@ -45,7 +45,7 @@ class RankingSnapshots(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None, n: int = 10, every: int = 2):
         require_at_least(1, n=n, every=every)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, n=n, every=every)
         self.n, self.every = n, every
         self.rejected = self._table("rejected")
         self.updates = self._keyed_table("updates", ["tick", "item"], merge=_latest_update)

@@ -21,7 +21,7 @@ class OrderedReduction(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str | None, keys: Sequence[str], order: Sequence[str], reducer: Reducer
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, keys=keys, order=order, state=reducer.schema)
         self.keys, self.order, self.reducer = keys, order, reducer
         self.history = self._table("history")
         self.states = self._keyed_table("states", keys)

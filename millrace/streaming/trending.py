@@ -28,7 +28,7 @@ class SlotCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None, key: str, time: str, seconds: int):
         require_at_least(1, seconds=seconds)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, key=key, time=time, seconds=seconds)
         self.key, self.time, self.seconds = key, time, seconds
         self.slots = self._keyed_table("slots", ["slot_start", key], merge=add_up)
 
@@ -48,7 +48,7 @@ class RollingCounts(StreamJob):
         window: SlidingWindow,
         with_zeros: bool = False,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, key=key, time=time, window=window, with_zeros=with_zeros)
         self.key, self.time, self.window, self.with_zeros = key, time, window, with_zeros
         self.counts = self._keyed_table("counts", ["window_end", key], merge=add_up)
 
@@ -81,7 +81,7 @@ class RollingTop(StreamJob):
         late: Column | None = None,
     ):
         require_at_least(1, n=n)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, key=key, time=time, window=window, n=n)
         self.key, self.time, self.window, self.n, self.late = key, time, window, n, late
         self.late_rows = self._table("late")
         self.slots = self._keyed_table("slots", ["slot_start", key], merge=add_up)
@@ -124,7 +124,7 @@ class ClosedWindowTop(StreamJob):
     ):
         require_at_least(1, n=n)
         require_at_least(0, wait=wait)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, key=key, time=time, window=window, n=n)
         self.key, self.time, self.window, self.n, self.wait = key, time, window, n, wait
         self.rankings = self._table("rankings")
 
@@ -151,7 +151,7 @@ class RollingDistinct(StreamJob):
         window: SlidingWindow,
         precision: int = DEFAULT_PRECISION,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, column=column, time=time, slide=window.slide, precision=precision)
         self.time, self.window = time, window
         self.sketch = distinct_sketch(column, precision)
         self.slots = self._keyed_table("slots", ["slot_start"], merge=self._merge)
@@ -180,7 +180,7 @@ class FrequentKeys(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None, key: str, capacity: int = 2_000):
         require_at_least(1, capacity=capacity)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, key=key, capacity=capacity)
         self.key, self.capacity = key, capacity
         self.summary = self._table("summary")
 

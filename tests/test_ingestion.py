@@ -59,6 +59,15 @@ def test_a_restart_reads_only_what_is_new_and_a_rewind_adds_no_duplicates(log, r
     assert stored_types(job) == ["?", "a", "b", "c", "d"]
 
 
+def test_every_progress_line_covers_the_same_batches_in_all_its_counts(log, run, caplog):
+    for offset, kind in ((0, "a"), (2, "b"), (4, "c")):
+        log.deliver(message(offset, event(kind)), message(offset + 1, event(kind)))
+    with caplog.at_level("INFO", "millrace.streaming.ingestion"):
+        run(max_per_batch=1)
+    lines = [line.partition(": ")[2] for line in caplog.messages if "after batch" in line]
+    assert lines == [f"{2 * n} messages, {n} duplicates, 0 parse failures" for n in (1, 2, 3)]
+
+
 def test_starting_at_the_latest_offsets_skips_the_backlog_until_a_rewind(log, run):
     log.deliver(message(0, event("old")))
     assert stored_types(run(start="latest")) == []

@@ -88,10 +88,10 @@ def test_a_job_survives_a_stop_after_each_write(spark, tmp_path, monkeypatch, ca
         try:
             disturbed = make_job(spark, str(tmp_path / "disturbed"), *arguments).run(shape(in_halves.stream()))
             break
-        except StreamingQueryException as error:
+        except (StreamingQueryException, OSError) as error:
             stops += 1
             assert "power cut" in str(error) and stops < 20
-    assert stops >= 2
+    assert stops >= 3
     for expected, table in zip(undisturbed.outputs, disturbed.outputs, strict=True):
         if expected.exists():
             assert bag(table.read()) == bag(expected.read()), table.path
@@ -104,6 +104,14 @@ def test_a_job_started_on_an_empty_folder_has_tables_and_goes_on_later(spark, tm
     assert job.run(inbox.deliver((1, 0), (2, 1))).total().collect() == [(2, 2)]
 
 
+def test_a_folder_is_refused_to_another_job_and_to_other_settings(spark, tmp_path):
+    stream, folder = Inbox(spark, tmp_path / "in", SCHEMAS["word_stream"]).stream(), str(tmp_path / "job")
+    RollingCounts(spark, folder, "word", "emitted_at", WINDOW).run(stream)
+    for other in (GlobalCount(spark, folder), RollingCounts(spark, folder, "word", "emitted_at", SlidingWindow(6, 3))):
+        with pytest.raises(ValueError, match="belongs to"):
+            other.run(stream)
+
+
 def test_a_job_left_running_picks_up_new_files(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "sentence STRING")
     job = Upserts(spark, str(tmp_path / "job"), ["word"])
