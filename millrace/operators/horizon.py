@@ -10,6 +10,8 @@ from millrace.arguments import require_at_least
 from millrace.functions.text import fingerprint
 from millrace.functions.times import MICROS_PER_SECOND
 from millrace.operators.chains import by_key_size, follow_links, number_rows
+from millrace.scratch import materialize
+from millrace.session import shuffle_partitions
 
 MAX_GROUP = 100_000
 
@@ -51,7 +53,10 @@ def _by_fold(keys: Sequence[str], horizon: int, copies: DataFrame) -> DataFrame:
 def _by_links(keys: Sequence[str], horizon: int, copies: DataFrame) -> DataFrame:
     """Link the first copy of each instant to the first one beyond its horizon; those on the chain are kept."""
     copies = copies.withColumn("_key", fingerprint(copies, keys))
-    instants = copies.groupBy("row._at", "_key").agg(F.min("row").alias("row"))
-    links = number_rows(instants, ["_key"], horizon).withColumnRenamed("beyond", "target")
-    kept = follow_links(links, ["_key"]).select("_key", "row", F.lit(True).alias("kept"))
-    return copies.join(kept, ["_key", "row"], "left").select(*keys, "row", F.col("kept").isNotNull().alias("kept"))
+    firsts = materialize(copies.groupBy("row._at", "_key").agg(F.min("row").alias("row")), "first-copies")
+    links = number_rows(firsts.withColumn("row", F.struct("_at")), ["_key"], horizon)
+    chain = follow_links(links.withColumnRenamed("beyond", "target"), ["_key"]).select("_key", "row._at")
+    kept = firsts.join(chain, ["_at", "_key"]).select("_key", "row", F.lit(True).alias("kept"))
+    # Copies compress so well that Spark, going by their bytes, would give them all to a few tasks.
+    dealt = copies.repartition(shuffle_partitions(copies.sparkSession), "_key", "row")
+    return dealt.join(kept, ["_key", "row"], "left").select(*keys, "row", F.col("kept").isNotNull().alias("kept"))

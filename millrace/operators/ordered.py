@@ -29,8 +29,7 @@ _JOIN_STRETCHES = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least,
 
 def fixed_blocks(order: Column | str, width: int) -> Column:
     """Return a block number for every ``width`` values of ``order``, an integer in which a key's rows are distinct."""
-    # Once Spark sees that this is never null, ``preceding`` uses its input unfiltered twice and computes it only once.
-    return F.coalesce(floor_div(order, width), F.lit(0))
+    return _never_null(floor_div(order, width))
 
 
 def balanced_blocks(rows: DataFrame, *order: Column | str, only_hot: Sequence[str] = ()) -> Column:
@@ -66,7 +65,13 @@ def _cuts_reached(values: Sequence[Column], cuts: Sequence[tuple[int, ...]]) ->
             is_reached = F.when(value == cut, is_reached).otherwise(value > cut)
         return F.when(is_reached, block + half).otherwise(block)
 
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))]), F.lit(0), search)
+    halves = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    return _never_null(F.aggregate(halves, F.lit(0), search))
+
+
+def _never_null(block: Column) -> Column:
+    """Let Spark drop the test for null in ``preceding``, which would compute the block, and the input, once more."""
+    return F.coalesce(block, F.lit(0))
 
 
 def preceding(

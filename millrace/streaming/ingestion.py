@@ -73,7 +73,7 @@ FEEDS = {
 }
 
 
-@dataclass
+@dataclass(frozen=True)
 class IngestReport:
     """What one run saw: messages with a payload, those it could not fully parse, and the rows it wrote."""
 
@@ -142,9 +142,11 @@ class Ingestion(StreamJob):
             for progress in query.recentProgress:
                 if progress.batchId > counted and (seen := progress.observedMetrics.get("ingestion")):
                     counted = progress.batchId
-                    self.report.messages += seen["messages"]
-                    self.report.parse_failures += seen["parse_failures"]
-                    self.report.written += self._written_by_batch.pop(counted)
+                    self.report = IngestReport(
+                        messages=self.report.messages + seen["messages"],
+                        parse_failures=self.report.parse_failures + seen["parse_failures"],
+                        written=self.report.written + self._written_by_batch.pop(counted),
+                    )
                     logger.info("%s after batch %d: %s", self.settings.topic, counted, self.report)
 
     def _choose_checkpoint(self) -> str:
