@@ -78,7 +78,8 @@ def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Stream one Parquet file, or a folder's present and future files, at most ``max_files`` per micro-batch."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark passes over files that are dated a week before the newest, as restored or moved ones may be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     limit = spark.conf.get(MAX_FILES_SETTING, None) if max_files is None else max_files
     if limit is not None:
         require_at_least(1, max_files=int(limit))

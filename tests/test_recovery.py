@@ -1,5 +1,6 @@
 """Stream jobs that are stopped after every single write must end with the same tables as undisturbed ones."""
 
+import os
 import random
 
 import pytest
@@ -26,7 +27,7 @@ from millrace.streaming.reducing import OrderedReduction
 from millrace.streaming.totals import RetriedTotals
 from millrace.streaming.trending import FrequentKeys, RollingCounts, RollingTop
 from tests.made_up import datasets
-from tests.support import Inbox, bag, frame
+from tests.support import START, Inbox, bag, frame
 
 DATA = datasets(seed=4)
 WINDOW = SlidingWindow(9, 3)
@@ -112,6 +113,15 @@ def test_a_folder_is_refused_to_another_job_and_to_other_settings(spark, tmp_pat
             other.run(stream)
 
 
+def test_a_file_that_is_restored_with_its_old_date_is_not_passed_over(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "word STRING")
+    Appends(spark, str(tmp_path / "job")).run(inbox.deliver(("recent",)))
+    inbox.deliver(("restored",))
+    os.utime(max(inbox.folder.iterdir()), (START.timestamp(), START.timestamp()))
+    stored = Appends(spark, str(tmp_path / "job")).run(inbox.stream()).table.read()
+    assert sorted(stored.collect()) == [("recent",), ("restored",)]
+
+
 def test_a_job_left_running_picks_up_new_files(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "sentence STRING")
     job = Upserts(spark, str(tmp_path / "job"), ["word"])
