@@ -38,6 +38,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
+def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
+    """Return the instant ``seconds`` after ``time``. Adding an interval would count days by the session's clocks."""
+    return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * MICROS_PER_SECOND)
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Return the whole seconds from ``earlier`` to ``later``, toward minus infinity."""
     return floor_div(F.unix_micros(later) - F.unix_micros(earlier), MICROS_PER_SECOND)

@@ -32,7 +32,8 @@ class Assembly:
         require_at_least(2, sides=len(sides))
         require_at_least(0, within=within)
         self.time = time
-        self.within_micros = within * MICROS_PER_SECOND
+        self.within = within
+        self._within_micros = within * MICROS_PER_SECOND
         common = set.intersection(*map(set, sides.values()))
         self.keys = [name for name in next(iter(sides.values())) if name in common and name != time]
         if time not in common or not self.keys:
@@ -67,7 +68,7 @@ class Assembly:
         Rows meet by key and stretch of time, so a busy key is spread over many tasks and rows far apart are never
         compared. ``only_with`` names a boolean column that at least one row of each record must have set.
         """
-        at, limit = F.unix_micros(self.time), self.within_micros
+        at, limit = F.unix_micros(self.time), self._within_micros
         width = 2 * limit + 1
         own_stretch = floor_div(at, width)
         stretches_in_reach = F.explode(F.sequence(floor_div(at - limit, width), floor_div(at + limit, width)))
@@ -150,7 +151,7 @@ class Assembly:
         def step(before: Column, row: Column) -> Column:
             waiting, alone = before["waiting"], F.array(row)
             joined = F.array_append(waiting, row)
-            wait_is_over = row["_at"] - F.get(waiting, 0)["_at"] > self.within_micros
+            wait_is_over = row["_at"] - F.get(waiting, 0)["_at"] > self._within_micros
             side_is_taken = F.array_contains(waiting["_side"], row["_side"])
             return (
                 F.when(wait_is_over, state(alone, closed(before, waiting, "expired")))
@@ -172,7 +173,7 @@ class Assembly:
         A complete wait links to the row after its last member, and an incomplete one to the first after its deadline.
         """
         node, side = F.col("node"), F.col("row._side")
-        numbered = materialize(number_rows(nodes.distinct(), self.keys, self.within_micros), "numbered-sides")
+        numbered = materialize(number_rows(nodes.distinct(), self.keys, self._within_micros), "numbered-sides")
         of_side = {f"next_{number}": F.when(side == number, node) for number in range(1, len(self.own) + 1)}
         nearest = {name: (F.min, value) for name, value in of_side.items()}
         waits = preceding(numbered, self.keys, [-node], fixed_blocks(-node, NODES_PER_STRETCH), **nearest)

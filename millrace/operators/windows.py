@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
-from millrace.functions.times import seconds_between, slot_start
+from millrace.functions.times import plus_seconds, seconds_between, slot_start
 from millrace.operators.counts import add_up, count_by_key
 from millrace.operators.ordered import balanced_blocks, nth_previous
 
@@ -46,7 +46,7 @@ class SlidingWindow:
     def slots_of(self, windows: DataFrame) -> DataFrame:
         """Return the ``slot_start`` of each slot in the windows that end at ``window_end``."""
         ages = windows.select("window_end", F.explode(F.sequence(F.lit(1), F.lit(self.slots))).alias("age"))
-        return ages.select(self._shifted("window_end", -F.col("age")).alias("slot_start"))
+        return ages.select(plus_seconds("window_end", -F.col("age") * self.slide).alias("slot_start"))
 
     def counts(self, slots: DataFrame, keys: Sequence[str], with_zeros: bool = False) -> DataFrame:
         """Turn ``slot_counts`` into ``window_end, keys, n``.
@@ -63,10 +63,8 @@ class SlidingWindow:
 
     def _aged(self, slots: DataFrame, oldest: int) -> DataFrame:
         aged = slots.withColumn("_age", F.explode(F.sequence(F.lit(1), F.lit(oldest))))
-        return aged.select(self._shifted("slot_start", F.col("_age")).alias("window_end"), "*").drop("slot_start")
-
-    def _shifted(self, time: str, slides: Column) -> Column:
-        return F.timestamp_seconds(F.unix_seconds(time) + slides.cast("bigint") * self.slide)
+        window_end = plus_seconds("slot_start", F.col("_age") * self.slide)
+        return aged.select(window_end.alias("window_end"), "*").drop("slot_start")
 
 
 def elapsed_since_nth(

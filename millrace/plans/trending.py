@@ -1,12 +1,10 @@
 """Jobs that count over time windows and rank what is most frequent."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.sketches import DEFAULT_PRECISION
-from millrace.functions.times import MINUTE
+from millrace.functions.times import MINUTE, plus_seconds
 from millrace.operators import ranking
 from millrace.operators.dedup import first_sightings
 from millrace.operators.messages import UNKNOWN_ID, extract_api_events, extract_user_ids, valid_page_views
@@ -142,7 +140,7 @@ def trending_pages(
     views = valid_page_views(topic_stream(spark, data_dir, PAGE_TOPIC)).select(
         "partition_id", "log_offset", "arrived_at", F.timestamp_seconds("view_second").alias("viewed_at"), "page_name"
     )
-    late = F.col("arrived_at") > F.col("viewed_at") + timedelta(seconds=late_after)
+    late = F.col("arrived_at") > plus_seconds("viewed_at", late_after)
     job = RollingTop(spark, folder, "page_name", "viewed_at", FIVE_MINUTES, n=top, late=late)
     return job.run(views).rankings.read().withColumnRenamed("n", "n_views")
 

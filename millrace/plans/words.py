@@ -45,8 +45,7 @@ def _numbered_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every post into positioned words under each of the three splitting rules.
 
-    The rules differ in what they make of stray white space; see ``functions.text.words``. A repeated post counts
-    once.
+    The rules differ in what they make of stray white space; see ``functions.text.words``. A repeated post counts once.
     """
     posts = read_table(spark, data_dir, "post_feed").select("post_id", "sentence").distinct()
     return tokenize_all_dialects(posts, "sentence")

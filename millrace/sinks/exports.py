@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, BinaryType, StructField, StructType, TimestampType
 
 from millrace.arguments import require_one_of
 from millrace.sinks.table import Table
@@ -31,7 +31,7 @@ class DelimitedTable(Table):
         ]
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        fields = [self._escaped(F.col(name).cast("string")) for name in rows.columns]
+        fields = [self._escaped(_as_text(field)) for field in rows.schema]
         rows.select(F.concat_ws(self.delimiter, *fields)).write.text(folder)
 
     def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -81,6 +81,14 @@ class DividedTable(Table):
         return reduce(DataFrame.unionByName, [self.spark.read.schema(divided).parquet(folder) for folder in folders])
 
 
+def _as_text(field: StructField) -> Column:
+    if isinstance(field.dataType, TimestampType):
+        return F.date_format(field.name, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")
+    if isinstance(field.dataType, BinaryType) or not isinstance(field.dataType, AtomicType):
+        raise ValueError(f"{field.simpleString()} cannot be exported as text")
+    return F.col(field.name).cast("string")
+
+
 def _division(value: Column) -> Column:
     readable = F.regexp_replace(F.substring(value, 1, 40), "[^A-Za-z0-9]", "_")
     return F.concat_ws("-", readable, F.hex(F.xxhash64(value)))

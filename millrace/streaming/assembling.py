@@ -4,11 +4,10 @@ Spark's stream-to-stream join drops the rows behind its watermark and has no way
 waiting rows in tables instead, and a batch reads back only those within the time limit of its own.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import plus_seconds
 from millrace.operators.assembly import Assembly
 from millrace.scratch import cached, materialize
 from millrace.sinks.table import Batch
@@ -23,7 +22,7 @@ class OneToOneJoin(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, assembly: Assembly):
-        super().__init__(spark, folder, columns=assembly.columns, within_micros=assembly.within_micros)
+        super().__init__(spark, folder, columns=assembly.columns, within=assembly.within)
         self.assembly = assembly
         self.records = self._keyed_table("records", assembly.columns)
         self.dead_letters = self._keyed_table("dead_letters", [*assembly.keys, "side", *assembly.values, assembly.time])
@@ -46,7 +45,7 @@ class OneToOneJoin(StreamJob):
     def _undecided_at(self, moment: Column, records: DataFrame, leftovers: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return the records and leftovers that a row arriving at ``moment`` might change. All earlier ones stand."""
         time = F.col(self.assembly.time)
-        oldest_wait = moment - timedelta(microseconds=self.assembly.within_micros)
+        oldest_wait = plus_seconds(moment, -self.assembly.within)
         recent = leftovers.where(time >= oldest_wait)
         still_waited = F.col("waiting_since") >= oldest_wait
         return records.where(F.col("completed_at") >= moment), recent.where((time >= moment) | still_waited)
@@ -56,7 +55,7 @@ class IntervalJoin(StreamJob):
     """Appends to ``records`` each of ``Assembly.combinations`` once, in the batch that delivers its last side."""
 
     def __init__(self, spark: SparkSession, folder: str | None, assembly: Assembly):
-        super().__init__(spark, folder, columns=assembly.columns, within_micros=assembly.within_micros)
+        super().__init__(spark, folder, columns=assembly.columns, within=assembly.within)
         self.assembly = assembly
         self.sides = self._table("sides")
         self.records = self._table("records")
@@ -70,7 +69,7 @@ class IntervalJoin(StreamJob):
         rows = append_unseen(self.sides, rows, batch, along=time).withColumn("is_new", F.lit(True))
         if (earlier := self.sides.before(batch)) is not None:
             earliest, latest = span_of(rows, time)
-            limit = timedelta(microseconds=self.assembly.within_micros)
-            waiting = earlier.where(F.col(time).between(earliest - limit, latest + limit))
+            limit = self.assembly.within
+            waiting = earlier.where(F.col(time).between(plus_seconds(earliest, -limit), plus_seconds(latest, limit)))
             rows = rows.unionByName(waiting.withColumn("is_new", F.lit(False)))
         self.records.append(self.assembly.combinations(rows, only_with="is_new"), batch)

@@ -22,17 +22,23 @@ class IncrementalExtract:
         self.positions = KeyedTable(spark, f"{folder}/positions", READER)
 
     def run(self, log: DataFrame, first_positions: DataFrame) -> DataFrame:
-        """Extract what is unread and return it. ``first_positions`` count until the job has stored its own."""
+        """Extract what is unread and return it. ``first_positions`` count wherever the job has stored none yet."""
         batch = self.positions.next_batch("extract")
-        positions = self.positions.read() if self.positions.exists() else first_positions
+        positions = first_positions
+        if self.positions.exists():
+            positions = _overridden(first_positions, by=self.positions.read())
         plan = self.plan.replace(restart_positions(log, positions, self.max_behind), batch)
         unread = decode_messages(unread_messages(log, plan)).select(*READER, "log_offset", "message")
         extracted = self.messages.append(unread, batch)
         moved = plan.select(*READER, F.col("end_offset").alias("position"))
-        self.positions.replace(moved.unionByName(positions.join(plan, READER, "left_anti")), batch)
+        self.positions.replace(_overridden(positions, by=moved), batch)
         return extracted
 
 
+def _overridden(positions: DataFrame, by: DataFrame) -> DataFrame:
+    return by.unionByName(positions.join(by, READER, "left_anti"))
+
+
 def backfill_events(messages: DataFrame, ranges: DataFrame, recovered: Table) -> DataFrame:
     """Append the events that consumers missed to ``recovered``, unless they are there already; return those added."""
     missed = extract_event_types(missed_messages(messages, ranges)).withColumnRenamed("message", "event_object")

@@ -1,12 +1,12 @@
 """Suppressing resends on a stream while remembering only the recent past."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
+from millrace.functions.times import plus_seconds
 from millrace.operators.horizon import mark_kept
 from millrace.operators.joins import with_keys
 from millrace.scratch import materialize
@@ -37,7 +37,7 @@ class HorizonDedup(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if (verdicts := self.verdicts.before(batch)) is not None:
             time, earliest = F.col(self.time), span_of(rows, self.time).low
-            remembered = verdicts.where(time >= earliest - timedelta(seconds=self.seconds))
+            remembered = verdicts.where(time >= plus_seconds(earliest, -self.seconds))
             # Stored rows that come after a late one are judged again.
             in_play = remembered.where(F.col("kept") | (time >= earliest)).drop("kept")
             rows = rows.unionByName(materialize(with_keys(in_play, rows, self.keys), "remembered"))

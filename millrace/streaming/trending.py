@@ -6,14 +6,13 @@ once it has left the window, and no watermark is needed: a row counts in its win
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.functions.sketches import DEFAULT_PRECISION, distinct_sketch
-from millrace.functions.times import slot_start
+from millrace.functions.times import plus_seconds, slot_start
 from millrace.operators.counts import add_up
 from millrace.operators.joins import with_keys
 from millrace.operators.ranking import top_n
@@ -55,7 +54,7 @@ class RollingCounts(StreamJob):
     def with_actual_seconds(self) -> DataFrame:
         """Return the counts with the time each window really covers, which is less just after the stream's start."""
         counts = self.counts.read()
-        start = span_of(counts, "window_end").low - timedelta(seconds=self.window.slide)
+        start = plus_seconds(span_of(counts, "window_end").low, -self.window.slide)
         return counts.withColumn("actual_seconds", self.window.covered_seconds(start))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -116,7 +115,7 @@ class ClosedWindowTop(StreamJob):
 
     A window closes when the stream has shown a time ``wait`` seconds past its end. Until then its counts are in the
     state store, which holds nothing else. Rows of a slot that has closed no longer count; the query's progress
-    reports them as dropped by the watermark.
+    reports them as dropped by the watermark. One time far in the future closes all windows, so filter such out.
     """
 
     def __init__(

@@ -48,6 +48,13 @@ def test_a_second_extract_takes_only_what_is_new(spark, tmp_path):
     assert extract.positions.read().collect() == [("c", "t", 0, 7)]
 
 
+def test_a_consumer_that_joins_later_starts_from_its_own_position(spark, tmp_path):
+    extract, log = IncrementalExtract(spark, str(tmp_path)), log_of(spark, {0: "a", 1: "b"})
+    extract.run(log, positions_of(spark, ("old", "t", 0, 0)))
+    added = extract.run(log, positions_of(spark, ("old", "t", 0, 0), ("new", "t", 0, 1)))
+    assert added.select("consumer", "log_offset").collect() == [("new", 1)]
+
+
 def test_an_extract_stopped_before_storing_its_positions_repeats_and_misses_nothing(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("power cut")

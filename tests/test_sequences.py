@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import UTC, datetime
 from itertools import product
 
 import pytest
@@ -15,7 +16,7 @@ from millrace.plans.profiles import ALL_SIDES, assemble_three_sides_once
 from millrace.streaming.assembling import OneToOneJoin
 from millrace.streaming.horizon import HorizonDedup
 from tests.made_up import datasets, write_datasets
-from tests.support import Inbox, at, bag, frame
+from tests.support import Inbox, at, bag, frame, session_settings
 
 
 @pytest.fixture(params=[1_000, 40, 0], ids=["no hot key", "one hot key", "all keys hot, in tiny stretches"])
@@ -76,6 +77,15 @@ def test_a_stream_remembers_a_payload_for_one_horizon_and_a_late_copy_takes_over
     assert kept_after(99) == [99, 700]
 
 
+def test_a_horizon_of_a_day_is_as_long_when_the_clocks_change(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "time TIMESTAMP, id INT, key STRING")
+    job = HorizonDedup(spark, str(tmp_path / "job"), ["key"], "time", ["id"], seconds=86_400)
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        job.run(inbox.deliver((datetime(2024, 3, 30, 12, 30, tzinfo=UTC), 1, "same")))
+        job.run(inbox.deliver((datetime(2024, 3, 31, 12, 0, tzinfo=UTC), 2, "same")))
+    assert [row.id for row in job.kept().collect()] == [1]
+
+
 def sided(n_sides: int) -> tuple[Assembly, str, list[tuple]]:
     """An assembly of sides that have one value each, with the schema and rows of its tagged input."""
     rng, sides = random.Random(n_sides), "zyx"[:n_sides]

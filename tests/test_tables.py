@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from millrace.operators.counts import add_up
 from millrace.sinks import table as table_module
 from millrace.sinks.exports import DELIMITERS, DelimitedTable, DividedTable
 from millrace.sinks.table import Batch, KeyedTable, Table
-from tests.support import at, bag, executed_plan, frame
+from tests.support import at, bag, executed_plan, frame, session_settings
 
 SCHEMA = "key STRING, n BIGINT"
 AWKWARD = [None, "", " ", "\\N", "\\", "\\174", "\\134", "a|b,c;d\te", '"q"', "a\r\nb\r", "null", "NULL", "x" * 70_000]
@@ -84,6 +85,19 @@ def test_delimited_files_lose_nothing(spark, tmp_path, delimiter):
     assert bag(DelimitedTable(spark, str(tmp_path), delimiter).replace(records)) == Counter(rows)
 
 
+def test_an_export_tells_apart_the_hour_that_clocks_repeat(spark, tmp_path):
+    rows = [(datetime(2024, 10, 27, hour, 30, tzinfo=UTC),) for hour in (0, 1)]
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        DelimitedTable(spark, str(tmp_path)).replace(frame(spark, rows, "time TIMESTAMP"))
+    assert bag(DelimitedTable(spark, str(tmp_path)).read()) == Counter(rows)
+
+
+@pytest.mark.parametrize("schema", ["data BINARY", "items ARRAY<INT>"])
+def test_an_export_refuses_what_text_cannot_hold(spark, tmp_path, schema):
+    with pytest.raises(ValueError, match="cannot be exported"):
+        DelimitedTable(spark, str(tmp_path)).replace(frame(spark, [], schema))
+
+
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     export = DelimitedTable(spark, str(tmp_path))
     export.replace(frame(spark, [("old", 0)], SCHEMA))
