@@ -57,17 +57,22 @@ def follow_links(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     node, stretch = [*keys, "node"], [*keys, "stretch"]
     links = materialize(links, "links")
     steps = links.select(*node, "target", floor_div("node", NODES_PER_STRETCH).alias("stretch"))
-    starts = steps.where(F.col("node") == 0).select(node)
+    return links.join(_walk_in_groups(_entries(steps, keys), steps, node, stretch), node, "left_semi")
+
 
+def _entries(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the nodes at which the chains enter their stretches."""
+    node = [*keys, "node"]
+    starts = steps.where(F.col("node") == 0).select(node)
+    if steps.where(F.col("node") >= NODES_PER_STRETCH).isEmpty():
+        return starts
     crossings = steps.where(floor_div("target", NODES_PER_STRETCH) > F.col("stretch"))
     landings = starts.union(crossings.select(*keys, "target")).distinct()
-    exits = steps.groupBy(stretch).applyInArrow(_exits, steps.schema).drop("stretch")
+    exits = steps.groupBy(*keys, "stretch").applyInArrow(_exits, steps.schema).drop("stretch")
     leaps = materialize(exits.join(landings, node, "left_semi"), "leaps")
     if leaps.count() <= NODES_PER_STRETCH:
-        entries = _walk_in_groups(starts, leaps, node, keys)
-    else:
-        entries = _walk_by_doubling(starts, leaps, keys)
-    return links.join(_walk_in_groups(entries, steps, node, stretch), node, "left_semi")
+        return _walk_in_groups(starts, leaps, node, keys)
+    return _walk_by_doubling(starts, leaps, keys)
 
 
 def _walk_in_groups(entries: DataFrame, links: DataFrame, node: list[str], group: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.functions.times import plus_seconds
 from millrace.operators.cascade import cascade
 from millrace.operators.counts import count_by_key
 from millrace.operators.dedup import first_per_key
@@ -18,6 +19,7 @@ from millrace.operators.reach import exact_reach, sharded_edges
 from millrace.plans import events
 from millrace.sinks.table import KeyedTable
 from millrace.sources.datasets import read_table
+from millrace.streaming.job import span_of
 from tests.support import at, bag, executed_plan, frame, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -123,3 +125,9 @@ def test_a_filter_on_a_key_reaches_every_part_of_a_keyed_table(spark, tmp_path):
         table.upsert(frame(spark, [(at(n), n)], "time TIMESTAMP, n INT"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
         assert executed_plan(table.read().where(F.col("time") >= at(2))).count("GreaterThanOrEqual(time,") == 3
+
+
+def test_a_look_back_from_a_batchs_span_reaches_the_scan(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["time"]).upsert(frame(spark, [(at(0),)], "time TIMESTAMP"))
+    recent = stored.where(F.col("time") >= plus_seconds(span_of(stored, "time").low, -600))
+    assert "GreaterThanOrEqual(time," in executed_plan(recent)

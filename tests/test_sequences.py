@@ -44,7 +44,7 @@ def test_preceding_and_as_of_match_loops(spark):
     assert bag(answered) == Counter((key, time, *measured(key, (time + 1,).__gt__)) for key, time in probes)
 
 
-@pytest.mark.parametrize("nodes_per_stretch", [100, 250_000])
+@pytest.mark.parametrize("nodes_per_stretch", [100, 2_000, 250_000])
 def test_a_long_chain_is_followed_to_its_end(spark, monkeypatch, nodes_per_stretch):
     monkeypatch.setattr(chains, "NODES_PER_STRETCH", nodes_per_stretch)
     links = spark.range(30_000).selectExpr("'k' AS key", "id AS node", "id + 7 AS target")
