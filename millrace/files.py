@@ -37,6 +37,17 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def make_folder_until_exit(self, folder: str) -> None:
+        """Make a folder that is removed when the application ends. An existing one is refused."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._hadoop.mkdirs(self._path(folder))
+        self._hadoop.deleteOnExit(self._path(folder))
+
+    def uri(self, path: str) -> str:
+        """Return ``path`` as an absolute URI, which means the same to every machine and library."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def remove_folder(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
 

@@ -1,4 +1,7 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+Every scratch folder has an owner that removes it: a ``temporary_results`` block, or else the Spark application.
+"""
 
 import tempfile
 import uuid
@@ -9,48 +12,64 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.files import FileSystem
+from millrace.session import default_settings, is_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folders that ``materialize`` has created in this thread's innermost ``temporary_results`` block.
-_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+# Nothing reads the shuffles behind a written table again, so their files need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The folders of each of this thread's open ``temporary_results`` blocks, the innermost last.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path under the cluster's shared folder, which every executor can reach.
+    """Make a new folder under the cluster's shared folder. It is removed when the application ends.
 
-    Only a local session that names no shared folder falls back to a temporary one.
+    Only a session in one process that names no shared folder falls back to a temporary one.
     """
+    folder = _unused_path(spark, label)
+    FileSystem(spark, folder).make_folder_until_exit(folder)
+    return folder
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_one_process(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="millrace-")
+        root = f"file:{tempfile.gettempdir()}/millrace-{uuid.uuid4().hex}"
+        FileSystem(spark, root).make_folder_until_exit(root)
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/millrace/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None, outlive_block: bool = False) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     The result has no lineage, survives the loss of any executor, and has a size that the planner knows, so it is
-    broadcast only when it really is small. Each value of the column ``partition_by`` can be read alone.
+    broadcast only when it really is small. Each value of the column ``partition_by`` can be read alone. It lasts as
+    long as the innermost ``temporary_results`` block or, with ``outlive_block``, as whatever surrounds that block.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
-    _temporary_folders.get([]).append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    owners = _open_blocks.get()[: -1 if outlive_block else None]
+    folder = _unused_path(spark, label) if owners else scratch_folder(spark, label)
+    if owners:
+        owners[-1].append(folder)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder, mode="append", partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove the folders that ``materialize`` created inside it, and nothing else."""
     created: list[str] = []
-    outer = _temporary_folders.set(created)
+    outer = _open_blocks.set((*_open_blocks.get(), created))
     try:
         yield
     finally:
-        _temporary_folders.reset(outer)
+        _open_blocks.reset(outer)
         for folder in created:
             FileSystem(spark, folder).remove_folder(folder)
 

@@ -24,6 +24,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("millrace").config(map=chosen).getOrCreate()
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Tell whether all tasks run in the session's own process, and so see its local files."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
