@@ -1,6 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Return ``body(value)`` with ``value`` computed once per row.
 
     Spark evaluates an expression anew wherever it is mentioned in a higher-order function, even once per element.
+    A fold over no elements hands its start value to its last step as a variable, and allocates nothing.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: body(bound))
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -41,15 +43,21 @@ def document_key(id_column: str, text_column: str) -> Column:
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """Fold all columns into the struct ``row``, where none can clash with the ``working`` columns beside it."""
-    return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
+    return _select_as(rows, [("row", F.struct("*")), *working.items()])
 
 
 def unpack(packed: DataFrame, results: dict[str, Column]) -> DataFrame:
     """Restore the columns that ``pack`` folded away, adding ``results`` as ``withColumns`` would."""
-    added = {name.lower(): value.alias(name) for name, value in results.items()}
-    names = packed.schema["row"].dataType.names
-    restored = [added.pop(name.lower(), F.col("row")[name].alias(name)) for name in names]
-    return packed.select(*restored, *added.values())
+    added = {name.lower(): (name, value) for name, value in results.items()}
+    restored = [added.pop(name.lower(), (name, F.col("row")[name])) for name in packed.schema["row"].dataType.names]
+    return _select_as(packed, [*restored, *added.values()])
+
+
+def _select_as(rows: DataFrame, named: list[tuple[str, Column]]) -> DataFrame:
+    """Select first and name afterwards, since inside a lambda Spark prefers an earlier alias to an input column."""
+    prefix = uuid.uuid4().hex
+    values = [value.alias(f"{prefix}_{i}") for i, (_, value) in enumerate(named)]
+    return rows.select(values).toDF(*(name for name, _ in named))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

@@ -3,17 +3,27 @@
 Beside some stands the exact part of that result in DuckDB SQL, which the tests compare with it.
 """
 
+import zlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import recipe
+from millrace.llm.batches import values_and_offsets
+from millrace.llm.bpe import decode, encode_documents
 from millrace.llm.columns import words
-from millrace.llm.datasets import read_corpus
+from millrace.llm.datasets import read_corpus, tokenizer_file
+from millrace.llm.language import fit_languages, identify_languages
 from millrace.llm.line_dedup import dedup_lines
 from millrace.llm.mixing import plan_curriculum, training_order
 from millrace.llm.quality import fit_log_ratios, judge_quality
 from millrace.llm.sharding import assign_shards, rendezvous_shard
-from millrace.scratch import materialize
+from millrace.llm.simhash import near_duplicate_groups
+from millrace.llm.token_files import list_documents, read_tokens, write_token_files
+from millrace.llm.vocabulary import read_pieces
+from millrace.scratch import materialize, scratch_folder
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +45,54 @@ def rendezvous_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) ->
     return sharded.withColumn("grown_shard", rendezvous_shard(F.col("doc_id"), [1.0] * (shards + 1)))
 
 
+def seekable_token_files(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as token files into ``folder``, read them back, and report each one's place and checksum."""
+    folder = folder or scratch_folder(spark, "token-files")
+    write_token_files(read_corpus(spark, data_dir), folder, tokenizer_file(recipe.TOKENIZER, tokenizer_dir))
+
+    @F.arrow_udf("bigint")
+    def crc32_of_ids(token_ids: pa.Array) -> pa.Array:
+        ids, offsets = values_and_offsets(token_ids)
+        return pa.array([zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)], pa.int64())
+
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    stored = read_tokens(list_documents(spark, folder))
+    return stored.select("doc_id", "start", n_tokens, crc32_of_ids("token_ids").alias("ids_crc32"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document by byte-level BPE, decode it again, and report digests of the ids and of the bytes."""
+    pieces = read_pieces(tokenizer_file(recipe.RANKS, tokenizer_dir))
+    as_integers = [rank.to_bytes(4, "little") for rank in range(len(pieces))]
+    return encode_documents(read_corpus(spark, data_dir, spread=True).select("doc_id", "text"), pieces).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(decode("token_ids", as_integers), 256).alias("ids_sha256"),
+        F.sha2(decode("token_ids", pieces), 256).alias("decoded_sha256"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each document without the lines that are at most one edit from an earlier line of the corpus."""
     return dedup_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash and the smallest id among those whose fingerprints chain to it within three bits."""
+    groups = near_duplicate_groups(read_corpus(spark, data_dir, spread=True), radius=3, shingle_words=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_predictions(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Predict each document's language with a model fitted on three quarters of them; the rest are ``held_out``."""
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_corpus(spark, data_dir, spread=True).withColumn("held_out", is_held_out)
+    model = fit_languages(docs.where(~F.col("held_out")), read_pieces(tokenizer_file(recipe.RANKS, tokenizer_dir)))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by its counts and by how much it resembles the documents labelled as good."""
     docs = read_corpus(spark, data_dir, spread=True)
