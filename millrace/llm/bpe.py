@@ -194,8 +194,9 @@ def _gather_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Itera
             ).combine_chunks()
             words = matches.flatten().cast(pa.binary()).dictionary_encode()
             rows = batch[block].drop_columns("text").append_column("runs", runs_of_texts).to_struct_array()
-            columns = [rows, list_array(words.indices, matches.offsets.to_numpy()), words.dictionary]
-            yield pa.record_batch([list_array(x, np.array([0, len(x)])) for x in columns], ["rows", "run_words", "words"])
+            run_words = list_array(words.indices, matches.offsets.to_numpy())
+            columns = {"rows": rows, "run_words": run_words, "words": words.dictionary}
+            yield pa.record_batch({name: list_array(whole, np.r_[0, len(whole)]) for name, whole in columns.items()})
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch], byte_ids: list[int], merges: Merges) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Connected components by large-star and small-star steps (Kiveris et al. 2014, "Connected Components in MapReduce")."""
+"""Connected components by large-star and small-star steps (Kiveris et al. 2014)."""
 
 from collections.abc import Iterator
 

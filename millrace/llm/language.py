@@ -72,7 +72,8 @@ def fit_languages(
         model = LanguageModel(languages, trie, np.full((len(pieces), len(languages)), -np.log(len(pieces))))
         for _ in range(iterations):
             used = _expected_counts(counts, model)
-            model = model._replace(log_probs=np.log((1 - smoothing) * used / used.sum(axis=0) + smoothing / len(pieces)))
+            probabilities = (1 - smoothing) * used / used.sum(axis=0) + smoothing / len(pieces)
+            model = model._replace(log_probs=np.log(probabilities))
     return model
 
 

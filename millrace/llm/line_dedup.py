@@ -164,14 +164,15 @@ def _variant_batches(batches: Iterator[pa.RecordBatch], max_edits: int) -> Itera
 
 
 def deletion_variants(line: str, max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return for each way to delete up to ``max_edits`` characters the rest's hash and its number of gaps, and all gaps.
+    """Return for each way to delete up to ``max_edits`` characters the rest's hash, number of gaps, and gaps.
 
     A gap is a deleted character's place in the rest. A hash is the sum of a term for each character and its place, so
     it takes a few prefix sums and no copy of the line.
     """
     characters = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) << np.uint64(32)
     places = np.arange(len(line), dtype=np.uint64)
-    moved_left = [np.cumulative_sum(scramble(characters + places - n), include_initial=True) for n in range(max_edits + 1)]
+    terms = (scramble(characters + places - n) for n in range(max_edits + 1))
+    moved_left = [np.cumulative_sum(each, include_initial=True) for each in terms]
     found = []
     for n_gaps in range(min(max_edits, len(line)) + 1):
         deleted = _combinations(len(line), n_gaps)

@@ -25,6 +25,8 @@ from millrace.llm.token_files import list_documents, read_tokens, write_token_fi
 from millrace.llm.vocabulary import read_pieces
 from millrace.scratch import materialize, scratch_folder
 
+_WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words a curriculum takes of each document, in the order in which it first uses them."""
@@ -35,6 +37,23 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_uses.select("doc_id", "size", "source_size", "target", "taken", "source", "position")
 
 
+# Each source gives the level at which it would be the first that is not capped; the highest of these is the true one.
+MIX_TARGETS_SQL = f"""
+WITH sized AS (SELECT doc_id, source, len({_WORDS_SQL}) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    FROM sized GROUP BY source
+),
+levels AS (
+    SELECT (3 * sum(source_size) OVER not_capped - 2 * sum(source_size) OVER ()) / sum(weight) OVER not_capped AS level
+    FROM sources WINDOW not_capped AS (ORDER BY source_size / weight DESC)
+)
+SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
 def rendezvous_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> DataFrame:
     """Give each document a shard and a slot in it, and say where it would go if one more shard were added."""
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -80,7 +99,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its SimHash and the smallest id among those whose fingerprints chain to it within three bits."""
+    """Give each document its SimHash and the smallest id that it reaches in steps of at most three bits."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir, spread=True), radius=3, shingle_words=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -99,3 +118,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     log_ratios = fit_log_ratios(docs, recipe.trusted_ids(read_corpus(spark, data_dir, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judge_quality(docs, log_ratios).select("doc_id", *counts, "base_failed", "kept", "log_ratio")
+
+
+QUALITY_COUNTS_SQL = rf"""
+WITH texts AS (SELECT doc_id, coalesce(text, '') AS text, {_WORDS_SQL} AS words FROM documents),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    FROM places
+),
+repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
+covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) steps(step) GROUP BY doc_id),
+lined AS (SELECT *, regexp_extract_all(text, '[^\n]*[^\x20\x09-\x0D][^\n]*') AS lines FROM texts)
+SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM lined LEFT JOIN covered USING (doc_id)
+"""

@@ -56,7 +56,7 @@ class SeekableWriter:
 
 
 def read_seek_table(file: pa.NativeFile) -> dict[str, np.ndarray]:
-    """Return the id of each document in a file and the arguments of ``read_frame`` for it, from the file's end alone."""
+    """Return each document's id and the arguments of ``read_frame`` for it, from the file's end alone."""
     footer_at = file.size() - _FOOTER_BYTES
     n_frames, flags, magic = struct.unpack(_FOOTER, file.read_at(_FOOTER_BYTES, max(footer_at, 0)).ljust(_FOOTER_BYTES))
     table_at = footer_at - n_frames * _ENTRY_BYTES

@@ -62,7 +62,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, radius: int = 3, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep one row of each of the ``near_duplicate_groups``: the smallest id, of equals the smallest hash of the text."""
+    """Keep one row of each of the ``near_duplicate_groups``: the smallest id, then the smallest hash of the text."""
     with temporary_results(docs.sparkSession):
         members = _group_members(docs, radius, shingle_words, id_column, text_column)
     keepers = members.groupBy("root").agg(F.min("doc").alias("doc"))

@@ -140,7 +140,8 @@ class _Encoder:
         if not self._is_plain:
             return pa.array([self._ids([text.as_py()]) for text in texts], pa.list_(pa.int32()))
         runs, runs_of_texts = distinct_runs(texts, self._added_initials)
-        ids = np.fromiter(chain.from_iterable(self._ids(some.to_pylist()) for some in text_slices(runs, 4096)), np.int32)
+        encoded = (self._ids(some.to_pylist()) for some in text_slices(runs, 4096))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         spelled = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
         return expand_codes(runs_of_texts, list_array(ids, np.searchsorted(spelled, bytes_and_offsets(runs)[1])))
 

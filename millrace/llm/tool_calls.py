@@ -27,14 +27,14 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     follow it at once in that order, whenever they arrived. ``tools`` gives the JSON Schema of each tool's arguments.
     The JSON has sorted names, no spare white space or trailing zeros, and leaves out a message's null fields.
 
-    Nothing is dropped for being wrong. ``problems`` names, in order, what is wrong with a message: ``malformed_arguments``
-    (kept as a string), ``unknown_tool``, ``invalid_arguments``, ``dependency_cycle`` (such calls go last),
+    Nothing is dropped for being wrong. ``problems`` lists what is wrong with a message: ``malformed_arguments`` (kept
+    as a string), ``unknown_tool``, ``invalid_arguments``, ``dependency_cycle`` (such calls go last),
     ``unknown_dependency`` (on no call of this or an earlier message), ``duplicate_call`` (the first with an id gets the
     result), ``missing_result``, ``orphan_result`` and ``duplicate_result`` (both stay at their own turn).
 
-    Rows equal in all six columns count once. Null turns come last, and messages that share a turn are ordered by a hash.
-    A null ``conv_id`` is one conversation, a null call id matches nothing, and null among calls or dependencies is
-    skipped. A message that makes calls is not a result.
+    Rows equal in all six columns count once. Null turns come last, and messages that share a turn are ordered by a
+    hash. A null ``conv_id`` is one conversation, a null call id matches nothing, and null among calls or dependencies
+    is skipped. A message that makes calls is not a result. Texts are kept whole, empty ones too.
     """
     with temporary_results(messages.sparkSession):
         checked = materialize(_checked_messages(messages, tools), "messages")

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from millrace.llm.batches import binary_array, bytes_and_offsets, list_array
 
-# The usual pattern for byte-level BPE: contractions, then letters, digits or marks after an optional space, then blanks.
+# The usual pattern for byte-level BPE: contractions; letters, digits or marks after an optional space; blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The first bytes of all Unicode white space in UTF-8.

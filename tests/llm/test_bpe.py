@@ -51,7 +51,7 @@ def test_an_empty_table_stays_empty(spark):
     assert encode_documents(documents(spark, []), BYTES).collect() == []
 
 
-@pytest.mark.parametrize(("vocabulary", "fault"), [(BYTES[1:], "256 single bytes"), ([*BYTES, b"abc"], "no merges lead")])
+@pytest.mark.parametrize(("vocabulary", "fault"), [(BYTES[1:], "single bytes"), ([*BYTES, b"abc"], "no merges lead")])
 def test_a_vocabulary_that_is_no_byte_level_bpe_is_refused(vocabulary, fault):
     with pytest.raises(ValueError, match=fault):
         derive_merges(vocabulary)

@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -71,7 +70,8 @@ def test_held_out_and_odd_texts(spark, pieces):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "abab", "y"), (2, "abab", "x")], ", lang string")
-    assert identify_languages(docs, fit_languages(docs, PIECES)).select("lang_pred", "score").collect() == [("x", 0.5)] * 2
+    identified = identify_languages(docs, fit_languages(docs, PIECES))
+    assert identified.select("lang_pred", "score").collect() == [("x", 0.5)] * 2
 
 
 def test_an_empty_table_teaches_nothing(spark):

@@ -53,7 +53,8 @@ def test_the_join_equals_comparing_all_pairs(spark, max_edits):
 
 def test_odd_rows_hot_lines_and_a_very_long_line(spark):
     long_line = prose(0, 30_000)
-    rows = [(1, "same\n\nsame"), (1, "same\n\nsame"), (2, None), (3, ""), (4, " \n"), (None, "same\nown"), (5, "same\n")]
+    rows = [(1, "same\n\nsame"), (1, "same\n\nsame"), (2, None), (3, ""), (4, " \n")]
+    rows += [(None, "same\nown"), (5, "same\n")]
     rows += [(6, long_line), (7, long_line[:999] + long_line[1000:]), (8, "tie\nleft"), (8, "tie\nright")]
     rows += [(100 + i, f"same\nall rights reserved {chr(0x4E00 + i)}") for i in range(2000)]
     result = dedup_lines(documents(spark, rows)).collect()

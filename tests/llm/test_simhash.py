@@ -32,12 +32,13 @@ def test_fingerprints_equal_a_plain_vote(spark):
         assert row.fingerprint == plain_simhash(row.text) and kept_its_columns(row)
 
 
-@pytest.mark.parametrize(("radius", "tile_rows", "group_rows"), [(3, 8192, 1 << 18), (3, 7, 1 << 18), (3, 5, 16), (6, 9, 4)])
+@pytest.mark.parametrize(("radius", "tile_rows", "group_rows"), [(3, 999, 999), (3, 7, 999), (3, 5, 16), (6, 9, 4)])
 def test_tiles_and_groups_connect_what_all_pairs_would(spark, radius, tile_rows, group_rows):
     dice = random.Random(radius)
     values = [0, (1 << 64) - 1, *(dice.getrandbits(64) for _ in range(150))]
     for _ in range(450):
-        values.append(dice.choice(values) ^ sum(1 << bit for bit in dice.sample(range(64), dice.randint(1, radius + 1))))
+        flipped = dice.sample(range(64), dice.randint(1, radius + 1))
+        values.append(dice.choice(values) ^ sum(1 << bit for bit in flipped))
     values = set(map(signed, values))
     table = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
     links = set(hamming_links(table, radius, tile_rows=tile_rows, group_rows=group_rows).collect())
