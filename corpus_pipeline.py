@@ -20,13 +20,13 @@ from millrace.scratch import materialize, temporary_results
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that fail the quality rules, among them all null and empty ones. Trust comes from ``labels``."""
+    """Drop the documents that fail the quality rules, null and empty ones too. Trust comes from ``labels``."""
     log_ratios = fit_log_ratios(docs, recipe.trusted_ids(read_corpus(spark, data_dir, "labels")))
     return unpack(judge_quality(pack(docs, text=F.col("text")), log_ratios).where("kept"), {})
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, recount ``n_chars``, and drop the documents that this empties."""
+    """Remove lines within one edit of an earlier line, recount ``n_chars``, and drop documents that this empties."""
     rewritten = dedup_lines(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     left = rewritten.where((F.col("n_removed") == 0) | (F.col("text") != ""))
     return unpack(left, {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")})
