@@ -1,6 +1,7 @@
 """Checks that refuse a bad argument before any job starts."""
 
 from collections.abc import Collection
+from datetime import UTC, datetime
 
 
 def require_at_least(minimum: int, **values: int) -> None:
@@ -15,3 +16,13 @@ def require_one_of(choices: Collection[str], **values: str) -> None:
     for name, value in values.items():
         if value not in choices:
             raise ValueError(f"{name} must be one of {', '.join(choices)}, not {value!r}")
+
+
+def parse_instant(**value: str) -> datetime:
+    """Return the one named value, an ISO 8601 date or time, as an instant. Without an offset it is in UTC."""
+    ((name, text),) = value.items()
+    try:
+        time = datetime.fromisoformat(text)
+    except ValueError:
+        raise ValueError(f"{name} must be a time such as 2024-03-01T00:00:00Z, not {text!r}") from None
+    return time if time.tzinfo else time.replace(tzinfo=UTC)

@@ -13,7 +13,7 @@ from millrace.functions.times import TIME_UNITS
 from millrace.scratch import scratch_folder
 from millrace.session import build_session
 from millrace.settings import KEEP_RULES, SCOPES
-from millrace.sources.logs import START_POSITIONS, Subscription
+from millrace.sources.logs import Subscription
 from millrace.streaming.ingestion import FEEDS, ingest
 from millrace.streaming.relay import CONSOLE, tail
 
@@ -98,7 +98,7 @@ def _describe_ingest(command: argparse.ArgumentParser) -> None:
     command.add_argument("--keep", choices=KEEP_RULES, help="which message of a key is stored")
     command.add_argument("--scope", choices=SCOPES, help="where duplicates are removed")
     command.add_argument("--remember", help="how long payloads are recognised, such as '2 days' (default: for ever)")
-    command.add_argument("--start", choices=START_POSITIONS, help="where a new job begins (default: latest)")
+    command.add_argument("--start", help="where a new job begins: earliest, latest (the default) or an ISO time")
     command.add_argument("--rewind", action="store_true", default=None, help="read again from the earliest offsets")
     command.add_argument("--time-unit", choices=TIME_UNITS, help="what /Date(n)/ counts")
     command.add_argument("--max-per-batch", type=int, help=_LIMIT_HELP)
@@ -109,7 +109,7 @@ def _describe_tail(command: argparse.ArgumentParser) -> None:
     command.set_defaults(command=_tail)
     command.add_argument("log", help=_LOG_HELP)
     command.add_argument("--topics", nargs="+", default=[], help="by default all")
-    command.add_argument("--start", choices=START_POSITIONS, default="earliest")
+    command.add_argument("--start", default="earliest", help="earliest (the default), latest or an ISO time")
     command.add_argument("--output", default=CONSOLE, help="a Parquet folder; by default the console")
     command.add_argument("--checkpoint", help="where the position is saved; by default inside the output folder")
     command.add_argument("--max-per-batch", type=int, help=_LIMIT_HELP)

@@ -1,5 +1,6 @@
 """Small files on whatever file system the session can reach (local, HDFS, an object store)."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,26 @@ class FileSystem:
     def remove_folder(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new name, which must be free."""
+        self._hadoop.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
+
+    def swap_in(self, draft: str, target: str, old_versions: str) -> None:
+        """Put the folder ``draft`` at ``target``. What was there is kept in the folder ``old_versions``."""
+        if self.exists(target):
+            self.move(target, f"{old_versions}/{target.rpartition('/')[2]}-{uuid.uuid4().hex}")
+        self.move(draft, target)
+
+    def claim(self, path: str, **settings: object) -> None:
+        """Note in the file ``path`` the settings that its folder is used with, and refuse any others from then on."""
+        wanted = json.dumps(settings, default=str, sort_keys=True)
+        if not self.exists(path):
+            self.create_text(path, wanted)
+        elif (begun_as := self.read_text(path)) != wanted:
+            raise ValueError(f"{path.rpartition('/')[0]} belongs to {begun_as}, not to {wanted}")
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -60,11 +81,10 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.move(draft, path)

@@ -4,10 +4,15 @@
 (``txid``) and ``attempt``, the offsets from ``start_offset`` (included) to ``next_offset`` (excluded) that were read.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import floor_div
+from millrace.functions.times import floor_div, utc_date
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.ordered import as_of, fixed_blocks, preceding
 from millrace.scratch import materialize
@@ -23,6 +28,9 @@ _SEGMENT = 1 << 22
 _OFFSETS_PER_BLOCK = 1 << 18
 _LOWEST_OFFSET = -(1 << 63)
 
+# A scan is given the offset bounds of at most this many partitions or topics one by one.
+_MAX_PUSHED_BOUNDS = 64
+
 
 def log_bounds(log: DataFrame) -> DataFrame:
     """Return each partition's ``earliest_offset`` and ``end_offset``, which is one past its last."""
@@ -31,6 +39,52 @@ def log_bounds(log: DataFrame) -> DataFrame:
     )
 
 
+def offsets_at_time(log: DataFrame, time: datetime | None) -> DataFrame:
+    """Add to ``log_bounds`` the ``time_offset``: the lowest that arrived at ``time`` or later, or else the end."""
+    end = F.max("log_offset") + 1
+    first_in_time = F.min(F.when(F.col("arrived_at") >= F.lit(time).cast("timestamp"), F.col("log_offset")))
+    return log.groupBy(PARTITION).agg(
+        F.min("log_offset").alias("earliest_offset"),
+        end.alias("end_offset"),
+        F.coalesce(first_in_time, end).alias("time_offset"),
+    )
+
+
+def day_ranges(log: DataFrame) -> DataFrame:
+    """Cut each partition, without gap or overlap, into one range of offsets for every UTC ``log_day`` that has any.
+
+    A day begins at the lowest offset that arrived on it or later, since arrival times need not rise with offsets.
+    """
+    days = log.groupBy(*PARTITION, utc_date("arrived_at").alias("log_day"))
+    days = days.agg(F.min("log_offset").alias("start_offset"), F.max("log_offset").alias("last"))
+    later_days = Window.partitionBy(PARTITION).orderBy(F.desc("log_day")).rowsBetween(Window.unboundedPreceding, -1)
+    end = F.max("last").over(Window.partitionBy(PARTITION)) + 1
+    next_offset = F.coalesce(F.min("start_offset").over(later_days), end)
+    return days.withColumn("next_offset", next_offset).where("start_offset < next_offset").drop("last")
+
+
+def covering_ranges(ranges: DataFrame, per: Sequence[str] = tuple(PARTITION)) -> DataFrame:
+    """Return ``per`` group the shortest range that covers all of its ranges that are not empty."""
+    ends = F.min("start_offset").alias("start_offset"), F.max("next_offset").alias("next_offset")
+    return ranges.where("start_offset < next_offset").groupBy(*per).agg(*ends)
+
+
+def within_reach(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Narrow the log by constants that bound ``ranges``, so that its scan skips the files and row groups outside.
+
+    The bounds are per partition if there are few of those, else per topic, else overall. No range means no scan.
+    """
+    for per in (PARTITION, ["topic"], []):
+        spans = covering_ranges(ranges, per).take(_MAX_PUSHED_BOUNDS + 1)
+        if len(spans) <= _MAX_PUSHED_BOUNDS:
+            break
+    is_wanted = F.lit(False)
+    for span in spans:
+        in_span = F.col("log_offset").between(span.start_offset, span.next_offset - 1)
+        is_wanted |= reduce(and_, (F.col(name) == span[name] for name in per), in_span)
+    return log.where(is_wanted)
+
+
 def log_gaps(log: DataFrame) -> DataFrame:
     """Return the ranges of offsets, between a partition's first and last message, that hold no message."""
     block = fixed_blocks("log_offset", _OFFSETS_PER_BLOCK)
@@ -56,6 +110,8 @@ def replay_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     one task. Offsets are cut into small bins instead and the join is on the bin; no message is copied for it. A range
     is spread only over the stretches of offsets that hold messages, so gaps and wild positions cost nothing.
     """
+    ranges = materialize(ranges, "ranges")
+    log = within_reach(log, ranges)
     extent = F.min("log_offset").alias("_low"), F.max("log_offset").alias("_high")
     segments = log.groupBy(*PARTITION, floor_div("log_offset", _SEGMENT).alias("_segment")).agg(*extent)
     segments = materialize(segments, "log-segments")
@@ -94,6 +150,20 @@ def restart_positions(
     )
 
 
+def positions_or_time(log: DataFrame, subscribers: DataFrame, positions: DataFrame, time: datetime) -> DataFrame:
+    """Decide the ``start_offset`` of each ``(consumer, topic)`` in every partition, and give the ``reason``.
+
+    A ``position`` within the log, its end included, is ``saved``. One that is ``out_of_range``, like ``no_position``,
+    gives way to the partition's offset at ``time``.
+    """
+    position = F.col("position")
+    is_usable = position.between(F.col("earliest_offset"), F.col("end_offset"))
+    reason = F.when(is_usable, "saved").when(position.isNull(), "no_position").otherwise("out_of_range")
+    start = F.when(is_usable, position).otherwise(F.col("time_offset"))
+    readers = subscribers.join(offsets_at_time(log, time), "topic").join(positions, READER, "left")
+    return readers.select(*READER, "position", reason.alias("reason"), start.alias("start_offset"))
+
+
 def unread_messages(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Return, per ``consumer``, the messages from the ``restart_positions`` in ``starts`` to the end noted there.
 
@@ -101,7 +171,7 @@ def unread_messages(log: DataFrame, starts: DataFrame) -> DataFrame:
     the log is filtered where it lies.
     """
     backlog = starts.select(*READER, "start_offset", F.col("end_offset").alias("next_offset"))
-    return log.join(backlog, PARTITION).where(_covers()).select("consumer", *log.columns)
+    return within_reach(log, backlog).join(backlog, PARTITION).where(_covers()).select("consumer", *log.columns)
 
 
 def with_pending_counts(log: DataFrame, starts: DataFrame) -> DataFrame:
@@ -133,19 +203,23 @@ def lag_history(log: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def retry_drift(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Compare the first and last attempt of each retried range: the messages that it kept, dropped and added.
+    """Compare the first and last attempt of each retried batch: the messages that it kept, dropped and added.
 
-    A batch is reported if one of these attempts holds a message.
+    An attempt covers nothing in a partition for which it has no range. A batch is reported if one of the two attempts
+    holds a message.
     """
-    attempt = F.struct("attempt", "start_offset", "next_offset")
+    attempt, same_batch = F.col("attempt"), Window.partitionBy("consumer", "topic", "txid")
+    ends = F.struct("start_offset", "next_offset")
     retried = (
-        ranges.groupBy(*READER, "txid")
-        .agg(F.min(attempt).alias("first"), F.max(attempt).alias("last"))
-        .where(F.col("first.attempt") < F.col("last.attempt"))
+        ranges.withColumn("is_first", attempt == F.min(attempt).over(same_batch))
+        .withColumn("is_last", attempt == F.max(attempt).over(same_batch))
+        .where(F.col("is_first") != F.col("is_last"))
+        .groupBy(*READER, "txid")
+        .agg(*(F.max(F.when(F.col(f"is_{name}"), ends)).alias(name) for name in ("first", "last")))
         .withColumn("start_offset", F.least("first.start_offset", "last.start_offset"))
         .withColumn("next_offset", F.greatest("first.next_offset", "last.next_offset"))
     )
-    at_first, at_last = _covers("first."), _covers("last.")
+    at_first, at_last = _covers("first.").eqNullSafe(True), _covers("last.").eqNullSafe(True)
     return (
         replay_ranges(log, retried)
         .where(at_first | at_last)

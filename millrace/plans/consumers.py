@@ -1,16 +1,23 @@
 """Jobs about the log's consumers: what they read, what they missed, and where they go on."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.arguments import parse_instant
 from millrace.operators import offsets
 from millrace.operators.counts import count_by_key
 from millrace.operators.messages import decode_messages, valid_page_views
 from millrace.plans.inputs import API_TOPIC, PAGE_TOPIC, of_topic, topic_messages
 from millrace.plans.sql import API_EVENTS_SQL, FINAL_RANGES_SQL, IN_RANGE_SQL, MESSAGES_SQL, PAGE_VIEWS_SQL
-from millrace.scratch import scratch_folder
+from millrace.scratch import materialize, scratch_folder
+from millrace.sinks.exports import DatedArchive
 from millrace.sinks.table import Table
-from millrace.sources.datasets import read_table
-from millrace.streaming.catch_up import IncrementalExtract, backfill_events
+from millrace.sources.datasets import dataset_path, read_table
+from millrace.sources.logs import LOG_COLUMNS, Subscription
+from millrace.streaming.catch_up import IncrementalExtract, TimedSubscribers, backfill_events
 
 _POSITIONS_SQL = """
 positions AS (
@@ -103,6 +110,78 @@ FROM starts s JOIN message_log USING (topic, partition_id) GROUP BY ALL
 """
 
 
+def subscribe_from_time(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    topics: Sequence[str] = (),
+    start_time: str = "2024-03-01T00:00:00Z",
+    use_saved: bool = True,
+    fall_back: bool = True,
+) -> DataFrame:
+    """Stream each consumer's topics from its saved positions, or from a start time where those are missing or expired.
+
+    Every fallback is logged with the saved and the new offset; without ``fall_back`` it fails the job instead. A later
+    run on ``folder`` goes on from the position reached.
+    """
+    positions = offsets.saved_positions(read_table(spark, data_dir, "batch_ranges"))
+    job = TimedSubscribers(spark, folder, parse_instant(start_time=start_time), fall_back)
+    log = Subscription(dataset_path(data_dir, "message_log"), topics)
+    return job.follow(log, positions, positions if use_saved else None).messages.read()
+
+
+SUBSCRIBE_FROM_TIME_SQL = f"""WITH {MESSAGES_SQL}, {_POSITIONS_SQL},
+at_time AS (
+    SELECT topic, partition_id, min(log_offset) AS time_offset
+    FROM message_log WHERE epoch_us(arrived_at) >= epoch_us(TIMESTAMP '2024-03-01') GROUP BY ALL
+),
+starts AS (
+    SELECT consumer, topic, partition_id,
+        CASE WHEN saved IS NULL THEN 'no_position' WHEN saved BETWEEN earliest AND log_end THEN 'saved'
+            ELSE 'out_of_range' END AS reason,
+        if(reason = 'saved', saved, coalesce(time_offset, log_end)) AS start_offset
+    FROM (SELECT DISTINCT consumer, topic FROM batch_ranges) JOIN bounds USING (topic)
+    LEFT JOIN at_time USING (topic, partition_id) LEFT JOIN positions USING (consumer, topic, partition_id)
+)
+SELECT consumer, topic, partition_id, log_offset, reason, message
+FROM starts JOIN messages USING (topic, partition_id) WHERE log_offset >= start_offset
+"""
+
+
+def archive_log_by_day(
+    spark: SparkSession, data_dir: str, *, log: str | None = None, folder: str | None = None, days: Sequence[str] = ()
+) -> DataFrame:
+    """Replay the log's offset ranges of some or all days into a dated archive, and report what each day holds there.
+
+    ``days`` are ISO dates; one that is already in ``folder`` is replaced. ``offsets.day_ranges`` says where a day
+    begins. The counts and sizes are read back from the archive.
+    """
+    source = Subscription(log or dataset_path(data_dir, "message_log"))
+    is_wanted = F.col("log_day").isin([date.fromisoformat(day) for day in days]) if days else F.lit(True)
+    ranges = materialize(offsets.day_ranges(source.read(spark)).where(is_wanted), "day-ranges")
+    archive = DatedArchive(spark, folder or scratch_folder(spark, "archive"))
+    archive.replace_days(source.replay(ranges).select(*LOG_COLUMNS, "log_day"))
+
+    day = [*offsets.PARTITION, "log_day"]
+    sizes = {"key_bytes": "msg_key", "payload_bytes": "payload"}
+    totals = (F.coalesce(F.sum(F.length(column)), F.lit(0)).alias(name) for name, column in sizes.items())
+    return ranges.join(archive.read().where(is_wanted).groupBy(day).agg(F.count("*").alias("n_messages"), *totals), day)
+
+
+ARCHIVE_LOG_BY_DAY_SQL = """
+WITH dated AS (
+    SELECT *, max(make_timestamp(epoch_us(arrived_at))::DATE) OVER in_order AS log_day,
+        lead(log_offset, 1, log_offset + 1) OVER in_order AS following_offset
+    FROM message_log WINDOW in_order AS (PARTITION BY topic, partition_id ORDER BY log_offset)
+)
+SELECT topic, partition_id, log_day, min(log_offset) AS start_offset, max(following_offset) AS next_offset,
+    count(*) AS n_messages, coalesce(sum(octet_length(msg_key)), 0)::BIGINT AS key_bytes,
+    coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes
+FROM dated GROUP BY ALL
+"""
+
+
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each consumer is behind the end of the log, per partition and in total.
 
@@ -152,8 +231,8 @@ def retried_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETRIED_BATCH_DRIFT_SQL = f"""
 WITH attempts AS (
-    SELECT *, attempt = min(attempt) OVER same_range AS is_first, attempt = max(attempt) OVER same_range AS is_last
-    FROM batch_ranges WINDOW same_range AS (PARTITION BY consumer, topic, partition_id, txid)
+    SELECT *, attempt = min(attempt) OVER same_batch AS is_first, attempt = max(attempt) OVER same_batch AS is_last
+    FROM batch_ranges WINDOW same_batch AS (PARTITION BY consumer, topic, txid)
 ),
 covered AS (
     SELECT consumer, m.topic, txid, m.partition_id, log_offset, max(is_first) AS at_first, max(is_last) AS at_last

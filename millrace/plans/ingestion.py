@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import utf8_text
-from millrace.operators.messages import extract_api_events, extract_event_types
+from millrace.operators.messages import decode_messages, extract_api_events, extract_event_types
 from millrace.operators.offsets import final_ranges, replay_ranges
 from millrace.plans.inputs import API_TOPIC, PAGE_TOPIC, of_topic, topic_messages, topic_stream
 from millrace.plans.sql import API_EVENTS_SQL, FINAL_RANGES_SQL, IN_RANGE_SQL, MESSAGES_SQL, PAGE_VIEWS_SQL
@@ -19,7 +19,8 @@ from millrace.sources.datasets import dataset_path, read_stream, read_table
 from millrace.sources.logs import Subscription
 from millrace.streaming.horizon import HorizonDedup
 from millrace.streaming.ingestion import PageViewIngestion, ingestion_job
-from millrace.streaming.relay import PUBLISHED_SCHEMA, TAILED_SCHEMA, publish, tail
+from millrace.streaming.relay import TAILED_SCHEMA, publish, tail
+from millrace.streaming.sessions import SessionSummaries
 
 SETTINGS_FILE = f"file:{Path(__file__).resolve().with_suffix('.toml')}"
 
@@ -185,6 +186,7 @@ def load_event_batches_database(
     url: str | None = None,
     table: str = "event_batches",
     rows_per_insert: int = 50,
+    rows_per_transaction: int = 2_000_000,
 ) -> DataFrame:
     """Insert every recorded batch of events into a relational table once, without duplicates inside a batch.
 
@@ -202,7 +204,7 @@ def load_event_batches_database(
         values=["event_type"],
         rows_per_insert=rows_per_insert,
     )
-    target.append_batches(events.withColumnRenamed("message", "event_object"), writer="consumer", number="txid")
+    target.append_batches(events.withColumnRenamed("message", "event_object"), "consumer", "txid", rows_per_transaction)
     return target.read()
 
 
@@ -235,6 +237,16 @@ def tail_topics(
 TAIL_TOPICS_SQL = f"WITH {MESSAGES_SQL} SELECT topic, partition_id, log_offset, message FROM messages"
 
 
+def _publish_by_session(spark: SparkSession, data_dir: str, folder: str, topic: str) -> Subscription:
+    """Publish the API events that are new since the last run on ``folder``, and return a subscription to them."""
+    checkpoint = f"{folder}/checkpoint"
+    log = Subscription(dataset_path(data_dir, "message_log"), [API_TOPIC]).stream(spark, checkpoint)
+    events = extract_api_events(decode_messages(log.dropna(subset="payload")))
+    keyed = events.select(F.col("app_session_id").alias("key"), "message")
+    publish(keyed, f"{folder}/log", topic, checkpoint).awaitTermination()
+    return Subscription(f"{folder}/log", [topic])
+
+
 def republish_api_events(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, out_topic: str = "api_by_session"
 ) -> DataFrame:
@@ -242,13 +254,9 @@ def republish_api_events(
 
     With that key a consumer finds all of a session in one partition. Only messages without a payload are left out.
     """
-    folder = folder or scratch_folder(spark, "republished")
-    events = extract_api_events(topic_stream(spark, data_dir, API_TOPIC).dropna(subset="message"))
-    keyed = events.select(F.col("app_session_id").alias("key"), "message")
-    publish(keyed, f"{folder}/log", out_topic, f"{folder}/checkpoint").awaitTermination()
-    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{folder}/log")
-    return published.select(
-        F.col("topic").alias("out_topic"), utf8_text("key").alias("out_key"), utf8_text("value").alias("message")
+    published = _publish_by_session(spark, data_dir, folder or scratch_folder(spark, "republished"), out_topic)
+    return published.read(spark).select(
+        F.col("topic").alias("out_topic"), utf8_text("msg_key").alias("out_key"), utf8_text("payload").alias("message")
     )
 
 
@@ -257,12 +265,32 @@ SELECT 'api_by_session' AS out_topic, app_session_id AS out_key, message FROM ap
 """
 
 
+def chained_topic_sessions(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Chain two stream jobs through a topic: one keys the API events by session, the other summarises each session.
+
+    The jobs share nothing but the topic, and each keeps its own position under ``folder``. A session has its number
+    of messages and of distinct texts, and its first and last event time. Unkeyed messages share the null key.
+    """
+    folder = folder or scratch_folder(spark, "chained")
+    published = _publish_by_session(spark, data_dir, f"{folder}/publisher", "api_by_session")
+    subscriber = SessionSummaries(spark, f"{folder}/subscriber")
+    return subscriber.run(published.stream(spark, subscriber.checkpoint)).sessions.read()
+
+
+CHAINED_TOPIC_SESSIONS_SQL = f"""WITH {API_EVENTS_SQL}
+SELECT app_session_id AS session_key, count(*) AS n_messages, count(DISTINCT message) AS n_events,
+    min(event_time) AS first_time, max(event_time) AS last_time
+FROM api WHERE message IS NOT NULL GROUP BY ALL
+"""
+
+
 def export_events_delimited(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, delimiter: str = "|"
 ) -> DataFrame:
     """Export the events as pipe-delimited files for a bulk load, and read them back to show that nothing is lost.
 
-    Every message gives one line in the text format of SQL ``COPY``. A second run on ``folder`` replaces the export.
+    Every message gives one line of ``<folder>/current/part-*``, in the text format of SQL ``COPY``. A second run on
+    ``folder`` replaces those files.
     """
     events = extract_event_types(topic_messages(spark, data_dir, API_TOPIC))
     records = events.select("partition_id", "log_offset", "event_type", F.col("message").alias("event_object"))

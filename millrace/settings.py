@@ -30,7 +30,7 @@ class IngestSettings:
         scope: Whether duplicates are removed in the whole ``table`` or only within each micro-``batch``.
         remember: For how long at least, such as ``2 days``, a job whose key is the payload recognises a resend. By
             default it does so for ever, and its state grows by a fingerprint per row.
-        start: Where a new job begins: at the ``latest`` or the ``earliest`` offsets.
+        start: Where a new job begins: at the ``latest`` or the ``earliest`` offsets, or at an ISO time.
         rewind: Leave the saved position behind and read again from the earliest offsets.
         max_per_batch: The most messages (Kafka) or files (archive) in a micro-batch.
         time_unit: Whether ``/Date(n)/`` counts ``seconds`` or ``milliseconds``.

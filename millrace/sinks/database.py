@@ -17,14 +17,16 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import BinaryType, IntegralType, StringType
 
 from millrace.arguments import require_at_least
+from millrace.functions.times import floor_div
+from millrace.operators.ordered import serial_numbers
 from millrace.scratch import materialize, scratch_folder, temporary_results
+from millrace.session import is_one_process
 from millrace.sinks.table import Batch
 
 URL_SETTING = "spark.millrace.database.url"
-ROWS_PER_TRANSACTION = 2_000_000
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 _BATCH_COLUMNS = ["load_writer", "load_batch"]
@@ -62,22 +64,27 @@ class Database:
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 
-def session_database(spark: SparkSession) -> Database:
-    """Return the database that the session names, or in local mode a new one embedded in Spark's own process."""
+def session_database(spark: SparkSession, folder: str | None = None) -> Database:
+    """Return the database that the session names, or in local mode one embedded in Spark's own process.
+
+    The embedded one keeps its files in the local ``folder``, by default a new one.
+    """
     if url := spark.conf.get(URL_SETTING, None):
         return Database(url)
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    home = urlparse(folder or scratch_folder(spark, "database")) if is_one_process(spark) else None
+    if home is None or home.scheme not in ("", "file"):
         raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
     for name, value in _EMBEDDED_SETTINGS.items():
         spark._jvm.System.getProperties().putIfAbsent(name, value)
-    return Database(f"jdbc:derby:{urlparse(scratch_folder(spark, 'database')).path};create=true")
+    return Database(f"jdbc:derby:{home.path}/derby;create=true")
 
 
 class DatabaseTable:
     """A relational table with the given key and value columns, bound by name and created if it is missing.
 
     ``column_types`` overrides the SQL types of created columns, as in ``{"page": "VARCHAR(200)"}``, and
-    ``connections`` limits how many tasks talk to the database at once.
+    ``connections`` limits how many tasks talk to the database at once. A created table gets an index on its keys,
+    except those that are text or bytes of undeclared length.
     """
 
     def __init__(
@@ -116,19 +123,34 @@ class DatabaseTable:
         return not self._read(self._ledger).where(noted).isEmpty()
 
     def read(self) -> DataFrame:
-        """Return the table's rows, divided among the connections by their integer and text keys."""
+        """Return the table's rows, divided among the connections by ranges of an integer key, which leads the index.
+
+        Without one they are divided by the length of a text key, which costs the database a scan per connection.
+        """
         whole = self._read(self.name)
-        terms = []
-        for key in self.keys:
-            if isinstance(whole.schema[key].dataType, IntegralType):
-                terms.append(_quoted([key]))
-            elif isinstance(whole.schema[key].dataType, StringType):
-                terms.append(f"LENGTH({_quoted([key])})")
-        if not terms:
-            return whole.select(self.columns)
-        total = " + ".join(f"COALESCE(ABS(MOD({term}, {self.connections})), 0)" for term in terms)
-        shares = [f"MOD({total}, {self.connections}) = {share}" for share in range(self.connections)]
-        return self._read(self.name, predicates=shares).select(self.columns)
+        if numbers := self._keys_of_type(whole, IntegralType):
+            key = _quoted(numbers[:1])
+            low, high = self._read(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.name}) span").first()
+            return self._read_ranges(self.name, numbers[0], low or 0, high or 0, self.connections).select(self.columns)
+        if texts := self._keys_of_type(whole, StringType):
+            share = f"MOD(COALESCE(LENGTH({_quoted(texts[:1])}), 0), {self.connections})"
+            whole = self._read(self.name, predicates=[f"{share} = {number}" for number in range(self.connections)])
+        return whole.select(self.columns)
+
+    def fetch(self, wanted: DataFrame, keys_per_fetch: int = 50) -> DataFrame:
+        """Return the stored rows of the keys in ``wanted``; the database sends no others.
+
+        Executors put the keys into a staging table, and each of their queries joins so many of them with the table.
+        """
+        require_at_least(1, keys_per_fetch=keys_per_fetch)
+        keys = serial_numbers(wanted.select(self.keys).distinct(), "load_batch")
+        keys = materialize(keys.withColumn("load_batch", floor_div("load_batch", keys_per_fetch)), "wanted-keys")
+        n_fetches = max(math.ceil(keys.count() / keys_per_fetch), 1)
+        columns = ", ".join(f"t.{_quoted([name])}" for name in self.columns)
+        with self._staged(keys, indexed=["load_batch"]) as staging:
+            hits = f'SELECT {columns}, s."load_batch" FROM {staging} s, {self.name} t WHERE {self._same_key(keys)}'
+            rows = self._read_ranges(f"({hits}) hits", "load_batch", 0, n_fetches, n_fetches)
+            return materialize(rows.coalesce(self.connections).select(self.columns), "fetched-rows")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Insert ``rows`` unless ``batch`` is already loaded; return the rows inserted."""
@@ -138,16 +160,18 @@ class DatabaseTable:
         """Replace or insert ``rows`` (one per key) unless ``batch`` is already loaded; return the rows written."""
         return self._write_batch(rows, batch, replace_keys=True)
 
-    def append_batches(self, rows: DataFrame, writer: str, number: str) -> None:
+    def append_batches(self, rows: DataFrame, writer: str, number: str, rows_per_transaction: int = 2_000_000) -> None:
         """Insert many batches, each named by the columns ``writer`` and ``number``, skipping those that are loaded.
 
-        Whole batches are grouped into transactions of moderate size, so a failure in a long load costs only one.
+        At any size, each batch is loaded whole or not at all, and a failure may leave some loaded. Whole batches
+        share a transaction up to about ``rows_per_transaction``, which is the most work that a failure undoes.
         """
+        require_at_least(1, rows_per_transaction=rows_per_transaction)
         pending = self._labelled(rows, F.col(writer), F.col(number))
         if self._has_table(self._ledger):
             pending = pending.join(self._read(self._ledger), _BATCH_COLUMNS, "left_anti")
         with temporary_results(self.spark):
-            for group in _in_groups(materialize(pending, "pending-batches")):
+            for group in _in_groups(materialize(pending, "pending-batches"), rows_per_transaction):
                 self._load(group, replace_keys=False)
 
     def _write_batch(self, rows: DataFrame, batch: Batch | None, replace_keys: bool) -> DataFrame:
@@ -165,7 +189,7 @@ class DatabaseTable:
         """Load labelled ``rows``, which are read several times, in one transaction."""
         self._create_tables(rows)
         columns, batches = _quoted(self.columns), _quoted(_BATCH_COLUMNS)
-        with self._staged(rows) as staging, self._transaction() as sql:
+        with self._staged(rows, self._indexed(rows) if replace_keys else []) as staging, self._transaction() as sql:
             sql.execute(f"INSERT INTO {self._ledger} ({batches}) SELECT DISTINCT {batches} FROM {staging}")
             if replace_keys:
                 replacement = f"SELECT 1 FROM {staging} s WHERE {self._same_key(rows)}"
@@ -179,12 +203,30 @@ class DatabaseTable:
         for key, n_nulls in zip(self.keys, nulls):
             column = _quoted([key])
             both_null = f" OR (s.{column} IS NULL AND t.{column} IS NULL)" if n_nulls else ""
-            tests.append(f"(s.{column} = t.{column}{both_null})")
+            # Some databases ignore trailing spaces when they compare text.
+            is_text = isinstance(rows.schema[key].dataType, StringType)
+            same_length = f" AND LENGTH(s.{column}) = LENGTH(t.{column})" if is_text else ""
+            tests.append(f"(s.{column} = t.{column}{same_length}{both_null})")
         return " AND ".join(tests)
 
+    def _keys_of_type(self, rows: DataFrame, *types: type) -> list[str]:
+        return [key for key in self.keys if isinstance(rows.schema[key].dataType, types)]
+
+    def _indexed(self, rows: DataFrame) -> list[str]:
+        """Return the keys that an index can hold, integers first."""
+        too_long = set(self._keys_of_type(rows, StringType, BinaryType)) - set(self.column_types)
+        in_order = dict.fromkeys([*self._keys_of_type(rows, IntegralType), *self.keys])
+        return [key for key in in_order if key not in too_long]
+
+    def _create_index(self, table: str, columns: Sequence[str]) -> None:
+        if columns:
+            with self._transaction() as sql:
+                sql.execute(f"CREATE INDEX keys_{uuid.uuid4().hex} ON {table} ({_quoted(columns)})")
+
     def _create_tables(self, rows: DataFrame) -> None:
         if not self.exists():
             self._insert(rows.select(self.columns).limit(0), self.name)
+            self._create_index(self.name, self._indexed(rows))
         if not self._has_table(self._ledger):
             with self._transaction() as sql:
                 sql.execute(
@@ -193,8 +235,8 @@ class DatabaseTable:
                 )
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Yield a new table that holds exactly ``rows``, and drop it afterwards.
+    def _staged(self, rows: DataFrame, indexed: Sequence[str]) -> Iterator[str]:
+        """Yield a new table that holds exactly ``rows``, with an index on ``indexed``, and drop it afterwards.
 
         An executor lost just after its commit makes Spark insert that task's rows again. The row count shows it, and
         staging starts over.
@@ -205,6 +247,7 @@ class DatabaseTable:
             try:
                 self._insert(rows, staging)
                 if self._read(f"(SELECT COUNT(*) AS n FROM {staging}) counted").first()[0] == expected:
+                    self._create_index(staging, indexed)
                     yield staging
                     return
             finally:
@@ -221,11 +264,16 @@ class DatabaseTable:
             writer = writer.option("createTableColumnTypes", declared)
         writer.jdbc(self.database.url, table, properties=dict(self.database.properties))
 
-    def _read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+    def _read(self, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
         # Without a fetch size some databases send a task its whole result at once.
-        properties = {"fetchsize": "1000", **self.database.properties}
+        properties = {"fetchsize": "1000", **self.database.properties, **options}
         return self.spark.read.jdbc(self.database.url, table, predicates=predicates, properties=properties)
 
+    def _read_ranges(self, table: str, column: str, low: int, high: int, n_ranges: int) -> DataFrame:
+        """Read by even ranges of an integer column. The outer ranges are open, and the first holds the nulls."""
+        bounds = {"lowerBound": str(low), "upperBound": str(high)}
+        return self._read(table, partitionColumn=column, numPartitions=str(n_ranges), **bounds)
+
     def _has_table(self, table: str) -> bool:
         connection = self.database.connect(self.spark)
         try:
@@ -253,9 +301,9 @@ class DatabaseTable:
             connection.close()
 
 
-def _in_groups(rows: DataFrame) -> Iterator[DataFrame]:
-    """Divide labelled rows into groups of about ``ROWS_PER_TRANSACTION``, keeping each batch together."""
-    n_groups = math.ceil(rows.count() / ROWS_PER_TRANSACTION)
+def _in_groups(rows: DataFrame, group_rows: int) -> Iterator[DataFrame]:
+    """Divide labelled rows into groups of about ``group_rows``, keeping each batch together."""
+    n_groups = math.ceil(rows.count() / group_rows)
     if n_groups <= 1:
         yield rows
         return

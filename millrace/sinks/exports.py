@@ -1,5 +1,7 @@
-"""Tables laid out for other readers: delimited text for bulk loads, and Parquet divided by one column."""
+"""Folders laid out for other readers: delimited text for bulk loads, Parquet divided by a column, a dated archive."""
 
+import json
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,34 +10,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StructField, StructType, TimestampType
 
 from millrace.arguments import require_one_of
+from millrace.files import FileSystem
 from millrace.sinks.table import Table
+from millrace.sources.datasets import SCHEMAS
 
 DELIMITERS = ("|", "\t", ",", ";")
 _NULL_FIELD = r"\N"
 
 
-class DelimitedTable(Table):
+class DelimitedTable:
     """UTF-8 text files with one record per line, in the text format of SQL ``COPY``.
 
     Null is ``\\N``. Backslashes, delimiters, line breaks and byte order marks are written as octal escapes, so every
-    string survives and a large file can be split at any line break. ``folders()`` names the files to load.
+    string survives and a large file can be split at any line break.
+
+    The files ``current/part-*`` under ``path`` are always exactly one whole export. An export that is replaced is kept
+    under ``_replaced``, where readers do not look, until its owner removes it.
     """
 
     def __init__(self, spark: SparkSession, path: str, delimiter: str = "|"):
         require_one_of(DELIMITERS, delimiter=delimiter)
-        super().__init__(spark, path)
-        self.delimiter = delimiter
+        self.spark, self.path, self.delimiter = spark, path.rstrip("/"), delimiter
+        self.current = f"{self.path}/current"
+        self._files = FileSystem(spark, path)
         self._escapes = [
             (special, "".join(f"\\{byte:03o}" for byte in special.encode()))
             for special in ("\\", delimiter, "\n", "\r", "\N{BYTE ORDER MARK}")
         ]
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the export and return them as stored. A failed write leaves the old export in place."""
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         fields = [self._escaped(_as_text(field)) for field in rows.schema]
-        rows.select(F.concat_ws(self.delimiter, *fields)).write.text(folder)
-
-    def _read_files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        records = self.spark.read.text(list(folders)).select(F.split("value", f"\\{self.delimiter}").alias("fields"))
+        rows.select(F.concat_ws(self.delimiter, *fields)).write.text(draft)
+        self._files.create_text(f"{draft}/_schema.json", rows.schema.json())
+        self._files.swap_in(draft, self.current, f"{self.path}/_replaced")
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """Read the files back with the schema that they were written from."""
+        schema = StructType.fromJson(json.loads(self._files.read_text(f"{self.current}/_schema.json")))
+        records = self.spark.read.text(self.current).select(F.split("value", f"\\{self.delimiter}").alias("fields"))
         values = [self._unescaped(F.col("fields")[position]) for position in range(len(schema))]
         return records.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))
 
@@ -81,6 +96,32 @@ class DividedTable(Table):
         return reduce(DataFrame.unionByName, [self.spark.read.schema(divided).parquet(folder) for folder in folders])
 
 
+class DatedArchive:
+    """A log's messages with all their columns, in a folder per ``log_day`` and within that one per topic.
+
+    A day that is archived again is replaced as a whole, and its old files are kept under ``_replaced``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._files = FileSystem(spark, path)
+
+    def replace_days(self, messages: DataFrame) -> None:
+        """Store the days that ``messages`` hold and leave all others alone."""
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        divided = messages.withColumn("division", _division(F.col("topic")))
+        divided.hint("rebalance", "log_day", "division").write.partitionBy("log_day", "division").parquet(draft)
+        for name in self._files.names(draft):
+            if name.startswith("log_day="):
+                self._files.swap_in(f"{draft}/{name}", f"{self.path}/{name}", f"{self.path}/_replaced")
+        self._files.remove_folder(draft)
+
+    def read(self) -> DataFrame:
+        """Return the messages with their ``log_day``. A filter on the day opens only its folder."""
+        schema = f"{SCHEMAS['message_log']}, log_day DATE, division STRING"
+        return self.spark.read.schema(schema).parquet(self.path).drop("division")
+
+
 def _as_text(field: StructField) -> Column:
     if isinstance(field.dataType, TimestampType):
         return F.date_format(field.name, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")

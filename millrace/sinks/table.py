@@ -3,7 +3,10 @@
 Spark may hand a micro-batch to a sink twice, and plain Parquet has neither transactions nor updates. So every write
 goes to a new folder under ``data/`` and becomes visible through a small file under ``commits/`` that lists the live
 folders and the last batch of each writer. A failed write leaves the table as it was, a repeated batch is skipped,
-and no file is ever overwritten or removed. A table has one writer at a time.
+and no file is ever overwritten. A table has one writer at a time.
+
+A writer removes the folders that it wrote itself once no recent version needs them, so a running job's tables stay
+within a fixed multiple of their live rows. It never removes what an earlier run wrote; ``unused_folders`` lists that.
 """
 
 import json
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.arguments import require_at_least
 from millrace.files import FileSystem
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.joins import lookup
@@ -24,6 +28,10 @@ from millrace.session import default_settings
 # This many parts of one level are compacted into one of the next, so a row is rewritten log(writes) times in all.
 PARTS_PER_LEVEL = 8
 
+# How many of a table's newest versions stay readable. Raise it where readers run for longer than that many batches.
+KEPT_VERSIONS_SETTING = "spark.millrace.keptVersions"
+_KEPT_VERSIONS = 8
+
 # Spark's default encoding of timestamps has no statistics, so a scan for recent rows could not skip old files.
 _PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -50,6 +58,9 @@ class _Commit(NamedTuple):
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and batch.writer in self.writers and self.writers[batch.writer] >= batch.number
 
+    def folders(self) -> set[str | None]:
+        return {self.written, *(name for part in self.parts for name in (part.rows, part.removed))}
+
 
 class _StoredTable:
     """What all stored tables share: reading, replacing and the record of commits."""
@@ -59,6 +70,10 @@ class _StoredTable:
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
         self._known_version = 0
+        self._kept_versions = int(spark.conf.get(KEPT_VERSIONS_SETTING, str(_KEPT_VERSIONS)))
+        require_at_least(2, kept_versions=self._kept_versions)
+        # The folders that this object has written, each with the last version that is known to need it.
+        self._own_folders: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Tell whether any write has been committed."""
@@ -73,7 +88,7 @@ class _StoredTable:
         return Batch(writer, self._current().writers.get(writer, -1) + 1 if self.exists() else 0)
 
     def read(self) -> DataFrame:
-        """Return the rows as of now; later writes do not change the result."""
+        """Return the rows as of now; the result stays the same for as long as this version is kept."""
         commit = self._current()
         return self._rows(commit.parts, commit.schema)
 
@@ -120,8 +135,18 @@ class _StoredTable:
         writers = (old.writers if old else {}) | ({batch.writer: batch.number} if batch else {})
         commit = _Commit(schema, self._compacted([*parts, part], schema), writers, part.rows)
         self._files.create_text(self._commit_file(version + 1), json.dumps(commit._asdict()))
+        self._reclaim({version: old, version + 1: commit})
         return self._load([part.rows], schema)
 
+    def _reclaim(self, newest: dict[int, _Commit | None]) -> None:
+        for version, commit in newest.items():
+            needed = self._own_folders.keys() & (commit.folders() if commit else ())
+            self._own_folders.update(dict.fromkeys(needed, version))
+        for name, last_needed in list(self._own_folders.items()):
+            if last_needed <= max(newest) - self._kept_versions:
+                self._files.remove_folder(self._folder(name))
+                del self._own_folders[name]
+
     def _compacted(self, parts: list[_Part], schema: dict) -> list[_Part]:
         while len(parts) >= PARTS_PER_LEVEL and parts[-PARTS_PER_LEVEL].level == parts[-1].level:
             older, newest = parts[:-PARTS_PER_LEVEL], parts[-PARTS_PER_LEVEL:]
@@ -135,6 +160,7 @@ class _StoredTable:
 
     def _save(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
+        self._own_folders[name] = self._known_version + 1
         with default_settings(rows.sparkSession, _PRUNABLE_TIMESTAMPS):
             self._write_files(rows, self._folder(name))
         return name

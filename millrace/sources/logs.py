@@ -3,28 +3,34 @@
 Both give the columns ``topic, partition_id, log_offset, arrived_at, msg_key, payload``.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.arguments import require_at_least, require_one_of
+from millrace.arguments import parse_instant, require_at_least, require_one_of
 from millrace.files import FileSystem
-from millrace.operators.offsets import PARTITION, log_bounds
+from millrace.operators.offsets import PARTITION, covering_ranges, offsets_at_time, replay_ranges
 from millrace.sinks.table import Table
 from millrace.sources.datasets import SCHEMAS, parquet_stream, spread_over_cores
 
 KAFKA_SCHEME = "kafka://"
 START_POSITIONS = ("earliest", "latest")
+LOG_COLUMNS = ["topic", "partition_id", "log_offset", "arrived_at", "msg_key", "payload"]
 
 
 @dataclass(frozen=True)
 class Subscription:
     """What to read from the log at ``location``, which is ``kafka://host:port[,host:port]`` or an archive's path.
 
-    No ``topics`` means all. ``start`` applies only to a job's first run; later runs go on from its saved position.
-    ``max_per_batch`` counts messages for Kafka and files for an archive. ``options`` go to the Kafka source.
+    No ``topics`` means all. ``start`` is ``earliest``, ``latest`` or an ISO time, and applies only to a job's first
+    run; later runs go on from its saved position. If Kafka has expired that position, the job goes on at the earliest
+    offset, or fails when ``fall_back`` is off. ``max_per_batch`` counts messages for Kafka and files for an archive.
+    ``options`` go to the Kafka source.
     """
 
     location: str
@@ -32,49 +38,105 @@ class Subscription:
     start: str = "earliest"
     max_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    fall_back: bool = True
 
     def __post_init__(self) -> None:
-        require_one_of(START_POSITIONS, start=self.start)
+        if self.start[:1].isdigit():
+            parse_instant(start=self.start)
+        else:
+            require_one_of(START_POSITIONS, start=self.start)
         if self.max_per_batch is not None:
             require_at_least(1, max_per_batch=self.max_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read all the messages that the topics hold now."""
-        if self.location.startswith(KAFKA_SCHEME):
-            options = self.kafka_options() | {"startingOffsets": "earliest"}
-            return from_kafka(spark.read.format("kafka").options(**options).load())
+        if self._is_kafka:
+            return _read_kafka(spark, self._kafka_options(self._topic_option() | {"startingOffsets": "earliest"}))
         return self._of_topics(spark.read.schema(SCHEMAS["message_log"]).parquet(self.location))
 
+    def replay(self, ranges: DataFrame) -> DataFrame:
+        """Join ``ranges`` with the messages that they cover, fetching no offset outside their span."""
+        spark = ranges.sparkSession
+        if self._is_kafka and (spans := covering_ranges(ranges).collect()):
+            return replay_ranges(_read_kafka(spark, self.kafka_replay_options(spans)), ranges)
+        return replay_ranges(self.read(spark), ranges)
+
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """Follow the topics for the job that saves its position under ``checkpoint``."""
-        if self.location.startswith(KAFKA_SCHEME):
+        """Follow the topics for the job that saves its position under ``checkpoint``.
+
+        A position holds for one log and one set of topics, so a checkpoint that was begun with others is refused.
+        """
+        log = self.location if self._is_kafka else FileSystem(spark, self.location).uri(self.location)
+        files = FileSystem(spark, checkpoint)
+        is_first_run = not files.exists(f"{checkpoint}/metadata")
+        if is_first_run and not self._is_kafka:
+            self._require_log_columns(spark)
+        files.claim(f"{checkpoint}/subscription.json", log=log, topics=sorted(set(self.topics)))
+        if self._is_kafka:
             return from_kafka(spark.readStream.format("kafka").options(**self.kafka_options()).load())
+
         archive = parquet_stream(spark, self.location, SCHEMAS["message_log"], self.max_per_batch)
         messages = spread_over_cores(self._of_topics(archive), self.location)
-        skipped = self._skipped_at_start(spark, checkpoint)
-        if skipped is None:
+        starts = Table(spark, f"{checkpoint}/start")
+        if is_first_run and self.start != "earliest" and not starts.exists():
+            time = None if self.start == "latest" else parse_instant(start=self.start)
+            starts.replace(offsets_at_time(self.read(spark), time).select(*PARTITION, "time_offset"))
+        if not starts.exists():
             return messages
-        is_new = F.col("end_offset").isNull() | (F.col("log_offset") >= F.col("end_offset"))
-        return messages.join(skipped, PARTITION, "left").where(is_new).select(messages.columns)
+        is_new = F.col("time_offset").isNull() | (F.col("log_offset") >= F.col("time_offset"))
+        return messages.join(starts.read(), PARTITION, "left").where(is_new).select(messages.columns)
 
     def kafka_options(self) -> dict[str, str]:
         """Return the options of Spark's Kafka source for this subscription."""
-        options = {"kafka.bootstrap.servers": self.location.removeprefix(KAFKA_SCHEME), "startingOffsets": self.start}
-        options |= {"subscribe": ",".join(self.topics)} if self.topics else {"subscribePattern": ".*"}
+        options = self._topic_option()
+        if self.start in START_POSITIONS:
+            options["startingOffsets"] = self.start
+        else:
+            options["startingTimestamp"] = str(round(parse_instant(start=self.start).timestamp() * 1000))
+            options["startingOffsetsByTimestampStrategy"] = "latest"
         if self.max_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_per_batch)
-        return options | dict(self.options)
+        return self._kafka_options(options)
+
+    def kafka_replay_options(self, spans: Iterable[Row]) -> dict[str, str]:
+        """Return the options that fetch only the given ``covering_ranges``, of which a partition has one."""
+        starts, ends = defaultdict(dict), defaultdict(dict)
+        for topic, partition, start, end in spans:
+            # Negative offsets would mean "earliest" and "latest".
+            starts[topic][partition], ends[topic][partition] = max(start, 0), max(end, 0)
+        assigned = {topic: list(partitions) for topic, partitions in starts.items()}
+        bounds = {"assign": assigned, "startingOffsets": starts, "endingOffsets": ends}
+        return self._kafka_options({name: json.dumps(value) for name, value in bounds.items()})
+
+    @property
+    def _is_kafka(self) -> bool:
+        return self.location.startswith(KAFKA_SCHEME)
+
+    def _kafka_options(self, what_to_read: dict[str, str]) -> dict[str, str]:
+        servers, must_fail = self.location.removeprefix(KAFKA_SCHEME), json.dumps(not self.fall_back)
+        return {"kafka.bootstrap.servers": servers, "failOnDataLoss": must_fail, **what_to_read, **self.options}
+
+    def _topic_option(self) -> dict[str, str]:
+        return {"subscribe": ",".join(self.topics)} if self.topics else {"subscribePattern": ".*"}
 
     def _of_topics(self, messages: DataFrame) -> DataFrame:
+        messages = messages.select(LOG_COLUMNS)
         return messages.where(F.col("topic").isin(*self.topics)) if self.topics else messages
 
-    def _skipped_at_start(self, spark: SparkSession, checkpoint: str) -> DataFrame | None:
-        """Return where the archive's partitions ended when the job first started, if it started at ``latest``."""
-        ends = Table(spark, f"{checkpoint}/start")
-        has_run = FileSystem(spark, checkpoint).exists(f"{checkpoint}/metadata")
-        if self.start == "latest" and not has_run and not ends.exists():
-            ends.replace(log_bounds(self.read(spark)).select(*PARTITION, "end_offset"))
-        return ends.read() if ends.exists() else None
+    def _require_log_columns(self, spark: SparkSession) -> None:
+        """Refuse files of another layout, whose messages would all be read as null. An empty folder passes."""
+        try:
+            found = spark.read.parquet(self.location).columns
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
+        if missing := [name for name in LOG_COLUMNS if name not in found]:
+            raise ValueError(f"{self.location} is not a log: it lacks {', '.join(missing)}")
+
+
+def _read_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    return from_kafka(spark.read.format("kafka").options(**options).load())
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

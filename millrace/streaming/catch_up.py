@@ -1,11 +1,65 @@
-"""Catching up on what a consumer of the log has not read. Both jobs can be run again at any time."""
+"""Catching up on what a consumer of the log has not read. These jobs can be run again at any time."""
+
+import logging
+from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.messages import decode_messages, extract_event_types
-from millrace.operators.offsets import READER, missed_messages, restart_positions, unread_messages
-from millrace.sinks.table import KeyedTable, Table
+from millrace.operators.offsets import READER, missed_messages, positions_or_time, restart_positions, unread_messages
+from millrace.sinks.table import Batch, KeyedTable, Table
+from millrace.sources.logs import Subscription
+from millrace.streaming.job import StreamJob
+
+logger = logging.getLogger(__name__)
+
+_POSITIONS = "consumer STRING, topic STRING, partition_id BIGINT, position BIGINT"
+
+
+class TimedSubscribers(StreamJob):
+    """Streams a log into ``messages`` once for every consumer, from its saved positions or else from ``start_time``.
+
+    Where each consumer begins is decided on the first run and kept in ``starts``; later runs go on from the position
+    reached. A saved position outside the log gives way to the start time, or fails the job if ``fall_back`` is off.
+    A partition that appears later is read whole.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None, start_time: datetime, fall_back: bool = True):
+        super().__init__(spark, folder, start_time=start_time.timestamp())
+        self.start_time, self.fall_back = start_time, fall_back
+        self.subscribers = Table(spark, f"{self.folder}/subscribers")
+        self.starts = Table(spark, f"{self.folder}/starts")
+        self.messages = self._table("messages")
+
+    def follow(
+        self, log: Subscription, subscribers: DataFrame, positions: DataFrame | None = None, every: str | None = None
+    ) -> Self:
+        """Read for each ``(consumer, topic)`` of ``subscribers``, who are also fixed by the first run."""
+        if not self.starts.exists():
+            positions = self.spark.createDataFrame([], _POSITIONS) if positions is None else positions
+            subscribers = self.subscribers.replace(subscribers.select("consumer", "topic").distinct())
+            starts = positions_or_time(log.read(self.spark), subscribers, positions, self.start_time)
+            if not self.fall_back and (expired := _fallbacks(starts).first()):
+                raise ValueError(f"a saved position is outside the log: {expired.asDict()}")
+            for fallback in _fallbacks(self.starts.replace(starts)).toLocalIterator():
+                logger.warning("%s falls back in %s, partition %d, from offset %d to %d", *fallback)
+        return self.run(log.stream(self.spark, self.checkpoint), every)
+
+    def fallbacks(self) -> DataFrame:
+        """Return each saved ``position`` that was outside the log, with the ``start_offset`` used in its place."""
+        return _fallbacks(self.starts.read())
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        offered = decode_messages(rows).join(self.subscribers.read(), "topic").join(self.starts.read(), READER, "left")
+        wanted = offered.where(F.col("log_offset") >= F.coalesce("start_offset", "log_offset"))
+        reason = F.coalesce("reason", F.lit("no_position")).alias("reason")
+        self.messages.append(wanted.select(*READER, "log_offset", reason, "message"), batch)
+
+
+def _fallbacks(starts: DataFrame) -> DataFrame:
+    return starts.where(F.col("reason") == "out_of_range").select(*READER, "position", "start_offset")
 
 
 class IncrementalExtract:

@@ -101,7 +101,8 @@ class Ingestion(StreamJob):
         self.feed = FEEDS[settings.feed]
         self.key, self.columns = self.feed.layout(settings)
         folder = settings.job_folder or f"{settings.table}/job"
-        super().__init__(spark, folder, feed=settings.feed, key=self.key, columns=self.columns, keep=settings.keep)
+        definition = {name: getattr(settings, name) for name in ("feed", "keep", "scope", "time_unit", "remember")}
+        super().__init__(spark, folder, key=self.key, columns=self.columns, **definition)
         self.one_per_key = partial(first_per_key if settings.keep == "first" else latest_per_key, order=LOG_ORDER)
         self.report = IngestReport()
         # Spark tells what a batch saw only some time after it is written, and the report must add both at once.

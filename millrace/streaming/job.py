@@ -55,7 +55,7 @@ class StreamJob(ABC):
         self.checkpoint = f"{self.folder}/checkpoint"
         self.outputs: list[Table | KeyedTable | DatabaseTable] = []
         self._files = FileSystem(spark, self.folder)
-        self._definition = json.dumps({"job": type(self).__name__, **definition}, default=str, sort_keys=True)
+        self._definition = {"job": type(self).__name__, **definition}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Add the steps that run on the stream itself, such as those that use Spark's state store."""
@@ -95,17 +95,10 @@ class StreamJob(ABC):
         return table
 
     def _start(self, prepared: DataFrame, every: str | None) -> StreamingQuery:
-        self._claim_folder()
+        self._files.claim(f"{self.folder}/job.json", **self._definition)
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         return start_query(self.spark, writer, self.checkpoint, every)
 
-    def _claim_folder(self) -> None:
-        path = f"{self.folder}/job.json"
-        if not self._files.exists(path):
-            self._files.create_text(path, self._definition)
-        elif (begun_as := self._files.read_text(path)) != self._definition:
-            raise ValueError(f"{self.folder} belongs to {begun_as}, not to {self._definition}")
-
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         started = time.monotonic()
         # Batch numbers start over with a new checkpoint, so they count per query id.

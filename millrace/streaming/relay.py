@@ -1,16 +1,30 @@
-"""Passing messages on through Spark's own sinks: to the console, to a folder, or to another log."""
+"""Passing messages on: to the console, to a folder, or to another log."""
+
+import json
+import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.arguments import require_at_least
+from millrace.files import FileSystem
 from millrace.operators.messages import decode_messages
-from millrace.sources.logs import KAFKA_SCHEME, Subscription
-from millrace.streaming.job import start_query
+from millrace.operators.offsets import PARTITION, log_bounds
+from millrace.operators.ordered import fixed_blocks, preceding
+from millrace.scratch import cached, materialize
+from millrace.sinks.table import Batch, KeyedTable
+from millrace.sources.datasets import SCHEMAS
+from millrace.sources.logs import KAFKA_SCHEME, LOG_COLUMNS, Subscription
+from millrace.streaming.job import StreamJob, start_query
 
 CONSOLE = "console"
 TAILED_SCHEMA = "topic STRING, partition_id BIGINT, log_offset BIGINT, message STRING"
-PUBLISHED_SCHEMA = "topic STRING, key BINARY, value BINARY"
+
+_ADDRESS = [*PARTITION, "log_offset"]
+_ROWS_PER_PAGE = 10_000
+_ROWS_PER_BLOCK = 1 << 20
 
 
 def tail(
@@ -18,29 +32,78 @@ def tail(
 ) -> StreamingQuery:
     """Start following a log's messages as text, into the Parquet folder ``output`` or onto the console.
 
-    The folder gets every message exactly once. The console is for watching: it shows the head of each batch.
+    The folder gets every message exactly once. The console gets every message as one line of JSON; only a batch that
+    was stopped while printing is printed again.
     """
-    messages = decode_messages(subscription.stream(spark, checkpoint))
-    writer = messages.select("topic", "partition_id", "log_offset", "message").writeStream
+    writer = decode_messages(subscription.stream(spark, checkpoint)).select(*_ADDRESS, "message").writeStream
     if output == CONSOLE:
-        writer = writer.format("console").options(truncate=False, numRows=1_000)
+        writer = writer.foreachBatch(_print_batch)
     else:
         writer = writer.format("parquet").option("path", output)
     return start_query(spark, writer, checkpoint, every)
 
 
-def publish(stream: DataFrame, location: str, topic: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def _print_batch(messages: DataFrame, _: int) -> None:
+    """Print in order of address, fetching a page at a time, so that a batch of any size needs the same memory."""
+    with cached(messages):
+        pages = messages.repartitionByRange(max(math.ceil(messages.count() / _ROWS_PER_PAGE), 1), *_ADDRESS)
+        for row in pages.sortWithinPartitions(_ADDRESS).toLocalIterator():
+            print(json.dumps(row.asDict(), ensure_ascii=False), flush=True)
+
+
+def publish(
+    stream: DataFrame, location: str, topic: str, checkpoint: str, every: str | None = None, partitions: int = 16
+) -> StreamingQuery:
     """Start publishing the column ``message``, keyed by the column ``key`` if there is one, to ``topic``.
 
-    ``location`` is ``kafka://host:port``, which gets each message at least once, or a Parquet folder, which gets it
-    exactly once and can be read as a stream of ``PUBLISHED_SCHEMA``. A failed send fails the batch.
+    ``location`` is ``kafka://host:port``, which gets each message at least once, or a folder, which gets it exactly
+    once in one of so many ``partitions``. Either can be read through a ``Subscription``. A failed send fails the batch.
     """
-    key = F.col("key") if "key" in stream.columns else F.lit(None)
-    writer = stream.select(
+    spark, key = stream.sparkSession, F.col("key") if "key" in stream.columns else F.lit(None)
+    records = stream.select(
         F.lit(topic).alias("topic"), key.cast("binary").alias("key"), F.col("message").cast("binary").alias("value")
-    ).writeStream
-    if location.startswith(KAFKA_SCHEME):
-        writer = writer.format("kafka").option("kafka.bootstrap.servers", location.removeprefix(KAFKA_SCHEME))
-    else:
-        writer = writer.format("parquet").option("path", location)
-    return start_query(stream.sparkSession, writer, checkpoint, every)
+    )
+    if not location.startswith(KAFKA_SCHEME):
+        return _FolderPublisher(spark, checkpoint, location, topic, partitions).start(records, every)
+    FileSystem(spark, checkpoint).claim(f"{checkpoint}/publication.json", log=location, topic=topic)
+    writer = records.writeStream.format("kafka").option("kafka.bootstrap.servers", location.removeprefix(KAFKA_SCHEME))
+    return start_query(spark, writer, checkpoint, every)
+
+
+class _FolderPublisher(StreamJob):
+    """Adds files to a log's folder, giving each message a partition by its key and the next offset in it.
+
+    A batch is first written whole to a hidden draft, and its files are then moved into view. A retry goes on with the
+    same draft, so nothing is published twice. A log has one publisher at a time.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str, location: str, topic: str, partitions: int):
+        require_at_least(1, partitions=partitions)
+        self.location, self.partitions, self._log_files = location, partitions, FileSystem(spark, location)
+        super().__init__(spark, checkpoint, log=self._log_files.uri(location), topic=topic, partitions=partitions)
+        self.checkpoint = checkpoint
+        self.bounds = KeyedTable(spark, f"{location}/_bounds", PARTITION)
+        self.outputs.append(self.bounds)
+        self._log_files.claim(f"{location}/_log.json", partitions=partitions)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        files, draft = self._log_files, f"{self.location}/_drafts/{batch.writer}-{batch.number}"
+        addressed = self._addressed(rows, batch)
+        if not files.exists(draft):
+            addressed.write.parquet(attempt := f"{draft}-{uuid.uuid4().hex}")
+            files.move(attempt, draft)
+        written = self.spark.read.schema(SCHEMAS["message_log"]).parquet(draft)
+        self.bounds.upsert(log_bounds(written).drop("earliest_offset"), batch)
+        for name in files.names(draft):
+            if name.startswith("part-"):
+                files.move(f"{draft}/{name}", f"{self.location}/{batch.number:012d}-{name}")
+
+    def _addressed(self, records: DataFrame, batch: Batch) -> DataFrame:
+        partition = F.pmod(F.xxhash64(F.coalesce("msg_key", "payload")), F.lit(self.partitions))
+        marks = {"partition_id": partition, "arrived_at": F.now(), "sent": F.monotonically_increasing_id()}
+        sent = materialize(records.toDF("topic", "msg_key", "payload").withColumns(marks), "sent")
+        numbered = preceding(sent, PARTITION, ["sent"], fixed_blocks("sent", _ROWS_PER_BLOCK), nth=(F.sum, F.lit(1)))
+        offset = F.coalesce("nth", F.lit(0))
+        if (ends := self.bounds.before(batch)) is not None:
+            numbered, offset = numbered.join(ends, PARTITION, "left"), offset + F.coalesce("end_offset", F.lit(0))
+        return numbered.withColumn("log_offset", offset).select(LOG_COLUMNS)

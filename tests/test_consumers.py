@@ -1,13 +1,18 @@
 """Restart positions, incremental extracts and backfills."""
 
+from datetime import date
+
 import pytest
 
 from millrace.operators.messages import decode_messages
 from millrace.operators.offsets import restart_positions
+from millrace.plans.consumers import archive_log_by_day
+from millrace.sinks.exports import DatedArchive
 from millrace.sinks.table import Table
 from millrace.sources.datasets import SCHEMAS
-from millrace.streaming.catch_up import IncrementalExtract, backfill_events
-from tests.support import at, frame
+from millrace.sources.logs import Subscription
+from millrace.streaming.catch_up import IncrementalExtract, TimedSubscribers, backfill_events
+from tests.support import Inbox, at, frame
 
 
 def log_of(spark, payloads: dict[int, str]):
@@ -76,3 +81,37 @@ def test_a_second_backfill_adds_nothing(spark, tmp_path):
     assert backfill_events(messages, ranges, recovered).count() == 1
     assert backfill_events(messages, ranges, recovered).count() == 0
     assert recovered.read().collect() == [("c", '{"eventType":"lost"}', "lost")]
+
+
+def test_subscribers_fall_back_to_the_start_time_once_and_then_go_on(spark, tmp_path, caplog):
+    inbox = Inbox(spark, tmp_path / "log", SCHEMAS["message_log"])
+    inbox.deliver(*(("t", 0, offset, at(second), None, None) for offset, second in [(5, 0), (6, 9), (8, 1)]))
+    positions = positions_of(spark, ("saved", "t", 0, 8), ("expired", "t", 0, 4), ("new", "t", 7, 0))
+
+    def follow(**options):
+        job = TimedSubscribers(spark, str(tmp_path / "job"), at(5), **options)
+        return job.follow(Subscription(str(inbox.folder)), positions, positions)
+
+    with pytest.raises(ValueError, match="outside the log"):
+        follow(fall_back=False)
+    assert follow().fallbacks().collect() == [("expired", "t", 0, 4, 6)] and "from offset 4 to 6" in caplog.text
+    inbox.deliver(("t", 0, 9, at(2), None, None))
+    assert sorted(follow().messages.read().select("reason", "log_offset").collect()) == [
+        *((reason, offset) for reason in ("no_position", "out_of_range") for offset in (6, 8, 9)),
+        ("saved", 8),
+        ("saved", 9),
+    ]
+
+
+def test_archiving_a_day_again_replaces_it_and_leaves_the_others(spark, tmp_path):
+    # The made-up data starts an hour before midnight, and the message at offset 7 arrived before the one at 5.
+    inbox, folder = Inbox(spark, tmp_path / "message_log.parquet", SCHEMAS["message_log"]), str(tmp_path / "archive")
+    inbox.deliver(*(("t", 0, offset, at(second), None, b"\xff") for offset, second in [(1, 0), (5, 3_600), (7, 10)]))
+    leap_day, next_day = date(2024, 2, 29), date(2024, 3, 1)
+    manifest = archive_log_by_day(spark, str(tmp_path), folder=folder)
+    assert sorted(manifest.collect()) == [("t", 0, leap_day, 1, 5, 1, 0, 1), ("t", 0, next_day, 5, 8, 2, 0, 2)]
+
+    inbox.deliver(("t", 0, 2, at(1), None, None), ("t", 0, 9, at(3_700), b"key", None))
+    manifest = archive_log_by_day(spark, str(tmp_path), folder=folder, days=["2024-03-01"])
+    assert manifest.collect() == [("t", 0, next_day, 5, 10, 3, 3, 2)]
+    assert offsets(DatedArchive(spark, folder).read()) == [1, 5, 7, 9]

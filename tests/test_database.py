@@ -4,11 +4,13 @@ from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 
 from millrace.operators.words import count_words
 from millrace.sinks.database import Database, DatabaseTable, session_database
 from millrace.sinks.table import Batch
 from millrace.streaming.job import Upserts
+from millrace.streaming.totals import DatabaseMeter
 from tests.support import Inbox, bag, frame
 
 SCHEMA = "id BIGINT, text STRING"
@@ -37,7 +39,6 @@ def test_loading_many_batches_skips_the_loaded_ones(spark, table):
 
 
 def test_a_long_load_keeps_its_whole_batches_when_it_fails_and_is_finished_by_a_second_run(spark, table, monkeypatch):
-    monkeypatch.setattr("millrace.sinks.database.ROWS_PER_TRANSACTION", 20)
     rows = spark.range(60).selectExpr("'job' AS consumer", "id div 5 AS txid", "id", "string(id div 5) AS text")
     load, failures = table._load, iter([False, True])
 
@@ -48,10 +49,10 @@ def test_a_long_load_keeps_its_whole_batches_when_it_fails_and_is_finished_by_a_
 
     monkeypatch.setattr(table, "_load", fail_the_second_time)
     with pytest.raises(OSError, match="connection lost"):
-        table.append_batches(rows, "consumer", "txid")
+        table.append_batches(rows, "consumer", "txid", rows_per_transaction=20)
     sizes = Counter(row.text for row in table.read().collect())
     assert 0 < len(sizes) < 12 and set(sizes.values()) == {5}
-    table.append_batches(rows, "consumer", "txid")
+    table.append_batches(rows, "consumer", "txid", rows_per_transaction=20)
     assert bag(table.read()) == bag(rows.select("id", "text"))
 
 
@@ -115,3 +116,42 @@ def test_the_jdbc_class_can_be_named(spark):
     table = DatabaseTable(spark, database, "archive.notes", ["id"], ["text"])
     table.append(frame(spark, [(1, "a")], SCHEMA))
     assert table.read().collect() == [(1, "a")]
+
+
+USAGE = "metric STRING, id BIGINT, n BIGINT, other INT"
+
+
+@pytest.fixture
+def usage(spark):
+    types = {"metric": "VARCHAR(20)"}
+    return DatabaseTable(spark, session_database(spark), "totals", ["metric", "id"], ["n", "other"], column_types=types)
+
+
+def test_a_created_table_is_indexed_and_gives_only_the_wanted_keys(spark, usage):
+    usage.append(frame(spark, [(metric, i, 1, 1) for metric in ("m", "m ") for i in [None, *range(20)]], USAGE))
+    connection = usage.database.connect(spark)
+    index, indexed = connection.getMetaData().getIndexInfo(None, None, "TOTALS", False, False), []
+    while index.next():
+        indexed.append(index.getString("COLUMN_NAME"))
+    connection.close()
+    assert indexed == ["id", "metric"]
+
+    wanted = [("m", 3), ("m", 3), ("m ", 4), ("m", None), ("M", 5), ("m", 99), ("m", 6)]
+    found = usage.fetch(frame(spark, wanted, "metric STRING, id BIGINT"), keys_per_fetch=2)
+    assert bag(found.select("metric", "id")) == Counter([("m", 3), ("m ", 4), ("m", None), ("m", 6)])
+
+
+def test_a_meter_counts_a_batch_once_when_it_is_stopped_after_its_write(spark, usage, tmp_path, monkeypatch):
+    usage.append(frame(spark, [("m", 1, 10, 7), ("m ", 1, 5, None)], USAGE))
+    inbox = Inbox(spark, tmp_path / "in", "metric STRING, id BIGINT, n INT")
+    load = usage._load
+
+    def load_and_stop(rows, replace_keys):
+        load(rows, replace_keys)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(usage, "_load", load_and_stop)
+        DatabaseMeter(spark, str(tmp_path / "job"), usage).run(inbox.deliver(("m", 1, 1), ("m", 1, 1), ("m", 2, 1)))
+    DatabaseMeter(spark, str(tmp_path / "job"), usage).run(inbox.deliver(("m", 2, 1)))
+    assert bag(usage.read()) == Counter([("m", 1, 12, 7), ("m ", 1, 5, None), ("m", 2, 2, 0)])

@@ -8,14 +8,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.cli import main
+from millrace.files import FileSystem
 from millrace.settings import IngestSettings
 from millrace.sinks.database import session_database
 from millrace.sinks.table import Table
-from millrace.sources.datasets import SCHEMAS, parquet_stream
+from millrace.sources.datasets import SCHEMAS
 from millrace.sources.logs import Subscription, from_kafka
+from millrace.streaming import relay
 from millrace.streaming.ingestion import Ingestion, PageViewIngestion, ingest
 from millrace.streaming.job import Appends
-from millrace.streaming.relay import PUBLISHED_SCHEMA, publish, tail
+from millrace.streaming.relay import publish, tail
 from tests.support import Inbox, at, bag, frame
 
 
@@ -162,25 +164,86 @@ def test_tailing_goes_on_from_its_saved_position(spark, log, tmp_path):
     assert sorted(row.message for row in spark.read.parquet(str(tmp_path / "out")).collect()) == ["one", "two"]
 
 
-def test_tailing_to_the_console_obeys_the_batch_limit(spark, log, tmp_path):
-    log.deliver(message(0, "a"), message(1, "b"))
-    log.deliver(message(2, "c"))
-    query = tail(spark, Subscription(str(log.folder), max_per_batch=1), str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    assert sorted(progress.sink.numOutputRows for progress in query.recentProgress) == [1, 2]
-    assert "Console" in query.lastProgress.sink.description
+def test_the_console_shows_every_message_once_across_a_restart(spark, log, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(relay, "_ROWS_PER_PAGE", 500)
+    subscription = Subscription(str(log.folder), max_per_batch=1)
+    log.deliver(*(message(offset, f"line\n{offset}") for offset in range(1_500)))
+    for offset, n_batches in [(1_500, 2), (1_501, 1)]:
+        log.deliver(message(offset, f"line\n{offset}"))
+        query = tail(spark, subscription, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        assert len(query.recentProgress) == n_batches
+    printed = [json.loads(line)["message"] for line in capsys.readouterr().out.splitlines()]
+    assert Counter(printed) == Counter(f"line\n{offset}" for offset in range(1_502))
 
 
-def test_a_published_log_is_complete_after_a_failed_send_and_reads_as_a_stream(spark, tmp_path):
+def test_a_saved_position_is_refused_to_another_topic_or_log_until_a_rewind(spark, log, run, tmp_path):
+    log.deliver(message(0, event("click")), message(0, event("view"), topic="views"))
+    other_log = Inbox(spark, tmp_path / "other", SCHEMAS["message_log"])
+    run()
+    for changed in ({"topic": "views"}, {"log": str(other_log.folder)}, {"time_unit": "milliseconds"}):
+        with pytest.raises(ValueError, match="belongs to"):
+            run(**changed)
+    assert stored_types(run(topic="views", rewind=True)) == ["click", "view"]
+
+
+def test_a_job_can_start_at_a_time(log, run):
+    log.deliver(*(message(offset, event(str(offset))) for offset in range(4)), message(0, event("old"), partition=1))
+    assert stored_types(run(start=at(2).isoformat())) == ["2", "3"]
+
+
+def test_a_folder_that_is_no_log_is_refused(spark, tmp_path):
+    (inbox := Inbox(spark, tmp_path / "in", "topic STRING, value BINARY")).deliver(("clicks", b"x"))
+    with pytest.raises(ValueError, match="lacks partition_id"):
+        Subscription(str(inbox.folder)).stream(spark, str(tmp_path / "checkpoint"))
+
+
+def test_a_published_log_is_complete_after_a_failed_send_and_reads_as_a_stream(spark, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path / "in", "key STRING, message STRING")
     target = (str(tmp_path / "log"), "out", str(tmp_path / "checkpoint"))
     publish(inbox.deliver(("k", "a"), ("", "b")), *target).awaitTermination()
-    failing = inbox.deliver((None, "c")).withColumn("message", F.concat("message", F.raise_error("no broker")))
+    inbox.deliver((None, "c"), ("k", "d"), ("k", "e"))
+    failing = inbox.stream().withColumn("message", F.concat("message", F.raise_error("no broker")))
     with pytest.raises(StreamingQueryException, match="no broker"):
         publish(failing, *target).awaitTermination()
+    move = FileSystem.move
+
+    def stop_after_one_file(files, source, name):
+        move(files, source, name)
+        if name.endswith(".parquet"):
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(FileSystem, "move", stop_after_one_file)
+        publish(inbox.stream(), *target).awaitTermination()
     publish(inbox.stream(), *target).awaitTermination()
-    copy = Appends(spark, str(tmp_path / "copy")).run(parquet_stream(spark, target[0], PUBLISHED_SCHEMA))
-    assert bag(copy.table.read()) == Counter([("out", b"k", b"a"), ("out", b"", b"b"), ("out", None, b"c")])
+    with pytest.raises(ValueError, match="belongs to"):
+        publish(inbox.stream(), target[0], "another topic", target[2])
+
+    reader = Appends(spark, str(tmp_path / "copy"))
+    copy = reader.run(Subscription(target[0], ["out"]).stream(spark, reader.checkpoint)).table.read()
+    sent = [(b"k", b"a"), (b"", b"b"), (None, b"c"), (b"k", b"d"), (b"k", b"e")]
+    assert bag(copy.select("msg_key", "payload")) == Counter(sent)
+    of_one_key = copy.where(F.col("msg_key") == b"k").orderBy("log_offset").collect()
+    assert [row.payload for row in of_one_key] == [b"a", b"d", b"e"]
+    assert len({row.partition_id for row in of_one_key}) == 1
+    for _, offsets in copy.groupBy("partition_id").agg(F.collect_list("log_offset")).collect():
+        assert sorted(offsets) == list(range(len(offsets)))
+
+
+def test_a_start_time_expired_offsets_and_replay_bounds_map_to_the_connector():
+    subscription = Subscription("kafka://one.invalid:9092", start="1970-01-01T01:00:02+01:00", fall_back=False)
+    common = {"kafka.bootstrap.servers": "one.invalid:9092", "failOnDataLoss": "true"}
+    assert subscription.kafka_options() == common | {
+        "subscribePattern": ".*",
+        "startingTimestamp": "2000",
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
+    assert subscription.kafka_replay_options([("a", 0, -5, 9), ("a", 2, 4, 6)]) == common | {
+        "assign": '{"a": [0, 2]}',
+        "startingOffsets": '{"a": {"0": 0, "2": 4}}',
+        "endingOffsets": '{"a": {"0": 9, "2": 6}}',
+    }
 
 
 def test_a_kafka_subscription_maps_to_the_connector(spark):

@@ -5,22 +5,35 @@ from types import SimpleNamespace
 
 import pytest
 
-from millrace.scratch import materialize, scratch_folder
+from millrace.scratch import materialize, scratch_folder, temporary_results
 from millrace.streaming.job import Appends
 from tests.support import Inbox
 
 
-def test_scratch_folders_are_shared_or_refused_on_a_cluster(spark):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_scratch_folders_are_shared_or_refused_on_a_cluster(spark, master):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "x")
 
 
-def test_a_local_session_without_a_shared_folder_gets_its_own():
+def test_a_local_session_without_a_shared_folder_gets_its_own(spark):
     chosen = []
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    assert scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x").startswith(chosen[0])
+    session = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert scratch_folder(session, "x").startswith(chosen[0])
+
+
+def test_a_result_can_outlive_its_block_but_not_the_one_around_it(spark):
+    def labels_left():
+        return [folder.name.rpartition("-")[0] for folder in Path(scratch_folder(spark, "x")).parent.glob("nested-*")]
+
+    with temporary_results(spark):
+        with temporary_results(spark):
+            result = materialize(materialize(spark.range(1), "nested-step"), "nested-result", outlive_block=True)
+        assert labels_left() == ["nested-result"] and result.collect() == [(0,)]
+    assert labels_left() == []
 
 
 def test_a_micro_batch_removes_its_own_intermediate_results_and_no_others(spark, tmp_path):

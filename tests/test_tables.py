@@ -78,6 +78,17 @@ def test_upserts_and_removals_behave_like_a_dict_through_compactions(spark, tmp_
     assert len(table.folders()) == 1 and bag(table.read()) == Counter(model.items())
 
 
+def test_a_writer_reclaims_its_own_old_versions_and_nothing_else(spark, tmp_path):
+    (earlier_run := Table(spark, str(tmp_path))).replace(spark.range(1))
+    inherited = Path(earlier_run.folders()[0])
+    with session_settings(spark, {table_module.KEPT_VERSIONS_SETTING: 3}):
+        table = Table(spark, str(tmp_path))
+    versions = [table.replace(spark.range(n), Batch("job", n)) for n in range(10)]
+    assert len(list((tmp_path / "data").iterdir())) == 4 and inherited.is_dir()
+    assert [version.count() for version in versions[-3:]] == [7, 8, 9]
+    assert table.before(Batch("job", 9)).count() == 8
+
+
 @pytest.mark.parametrize("delimiter", DELIMITERS)
 def test_delimited_files_lose_nothing(spark, tmp_path, delimiter):
     rows = [(text, n, at(n + 0.5), Decimal("1.50") if n else None) for n, text in enumerate(AWKWARD)]
@@ -99,12 +110,15 @@ def test_an_export_refuses_what_text_cannot_hold(spark, tmp_path, schema):
 
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):
+    DelimitedTable(spark, str(tmp_path)).replace(frame(spark, [("old", 0)], SCHEMA))
     export = DelimitedTable(spark, str(tmp_path))
-    export.replace(frame(spark, [("old", 0)], SCHEMA))
+    with pytest.raises(PySparkException, match="disk full"):
+        export.replace(spark.range(1).select(F.raise_error("disk full").cast("string").alias("key")))
+    assert export.read().collect() == [("old", 0)]
     export.replace(frame(spark, [("a|b", 1), ("", None)], SCHEMA))
-    files = [file for folder in export.folders() for file in Path(folder).glob("part-*")]
+    files = list((tmp_path / "current").glob("part-*"))
     assert sorted(line for file in files for line in file.read_text().splitlines()) == ["a\\174b|1", "|\\N"]
-    assert export.read().count() == 2
+    assert spark.read.text(str(tmp_path), recursiveFileLookup=True).count() == export.read().count() == 2
 
 
 def test_a_divided_table_keeps_its_values_and_reads_one_alone(spark, tmp_path):
