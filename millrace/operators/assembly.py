@@ -13,9 +13,13 @@ from millrace.operators.chains import NODES_PER_STRETCH, by_key_size, follow_lin
 from millrace.operators.counts import count_by_key
 from millrace.operators.ordered import fixed_blocks, preceding
 from millrace.scratch import materialize
+from millrace.session import shuffle_partitions
 
 MAX_GROUP = 20_000
 
+_ROWS_PER_CHUNK = 64
+_SALTS = 256
+
 
 class Assembly:
     """A join of two or more named ``sides``, given with their column names, within ``within`` seconds (inclusive).
@@ -66,7 +70,8 @@ class Assembly:
         """Return a record for every choice of one row per side, with one key, that lies within the time limit.
 
         Rows meet by key and stretch of time, so a busy key is spread over many tasks and rows far apart are never
-        compared. ``only_with`` names a boolean column that at least one row of each record must have set.
+        compared. Within a stretch the first side is salted, and the others are copied only to the salts that occur, so
+        a burst is spread too. ``only_with`` names a boolean column that at least one row of each record must have set.
         """
         at, limit = F.unix_micros(self.time), self._within_micros
         width = 2 * limit + 1
@@ -82,10 +87,14 @@ class Assembly:
             )
             for number, (side, own) in enumerate(self.own.items())
         ]
-        joined = sides[0]
+        cell, n_tasks = [*self.keys, "_stretch", "_salt"], shuffle_partitions(rows.sparkSession)
+        # A burst is few rows for the records that it makes, so Spark must not merge these partitions by their size.
+        joined = sides[0].withColumn("_salt", F.pmod(F.xxhash64(*sides[0].columns), F.lit(_SALTS)))
+        salts, joined = joined.select(cell).distinct(), joined.repartition(n_tasks, *cell)
         for n_joined, side in enumerate(sides[1:], start=2):
             times = [F.unix_micros(time) for time in self.times[:n_joined]]
-            joined = joined.join(side, [*self.keys, "_stretch"]).where(F.greatest(*times) - F.least(*times) <= limit)
+            copies = side.join(salts, cell[:-1]).repartition(n_tasks, *cell)
+            joined = joined.join(copies, cell).where(F.greatest(*times) - F.least(*times) <= limit)
         wanted = F.greatest(*(f"_wanted_{side}" for side in self.own))
         return self._with_span(joined.where(wanted)).select(self.columns)
 
@@ -137,7 +146,10 @@ class Assembly:
         return nodes.select(*self.keys, F.array("row").alias("members"), F.lit(reason).alias("reason"))
 
     def _by_fold(self, nodes: DataFrame) -> DataFrame:
-        """Walk through each key's rows as one array, carrying the rows that wait and the outcomes so far."""
+        """Walk through each key's rows as one array, carrying the rows that wait.
+
+        Appending to an array copies it, so outcomes are gathered per short chunk of rows and joined once at the end.
+        """
         members_type = ArrayType(nodes.schema.toNullable()["row"].dataType)
         outcome_type = StructType().add("members", members_type).add("reason", StringType())
         nobody = F.array().cast(members_type)
@@ -160,12 +172,22 @@ class Assembly:
                 .otherwise(state(joined, before["done"]))
             )
 
+        def walk_chunk(before: Column, first: Column) -> Column:
+            def file_away(after: Column) -> Column:
+                return state(after["waiting"], F.array_append(before["done"], after["done"]))
+
+            start = state(before["waiting"], F.array().cast(ArrayType(outcome_type)))
+            return F.aggregate(F.slice("rows", first, _ROWS_PER_CHUNK), start, step, file_away)
+
         def finish(last: Column) -> Column:
-            return F.when(F.size(last["waiting"]) > 0, closed(last, last["waiting"], "expired")).otherwise(last["done"])
+            all_done = state(last["waiting"], F.flatten(last["done"]))
+            expired = closed(all_done, last["waiting"], "expired")
+            return F.when(F.size(last["waiting"]) > 0, expired).otherwise(all_done["done"])
 
         groups = nodes.groupBy(*self.keys).agg(F.sort_array(F.collect_set("row")).alias("rows"))
-        start = state(nobody, F.array().cast(ArrayType(outcome_type)))
-        return groups.select(*self.keys, F.inline(F.aggregate("rows", start, step, finish)))
+        chunks = F.sequence(F.lit(1), F.size("rows"), F.lit(_ROWS_PER_CHUNK))
+        start = state(nobody, F.array().cast(ArrayType(ArrayType(outcome_type))))
+        return groups.select(*self.keys, F.inline(F.aggregate(chunks, start, walk_chunk, finish)))
 
     def _by_links(self, nodes: DataFrame) -> DataFrame:
         """Work out for every row what would happen if it started a wait, then follow the waits that do happen.

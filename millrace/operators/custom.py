@@ -6,7 +6,7 @@ A caller's function sees a row as a dict and gives its results as tuples that ma
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from typing import Any
 
 import pyarrow as pa
@@ -19,13 +19,13 @@ from millrace.functions.times import floor_div
 from millrace.operators.counts import count_by_key
 from millrace.operators.ordered import balanced_blocks, running_total
 from millrace.scratch import materialize
-from millrace.session import shuffle_partitions
 
 Row = dict[str, Any]
 
 _ROWS_PER_BATCH = 10_000
 _KEYS_PER_TASK = 100_000
 _ROWS_PER_SLICE = 5_000_000
+_VALUES_PER_SHARE = 100_000
 
 
 @dataclass(frozen=True)
@@ -58,13 +58,15 @@ class BatchFunction:
     """Sees every row of a batch and reports when it ends.
 
     ``start()`` makes a state of any type, ``step(state, row, copies)`` returns it after a row that occurs ``copies``
-    times, and ``finish(state)`` gives zero or more result rows.
+    times, and ``finish(state)`` gives the result. A batch may be most of the table, so it is worked on in shares, and
+    ``merge`` makes one result of the results of two shares, in any order.
     """
 
     schema: str
     start: Callable[[], Any]
     step: Callable[[Any, Row, int], Any]
-    finish: Callable[[Any], Iterable[tuple]]
+    finish: Callable[[Any], tuple]
+    merge: Callable[[tuple, tuple], tuple]
 
 
 def flat_map_rows(
@@ -151,22 +153,29 @@ def reduce_in_order(
 def run_per_batch(
     rows: DataFrame, batch_keys: Sequence[str], spread_by: Sequence[str], function: BatchFunction
 ) -> DataFrame:
-    """Run ``function`` over each batch, the rows that are equal in ``batch_keys``; return those keys and its results.
+    """Run ``function`` over each batch, the rows that are equal in ``batch_keys``; return those keys and one result.
 
-    A batch may be most of the table, so it is shared among many instances of the function, each of which finishes
-    its share; aggregate their results. Rows equal in ``spread_by`` reach the same instance, and equal rows are
-    counted before the shuffle, so a dominant value arrives as one row.
+    Rows equal in ``spread_by`` are in one share, and a share has a bounded number of such values, so no state grows
+    with the batch. Equal rows are counted before the shuffle, so a dominant value arrives as one row.
     """
-    share = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
-    distinct = count_by_key(rows, rows.columns, "_copies").withColumn("_share", share)
-
-    def run(group: Iterator[Row]) -> Iterable[tuple]:
-        state = function.start()
-        for row in group:
-            state = function.step(state, row, row["_copies"])
-        return function.finish(state)
-
-    return _map_groups(distinct, [*batch_keys, "_share"], [], StructType.fromDDL(function.schema), run).drop("_share")
+    fields = StructType.fromDDL(function.schema)
+
+    def run_shares(task_rows: Iterator[Row]) -> Iterator[tuple]:
+        for key, batch in groupby(task_rows, lambda row: _values(row, batch_keys)):
+            values = enumerate(groupby(batch, lambda row: _values(row, spread_by)))
+            for _, share in groupby(values, lambda numbered: numbered[0] // _VALUES_PER_SHARE):
+                state = function.start()
+                for row in chain.from_iterable(same_value for _, (_, same_value) in share):
+                    state = function.step(state, row, row["_copies"])
+                yield *key, *function.finish(state)
+
+    def merge_shares(shares: Iterator[Row]) -> list[tuple]:
+        return [reduce(function.merge, (_values(share, fields.names) for share in shares))]
+
+    together = [*batch_keys, *spread_by]
+    distinct = count_by_key(rows, rows.columns, "_copies").repartition(*together).sortWithinPartitions(*together)
+    shares = _map_tasks(distinct, run_shares, _keys_and(rows, batch_keys, fields))
+    return _map_groups(shares, batch_keys, [], fields, merge_shares)
 
 
 def _values(row: Row, names: Sequence[str]) -> tuple:

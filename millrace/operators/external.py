@@ -1,30 +1,37 @@
 """Splitting texts with a caller's script, in any language that the executors can run."""
 
-import os
 import subprocess
 import sys
+import uuid
 from collections.abc import Sequence
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import FileSystem
+from millrace.scratch import scratch_folder
 
-def split_with_script(rows: DataFrame, text: str, script: str, interpreter: Sequence[str] | None = None) -> DataFrame:
+
+def split_with_script(
+    rows: DataFrame, text: str, script: str, interpreter: Sequence[str] | None = None, timeout: float = 600
+) -> DataFrame:
     """Replace the column ``text`` by one row per ``word`` that ``script`` makes of it; null texts give none.
 
     The script reads lines like ``{"text": "a b"}`` and answers each with one line like ``["a", "b"]``, all in UTF-8.
-    It is shipped to the executors and run there, once per Arrow batch, by ``interpreter`` (such as ``["ruby"]``; by
-    default their Python). If it exits with an error, skips a line or answers with anything else, the job fails.
+    It is shipped to the executors as it is now and run there, once per Arrow batch, by ``interpreter`` (such as
+    ``["ruby"]``; by default their Python). If it exits with an error, takes over ``timeout`` seconds for a batch, skips
+    a line or answers with anything else, the job fails.
     """
-    rows.sparkSession.sparkContext.addFile(script)
-    name = os.path.basename(script)
+    name = _ship(rows.sparkSession, script)
 
     def run(requests: pa.Array) -> pa.Array:
         command = [*(interpreter or [sys.executable]), SparkFiles.get(name)]
         lines = b"".join(line + b"\n" for line in requests.to_pylist())
-        finished = subprocess.run(command, input=lines, capture_output=True, check=False)
+        finished = subprocess.run(command, input=lines, capture_output=True, check=False, timeout=timeout)
         if finished.returncode:
             raise RuntimeError(f"{name} exited with {finished.returncode}: {finished.stderr.decode(errors='replace')}")
         answers = finished.stdout.splitlines()
@@ -36,3 +43,14 @@ def split_with_script(rows: DataFrame, text: str, script: str, interpreter: Sequ
     parsed = F.from_json(answer, "array<string>", {"mode": "FAILFAST"})
     words = F.coalesce(parsed, F.raise_error(f"{name} must answer with JSON arrays"))
     return rows.dropna(subset=text).select(*rows.drop(text).columns, F.explode(words).alias("word"))
+
+
+def _ship(spark: SparkSession, script: str) -> str:
+    """Send a copy to the executors and return its name, which is new: they keep the first file of each name."""
+    source = script if urlparse(script).scheme else f"file:{Path(script).resolve()}"
+    name = f"{uuid.uuid4().hex}-{Path(script).name}"
+    copy = f"{scratch_folder(spark, 'script')}/{name}"
+    files = FileSystem(spark, copy)
+    files.create_text(copy, FileSystem(spark, source).read_text(source))
+    spark.sparkContext.addFile(files.uri(copy))
+    return name

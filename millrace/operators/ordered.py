@@ -43,13 +43,21 @@ def balanced_blocks(rows: DataFrame, *order: Column | str, only_hot: Sequence[st
     values = [(F.col(value) if isinstance(value, str) else value).cast("bigint") for value in order]
     key_hash = F.xxhash64(*only_hot) if only_hot else F.lit(0)
     n_cuts = min(_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
-    picked = rows.select(key_hash, *values).sample(n_cuts / max(rows.count(), n_cuts), seed=0).collect()
+    picked = _pick_rows(rows, [key_hash, *values], n_cuts)
     if not only_hot:
         return _cuts_reached(values, [row[1:] for row in picked])
     hot = {key for key, n in Counter(row[0] for row in picked).items() if n >= _BLOCKS_PER_TASK // 2}
     return F.when(key_hash.isin(hot), _cuts_reached(values, [row[1:] for row in picked if row[0] in hot]))
 
 
+def _pick_rows(rows: DataFrame, numbers: Sequence[Column], n: int) -> list[tuple[int, ...]]:
+    """Return the ``numbers`` of at most ``n`` random rows, in one pass: each row enters one of ``n`` lotteries."""
+    lottery, lot = F.floor(F.rand(1) * n).alias("lottery"), F.rand(1 << 32).alias("lot")
+    lots = rows.select(lottery, lot, *(number.alias(f"number_{i}") for i, number in enumerate(numbers)))
+    winners = (F.min_by(name, "lot") for name in lots.columns[2:])
+    return [row[1:] for row in lots.groupBy("lottery").agg(*winners).collect()]
+
+
 def _cuts_reached(values: Sequence[Column], cuts: Sequence[tuple[int, ...]]) -> Column:
     """Count, by binary search, the ``cuts`` that are at most ``values``."""
     cuts = sorted(set(cuts))

@@ -13,12 +13,17 @@ from millrace.functions.sketches import DEFAULT_PRECISION, distinct_sketch
 from millrace.functions.times import floor_div
 from millrace.operators.counts import add_up, count_by_key
 from millrace.operators.joins import lookup, with_keys
+from millrace.operators.ranking import top_n
 from millrace.scratch import materialize
 from millrace.session import shuffle_partitions
 
 _FOLLOWERS_PER_SHARD = 1_024
 _MAX_SHARDS = 4_096
 
+# A key's peers are at most so many of its next largest posters, each with more than so many followers.
+_MAX_PEERS = 16
+_PEER_FOLLOWERS = 1_024
+
 
 def follower_edges(lists: DataFrame) -> DataFrame:
     """Flatten the lists into one ``(account, follower)`` row per list element."""
@@ -56,7 +61,8 @@ def audience_paths(posts: DataFrame, lists: DataFrame, keys: Sequence[str]) -> D
 
 def exact_reach(posts: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return per key ``n_posters``, its exact ``reach``, and ``exposures``, which counts overlaps again."""
-    posters, edges = _posters_and_edges(posts, lists, keys, step=F.lit(0))
+    edges = _edges_of(posts, lists)
+    posters = _sized_posters(posts, edges, keys, step=F.lit(0))
     own = posters.select(
         *keys, F.col("poster").isNotNull().cast("int").alias("n_posters"), F.col("n_followers").alias("exposures")
     )
@@ -66,9 +72,12 @@ def exact_reach(posts: DataFrame, lists: DataFrame, keys: Sequence[str]) -> Data
     return totals.fillna(0, measures).select(*keys, *measures)
 
 
-def reach_growth(posts: DataFrame, lists: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
-    """Return ``newly_reached`` and the ``reach`` so far at each value of the integer ``step`` that a key has."""
-    posters, edges = _posters_and_edges(posts, lists, keys, F.col(step))
+def reach_growth(posts: DataFrame, edges: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+    """Return ``newly_reached`` and the ``reach`` so far at each value of the integer ``step`` that a key has.
+
+    ``edges`` are stored ``sharded_edges``, which many calls can share.
+    """
+    posters = _sized_posters(posts, edges, keys, F.col(step))
     all_steps = posts.select(*keys, F.col(step).alias("_step"), F.lit(0).alias("gain"))
     gains = add_up(_gains(posters, edges, keys).unionByName(all_steps), [*keys, "_step"])
     # However often a link is posted, it has only one row per step by now.
@@ -81,22 +90,20 @@ def approx_reach(
 ) -> DataFrame:
     """Estimate each key's reach by merging one small summary per poster, however many followers that stands for.
 
-    Reach lies between the largest audience of a key's posters and the sum of them all. Where these differ by less
-    than a summary's own error, as for most links of a famous account, their middle will do and no summary is copied.
+    Keys with the same posters, such as the many links of one famous account, share one merge. A set of posters is
+    told by 128 bits of hash.
     """
     edges = follower_edges(lists).dropna().withColumnRenamed("account", "poster")
-    audiences = edges.groupBy("poster").agg(distinct_sketch("follower", precision).alias("sketch"))
-    audiences = materialize(audiences.withColumn("size", F.hll_sketch_estimate("sketch")), "audiences")
-    posters = lookup(posts.select(*keys, "poster").distinct(), audiences.drop("sketch"), ["poster"])
-    posters = materialize(posters, "sized-posters")
+    sketch = distinct_sketch("follower", precision).alias("sketch")
+    audiences = materialize(edges.groupBy("poster").agg(sketch), "audiences")
+    posters = materialize(posts.select(*keys, "poster").distinct(), "posters")
+    set_hash = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "poster")).alias(half) for half in ("high", "low")))
+    sets = materialize(posters.groupBy(*keys).agg(set_hash.alias("_set")), "poster-sets")
 
-    low, high = F.col("low"), F.col("high")
-    bounds = posters.fillna(0, "size").groupBy(*keys).agg(F.max("size").alias("low"), F.sum("size").alias("high"))
-    nearly_agree = high - low <= low / 2 ** (precision / 2)
-    from_bounds = bounds.where(nearly_agree).select(*keys, floor_div(low + high, 2).alias("approx_reach"))
-    to_merge = with_keys(posters, bounds.where(~nearly_agree), keys).join(audiences, "poster")
-    merged = to_merge.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_reach"))
-    return from_bounds.unionByName(merged)
+    examples = sets.groupBy("_set").agg(F.min(F.struct(*keys)).alias("key")).select("_set", "key.*")
+    members = lookup(posters, examples, keys).where(F.col("_set").isNotNull()).join(audiences, "poster")
+    merged = members.groupBy("_set").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_reach"))
+    return lookup(sets, merged, ["_set"]).select(*keys, "approx_reach").fillna(0, "approx_reach")
 
 
 def _edges_of(posters: DataFrame, lists: DataFrame) -> DataFrame:
@@ -105,14 +112,10 @@ def _edges_of(posters: DataFrame, lists: DataFrame) -> DataFrame:
     return materialize(sharded_edges(theirs), "follower-edges")
 
 
-def _posters_and_edges(
-    posts: DataFrame, lists: DataFrame, keys: Sequence[str], step: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Return each key's distinct posters, with their first ``_step`` and ``n_followers``, and these posters' edges."""
-    posters = materialize(posts.groupBy(*keys, "poster").agg(F.min(step).alias("_step")), "posters")
-    edges = _edges_of(posters, lists)
-    sized = lookup(posters, count_by_key(edges, ["poster"], "n_followers"), ["poster"])
-    return materialize(sized, "sized-posters"), edges
+def _sized_posters(posts: DataFrame, edges: DataFrame, keys: Sequence[str], step: Column) -> DataFrame:
+    """Store each key's distinct posters, with their first ``_step`` and ``n_followers``."""
+    posters = posts.groupBy(*keys, "poster").agg(F.min(step).alias("_step"))
+    return materialize(lookup(posters, count_by_key(edges, ["poster"], "n_followers"), ["poster"]), "sized-posters")
 
 
 def _with_followers(posters: DataFrame, edges: DataFrame) -> DataFrame:
@@ -125,24 +128,51 @@ def _with_followers(posters: DataFrame, edges: DataFrame) -> DataFrame:
 def _gains(posters: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return rows ``keys, _step, gain`` that add up to the number of people first reached at each step.
 
-    Listing the followers of a famous account for each of its links would dwarf everything else. So each key's most
-    followed poster, its lead, is never listed: it brings its known number of followers. Only the other posters'
-    followers are listed, and those who follow the lead too are taken off again, at the later of their two steps.
+    Listing the followers of famous accounts for each of their links would dwarf everything else. So a key's most
+    followed poster, its lead, is never listed: it brings its known number of followers. Its peers, the other famous
+    posters, are listed once for all keys with the same lead and peers, which form a club. Only the remaining posters
+    are listed for each key. Whoever is counted twice in this way is taken off again, at the later of the two steps.
     """
     followed = posters.dropna(subset="n_followers")
-    leads = followed.groupBy(*keys).agg(F.max(F.struct("n_followers", "poster", "_step")).alias("lead"))
-    of_leads = leads.select(*keys, "lead._step", F.col("lead.n_followers").alias("gain"))
-
-    others = lookup(followed, leads, keys).where(F.col("poster") != F.col("lead.poster"))
-    listed = (
-        _with_followers(others, edges)
-        .groupBy(*keys, F.col("lead.poster").alias("poster"), F.col("lead._step").alias("lead_step"), "follower")
-        .agg(F.min("_step").alias("_step"))
+    clubs = materialize(_clubs(followed, keys), "clubs")
+    of_leads = clubs.select(*keys, "lead._step", F.col("lead.n_followers").alias("gain"))
+    lead_edges = edges.select(F.col("poster").alias("leader"), "follower", F.lit(True).alias("follows_lead"))
+
+    leader = F.col("lead.poster").alias("leader")
+    seats = clubs.select("club", leader, F.posexplode("peers.poster").alias("seat", "poster"))
+    by_peers = _with_followers(seats.distinct(), edges).groupBy("club", "leader", "follower")
+    by_peers = by_peers.agg(F.min("seat").alias("seat"))
+    per_seat = by_peers.join(lead_edges, ["leader", "follower"], "left").groupBy("club", "seat")
+    per_seat = per_seat.agg(F.count("*").alias("n"), F.count("follows_lead").alias("n_twice"))
+    entries = _entries(F.get("peers._step", F.col("seat")), F.col("n"), F.col("lead._step"), F.col("n_twice"))
+    of_peers = clubs.join(per_seat, "club").select(*keys, entries)
+
+    is_famous = (F.col("poster") == F.col("lead.poster")) | F.array_contains("peers.poster", F.col("poster"))
+    steps = F.struct(F.col("lead._step").alias("lead"), F.col("peers._step").alias("peers")).alias("steps")
+    others = lookup(followed, clubs, keys).where(~is_famous)
+    others = others.select(*keys, "poster", "_step", "club", leader, steps)
+    listed = _with_followers(others, edges).groupBy(*keys, "club", "leader", "steps", "follower")
+    probed = listed.agg(F.min("_step").alias("_step")).join(lead_edges, ["leader", "follower"], "left")
+    probed = probed.join(by_peers.drop("leader"), ["club", "follower"], "left")
+    famous_step = F.least(F.when(F.col("follows_lead"), F.col("steps.lead")), F.get("steps.peers", F.col("seat")))
+    entries = _entries(F.col("_step"), F.lit(1), famous_step, famous_step.isNotNull().cast("int"))
+    return probed.select(*keys, entries).unionByName(of_peers).unionByName(of_leads)
+
+
+def _clubs(followed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return each key's ``lead``, its ``peers`` in order of their steps and, if it has any, a name for the ``club``."""
+    is_lead = F.col("place") == 1
+    is_peer = ~is_lead & (F.col("n_followers") > _PEER_FOLLOWERS)
+    largest = top_n(followed, 1 + _MAX_PEERS, "n_followers", "poster", per=keys)
+    famous = largest.groupBy(*keys).agg(
+        F.max(F.when(is_lead, F.struct("poster", "_step", "n_followers"))).alias("lead"),
+        F.sort_array(F.collect_list(F.when(is_peer, F.struct("_step", "poster")))).alias("peers"),
     )
-    follows_lead = F.col("listings").isNotNull()
-    entries = F.array(
-        F.struct("_step", F.lit(1).alias("gain")),
-        F.struct(F.greatest("_step", "lead_step").alias("_step"), (-follows_lead.cast("int")).alias("gain")),
-    )
-    of_others = listed.join(edges, ["poster", "follower"], "left").select(*keys, F.inline(entries))
-    return of_others.unionByName(of_leads)
+    name = F.sha2(F.to_json(F.concat(F.array("lead.poster"), "peers.poster")), 256)
+    return famous.withColumn("club", F.when(F.size("peers") > 0, F.unhex(name)))
+
+
+def _entries(step: Column, n: Column, other_step: Column, n_twice: Column) -> Column:
+    """Count ``n`` people at ``step``, and take off those that ``other_step`` counts too at the later of the two."""
+    taken_off = F.struct(F.greatest(step, other_step).alias("_step"), (-n_twice).alias("gain"))
+    return F.inline(F.array(F.struct(step.alias("_step"), n.alias("gain")), taken_off))

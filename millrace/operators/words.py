@@ -7,6 +7,7 @@ from millrace.functions.text import DIALECTS, words
 from millrace.operators.counts import count_by_key
 from millrace.operators.joins import lookup
 from millrace.operators.ordered import as_of
+from millrace.scratch import materialize
 
 
 def tokenize(rows: DataFrame, text: str, dialect: str = "drop_trailing") -> DataFrame:
@@ -46,6 +47,7 @@ def phrase_totals_at_request_time(requests: DataFrame, texts: DataFrame, text: s
 def _counted_then(requests: DataFrame, asked_words: Column, texts: DataFrame, text: str, time: str) -> DataFrame:
     asked = requests.select("request_id", asked_words.alias("word"), F.unix_micros("requested_at").alias("at"))
     said = texts.select(F.explode(words(text)).alias("word"), F.unix_micros(time).alias("at"))
+    said = said.join(materialize(asked.select("word").distinct(), "asked-words"), "word", "left_semi")
     return as_of(asked, said, ["word"], "at", n=(F.sum, F.lit(1))).drop("at")
 
 

@@ -95,16 +95,11 @@ WHERE follower IS NOT NULL AND url IN (SELECT args FROM rpc_requests WHERE servi
 def url_reach_requests(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Answer each streamed link request with the number of distinct people who follow anyone who posted the link.
 
-    Each batch works out a link once, however often it is asked for. An unknown link reaches 0.
+    All links are worked out when the service starts, and a batch only looks them up. An unknown link reaches 0.
     """
-
-    def answer(requests: DataFrame) -> DataFrame:
-        posts = with_keys(_linked_posts(spark, data_dir), requests, ["url"])
-        reaches = reach.exact_reach(posts, _lists(spark, data_dir), ["url"]).select("url", "reach")
-        return lookup(requests, reaches, ["url"]).fillna(0, "reach")
-
+    reaches = reach_all_urls(spark, data_dir).select("url", "reach")
     requests = of_service(read_stream(spark, data_dir, "rpc_requests"), "reach")
-    service = Appends(spark, folder, answer)
+    service = Appends(spark, folder, lambda asked: lookup(asked, reaches, ["url"]).fillna(0, "reach"))
     return service.run(requests.select("request_id", F.col("args").alias("url"))).table.read()
 
 

@@ -10,7 +10,7 @@ from millrace.operators.ranking import top_n
 from millrace.plans.inputs import API_TOPIC, PAGE_TOPIC, topic_messages
 from millrace.plans.sql import API_EVENTS_SQL, MESSAGES_SQL, PAGE_VIEWS_SQL, slot_sql, text_sql
 from millrace.sources.datasets import read_stream, read_table
-from millrace.streaming.job import Upserts
+from millrace.streaming.resends import ResendCounts
 
 
 def _api_events(spark: SparkSession, data_dir: str, time_unit: str = "seconds") -> DataFrame:
@@ -165,11 +165,7 @@ def resent_payload_counts(spark: SparkSession, data_dir: str, *, folder: str | N
     Payloads compare as text within a topic, however far apart they come. Each has its first and last arrival.
     """
     texts = messages.decode_messages(read_stream(spark, data_dir, "message_log").dropna(subset="payload"))
-    deliveries = texts.groupBy("topic", "message").agg(
-        F.count("*").alias("n_deliveries"), F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
-    )
-    job = Upserts(spark, folder, ["topic", "message"])
-    return job.run(deliveries.where(F.col("n_deliveries") > 1)).table.read()
+    return ResendCounts(spark, folder).run(texts).resent.read()
 
 
 RESENT_PAYLOAD_COUNTS_SQL = f"""WITH {MESSAGES_SQL}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.counters import DELIVERY
-from millrace.operators.counts import add_up, count_by_key
+from millrace.operators.counts import count_by_key
 from millrace.operators.custom import (
     BatchFunction,
     Combiner,
@@ -180,7 +180,8 @@ _DISTINCT_WORDS = BatchFunction(
     schema="n_rows BIGINT, n_words BIGINT",
     start=lambda: (0, set()),
     step=_note_word,
-    finish=lambda state: [(state[0], len(state[1]))],
+    finish=lambda state: (state[0], len(state[1])),
+    merge=lambda one, other: (one[0] + other[0], one[1] + other[1]),
 )
 
 
@@ -190,7 +191,7 @@ def custom_batch_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame
     Repeated rows and null words count as rows. Nothing carries over between batches.
     """
     words = read_table(spark, data_dir, "word_stream").select("txid", "word")
-    return add_up(run_per_batch(words, ["txid"], ["word"], _DISTINCT_WORDS), ["txid"])
+    return run_per_batch(words, ["txid"], ["word"], _DISTINCT_WORDS)
 
 
 CUSTOM_BATCH_DISTINCT_WORDS_SQL = """

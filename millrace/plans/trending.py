@@ -118,7 +118,8 @@ def closed_window_top_words(
     """Publish each window's five most frequent words once and for good, when stragglers have had 15 minutes to come.
 
     This is ``rolling_top_words`` for readers that cannot take corrections. The windows of the stream's last ``wait``
-    seconds are still open; a later run on ``folder`` publishes them.
+    seconds are still open; a later run on ``folder`` publishes them. Words that come after all their windows have
+    closed are in the job's table ``late``.
     """
     job = ClosedWindowTop(spark, folder, "word", "emitted_at", SlidingWindow(length, slide), n=top, wait=wait)
     return job.run(_timed_words(spark, data_dir)).rankings.read()
@@ -126,7 +127,12 @@ def closed_window_top_words(
 
 CLOSED_WINDOW_TOP_WORDS_SQL = f"""
 SELECT * FROM ({ROLLING_TOP_WORDS_SQL})
-WHERE epoch_us(window_end) <= (SELECT max(epoch_us(emitted_at)) - 900000000 FROM word_stream WHERE word IS NOT NULL)
+WHERE epoch_us(window_end) <= (
+    SELECT max(micros) - 900000000 FROM (
+        SELECT epoch_us(emitted_at) AS micros, floor(micros / 86400e6) AS day FROM word_stream WHERE word IS NOT NULL
+        QUALIFY day <= floor(median(day) OVER ()) + 1
+    )
+)
 """
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import HOUR, slot_number, slot_time
 from millrace.operators.joins import with_keys
-from millrace.operators.reach import reach_growth
+from millrace.operators.reach import reach_growth, sharded_edges
+from millrace.scratch import materialize
 from millrace.sinks.table import Batch
 from millrace.streaming.job import StreamJob, append_unseen
 
@@ -14,12 +15,13 @@ class ReachGrowth(StreamJob):
     """Keeps ``reach``: each link's exact reach, and its gain, in every hour in which it was posted.
 
     Only who posted what in which hour is stored, never the audiences. A batch works out again the links for which it
-    brings something new, so a late post corrects its own hour and all later ones.
+    brings something new, so a late post corrects its own hour and all later ones. The follower lists are flattened
+    once, when the job is made.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, follower_lists: DataFrame):
         super().__init__(spark, folder)
-        self.follower_lists = follower_lists
+        self.edges = materialize(sharded_edges(follower_lists), "follower-edges")
         self.posters = self._table("posters")
         self.reach = self._keyed_table("reach", ["url", "hour_start"])
 
@@ -30,6 +32,6 @@ class ReachGrowth(StreamJob):
         posts = append_unseen(self.posters, rows, batch, along="hour")
         if (earlier := self.posters.before(batch)) is not None:
             posts = posts.unionByName(with_keys(earlier, posts, ["url"]))
-        growth = reach_growth(posts, self.follower_lists, ["url"], "hour")
+        growth = reach_growth(posts, self.edges, ["url"], "hour")
         hour_start = slot_time(F.col("hour"), HOUR).alias("hour_start")
         self.reach.upsert(growth.select("url", hour_start, "newly_reached", "reach"), batch)

@@ -5,6 +5,9 @@ before are replays and change nothing. New rows of a batch that is already store
 it: what was stored for those is worked out again. In a stream that comes in order, nothing is ever reopened.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +16,57 @@ from millrace.operators.counts import add_up, count_by_key, count_changes, subtr
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.histograms import bucket_deltas, histogram_history
 from millrace.operators.joins import with_keys
+from millrace.scratch import materialize
 from millrace.sinks.table import Batch
-from millrace.streaming.job import StreamJob, append_unseen, span_of
+from millrace.streaming.job import StreamJob, span_of
+
+# A row of the table of seen messages stands for 64 offsets in a row.
+_OFFSET_BLOCK = ["txid", "partition_id", "block"]
+
+
+class _Arrivals(NamedTuple):
+    """The ``unseen`` messages of a micro-batch, their ``first`` txid, and whether stored batches reach that far."""
+
+    unseen: DataFrame
+    first: Column
+    reopens: bool
+    has_one_txid: bool
+
+
+class _ReplaySafeJob(StreamJob):
+    """Tells new messages from replays by their ``partition_id`` and ``log_offset``, keeping one bit for each."""
+
+    def __init__(self, spark: SparkSession, folder: str | None, **definition: object):
+        super().__init__(spark, folder, **definition)
+        self.seen = self._keyed_table("seen", _OFFSET_BLOCK, merge=_join_bits)
 
+    def _take_in(self, rows: DataFrame, batch: Batch, *columns: str) -> _Arrivals:
+        bit = F.expr("shiftleft(1L, int(log_offset & 63))").alias("bits")
+        marks = rows.select("txid", "partition_id", F.shiftright("log_offset", 6).alias("block"), bit, *columns)
+        unseen = materialize(marks.distinct(), "messages")
+        first, last = unseen.agg(F.min("txid"), F.max("txid")).first()
+        seen, last_stored = self.seen.before(batch), None
+        if seen is not None and first is not None:
+            seen = seen.where(F.col("txid") >= first).withColumnRenamed("bits", "known")
+            last_stored = seen.agg(F.max("txid")).first()[0]
+        if last_stored is not None:
+            is_new = F.coalesce("known", F.lit(0)).bitwiseAND(F.col("bits")) == 0
+            unseen = materialize(unseen.join(seen, _OFFSET_BLOCK, "left").where(is_new).drop("known"), "unseen")
+            first, last = unseen.agg(F.min("txid"), F.max("txid")).first()
+        reopens = None not in (first, last_stored) and first <= last_stored
+        self.seen.upsert(_join_bits(unseen, _OFFSET_BLOCK), batch)
+        return _Arrivals(unseen, F.lit(first).cast("bigint"), reopens, has_one_txid=first is not None and first == last)
 
-class GlobalCount(StreamJob):
+
+def _join_bits(marks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return marks.groupBy(*keys).agg(F.bit_or("bits").alias("bits"))
+
+
+class GlobalCount(_ReplaySafeJob):
     """Keeps the number of distinct messages: ``total`` with the ``txid`` that last changed it, and its ``history``."""
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self.messages = self._table("messages")
         self.history = self._keyed_table("history", ["txid"])
 
     def total(self) -> DataFrame:
@@ -30,47 +74,50 @@ class GlobalCount(StreamJob):
         return self.history.read().orderBy(F.desc("txid")).limit(1).select("txid", "total")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        unseen = append_unseen(self.messages, rows, batch, along="txid")
-        counts = count_by_key(unseen, ["txid"], "batch_messages")
+        arrivals = self._take_in(rows, batch)
+        counts = count_by_key(arrivals.unseen, ["txid"], "batch_messages")
         settled_total = 0
         if (history := self.history.before(batch)) is not None:
-            is_reopened = F.col("txid") >= span_of(unseen, "txid").low
+            is_reopened = F.col("txid") >= arrivals.first
             counts = add_up(counts.unionByName(history.where(is_reopened).drop("total")), ["txid"])
             settled_total = history.where(~is_reopened).agg(F.max("total")).first()[0] or 0
         totals = total_by_batch(counts, F.col("batch_messages"), "total")
         self.history.upsert(totals.withColumn("total", F.col("total") + settled_total), batch)
 
 
-class CountChanges(StreamJob):
+class CountChanges(_ReplaySafeJob):
     """Keeps ``counts``, each non-null key's ``n, prev_n, txid``, and ``changes``, the same after every batch."""
 
     def __init__(self, spark: SparkSession, folder: str | None, key: str, **definition: object):
         super().__init__(spark, folder, key=key, **definition)
         self.key = key
-        self.messages = self._table("messages")
         self.changes = self._keyed_table("changes", ["txid", key])
         self.counts = self._keyed_table("counts", [key])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        unseen = append_unseen(self.messages, rows, batch, along="txid")
-        changed = self.changes.upsert(self._changes_by(unseen, batch), batch)
-        self.counts.upsert(latest_per_key(changed, [self.key], ["txid"]), batch)
-        self._pass_on(unseen, changed, batch)
+        arrivals = self._take_in(rows, batch, self.key)
+        changed = self.changes.upsert(self._changes_by(arrivals, batch), batch)
+        self.counts.upsert(changed if arrivals.has_one_txid else latest_per_key(changed, [self.key], ["txid"]), batch)
+        self._pass_on(arrivals, changed, batch)
 
-    def _changes_by(self, unseen: DataFrame, batch: Batch) -> DataFrame:
-        """Return the changes of the keys in ``unseen``, from its first ``txid`` on."""
+    def _changes_by(self, arrivals: _Arrivals, batch: Batch) -> DataFrame:
+        """Return the changes of the keys that have new messages, from the first ``txid`` of those on."""
         key = self.key
-        added = count_by_key(unseen.dropna(subset=key), ["txid", key])
-        stored = self.changes.before(batch)
-        if stored is None:
+        added = count_by_key(arrivals.unseen.dropna(subset=key), ["txid", key])
+        if (start := self.counts.before(batch)) is None:
             return count_changes(added, key)
-        reopened = with_keys(stored.where(F.col("txid") >= span_of(unseen, "txid").low), added, [key])
-        added_then = reopened.select("txid", key, (F.col("n") - F.coalesce("prev_n", F.lit(0))).alias("n"))
-        start = subtract_counts(with_keys(self.counts.before(batch), added, [key]), added_then, key)
-        return count_changes(add_up(added.unionByName(added_then), ["txid", key]), key, start)
+        if arrivals.reopens:
+            reopened = with_keys(self.changes.before(batch).where(F.col("txid") >= arrivals.first), added, [key])
+            added_then = reopened.select("txid", key, (F.col("n") - F.coalesce("prev_n", F.lit(0))).alias("n"))
+            start = subtract_counts(with_keys(start, added, [key]), added_then, key)
+            added = add_up(added.unionByName(added_then), ["txid", key])
+        elif arrivals.has_one_txid:
+            paired = added.join(start.select(key, F.col("n").alias("prev_n")), key, "left")
+            return paired.withColumn("n", F.col("n") + F.coalesce("prev_n", F.lit(0)))
+        return count_changes(added, key, start)
 
-    def _pass_on(self, unseen: DataFrame, changed: DataFrame, batch: Batch) -> None:
-        """Let a subclass carry the batch's new messages and changed counts into further tables."""
+    def _pass_on(self, arrivals: _Arrivals, changed: DataFrame, batch: Batch) -> None:
+        """Let a subclass carry the batch's changed counts into further tables."""
 
 
 class BucketDeltas(CountChanges):
@@ -82,39 +129,42 @@ class BucketDeltas(CountChanges):
         self.width = width
         self.deltas = self._keyed_table("deltas", ["txid", key, "bucket"])
 
-    def _pass_on(self, unseen: DataFrame, changed: DataFrame, batch: Batch) -> None:
+    def _pass_on(self, arrivals: _Arrivals, changed: DataFrame, batch: Batch) -> None:
         outdated = None
-        if (stored := self.deltas.before(batch)) is not None:
-            reopened = stored.where(F.col("txid") >= span_of(unseen, "txid").low)
+        if arrivals.reopens:
+            reopened = self.deltas.before(batch).where(F.col("txid") >= arrivals.first)
             outdated = with_keys(reopened, changed, ["txid", self.key])
         self.deltas.upsert(bucket_deltas(changed, self.key, self.width), batch, remove=outdated)
 
 
-class LiveHistogram(BucketDeltas):
+class LiveHistogram(CountChanges):
     """Also keeps ``buckets``, each bucket's ``n_keys, txid``, and ``history``, the histogram after every batch."""
 
     def __init__(self, spark: SparkSession, folder: str | None, key: str, width: int = 10):
-        super().__init__(spark, folder, key, width)
+        require_at_least(1, width=width)
+        super().__init__(spark, folder, key, width=width)
+        self.width = width
         self.history = self._keyed_table("history", ["txid", "bucket"])
         self.buckets = self._table("buckets")
 
-    def _pass_on(self, unseen: DataFrame, changed: DataFrame, batch: Batch) -> None:
-        super()._pass_on(unseen, changed, batch)
-        stored = self.history.before(batch)
-        if stored is None:
-            written = self.history.upsert(histogram_history(self.deltas.read(), unseen), batch)
-        elif unseen.isEmpty():
+    def _pass_on(self, arrivals: _Arrivals, changed: DataFrame, batch: Batch) -> None:
+        txid, first = F.col("txid"), arrivals.first
+        opening, batches, outdated = self.buckets.before(batch), arrivals.unseen, None
+        if arrivals.reopens:
+            stored = self.history.before(batch)
+            opening = stored.where(txid == span_of(stored.where(txid < first), "txid").high)
+            changed, batches = self.changes.read().where(txid >= first), self.seen.read().where(txid >= first)
+            outdated = stored.where(txid >= first)
+        elif opening is not None and not arrivals.has_one_txid and batches.isEmpty():
             return
+
+        # The histogram that stood before the first batch enters as more deltas of that batch.
+        deltas = bucket_deltas(changed, self.key, self.width).select("txid", "bucket", "delta")
+        if opening is not None:
+            deltas = deltas.union(opening.select(first, "bucket", "n_keys"))
+        if arrivals.has_one_txid and not arrivals.reopens:
+            latest = self.history.upsert(add_up(deltas, ["txid", "bucket"]).withColumnRenamed("delta", "n_keys"), batch)
         else:
-            first = span_of(unseen, "txid").low
-            outdated = stored.where(F.col("txid") >= first)
-            written = self.history.upsert(self._history_from(first, stored), batch, remove=outdated)
-        self.buckets.replace(latest_per_key(written, ["bucket"], ["txid"]), batch)
-
-    def _history_from(self, first: Column, stored: DataFrame) -> DataFrame:
-        """Return the histograms from the batch ``first`` on. The one before it enters as that batch's deltas."""
-        txid = F.col("txid")
-        last_settled = span_of(stored.where(txid < first), "txid").high
-        opening = stored.where(txid == last_settled).withColumn("txid", first).withColumnRenamed("n_keys", "delta")
-        deltas = self.deltas.read().where(txid >= first).drop(self.key)
-        return histogram_history(deltas.unionByName(opening), self.messages.read().where(txid >= first))
+            written = self.history.upsert(histogram_history(deltas, batches), batch, remove=outdated)
+            latest = latest_per_key(written, ["bucket"], ["txid"])
+        self.buckets.replace(latest, batch)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
+from millrace.functions.text import fingerprint
 from millrace.functions.times import plus_seconds
+from millrace.operators.dedup import first_per_key
 from millrace.operators.horizon import mark_kept
 from millrace.operators.joins import with_keys
 from millrace.scratch import materialize
@@ -17,28 +19,35 @@ from millrace.streaming.job import StreamJob, span_of
 class HorizonDedup(StreamJob):
     """Keeps a row unless one with its ``keys`` was kept in the ``seconds`` before it; see ``mark_kept``.
 
-    The job has no state but its own verdicts, and a batch looks back only one horizon from its earliest row: whatever
-    is older is forgotten, so the work and memory of a batch do not grow with the stream's age. Spark's
-    ``dropDuplicatesWithinWatermark`` forgets only when a batch ends, which makes its result depend on the batches.
+    Only ``output`` holds the keys' values, and only of kept rows. The look-back table ``verdicts`` has a fingerprint
+    in their place, and a batch reads it only from one horizon before its earliest row: whatever is older is forgotten,
+    so the work and memory of a batch do not grow with the stream's age. Spark's ``dropDuplicatesWithinWatermark``
+    forgets only when a batch ends, which makes its result depend on the batches.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str | None, keys: Sequence[str], time: str, ties: Sequence[str], seconds: int
     ):
         require_at_least(0, seconds=seconds)
-        super().__init__(spark, folder, keys=keys, time=time, seconds=seconds)
+        super().__init__(spark, folder, keys=keys, time=time, ties=ties, seconds=seconds)
         self.keys, self.time, self.ties, self.seconds = keys, time, ties, seconds
         self.verdicts = self._keyed_table("verdicts", [time, *ties])
+        self.output = self._keyed_table("output", [time, *ties])
 
     def kept(self) -> DataFrame:
         """Return the rows that were not suppressed."""
-        return self.verdicts.read().where("kept").drop("kept")
+        return self.output.read()
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        marked = materialize(rows.withColumn("_key", fingerprint(rows, self.keys)), "fingerprinted")
+        to_judge, overruled = marked.drop(*self.keys), None
         if (verdicts := self.verdicts.before(batch)) is not None:
-            time, earliest = F.col(self.time), span_of(rows, self.time).low
+            time, earliest = F.col(self.time), span_of(marked, self.time).low
             remembered = verdicts.where(time >= plus_seconds(earliest, -self.seconds))
-            # Stored rows that come after a late one are judged again.
-            in_play = remembered.where(F.col("kept") | (time >= earliest)).drop("kept")
-            rows = rows.unionByName(materialize(with_keys(in_play, rows, self.keys), "remembered"))
-        self.verdicts.upsert(mark_kept(rows, self.keys, self.time, self.ties, self.seconds), batch)
+            # Stored rows that come after a late one are judged again. The late one has their keys' values.
+            in_play = with_keys(remembered.where(F.col("kept") | (time >= earliest)), marked, ["_key"])
+            in_play = materialize(in_play, "remembered")
+            to_judge, overruled = to_judge.unionByName(in_play.drop("kept")), in_play.where("kept")
+        judged = self.verdicts.upsert(mark_kept(to_judge, ["_key"], self.time, self.ties, self.seconds), batch)
+        values = first_per_key(marked, ["_key"], [self.time]).select("_key", *self.keys)
+        self.output.upsert(judged.where("kept").join(values, "_key").select(rows.columns), batch, remove=overruled)

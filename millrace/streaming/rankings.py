@@ -25,7 +25,7 @@ class LatestRanking(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None, n: int = 10, per: Sequence[str] = ()):
         require_at_least(1, n=n)
-        super().__init__(spark, folder, per=per)
+        super().__init__(spark, folder, n=n, per=per)
         self.n, self.per = n, per
         self.rejected = self._table("rejected")
         self.latest = self._keyed_table("latest", [*per, "item"], merge=_latest_update)
@@ -74,12 +74,17 @@ class RankingSnapshots(StreamJob):
     def _standing_before(self, first: Column, batch: Batch) -> DataFrame:
         """Return each item's last update before the tick ``first``.
 
-        ``baseline`` holds the same for a moment an hour earlier, so only the updates since then are read. It is made
-        again from all updates when one comes later than that.
+        ``baseline`` holds the same for a moment one to two hours earlier, so only the updates since then are read. It
+        is moved on about once an hour, and made again from all updates when one comes later than that.
         """
-        tick, updates = F.col("tick"), self.updates.read()
+        tick, updates, hour = F.col("tick"), self.updates.read(), HOUR // self.every
         baseline = self.baseline.before(batch)
-        if baseline is not None and not baseline.isEmpty() and baseline.where(tick >= first).isEmpty():
-            updates = baseline.unionByName(updates.where(tick > span_of(baseline, "tick").high))
-        self.baseline.replace(_latest_update(updates.where(tick < first - HOUR // self.every), ["item"]), batch)
+        is_spoilt, since = False, updates
+        if baseline is not None and not baseline.isEmpty():
+            is_spoilt = not baseline.where(tick >= first).isEmpty()
+            if not is_spoilt:
+                since = updates.where(tick > span_of(baseline, "tick").high)
+                updates = baseline.unionByName(since)
+        if is_spoilt or not since.where(tick < first - 2 * hour).isEmpty():
+            self.baseline.replace(_latest_update(updates.where(tick < first - hour), ["item"]), batch)
         return _latest_update(updates.where(tick < first), ["item"])

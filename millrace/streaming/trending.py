@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.arguments import require_at_least
 from millrace.functions.sketches import DEFAULT_PRECISION, distinct_sketch
-from millrace.functions.times import plus_seconds, slot_start
+from millrace.functions.times import HOUR, MICROS_PER_SECOND, plus_seconds, slot_number, slot_start
 from millrace.operators.counts import add_up
 from millrace.operators.joins import with_keys
 from millrace.operators.ranking import top_n
@@ -80,7 +80,7 @@ class RollingTop(StreamJob):
         late: Column | None = None,
     ):
         require_at_least(1, n=n)
-        super().__init__(spark, folder, key=key, time=time, window=window, n=n)
+        super().__init__(spark, folder, key=key, time=time, window=window, n=n, late=late)
         self.key, self.time, self.window, self.n, self.late = key, time, window, n, late
         self.late_rows = self._table("late")
         self.slots = self._keyed_table("slots", ["slot_start", key], merge=add_up)
@@ -113,9 +113,11 @@ class RollingTop(StreamJob):
 class ClosedWindowTop(StreamJob):
     """Appends to ``rankings`` the ``n`` most frequent keys of each sliding window, once the window has closed.
 
-    A window closes when the stream has shown a time ``wait`` seconds past its end. Until then its counts are in the
-    state store, which holds nothing else. Rows of a slot that has closed no longer count; the query's progress
-    reports them as dropped by the watermark. One time far in the future closes all windows, so filter such out.
+    A window closes when the stream has shown a time ``wait`` seconds past its end. A row counts in all of its windows
+    that are still open, and is appended to ``late_rows`` if none is.
+
+    A wrong clock must not close everything. So a time counts as shown only up to the end of the day after the median
+    day of its batch and of the batch before. A row beyond that just waits in its own windows.
     """
 
     def __init__(
@@ -123,19 +125,45 @@ class ClosedWindowTop(StreamJob):
     ):
         require_at_least(1, n=n)
         require_at_least(0, wait=wait)
-        super().__init__(spark, folder, key=key, time=time, window=window, n=n)
+        super().__init__(spark, folder, key=key, time=time, window=window, n=n, wait=wait)
         self.key, self.time, self.window, self.n, self.wait = key, time, window, n, wait
+        self.late_rows = self._table("late")
+        self.slots = self._keyed_table("slots", ["slot_start", key], merge=add_up)
+        self.clock = self._table("clock")
         self.rankings = self._table("rankings")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slide, length = f"{self.window.slide} seconds", f"{self.window.slots * self.window.slide} seconds"
-        timed = stream.dropna(subset=[self.key, self.time]).withWatermark(self.time, f"{self.wait} seconds")
-        slots = timed.groupBy(F.window(self.time, slide).alias("slot"), self.key).count()
-        counts = slots.groupBy(F.window("slot", length, slide), self.key).agg(F.sum("count").alias("n"))
-        return counts.select(F.col("window.end").alias("window_end"), self.key, "n")
+        return stream.dropna(subset=[self.key, self.time])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.rankings.append(top_n(rows, self.n, "n", self.key, per=["window_end"]), batch)
+        length = self.window.slots * self.window.slide
+        stored = self.clock.before(batch)
+        closed_before, day_before = (None, None) if stored is None else stored.first()
+
+        def is_closed(window_end: Column, watermark: int | None) -> Column:
+            return F.lit(False) if watermark is None else window_end <= F.timestamp_micros(F.lit(watermark))
+
+        with cached(rows):
+            is_late = is_closed(plus_seconds(slot_start(self.time, self.window.slide), length), closed_before)
+            self.late_rows.append(rows.where(is_late), batch)
+            self.slots.upsert(slot_counts(rows.where(~is_late), [self.key], self.time, self.window.slide), batch)
+            closed = self.clock.replace(self._clock_after(rows, closed_before, day_before), batch).first().watermark
+
+        first_open = None if closed_before is None else closed_before - length * MICROS_PER_SECOND
+        slot, end = F.col("slot_start"), F.col("window_end")
+        slots = self.slots.read().where(is_closed(slot, closed) & ~is_closed(slot, first_open))
+        closing = self.window.counts(slots, [self.key]).where(is_closed(end, closed) & ~is_closed(end, closed_before))
+        self.rankings.append(top_n(closing, self.n, "n", self.key, per=["window_end"]), batch)
+
+    def _clock_after(self, rows: DataFrame, watermark: int | None, day_before: int | None) -> DataFrame:
+        """Return one row: the ``watermark`` in microseconds, and the median ``day`` of the last batch with rows."""
+        day = slot_number(self.time, 24 * HOUR)
+        median = F.lit(rows.agg(F.floor(F.median(day))).first()[0]).cast("bigint")
+        shown = F.max(F.when(day <= F.least(median, F.lit(day_before)) + 1, F.unix_micros(self.time)))
+        return rows.agg(
+            F.greatest(shown - self.wait * MICROS_PER_SECOND, F.lit(watermark)).alias("watermark"),
+            F.coalesce(median, F.lit(day_before)).alias("day"),
+        )
 
 
 class RollingDistinct(StreamJob):

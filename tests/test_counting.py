@@ -11,7 +11,7 @@ from millrace.operators.counts import number_copies
 from millrace.operators.words import count_words, phrase_totals
 from millrace.sinks.database import DatabaseTable, session_database
 from millrace.sinks.table import KeyedTable
-from millrace.streaming.counting import GlobalCount, LiveHistogram
+from millrace.streaming.counting import BucketDeltas, GlobalCount, LiveHistogram
 from millrace.streaming.job import Appends, Upserts
 from millrace.streaming.totals import RetriedTotals, StoredCounters
 from tests.support import Inbox, bag, frame
@@ -21,15 +21,17 @@ UNITS = Counters(keys=["key"], summed=["units"])
 
 
 def test_a_replayed_batch_changes_neither_counts_nor_histogram(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path / "in", "txid BIGINT, log_offset BIGINT, word STRING")
+    inbox = Inbox(spark, tmp_path / "in", "txid BIGINT, partition_id BIGINT, log_offset BIGINT, word STRING")
     batches = {1: "ash ash ash ash elm elm fir", 2: "ash ash elm", 3: "elm elm elm oak"}
     for txid in (1, 2, 2, 3, 1):
-        inbox.deliver(*((txid, txid * 10 + n, word) for n, word in enumerate(batches[txid].split())))
+        inbox.deliver(*((txid, n % 2, txid * 31 + n // 2, word) for n, word in enumerate(batches[txid].split())))
     job = LiveHistogram(spark, str(tmp_path / "histogram"), "word", width=3).run(inbox.stream())
     counts = [(2, "ash", 6, 4), (3, "elm", 6, 3), (1, "fir", 1, None), (3, "oak", 1, None)]
     assert bag(job.counts.read()) == Counter(counts)
     assert sorted(job.buckets.read().collect()) == [(3, 0, 2), (3, 1, 0), (3, 2, 2)]
-    assert sorted(job.deltas.read().groupBy("bucket").sum("delta").collect()) == [(0, 2), (1, 0), (2, 2)]
+    assert job.seen.read().columns == ["txid", "partition_id", "block", "bits"] and job.seen.read().count() == 6
+    deltas = BucketDeltas(spark, str(tmp_path / "deltas"), "word", width=3).run(inbox.stream()).deltas.read()
+    assert sorted(deltas.groupBy("bucket").sum("delta").collect()) == [(0, 2), (1, 0), (2, 2)]
     assert GlobalCount(spark, str(tmp_path / "total")).run(inbox.stream()).total().collect() == [(3, 14)]
 
 

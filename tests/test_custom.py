@@ -54,17 +54,20 @@ def test_a_reducer_sees_rows_in_order_whenever_they_are_delivered(spark, tmp_pat
     assert bag(job.results()) == Counter([("k", "abcdefg"), (None, "abcd")])
 
 
-def test_a_batch_is_shared_among_instances_that_never_share_a_value(spark):
+@pytest.mark.parametrize("values_per_share", [3, 100_000])
+def test_a_batch_gives_one_result_from_bounded_shares(spark, monkeypatch, values_per_share):
+    monkeypatch.setattr(custom, "_VALUES_PER_SHARE", values_per_share)
     rows = spark.range(600).select((F.col("id") % 2).alias("txid"), F.greatest("id", F.lit(400)).alias("value"))
     tally = BatchFunction(
-        "n_values INT, n_rows INT",
+        "n_values INT, n_rows INT, largest_share INT",
         start=Counter,
         step=lambda seen, row, copies: seen + Counter({row["value"]: copies}),
-        finish=lambda seen: [(len(seen), seen.total())],
+        finish=lambda seen: (len(seen), seen.total(), len(seen)),
+        merge=lambda one, other: (one[0] + other[0], one[1] + other[1], max(one[2], other[2])),
     )
-    shares = custom.run_per_batch(rows, ["txid"], ["value"], tally)
-    assert shares.count() > 2
-    assert sorted(shares.groupBy("txid").sum("n_values", "n_rows").collect()) == [(0, 100, 300), (1, 101, 300)]
+    results = sorted(custom.run_per_batch(rows, ["txid"], ["value"], tally).collect())
+    assert [row[:3] for row in results] == [(0, 100, 300), (1, 101, 300)]
+    assert all(row.largest_share <= values_per_share for row in results)
 
 
 def shell_script(folder, body: str) -> str:
@@ -79,6 +82,13 @@ def test_a_script_can_be_in_another_language(spark, tmp_path):
     assert words.collect() == [(1, "x"), (1, "y")]
 
 
+def test_an_edited_script_takes_effect(spark, tmp_path):
+    script, texts = tmp_path / "split.sh", frame(spark, [("a",)], "text STRING")
+    for word in ("old", "new"):
+        script.write_text(f"""echo '["{word}"]'""")
+        assert split_with_script(texts, "text", str(script), ["sh"]).collect() == [(word,)]
+
+
 @pytest.mark.parametrize(
     ("body", "complaint"),
     [
@@ -86,9 +96,10 @@ def test_a_script_can_be_in_another_language(spark, tmp_path):
         ("echo '[]'", "gave 1 answers to 2 texts"),
         ("echo '[]'; echo nonsense", "MALFORMED_RECORD"),
         ("echo '[]'; echo", "must answer with JSON arrays"),
+        ("exec sleep 60", "timed out"),
     ],
 )
 def test_a_failing_script_fails_the_job(spark, tmp_path, body, complaint):
     texts = spark.range(2, numPartitions=1).select(F.col("id").cast("string").alias("text"))
     with pytest.raises((PySparkException, Py4JJavaError), match=complaint):
-        split_with_script(texts, "text", shell_script(tmp_path, body), ["sh"]).collect()
+        split_with_script(texts, "text", shell_script(tmp_path, body), ["sh"], timeout=3).collect()

@@ -17,7 +17,7 @@ from millrace.plans.metrics import USAGE
 from millrace.sources.datasets import SCHEMAS
 from millrace.streaming.assembling import IntervalJoin, OneToOneJoin
 from millrace.streaming.audience import ReachGrowth
-from millrace.streaming.counting import GlobalCount, LiveHistogram
+from millrace.streaming.counting import BucketDeltas, GlobalCount, LiveHistogram
 from millrace.streaming.horizon import HorizonDedup
 from millrace.streaming.ingestion import PageViewIngestion
 from millrace.streaming.job import Appends, Upserts
@@ -25,7 +25,7 @@ from millrace.streaming.numbering import RunningWordCounts
 from millrace.streaming.rankings import LatestRanking, RankingSnapshots
 from millrace.streaming.reducing import OrderedReduction
 from millrace.streaming.totals import RetriedTotals
-from millrace.streaming.trending import FrequentKeys, RollingCounts, RollingTop
+from millrace.streaming.trending import ClosedWindowTop, FrequentKeys, RollingCounts, RollingTop
 from tests.made_up import datasets
 from tests.support import START, Inbox, bag, frame
 
@@ -47,6 +47,10 @@ def reach_growth(spark, folder):
     return ReachGrowth(spark, folder, frame(spark, DATA["follower_lists"], SCHEMAS["follower_lists"]))
 
 
+def top_up_to_batch(spark, folder, txid):
+    return RollingTop(spark, folder, "word", "emitted_at", WINDOW, 1, late=F.col("txid") > txid)
+
+
 # Each case is a dataset, what is done to its stream, and the job with its arguments.
 CASES = {
     "first sightings": ("word_stream", first_sightings, Appends),
@@ -55,6 +59,7 @@ CASES = {
     "horizon": ("message_log", unchanged, HorizonDedup, ["payload"], "arrived_at", ["topic", "log_offset"], 600),
     "global count": ("word_stream", unchanged, GlobalCount),
     "histogram": ("word_stream", unchanged, LiveHistogram, "word", 3),
+    "bucket deltas": ("word_stream", unchanged, BucketDeltas, "word", 3),
     "running counts": ("post_feed", unchanged, RunningWordCounts, "sentence", "post_id"),
     "retried totals": ("metric_batches", unchanged, RetriedTotals, USAGE),
     "rolling counts": ("word_stream", unchanged, RollingCounts, "word", "emitted_at", WINDOW, True),
@@ -99,10 +104,10 @@ def test_a_job_survives_a_stop_after_each_write(spark, tmp_path, monkeypatch, ca
 
 
 def test_a_job_started_on_an_empty_folder_has_tables_and_goes_on_later(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path / "in", "txid BIGINT, log_offset BIGINT")
+    inbox = Inbox(spark, tmp_path / "in", "txid BIGINT, partition_id BIGINT, log_offset BIGINT")
     job = GlobalCount(spark, str(tmp_path / "job"))
     assert job.run(inbox.stream()).total().collect() == []
-    assert job.run(inbox.deliver((1, 0), (2, 1))).total().collect() == [(2, 2)]
+    assert job.run(inbox.deliver((1, 0, 0), (2, 0, 1))).total().collect() == [(2, 2)]
 
 
 def test_a_folder_is_refused_to_another_job_and_to_other_settings(spark, tmp_path):
@@ -113,6 +118,22 @@ def test_a_folder_is_refused_to_another_job_and_to_other_settings(spark, tmp_pat
             other.run(stream)
 
 
+@pytest.mark.parametrize(
+    ("dataset", "make_job", "settings"),
+    [
+        ("rank_updates", LatestRanking, [(10,), (3,)]),
+        ("word_stream", HorizonDedup, [(["word"], "emitted_at", [tie], 5) for tie in ("log_offset", "txid")]),
+        ("word_stream", ClosedWindowTop, [("word", "emitted_at", WINDOW, 1, wait) for wait in (5, 6)]),
+        ("word_stream", top_up_to_batch, [(1,), (2,)]),
+    ],
+)
+def test_every_setting_that_shapes_a_result_is_tied_to_the_folder(spark, tmp_path, dataset, make_job, settings):
+    stream, folder = Inbox(spark, tmp_path / "in", SCHEMAS[dataset]).stream(), str(tmp_path / "job")
+    make_job(spark, folder, *settings[0]).start(stream).awaitTermination()
+    with pytest.raises(ValueError, match="belongs to"):
+        make_job(spark, folder, *settings[1]).start(stream)
+
+
 def test_a_file_that_is_restored_with_its_old_date_is_not_passed_over(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "word STRING")
     Appends(spark, str(tmp_path / "job")).run(inbox.deliver(("recent",)))

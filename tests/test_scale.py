@@ -1,5 +1,6 @@
 """The properties of plans that keep jobs working on large and skewed data."""
 
+import random
 import re
 from collections import Counter
 
@@ -8,20 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions.times import plus_seconds
+from millrace.operators.assembly import Assembly
 from millrace.operators.cascade import cascade
 from millrace.operators.counts import count_by_key
 from millrace.operators.dedup import first_per_key
 from millrace.operators.joins import lookup
-from millrace.operators.offsets import replay_ranges
+from millrace.operators.offsets import replay_ranges, unread_messages
 from millrace.operators.ordered import balanced_blocks
 from millrace.operators.ranking import top_n
-from millrace.operators.reach import exact_reach, sharded_edges
+from millrace.operators.reach import exact_reach, reach_growth, sharded_edges
 from millrace.plans import events
+from millrace.scratch import materialize
 from millrace.sinks.table import KeyedTable
 from millrace.sources.datasets import read_table
 from millrace.streaming.job import span_of
 from tests.support import at, bag, executed_plan, frame, session_settings
 
+FOLLOWER_LISTS = "account STRING, followers ARRAY<STRING>"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 PARSING_JOBS = [
     events.extract_api_events,
@@ -95,16 +99,78 @@ def test_ranges_meet_messages_by_bin_even_across_a_vast_gap(spark):
         assert replay_ranges(log, ranges.union(everything)).count() == 800_000
 
 
-def test_a_famous_poster_is_sharded_and_not_listed_for_each_link(spark):
-    fans = F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>")
-    star = spark.range(1).select(F.lit("star").alias("account"), fans.alias("followers"))
-    minor = frame(spark, [("minor", ["1", "new"])], "account STRING, followers ARRAY<STRING>")
-    lists = star.union(minor)
+@pytest.mark.parametrize(("n_stars", "reach"), [(1, 100_001), (3, 200_001)])
+def test_famous_posters_are_sharded_and_not_listed_for_each_link(spark, n_stars, reach):
+    fans = F.sequence(F.col("id") * 50_000 + 1, F.col("id") * 50_000 + 100_000).cast("array<string>")
+    stars = spark.range(n_stars).select(F.col("id").cast("string").alias("account"), fans.alias("followers"))
+    lists = stars.union(frame(spark, [("minor", ["1", str(reach - 1), "new"])], FOLLOWER_LISTS))
     assert count_by_key(sharded_edges(lists), ["poster", "shard"]).agg(F.max("n")).first()[0] <= 1_024
 
-    # Listing the star's followers for each of these links would make ten billion rows.
-    posts = spark.range(100_000).select(F.col("id").alias("url"), F.explode(F.lit(["star", "minor"])).alias("poster"))
-    assert exact_reach(posts, lists, ["url"]).drop("url").distinct().collect() == [(2, 100_001, 100_002)]
+    # Listing one star's followers for each of these links would make ten billion rows.
+    posters = F.explode(F.lit([*map(str, range(n_stars)), "minor"])).alias("poster")
+    reaches = exact_reach(spark.range(100_000).select(F.col("id").alias("url"), posters), lists, ["url"])
+    assert reaches.drop("url").distinct().collect() == [(n_stars + 1, reach, n_stars * 100_000 + 3)]
+
+
+def test_reach_grows_as_plain_sets_do_with_leads_peers_and_others(spark, monkeypatch):
+    monkeypatch.setattr("millrace.operators.reach._PEER_FOLLOWERS", 8)
+    monkeypatch.setattr("millrace.operators.reach._MAX_PEERS", 2)
+    dice = random.Random(0)
+    followers = {str(n): list(map(str, dice.sample(range(40), 3 * n))) for n in range(8)}
+    posts = [(url, dice.randrange(4), str(dice.randrange(9))) for url in range(150) for _ in range(url % 7)]
+    expected = Counter()
+    for url, step in {post[:2] for post in posts}:
+        before, now = (
+            {fan for link, when, poster in posts if link == url and when <= end for fan in followers.get(poster, [])}
+            for end in (step - 1, step)
+        )
+        expected[url, step, len(now - before), len(now)] = 1
+    edges = materialize(sharded_edges(frame(spark, list(followers.items()), FOLLOWER_LISTS)), "edges")
+    growth = reach_growth(frame(spark, posts, "url INT, step INT, poster STRING"), edges, ["url"], "step")
+    assert bag(growth) == expected
+
+
+def test_a_burst_of_one_key_is_combined_by_several_tasks(spark):
+    assembly = Assembly({side: ["user", "time"] for side in "abc"}, "time", 30)
+    burst = spark.range(60).select(F.lit(1).alias("user"), F.timestamp_millis("id").alias("time"))
+    with session_settings(spark, NO_BROADCAST):
+        records = assembly.combinations(assembly.tagged(dict.fromkeys("abc", burst)))
+        per_task = [row[1] for row in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60**3 and max(per_task) < 60**3 / 3
+
+
+def test_a_long_fold_equals_the_parallel_path(spark):
+    assembly = Assembly({side: ["user", "time"] for side in "ab"}, "time", 30)
+    side = F.when(F.hash("id") % 3 == 0, "a").otherwise("b").alias("side")
+    rows = spark.range(20_000).select(F.lit(1).alias("user"), side, F.timestamp_seconds(F.col("id") * 9).alias("time"))
+    folded, linked = (materialize(assembly.one_to_one(rows, limit), "outcomes") for limit in (20_000, 1))
+    assert bag(assembly.records(folded)) == bag(assembly.records(linked))
+    assert bag(assembly.leftovers(folded)) == bag(assembly.leftovers(linked))
+
+
+def test_a_replay_pushes_its_bounds_into_the_scan_and_no_backlog_means_no_scan(spark, sample_data):
+    log = read_table(spark, str(sample_data), "message_log")
+    topic, partition, offset = log.select("topic", "partition_id", "log_offset").first()
+    schema = "consumer STRING, topic STRING, partition_id BIGINT, start_offset BIGINT, next_offset BIGINT"
+    ranges = frame(spark, [("c", topic, partition, offset, offset + 9)], schema)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        starts = ranges.withColumnRenamed("next_offset", "end_offset")
+        for messages in (replay_ranges(log, ranges), unread_messages(log, starts)):
+            plan = executed_plan(messages)
+            assert f"EqualTo(topic,{topic})" in plan and f"LessThanOrEqual(log_offset,{offset + 8})" in plan
+    assert "FileScan" not in executed_plan(unread_messages(log, ranges.withColumn("end_offset", F.col("start_offset"))))
+
+
+def test_block_cuts_take_one_pass(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    balanced_blocks(spark.range(5_000).mapInArrow(count_rows, "id BIGINT"), "id")
+    assert n_read.value == 5_000
 
 
 def test_a_cascade_follows_a_long_cycle_to_its_end(spark):

@@ -67,6 +67,23 @@ def test_a_window_is_published_once_it_closes_and_never_changes(spark, tmp_path)
     assert published_after(*[("too late", 2)] * 3, ("a", 16)) == Counter([first, second])
 
 
+def test_a_straggler_counts_in_its_open_windows_or_is_stored_and_a_wrong_clock_closes_nothing(spark, tmp_path):
+    inbox, next_year = Inbox(spark, tmp_path / "in", TIMED), 365 * 86_400
+    job = ClosedWindowTop(spark, str(tmp_path / "job"), "key", "time", SlidingWindow(9, 3), n=9, wait=10)
+    deliveries = [
+        [("a", 0), ("b", 14), ("wrong clock", next_year)],
+        [("wrong clock", next_year)],
+        [("straggler", 1), ("straggler", 1), ("b", 19)],
+        [("too late", 2), ("last window", 3), ("b", 22)],
+    ]
+    for rows in deliveries:
+        job.run(inbox.deliver(*((key, at(second)) for key, second in rows)))
+    in_both = [(at(end), *entry) for end in (6, 9) for entry in [(1, "straggler", 2), (2, "a", 1)]]
+    assert bag(job.rankings.read()) == Counter([(at(3), 1, "a", 1), *in_both, (at(12), 1, "last window", 1)])
+    assert bag(job.late_rows.read()) == Counter([("too late", at(2))])
+    assert job.slots.read().agg(F.sum("n")).first()[0] == sum(map(len, deliveries)) - 1
+
+
 def test_elapsed_time_is_right_for_a_hot_key_beside_many_small_ones(spark):
     number = F.col("id")
     key = F.when(number % 2 == 0, -1).otherwise(number % 400)
