@@ -62,9 +62,9 @@ def test_a_window_is_published_once_it_closes_and_never_changes(spark, tmp_path)
         return bag(job.run(inbox.deliver(*((key, at(second)) for key, second in rows))).rankings.read())
 
     assert published_after(("a", 0), ("a", 12)) == Counter()
-    first, second = (at(3), 1, "in time", 2), (at(6), 1, "in time", 2)
+    first, second = (at(3), 1, "in time", 2), (at(6), 1, "straggler", 3)
     assert published_after(("in time", 1), ("in time", 2), ("a", 13)) == Counter([first])
-    assert published_after(*[("too late", 2)] * 3, ("a", 16)) == Counter([first, second])
+    assert published_after(*[("straggler", 2)] * 3, ("a", 16)) == Counter([first, second])
 
 
 def test_a_straggler_counts_in_its_open_windows_or_is_stored_and_a_wrong_clock_closes_nothing(spark, tmp_path):
