@@ -1,8 +1,9 @@
 """The choices that the named corpus jobs and the corpus pipeline have in common."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.ordered import balanced_blocks, preceding
 from millrace.scratch import materialize
 
 # Vocabulary files: a tokenizer for the token files, and multilingual ranks for BPE and language identification.
@@ -20,8 +21,16 @@ def sharpening_schedule(docs: DataFrame) -> DataFrame:
 
     Training starts halfway between those weights and an even mix, and ends as far beyond them.
     """
-    in_name_order = Window.orderBy(F.asc_nulls_last("source"))
-    sources = docs.select("source").distinct().withColumn("mean", (F.row_number().over(in_name_order) - 1) % 3 + 1)
+    sources = materialize(docs.select("source").distinct(), "sources")
+    block = balanced_blocks(sources, *(_bytes_as_number(F.col("source"), start) for start in range(1, 29, 7)))
+    ranked = preceding(sources, [], [F.asc_nulls_last("source")], block, rank=(F.sum, F.lit(1)))
+    sources = ranked.withColumn("mean", F.coalesce("rank", F.lit(0)) % 3 + 1)
     swing = (F.col("mean") - 2) / 2
     weights = F.array(F.col("mean") - swing, F.col("mean") + swing)
     return materialize(sources.select("source", weights.alias("weights")), "schedule")
+
+
+def _bytes_as_number(name: Column, start: int) -> Column:
+    """Return seven bytes of a name as a number that sorts as they do, with null last. It only divides the work."""
+    digits = F.rpad(F.hex(F.substring(name.cast("binary"), start, 7)), 14, "0")
+    return F.coalesce(F.conv(digits, 16, 10).cast("bigint"), F.lit(1 << 56))

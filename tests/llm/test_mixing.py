@@ -62,6 +62,12 @@ def test_the_usual_schedule_weighs_sources_in_name_order(spark):
     assert means == {"": 1, "B": 2, "b": 3, "é": 1, None: 2}
 
 
+def test_thousands_of_sources_are_ranked_across_blocks(spark):
+    names = sorted(f"{prefix}{i}" for prefix in ("", "é", "https://", "x" * 40) for i in range(500))
+    found = sharpening_schedule(sourced(spark, [(0, name, 1) for name in names])).orderBy("source").collect()
+    assert [(row.source, sum(row.weights) / 2) for row in found] == [(name, i % 3 + 1) for i, name in enumerate(names)]
+
+
 def test_an_empty_table_gives_an_empty_stream(spark):
     docs = sourced(spark, [])
     assert training_order(plan_curriculum(docs, sharpening_schedule(docs), F.col("n"))).isEmpty()
