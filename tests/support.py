@@ -1,7 +1,8 @@
 """Helpers that the tests share."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -10,6 +11,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -76,6 +79,22 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Start checks a few at a time, each with a session of its own: a small job mostly plans, on one core."""
+    # PySpark does this for its first stream, but not safely from several threads.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield lambda check, *arguments: pool.submit(check, spark.newSession(), *arguments)
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_cases(request: pytest.FixtureRequest) -> list:
+    """Return the parameter ``case`` of each test of the requesting module that is going to run."""
+    own = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    return [item.callspec.params["case"] for item in own if "case" in item.callspec.params]
+
+
 class Inbox:
     """A folder that a test drops files into and a job reads as a stream, one file per micro-batch."""
 

@@ -11,6 +11,7 @@ from millrace.files import FileSystem
 from millrace.operators.assembly import Assembly
 from millrace.operators.custom import Reducer
 from millrace.operators.dedup import first_sightings
+from millrace.operators.messages import decode_messages
 from millrace.operators.windows import SlidingWindow
 from millrace.operators.words import count_words
 from millrace.plans.metrics import USAGE
@@ -24,10 +25,12 @@ from millrace.streaming.job import Appends, Upserts
 from millrace.streaming.numbering import RunningWordCounts
 from millrace.streaming.rankings import LatestRanking, RankingSnapshots
 from millrace.streaming.reducing import OrderedReduction
+from millrace.streaming.resends import ResendCounts
+from millrace.streaming.sessions import SessionSummaries
 from millrace.streaming.totals import RetriedTotals
 from millrace.streaming.trending import ClosedWindowTop, FrequentKeys, RollingCounts, RollingTop
 from tests.made_up import datasets
-from tests.support import START, Inbox, bag, frame
+from tests.support import START, Inbox, bag, frame, selected_cases, side_by_side
 
 DATA = datasets(seed=4)
 WINDOW = SlidingWindow(9, 3)
@@ -56,6 +59,8 @@ CASES = {
     "first sightings": ("word_stream", first_sightings, Appends),
     "word counts": ("post_feed", lambda posts: count_words(posts, "sentence"), Upserts, ["word"]),
     "page views": ("message_log", unchanged, PageViewIngestion),
+    "sessions": ("message_log", unchanged, SessionSummaries),
+    "resends": ("message_log", lambda log: decode_messages(log.dropna(subset="payload")), ResendCounts),
     "horizon": ("message_log", unchanged, HorizonDedup, ["payload"], "arrived_at", ["topic", "log_offset"], 600),
     "global count": ("word_stream", unchanged, GlobalCount),
     "histogram": ("word_stream", unchanged, LiveHistogram, "word", 3),
@@ -74,8 +79,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("case", CASES)
-def test_a_job_survives_a_stop_after_each_write(spark, tmp_path, monkeypatch, case):
+def assert_survives_stops(spark, tmp_path, case):
     dataset, shape, make_job, *arguments = CASES[case]
     rows = random.Random(0).sample(DATA[dataset], len(DATA[dataset]))
     at_once, in_halves = (Inbox(spark, tmp_path / name, SCHEMAS[dataset]) for name in ("at_once", "in_halves"))
@@ -83,13 +87,7 @@ def test_a_job_survives_a_stop_after_each_write(spark, tmp_path, monkeypatch, ca
     in_halves.deliver(*rows[::2])
     in_halves.deliver(*rows[1::2])
 
-    commit, stops = FileSystem.create_text, 0
-
-    def commit_and_stop(files, path, text):
-        commit(files, path, text)
-        raise OSError("power cut")
-
-    monkeypatch.setattr(FileSystem, "create_text", commit_and_stop)
+    stops = 0
     while True:
         try:
             disturbed = make_job(spark, str(tmp_path / "disturbed"), *arguments).run(shape(in_halves.stream()))
@@ -103,6 +101,26 @@ def test_a_job_survives_a_stop_after_each_write(spark, tmp_path, monkeypatch, ca
             assert bag(table.read()) == bag(expected.read()), table.path
 
 
+@pytest.fixture(scope="module")
+def started_cases(request, spark, tmp_path_factory):
+    commit = FileSystem.create_text
+
+    def commit_and_stop(files, path, text):
+        commit(files, path, text)
+        if "/disturbed/" in path:
+            raise OSError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, side_by_side(spark) as start:
+        patch.setattr(FileSystem, "create_text", commit_and_stop)
+        folders = {case: tmp_path_factory.mktemp("job") for case in selected_cases(request)}
+        yield {case: start(assert_survives_stops, folder, case) for case, folder in folders.items()}
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_a_job_survives_a_stop_after_each_write(started_cases, case):
+    started_cases[case].result()
+
+
 def test_a_job_started_on_an_empty_folder_has_tables_and_goes_on_later(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "txid BIGINT, partition_id BIGINT, log_offset BIGINT")
     job = GlobalCount(spark, str(tmp_path / "job"))
