@@ -15,7 +15,7 @@ from millrace.operators.ordered import fixed_blocks, preceding
 from millrace.scratch import materialize
 from millrace.session import shuffle_partitions
 
-MAX_GROUP = 20_000
+MAX_GROUP = 200_000
 
 _ROWS_PER_CHUNK = 64
 _SALTS = 256
