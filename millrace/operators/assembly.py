@@ -1,6 +1,6 @@
 """Records whose sides are sent separately and must meet within a time limit."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -148,7 +148,8 @@ class Assembly:
     def _by_fold(self, nodes: DataFrame) -> DataFrame:
         """Walk through each key's rows as one array, carrying the rows that wait.
 
-        Appending to an array copies it, so outcomes are gathered per short chunk of rows and joined once at the end.
+        A fold copies its whole state at every step, so none carries more than one short chunk's outcomes. A first pass
+        finds who waits at the start of each chunk, and a second walks each chunk from there.
         """
         members_type = ArrayType(nodes.schema.toNullable()["row"].dataType)
         outcome_type = StructType().add("members", members_type).add("reason", StringType())
@@ -172,22 +173,25 @@ class Assembly:
                 .otherwise(state(joined, before["done"]))
             )
 
-        def walk_chunk(before: Column, first: Column) -> Column:
-            def file_away(after: Column) -> Column:
-                return state(after["waiting"], F.array_append(before["done"], after["done"]))
+        def walk_chunk(first: Column, waiting: Column, finish: Callable[[Column], Column]) -> Column:
+            places = F.sequence(first, F.least(first + _ROWS_PER_CHUNK - 1, F.size("rows")))
+            start = state(waiting, F.array().cast(ArrayType(outcome_type)))
+            return F.aggregate(F.transform(places, lambda place: F.element_at("rows", place)), start, step, finish)
 
-            start = state(before["waiting"], F.array().cast(ArrayType(outcome_type)))
-            return F.aggregate(F.slice("rows", first, _ROWS_PER_CHUNK), start, step, file_away)
+        def note_waiting(noted: Column, first: Column) -> Column:
+            return F.array_append(noted, walk_chunk(first, F.element_at(noted, -1), lambda last: last["waiting"]))
 
-        def finish(last: Column) -> Column:
-            all_done = state(last["waiting"], F.flatten(last["done"]))
-            expired = closed(all_done, last["waiting"], "expired")
-            return F.when(F.size(last["waiting"]) > 0, expired).otherwise(all_done["done"])
+        def outcomes(first: Column, waiting: Column) -> Column:
+            def finish(last: Column) -> Column:
+                is_left_waiting = (first + _ROWS_PER_CHUNK > F.size("rows")) & (F.size(last["waiting"]) > 0)
+                return F.when(is_left_waiting, closed(last, last["waiting"], "expired")).otherwise(last["done"])
+
+            return walk_chunk(first, waiting, finish)
 
         groups = nodes.groupBy(*self.keys).agg(F.sort_array(F.collect_set("row")).alias("rows"))
         chunks = F.sequence(F.lit(1), F.size("rows"), F.lit(_ROWS_PER_CHUNK))
-        start = state(nobody, F.array().cast(ArrayType(ArrayType(outcome_type))))
-        return groups.select(*self.keys, F.inline(F.aggregate(chunks, start, walk_chunk, finish)))
+        waiting_at_starts = F.aggregate(F.slice(chunks, 1, F.size(chunks) - 1), F.array(nobody), note_waiting)
+        return groups.select(*self.keys, F.inline(F.flatten(F.zip_with(chunks, waiting_at_starts, outcomes))))
 
     def _by_links(self, nodes: DataFrame) -> DataFrame:
         """Work out for every row what would happen if it started a wait, then follow the waits that do happen.
