@@ -3,15 +3,10 @@
 Beside some stands the exact part of that result in DuckDB SQL, which the tests compare with it.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import recipe
-from millrace.llm.batches import values_and_offsets
 from millrace.llm.bpe import decode, encode_documents
 from millrace.llm.columns import words
 from millrace.llm.datasets import read_corpus, tokenizer_file
@@ -70,15 +65,9 @@ def seekable_token_files(
     """Write the documents as token files into ``folder``, read them back, and report each one's place and checksum."""
     folder = folder or scratch_folder(spark, "token-files")
     write_token_files(read_corpus(spark, data_dir), folder, tokenizer_file(recipe.TOKENIZER, tokenizer_dir))
-
-    @F.arrow_udf("bigint")
-    def crc32_of_ids(token_ids: pa.Array) -> pa.Array:
-        ids, offsets = values_and_offsets(token_ids)
-        return pa.array([zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)], pa.int64())
-
-    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    stored = read_tokens(list_documents(spark, folder))
-    return stored.select("doc_id", "start", n_tokens, crc32_of_ids("token_ids").alias("ids_crc32"))
+    stored = read_tokens(list_documents(spark, folder), packed=True)
+    n_tokens = F.floor(F.length("token_ids") / 4).alias("n_tokens")
+    return stored.select("doc_id", "start", n_tokens, F.crc32("token_ids").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,15 @@ from tokenizers import Tokenizer
 
 from millrace.arguments import require_at_least
 from millrace.files import FileSystem
-from millrace.llm.batches import bytes_and_offsets, expand_codes, list_array, slices, text_slices, values_and_offsets
+from millrace.llm.batches import (
+    binary_array,
+    bytes_and_offsets,
+    expand_codes,
+    list_array,
+    slices,
+    text_slices,
+    values_and_offsets,
+)
 from millrace.llm.columns import text_or_empty
 from millrace.llm.seekable import SeekableWriter, read_frame, read_seek_table
 from millrace.llm.vocabulary import distinct_runs
@@ -95,10 +103,11 @@ def list_documents(spark: SparkSession, folder: str) -> DataFrame:
     return listed.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
-def read_tokens(listed: DataFrame) -> DataFrame:
+def read_tokens(listed: DataFrame, packed: bool = False) -> DataFrame:
     """Return ``doc_id``, ``start`` and ``token_ids`` for rows of ``list_documents``, reading only their frames.
 
-    A frame that does not match its checksum fails the job.
+    The ids are an array or, if ``packed``, binary: little-endian unsigned 32-bit integers, as loaders map them. A frame
+    that does not match its checksum fails the job.
     """
 
     def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +120,13 @@ def read_tokens(listed: DataFrame) -> DataFrame:
                     with _open(uri) as file:
                         frames += [read_frame(file, decompressor, *map(entry.get, _FRAME_COLUMNS)) for entry in entries]
                 ends = offsets[rows.start : rows.stop + 1] - offsets[rows.start]
-                token_ids = list_array(np.concatenate(frames).astype(np.int32), ends)
+                ids = np.concatenate(frames).astype("<i4")
+                token_ids = binary_array(ids, 4 * ends).cast(pa.binary()) if packed else list_array(ids, ends)
                 yield batch[rows].select(["doc_id", "start"]).append_column("token_ids", token_ids)
 
     wanted = listed.select("doc_id", "start", "file", *_FRAME_COLUMNS).sortWithinPartitions("file", "frame_offset")
-    return wanted.mapInArrow(read_frames, "doc_id bigint, start bigint, token_ids array<int>")
+    id_type = "binary" if packed else "array<int>"
+    return wanted.mapInArrow(read_frames, f"doc_id bigint, start bigint, token_ids {id_type}")
 
 
 class _Encoder:
@@ -134,13 +145,13 @@ class _Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         settings = json.loads(definition)
         self._is_plain = _is_plain_byte_level(settings)
-        self._added_initials = b"".join(token["content"].encode()[:1] for token in settings["added_tokens"])
+        self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._is_plain:
             return pa.array([self._ids([text.as_py()]) for text in texts], pa.list_(pa.int32()))
-        runs, runs_of_texts = distinct_runs(texts, self._added_initials)
-        encoded = (self._ids(some.to_pylist()) for some in text_slices(runs, 4096))
+        runs, runs_of_texts = distinct_runs(texts, self._added_tokens)
+        encoded = (self._ids(some.to_numpy(zero_copy_only=False).tolist()) for some in text_slices(runs, 4096))
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         spelled = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
         return expand_codes(runs_of_texts, list_array(ids, np.searchsorted(spelled, bytes_and_offsets(runs)[1])))
@@ -160,7 +171,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(
-            token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+            " " not in token["content"] and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in settings["added_tokens"]
         )
     )
@@ -172,6 +183,8 @@ def _tokenized(batches: Iterator[pa.RecordBatch], encoder: _Encoder, end_id: int
             ids, offsets = values_and_offsets(encoder.encode(batch["text"][block]))
             for doc_id, (start, end) in zip(batch["id"][block].to_pylist(), pairwise(offsets.tolist())):
                 yield doc_id, np.append(ids[start:end], end_id)
+    # Spark keeps this process for later tasks, and Arrow would keep the blocks' memory with it.
+    pa.default_memory_pool().release_unused()
 
 
 def _write_files(

@@ -1,6 +1,8 @@
 """Byte-level vocabularies, and cutting text where their tokenizers would cut it anyway."""
 
 import base64
+from collections.abc import Sequence
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +31,26 @@ def require_all_bytes(pieces: list[bytes]) -> None:
         raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
 
 
-def distinct_runs(texts: pa.Array, not_before: bytes = b"") -> tuple[pa.Array, pa.ListArray]:
+def distinct_runs(texts: pa.Array, atoms: Sequence[bytes] = ()) -> tuple[pa.Array, pa.ListArray]:
     """Cut texts into runs, and return the distinct runs and each text as a list of indices into them.
 
-    A run starts at a space that is followed by neither white space nor one of the bytes ``not_before``. A match of
-    ``SPLIT_PATTERN`` starts at each such place, so runs can be tokenized apart, and a repeated one only once.
+    A run starts at a space that no white space follows, and at an ASCII mark that follows an ASCII letter. A match of
+    ``SPLIT_PATTERN`` starts at each such place, so runs can be tokenized apart, and a repeated one only once. No cut
+    falls inside one of the ``atoms``, which hold no spaces, or at the space before one.
     """
+    may_follow_space = ~_byte_set(_MAY_START_A_BLANK + b"".join(atom[:1] for atom in atoms))
+    is_mark = _byte_set(punctuation.encode()) & ~_byte_set(b"".join(atoms))
     data, offsets = bytes_and_offsets(texts)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
     starts_run = np.zeros(len(data) + 1, bool)
-    starts_run[spaces] = np.isin(np.arange(256), list(_MAY_START_A_BLANK + not_before), invert=True)[data[1:][spaces]]
+    starts_run[:-2] = (data[:-1] == ord(" ")) & may_follow_space[data[1:]]
+    before_marks = np.flatnonzero(is_mark[data[1:]])
+    starts_run[before_marks + 1] = _byte_set(ascii_letters.encode())[data[before_marks]]
     starts_run[offsets - 1] = False
     starts_run[offsets] = True
     cuts = np.flatnonzero(starts_run)
     runs = binary_array(data, cuts).dictionary_encode()
     return runs.dictionary.cast(pa.large_string()), list_array(runs.indices, np.searchsorted(cuts, offsets))
+
+
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))

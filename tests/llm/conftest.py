@@ -1,10 +1,15 @@
 import pytest
 import tiktoken
+from hypothesis import HealthCheck, settings
 
 from millrace.llm import recipe
 from millrace.llm.datasets import tokenizer_file
 from millrace.llm.vocabulary import SPLIT_PATTERN, read_pieces
 
+# The properties share the machine with a Spark session, so their time per example means nothing.
+settings.register_profile("beside_spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def pieces() -> list[bytes]:

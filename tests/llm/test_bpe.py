@@ -1,11 +1,14 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
 from millrace.llm.bpe import MAX_FOLDED_BYTES, decode, derive_merges, encode_documents, merge_by_heap
+from millrace.llm.vocabulary import SPLIT_PATTERN, distinct_runs
 from tests.llm.corpus import ODD_TEXTS, documents, kept_its_columns, prose
 
 BYTES = [bytes([value]) for value in range(256)]
@@ -37,6 +40,14 @@ def test_the_heap_merges_like_the_library(merges, library_bpe, word):
     assert merge_by_heap([byte_ids[value] for value in word.encode()], pairs) == library_bpe.encode_ordinary(word)
 
 
+@given(st.lists(st.text("as'  \n\t1é.,<|\u00a0\u2003—", max_size=12), min_size=1, max_size=4))
+def test_runs_split_as_their_whole_texts_do(texts):
+    runs, codes = distinct_runs(pa.array(texts))
+    for text, own in zip(texts, codes.to_pylist()):
+        apart = [word for code in own for word in regex.findall(SPLIT_PATTERN, runs[code].as_py())]
+        assert apart == regex.findall(SPLIT_PATTERN, text)
+
+
 def test_a_merge_may_make_a_better_one_possible(spark):
     texts = spark.createDataFrame([("abcbc", "stale"), (None, "stale")], "TEXT string, token_ids string")
     assert encode_documents(texts, [*BYTES, b"abc", b"abcb", b"bc"]).collect() == [([257, ord("c")],), ([],)]
