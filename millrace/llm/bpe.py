@@ -184,19 +184,27 @@ def merge_by_heap(ids: list[int], merges: Merges) -> list[int]:
 
 
 def _gather_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Turn each block into one row: its documents as lists of runs, its runs as lists of words, and its words."""
-    split = regex.compile(SPLIT_PATTERN).findall
     for batch in batches:
-        for block in slices(bytes_and_offsets(batch["text"])[1], block_bytes):
-            runs, runs_of_texts = distinct_runs(batch["text"][block])
-            matches = pa.chunked_array(
-                (list(map(split, some.to_pylist())) for some in text_slices(runs, 1 << 18)), pa.list_(pa.string())
-            ).combine_chunks()
-            words = matches.flatten().cast(pa.binary()).dictionary_encode()
-            rows = batch[block].drop_columns("text").append_column("runs", runs_of_texts).to_struct_array()
-            run_words = list_array(words.indices, matches.offsets.to_numpy())
-            columns = {"rows": rows, "run_words": run_words, "words": words.dictionary}
-            yield pa.record_batch({name: list_array(whole, np.r_[0, len(whole)]) for name, whole in columns.items()})
+        for rows in slices(bytes_and_offsets(batch["text"])[1], block_bytes):
+            block = _as_one_row(batch[rows])
+            # This process now waits for the fold, and Arrow would sit on its working memory meanwhile.
+            pa.default_memory_pool().release_unused()
+            yield block
+
+
+def _as_one_row(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Return a block's documents as lists of runs, its runs as lists of words, and its distinct words."""
+    split = regex.compile(SPLIT_PATTERN).findall
+    runs, runs_of_texts = distinct_runs(docs["text"])
+    matches = (list(map(split, some.to_pylist())) for some in text_slices(runs, 1 << 18))
+    matches = pa.chunked_array(matches, pa.list_(pa.string())).combine_chunks()
+    words = matches.flatten().cast(pa.binary()).dictionary_encode()
+    columns = {
+        "rows": docs.drop_columns("text").append_column("runs", runs_of_texts).to_struct_array(),
+        "run_words": list_array(words.indices, matches.offsets.to_numpy()),
+        "words": words.dictionary,
+    }
+    return pa.record_batch({name: list_array(whole, np.r_[0, len(whole)]) for name, whole in columns.items()})
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch], byte_ids: list[int], merges: Merges) -> Iterator[pa.RecordBatch]:
@@ -213,3 +221,4 @@ def _spell_out(batches: Iterator[pa.RecordBatch], byte_ids: list[int], merges: M
             for some in slices(values_and_offsets(rows["runs"])[1], 1 << 19):
                 token_ids = expand_codes(rows["runs"][some], run_ids)
                 yield rows[some].drop_columns("runs").append_column("token_ids", token_ids)
+            pa.default_memory_pool().release_unused()
