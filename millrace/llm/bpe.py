@@ -1,8 +1,9 @@
 """Byte-level BPE with Spark's higher-order functions.
 
-Encoding is three steps within one task, with no shuffle. A block of documents becomes one row that holds its distinct
-words. A fold over each word's bytes applies the ranked merges, which it looks up in a literal map. The block is then
-spelled out again with the words' ids. Joining a corpus-wide word list back instead would shuffle every word twice.
+Encoding is three steps within one task, with no shuffle. A block of documents becomes one row that holds the distinct
+words which the task has not met yet. A fold over each word's bytes applies the ranked merges, which it looks up in a
+literal map. The block is then spelled out again with the words' ids. Joining a corpus-wide word list back instead would
+shuffle every word twice.
 """
 
 import base64
@@ -33,6 +34,9 @@ _NO_MERGE = _FIELD
 # Spark searches a map entry by entry, so the rank map is split by key into this prime number of small ones.
 _BUCKETS = 16_381
 
+# Words that are longer than this on average fill a task's memory of words before their number does.
+_REMEMBERED_BYTES_PER_WORD = 32
+
 _IDS = ArrayType(IntegerType())
 
 # From a pair of ids, as one number, to the rank of their merge, which is also the id of the result.
@@ -40,16 +44,26 @@ Merges = dict[int, int]
 
 
 def encode_documents(
-    docs: DataFrame, pieces: list[bytes], *, block_bytes: int = 1 << 24, text_column: str = "text"
+    docs: DataFrame,
+    pieces: list[bytes],
+    *,
+    block_bytes: int = 1 << 24,
+    remembered_words: int = 1 << 20,
+    text_column: str = "text",
 ) -> DataFrame:
     """Replace the text by ``token_ids``: each match of ``SPLIT_PATTERN``, merged by the ranks of ``pieces``.
 
     Every row is returned, repeated ones too, in the same order. A null or empty text has no ids, and there are no
-    special tokens. A larger ``block_bytes`` folds fewer words twice and takes more memory; the ids are the same.
+    special tokens.
+
+    A task forgets its words when they number more than ``remembered_words``. More of them, or a larger ``block_bytes``,
+    repeats less work and takes more memory; the ids are the same.
     """
     require_at_least(1, block_bytes=block_bytes)
+    require_at_least(0, remembered_words=remembered_words)
     byte_ids, merges = derive_merges(pieces)
-    replaced = (text_column.lower(), "token_ids")
+    results = StructType().add("token_ids", _IDS)
+    replaced = (text_column.lower(), *results.names)
     names = {f"column_{i}": name for i, name in enumerate(docs.columns)}
     others = [alias for alias, name in names.items() if name.lower() not in replaced]
     text = {name.lower(): alias for alias, name in names.items()}[text_column.lower()]
@@ -61,18 +75,20 @@ def encode_documents(
         .add("rows", ArrayType(StructType([*carried]).add("runs", _IDS)))
         .add("run_words", ArrayType(_IDS))
         .add("words", ArrayType(BinaryType()))
+        .add("n_known", IntegerType())
     )
-    blocks = rows.mapInArrow(lambda batches: _gather_blocks(batches, block_bytes), block_type)
+    blocks = rows.mapInArrow(lambda batches: _gather_blocks(batches, block_bytes, remembered_words), block_type)
     folded = blocks.select(
+        "n_known",
         "rows",
         "run_words",
         fold_merges(F.col("words"), byte_ids, merges).alias("word_ids"),
         F.filter("words", lambda word: F.length(word) > MAX_FOLDED_BYTES).alias("long_words"),
     )
     encoded = folded.mapInArrow(
-        lambda batches: _spell_out(batches, byte_ids, merges), StructType([*carried]).add("token_ids", _IDS)
+        lambda batches: _spell_out(batches, byte_ids, merges), StructType([*carried, *results])
     )
-    return encoded.toDF(*(names[alias] for alias in others), "token_ids")
+    return encoded.toDF(*(names[alias] for alias in others), *results.names)
 
 
 def decode(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
@@ -183,41 +199,54 @@ def merge_by_heap(ids: list[int], merges: Merges) -> list[int]:
             changed = (before[left], left)
 
 
-def _gather_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _gather_blocks(
+    batches: Iterator[pa.RecordBatch], block_bytes: int, remembered_words: int
+) -> Iterator[pa.RecordBatch]:
+    known = no_words = pa.array([], pa.large_binary())
     for batch in batches:
         for rows in slices(bytes_and_offsets(batch["text"])[1], block_bytes):
-            block = _as_one_row(batch[rows])
+            is_full = len(known) > remembered_words or known.nbytes > remembered_words * _REMEMBERED_BYTES_PER_WORD
+            block, known = _as_one_row(batch[rows], no_words if is_full else known)
             # This process now waits for the fold, and Arrow would sit on its working memory meanwhile.
             pa.default_memory_pool().release_unused()
             yield block
 
 
-def _as_one_row(docs: pa.RecordBatch) -> pa.RecordBatch:
-    """Return a block's documents as lists of runs, its runs as lists of words, and its distinct words."""
+def _as_one_row(docs: pa.RecordBatch, known: pa.Array) -> tuple[pa.RecordBatch, pa.Array]:
+    """Return a block as one row, and the words known after it.
+
+    The row holds the documents as lists of runs, the runs as lists of word numbers, and the distinct new words, whose
+    numbers follow those of the ``known`` ones.
+    """
     split = regex.compile(SPLIT_PATTERN).findall
     runs, runs_of_texts = distinct_runs(docs["text"])
     matches = (list(map(split, some.to_pylist())) for some in text_slices(runs, 1 << 18))
     matches = pa.chunked_array(matches, pa.list_(pa.string())).combine_chunks()
-    words = matches.flatten().cast(pa.binary()).dictionary_encode()
+    words = pa.concat_arrays([known, matches.flatten().cast(known.type)]).dictionary_encode()
     columns = {
         "rows": docs.drop_columns("text").append_column("runs", runs_of_texts).to_struct_array(),
-        "run_words": list_array(words.indices, matches.offsets.to_numpy()),
-        "words": words.dictionary,
+        "run_words": list_array(words.indices[len(known) :], matches.offsets.to_numpy()),
+        "words": pa.concat_arrays([words.dictionary[len(known) :]]).cast(pa.binary()),
     }
-    return pa.record_batch({name: list_array(whole, np.r_[0, len(whole)]) for name, whole in columns.items()})
+    row = pa.record_batch({name: list_array(whole, np.r_[0, len(whole)]) for name, whole in columns.items()})
+    return row.append_column("n_known", pa.array([len(known)], pa.int32())), words.dictionary
 
 
-def _spell_out(batches: Iterator[pa.RecordBatch], byte_ids: list[int], merges: Merges) -> Iterator[pa.RecordBatch]:
-    """Turn each block back into its documents, with the ids of their words in order."""
+def _spell_out(
+    batches: Iterator[pa.RecordBatch], byte_ids: list[int], merges: Merges
+) -> Iterator[pa.RecordBatch]:
+    """Turn a task's blocks, in their order, back into documents with the ids of their words."""
+    known = pa.array([], pa.list_(pa.int32()))
     for batch in batches:
-        for block in zip(*batch.columns):
+        for n_known, *block in zip(*batch.columns):
             rows, run_words, word_ids, long_words = (column.values for column in block)
             if len(long_words):
                 late = [merge_by_heap([byte_ids[value] for value in word.as_py()], merges) for word in long_words]
                 is_long = word_ids.is_null().to_numpy(zero_copy_only=False)
                 order = np.where(is_long, len(word_ids) + is_long.cumsum() - 1, np.arange(len(word_ids)))
                 word_ids = pa.concat_arrays([word_ids, pa.array(late, word_ids.type)]).take(order)
-            run_ids, rows = expand_codes(run_words, word_ids), pa.RecordBatch.from_struct_array(rows)
+            known = pa.concat_arrays([known[: n_known.as_py()], word_ids.cast(known.type)])
+            run_ids, rows = expand_codes(run_words, known), pa.RecordBatch.from_struct_array(rows)
             for some in slices(values_and_offsets(rows["runs"])[1], 1 << 19):
                 token_ids = expand_codes(rows["runs"][some], run_ids)
                 yield rows[some].drop_columns("runs").append_column("token_ids", token_ids)

@@ -34,6 +34,20 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, pieces, library_bpe
     assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("remembered_words", [0, 60, 1 << 20])
+def test_ids_do_not_depend_on_how_many_words_a_task_remembers(spark, remembered_words):
+    vocabulary = [*BYTES, b"ka", b"to", b" ka", b"kato"]
+    byte_ids, pairs = derive_merges(vocabulary)
+    long_word = "kato" * MAX_FOLDED_BYTES
+    texts = [long_word, *(prose(seed % 7, 40) for seed in range(30)), *ODD_TEXTS, long_word, long_word, None]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+    found = encode_documents(docs, vocabulary, block_bytes=200, remembered_words=remembered_words)
+
+    for text, (token_ids,) in zip(texts, found.collect(), strict=True):
+        spelled = [[byte_ids[value] for value in word.encode()] for word in regex.findall(SPLIT_PATTERN, text or "")]
+        assert token_ids == [token_id for word in spelled for token_id in merge_by_heap(word, pairs)]
+
+
 @given(word=st.text("aenrstéя日", min_size=1, max_size=40))
 def test_the_heap_merges_like_the_library(merges, library_bpe, word):
     byte_ids, pairs = merges
