@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from millrace.arguments import require_at_least
-from millrace.llm.batches import bytes_and_offsets, expand_codes, list_array, slices, text_slices, values_and_offsets
+from millrace.llm.batches import (
+    binary_array,
+    bytes_and_offsets,
+    expand_codes,
+    list_array,
+    slices,
+    text_slices,
+    values_and_offsets,
+)
 from millrace.llm.columns import constant, let, text_or_empty
 from millrace.llm.vocabulary import SPLIT_PATTERN, distinct_runs, require_all_bytes
 
@@ -47,6 +55,7 @@ def encode_documents(
     docs: DataFrame,
     pieces: list[bytes],
     *,
+    also_packed: bool = False,
     block_bytes: int = 1 << 24,
     remembered_words: int = 1 << 20,
     text_column: str = "text",
@@ -54,7 +63,7 @@ def encode_documents(
     """Replace the text by ``token_ids``: each match of ``SPLIT_PATTERN``, merged by the ranks of ``pieces``.
 
     Every row is returned, repeated ones too, in the same order. A null or empty text has no ids, and there are no
-    special tokens.
+    special tokens. ``also_packed`` adds ``packed_ids``, the same ids as little-endian 32-bit integers end to end.
 
     A task forgets its words when they number more than ``remembered_words``. More of them, or a larger ``block_bytes``,
     repeats less work and takes more memory; the ids are the same.
@@ -63,6 +72,8 @@ def encode_documents(
     require_at_least(0, remembered_words=remembered_words)
     byte_ids, merges = derive_merges(pieces)
     results = StructType().add("token_ids", _IDS)
+    if also_packed:
+        results.add("packed_ids", BinaryType())
     replaced = (text_column.lower(), *results.names)
     names = {f"column_{i}": name for i, name in enumerate(docs.columns)}
     others = [alias for alias, name in names.items() if name.lower() not in replaced]
@@ -86,7 +97,7 @@ def encode_documents(
         F.filter("words", lambda word: F.length(word) > MAX_FOLDED_BYTES).alias("long_words"),
     )
     encoded = folded.mapInArrow(
-        lambda batches: _spell_out(batches, byte_ids, merges), StructType([*carried, *results])
+        lambda batches: _spell_out(batches, byte_ids, merges, also_packed), StructType([*carried, *results])
     )
     return encoded.toDF(*(names[alias] for alias in others), *results.names)
 
@@ -233,7 +244,7 @@ def _as_one_row(docs: pa.RecordBatch, known: pa.Array) -> tuple[pa.RecordBatch,
 
 
 def _spell_out(
-    batches: Iterator[pa.RecordBatch], byte_ids: list[int], merges: Merges
+    batches: Iterator[pa.RecordBatch], byte_ids: list[int], merges: Merges, also_packed: bool
 ) -> Iterator[pa.RecordBatch]:
     """Turn a task's blocks, in their order, back into documents with the ids of their words."""
     known = pa.array([], pa.list_(pa.int32()))
@@ -249,5 +260,11 @@ def _spell_out(
             run_ids, rows = expand_codes(run_words, known), pa.RecordBatch.from_struct_array(rows)
             for some in slices(values_and_offsets(rows["runs"])[1], 1 << 19):
                 token_ids = expand_codes(rows["runs"][some], run_ids)
-                yield rows[some].drop_columns("runs").append_column("token_ids", token_ids)
+                docs = rows[some].drop_columns("runs").append_column("token_ids", token_ids)
+                yield docs.append_column("packed_ids", _packed(token_ids)) if also_packed else docs
             pa.default_memory_pool().release_unused()
+
+
+def _packed(token_ids: pa.ListArray) -> pa.Array:
+    ids, offsets = values_and_offsets(token_ids)
+    return binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets.astype(np.int64)).cast(pa.binary())

@@ -73,11 +73,11 @@ def seekable_token_files(
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document by byte-level BPE, decode it again, and report digests of the ids and of the bytes."""
     pieces = read_pieces(tokenizer_file(recipe.RANKS, tokenizer_dir))
-    as_integers = [rank.to_bytes(4, "little") for rank in range(len(pieces))]
-    return encode_documents(read_corpus(spark, data_dir, spread=True).select("doc_id", "text"), pieces).select(
+    docs = read_corpus(spark, data_dir, spread=True).select("doc_id", "text")
+    return encode_documents(docs, pieces, also_packed=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(decode("token_ids", as_integers), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(decode("token_ids", pieces), 256).alias("decoded_sha256"),
     )
 

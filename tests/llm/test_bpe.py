@@ -1,4 +1,5 @@
 import random
+import struct
 from collections import Counter
 
 import pyarrow as pa
@@ -40,12 +41,13 @@ def test_ids_do_not_depend_on_how_many_words_a_task_remembers(spark, remembered_
     byte_ids, pairs = derive_merges(vocabulary)
     long_word = "kato" * MAX_FOLDED_BYTES
     texts = [long_word, *(prose(seed % 7, 40) for seed in range(30)), *ODD_TEXTS, long_word, long_word, None]
-    docs = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
-    found = encode_documents(docs, vocabulary, block_bytes=200, remembered_words=remembered_words)
+    docs = spark.createDataFrame([(text, "stale") for text in texts], "text string, packed_ids string").coalesce(1)
+    found = encode_documents(docs, vocabulary, also_packed=True, block_bytes=200, remembered_words=remembered_words)
 
-    for text, (token_ids,) in zip(texts, found.collect(), strict=True):
+    for text, (token_ids, packed_ids) in zip(texts, found.collect(), strict=True):
         spelled = [[byte_ids[value] for value in word.encode()] for word in regex.findall(SPLIT_PATTERN, text or "")]
         assert token_ids == [token_id for word in spelled for token_id in merge_by_heap(word, pairs)]
+        assert packed_ids == struct.pack(f"<{len(token_ids)}I", *token_ids)
 
 
 @given(word=st.text("aenrstéя日", min_size=1, max_size=40))
