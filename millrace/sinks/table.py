@@ -247,9 +247,12 @@ class KeyedTable(_StoredTable):
     def _rows(self, parts: Sequence[_Part], schema: dict) -> DataFrame:
         if len(parts) == 1:
             return super()._rows(parts, schema)
+        columns, has_removals = StructType.fromJson(schema).names, any(part.removed for part in parts)
+        if self.merge and not has_removals:
+            # The age of a row does not matter here, so one scan reads all parts.
+            return self.merge(super()._rows(parts, schema), self.keys).select(columns)
         rows = self._by_part([part.rows for part in parts], schema)
-        columns = rows.drop("_part").columns
-        if any(part.removed for part in parts):
+        if has_removals:
             removals = self._by_part([part.removed for part in parts], schema)
             last_removal = removals.groupBy(self.keys).agg(F.max("_part").alias("_removed_in"))
             rows = lookup(rows, last_removal, self.keys).where(F.col("_part") >= F.coalesce("_removed_in", F.lit(0)))

@@ -30,7 +30,7 @@ class _Arrivals(NamedTuple):
     unseen: DataFrame
     first: Column
     reopens: bool
-    has_one_txid: bool
+    is_one_new_batch: bool
 
 
 class _ReplaySafeJob(StreamJob):
@@ -55,13 +55,20 @@ class _ReplaySafeJob(StreamJob):
             first, last = unseen.agg(F.min("txid"), F.max("txid")).first()
         reopens = None not in (first, last_stored) and first <= last_stored
         self.seen.upsert(_join_bits(unseen, _OFFSET_BLOCK), batch)
-        return _Arrivals(unseen, F.lit(first).cast("bigint"), reopens, has_one_txid=first is not None and first == last)
+        is_one_new_batch = first is not None and first == last and not reopens
+        return _Arrivals(unseen, F.lit(first).cast("bigint"), reopens, is_one_new_batch)
 
 
 def _join_bits(marks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marks.groupBy(*keys).agg(F.bit_or("bits").alias("bits"))
 
 
+def _latest_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key's ``txid``, ``n`` and ``prev_n`` never fall, so the latest of each is its greatest, which needs no sort."""
+    greatest = (F.max(name).alias(name) for name in ("txid", "n", "prev_n"))
+    return counts.groupBy(*keys).agg(*greatest).select(counts.columns)
+
+
 class GlobalCount(_ReplaySafeJob):
     """Keeps the number of distinct messages: ``total`` with the ``txid`` that last changed it, and its ``history``."""
 
@@ -92,12 +99,12 @@ class CountChanges(_ReplaySafeJob):
         super().__init__(spark, folder, key=key, **definition)
         self.key = key
         self.changes = self._keyed_table("changes", ["txid", key])
-        self.counts = self._keyed_table("counts", [key])
+        self.counts = self._keyed_table("counts", [key], merge=_latest_counts)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         arrivals = self._take_in(rows, batch, self.key)
         changed = self.changes.upsert(self._changes_by(arrivals, batch), batch)
-        self.counts.upsert(changed if arrivals.has_one_txid else latest_per_key(changed, [self.key], ["txid"]), batch)
+        self.counts.upsert(changed if arrivals.is_one_new_batch else _latest_counts(changed, [self.key]), batch)
         self._pass_on(arrivals, changed, batch)
 
     def _changes_by(self, arrivals: _Arrivals, batch: Batch) -> DataFrame:
@@ -111,7 +118,7 @@ class CountChanges(_ReplaySafeJob):
             added_then = reopened.select("txid", key, (F.col("n") - F.coalesce("prev_n", F.lit(0))).alias("n"))
             start = subtract_counts(with_keys(start, added, [key]), added_then, key)
             added = add_up(added.unionByName(added_then), ["txid", key])
-        elif arrivals.has_one_txid:
+        elif arrivals.is_one_new_batch:
             paired = added.join(start.select(key, F.col("n").alias("prev_n")), key, "left")
             return paired.withColumn("n", F.col("n") + F.coalesce("prev_n", F.lit(0)))
         return count_changes(added, key, start)
@@ -155,14 +162,14 @@ class LiveHistogram(CountChanges):
             opening = stored.where(txid == span_of(stored.where(txid < first), "txid").high)
             changed, batches = self.changes.read().where(txid >= first), self.seen.read().where(txid >= first)
             outdated = stored.where(txid >= first)
-        elif opening is not None and not arrivals.has_one_txid and batches.isEmpty():
+        elif opening is not None and not arrivals.is_one_new_batch and batches.isEmpty():
             return
 
         # The histogram that stood before the first batch enters as more deltas of that batch.
         deltas = bucket_deltas(changed, self.key, self.width).select("txid", "bucket", "delta")
         if opening is not None:
             deltas = deltas.union(opening.select(first, "bucket", "n_keys"))
-        if arrivals.has_one_txid and not arrivals.reopens:
+        if arrivals.is_one_new_batch:
             latest = self.history.upsert(add_up(deltas, ["txid", "bucket"]).withColumnRenamed("delta", "n_keys"), batch)
         else:
             written = self.history.upsert(histogram_history(deltas, batches), batch, remove=outdated)

@@ -35,6 +35,15 @@ def test_a_replayed_batch_changes_neither_counts_nor_histogram(spark, tmp_path):
     assert GlobalCount(spark, str(tmp_path / "total")).run(inbox.stream()).total().collect() == [(3, 14)]
 
 
+def test_stragglers_of_one_old_batch_leave_the_latest_count_to_build_on(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "txid BIGINT, partition_id BIGINT, log_offset BIGINT, word STRING")
+    inbox.deliver((1, 0, 0, "ash"), (2, 0, 1, "ash"), (3, 0, 2, "ash"))
+    inbox.deliver((1, 1, 0, "ash"))
+    job = LiveHistogram(spark, str(tmp_path / "job"), "word", width=5).run(inbox.deliver((4, 0, 3, "ash")))
+    assert job.counts.read().select("txid", "word", "n", "prev_n").collect() == [(4, "ash", 5, 4)]
+    assert sorted(job.buckets.read().collect()) == [(4, 0, 0), (4, 1, 1)]
+
+
 def test_very_many_copies_get_consecutive_numbers(spark):
     numbers = number_copies(frame(spark, [(0, 3), (3, 50_000)], "earlier BIGINT, copies BIGINT"))
     summary = numbers.agg(*(measure("running_count") for measure in (F.min, F.max, F.count, F.count_distinct)))
