@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import floor_div, utc_date
+from millrace.functions.times import MICROS_PER_SECOND, floor_div, utc_date
 from millrace.operators.dedup import latest_per_key
 from millrace.operators.ordered import as_of, fixed_blocks, preceding
 from millrace.scratch import materialize
@@ -192,9 +192,10 @@ def consumer_lag(log: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def lag_history(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Report each batch's lag behind the end that the log had when the batch was saved."""
+    """Report each batch's lag behind the end that the log had when the batch was saved. The log is scanned once."""
     saves = final_ranges(ranges).select(*READER, "txid", "next_offset", F.unix_micros("saved_at").alias("at"))
-    arrivals = log.select(*PARTITION, "log_offset", F.unix_micros("arrived_at").alias("at"))
+    saves = materialize(saves, "saves")
+    arrivals = materialize(_arrivals_between(log, saves), "arrivals")
     ends = as_of(saves, arrivals, PARTITION, "at", last_offset=(F.max, "log_offset")).dropna(subset="last_offset")
     lag = F.col("last_offset") + 1 - F.col("next_offset")
     return ends.groupBy("consumer", "topic", "txid").agg(
@@ -285,6 +286,24 @@ def missed_messages(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     return texts.where(F.col("times_read") == 0).drop("times_read")
 
 
+def _arrivals_between(log: DataFrame, saves: DataFrame) -> DataFrame:
+    """Reduce the log to the highest ``log_offset`` of each stretch of time that no save of its partition divides.
+
+    An arrival is put off to the first save of its second or, after the last, to the second's end. It passes no save on
+    the way, so each still sees the same end. Only arrivals between two saves of one second keep their own time ``at``.
+    """
+    at, second = F.col("at"), floor_div("at", MICROS_PER_SECOND).alias("second")
+    spans = saves.groupBy(*PARTITION, second).agg(F.min(at).alias("first_save"), F.max(at).alias("last_save"))
+    arrivals = log.select(*PARTITION, "log_offset", F.unix_micros("arrived_at").alias("at")).select("*", second)
+    arrivals = arrivals.join(materialize(spans, "save-spans"), [*PARTITION, "second"], "left")
+    put_off = (
+        F.when(at <= F.col("first_save"), F.col("first_save"))
+        .when(at <= F.col("last_save"), at)
+        .otherwise((F.col("second") + 1) * MICROS_PER_SECOND - 1)
+    )
+    return arrivals.groupBy(*PARTITION, put_off.alias("at")).agg(F.max("log_offset").alias("log_offset"))
+
+
 def _covers(prefix: str = "") -> Column:
     offset = F.col("log_offset")
     return (F.col(f"{prefix}start_offset") <= offset) & (offset < F.col(f"{prefix}next_offset"))

@@ -38,6 +38,14 @@ def test_past_lag_goes_by_what_had_arrived(spark, log):
     assert sorted(history.collect()) == [("c", "t", 1, 1, 2, 2), ("c", "t", 2, 2, 5, 3)]
 
 
+def test_past_lag_tells_saves_within_one_second_apart(spark):
+    arrivals = [0.1, 0.25, 0.3, 0.5, 0.6, 0.8, 0.999999, 1, 2.5]
+    messages = [("t", 0, offset, at(second), None, None) for offset, second in enumerate(arrivals)]
+    saves = [read(0, txid, 0, 0, saved=second) for txid, second in enumerate([0.05, 0.25, 0.55, 0.75, 1, 3])]
+    history = offsets.lag_history(frame(spark, messages, SCHEMAS["message_log"]), ranges_of(spark, *saves))
+    assert sorted(history.select("txid", "total_lag").collect()) == [(1, 2), (2, 4), (3, 5), (4, 8), (5, 9)]
+
+
 def test_coverage_counts_messages_not_offsets_and_only_last_attempts(spark, log):
     ranges = ranges_of(spark, read(0, 1, 0, 9), read(0, 1, 1, 3, attempt=1), read(0, 2, 2, 7), read(0, 3, 8, 9))
     assert offsets.coverage_audit(log, ranges).collect() == [("c", "t", 0, 9, 2, 4, 1)]
