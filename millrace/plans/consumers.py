@@ -29,11 +29,18 @@ bounds AS (
     FROM message_log GROUP BY ALL
 )"""
 
+_ALL_RANGES_SQL = "all_ranges AS (FROM batch_ranges UNION ALL BY NAME FROM failover_ranges)"
+
 
 def _log_and_ranges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "message_log"), read_table(spark, data_dir, "batch_ranges")
 
 
+def _all_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return what every consumer read, on the steady cluster or on the one that often fails over."""
+    return read_table(spark, data_dir, "batch_ranges").unionByName(read_table(spark, data_dir, "failover_ranges"))
+
+
 def replay_batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read again exactly the messages that each recorded batch attempt covered, failed attempts too.
 
@@ -225,14 +232,15 @@ def retried_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether retries repeat the same messages, which decides if a consumer's counters must be revisable.
 
     Each retried batch has the number of messages that its last attempt kept, dropped and added against the first.
+    The consumers of ``batch_ranges`` and of ``failover_ranges`` are reported together.
     """
-    return offsets.retry_drift(*_log_and_ranges(spark, data_dir))
+    return offsets.retry_drift(read_table(spark, data_dir, "message_log"), _all_ranges(spark, data_dir))
 
 
-RETRIED_BATCH_DRIFT_SQL = f"""
-WITH attempts AS (
+RETRIED_BATCH_DRIFT_SQL = f"""WITH {_ALL_RANGES_SQL},
+attempts AS (
     SELECT *, attempt = min(attempt) OVER same_batch AS is_first, attempt = max(attempt) OVER same_batch AS is_last
-    FROM batch_ranges WINDOW same_batch AS (PARTITION BY consumer, topic, txid)
+    FROM all_ranges WINDOW same_batch AS (PARTITION BY consumer, topic, txid)
 ),
 covered AS (
     SELECT consumer, m.topic, txid, m.partition_id, log_offset, max(is_first) AS at_first, max(is_last) AS at_last
@@ -294,12 +302,17 @@ def consumer_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the batches with which a new deployment or another broker took a partition over, and how it went on.
 
     These are the moments at which consumers lose or repeat messages. ``jump`` is the distance from the end of the batch
-    before; the ``outcome`` is ``resumed`` if it is 0, else ``skipped`` or ``rewound``.
+    before; the ``outcome`` is ``resumed`` if it is 0, else ``skipped`` or ``rewound``. The consumers of
+    ``batch_ranges`` and of ``failover_ranges`` are reported together.
     """
-    return offsets.handovers(read_table(spark, data_dir, "batch_ranges"))
+    return offsets.handovers(_all_ranges(spark, data_dir))
 
 
-CONSUMER_HANDOVERS_SQL = f"""WITH {FINAL_RANGES_SQL}
+CONSUMER_HANDOVERS_SQL = f"""WITH {_ALL_RANGES_SQL},
+final_ranges AS (
+    FROM all_ranges
+    QUALIFY row_number() OVER (PARTITION BY consumer, topic, partition_id, txid ORDER BY attempt DESC) = 1
+)
 SELECT consumer, topic, partition_id, txid,
     deployment IS DISTINCT FROM lag(deployment) OVER in_order AS new_deployment,
     broker IS DISTINCT FROM lag(broker) OVER in_order AS new_broker,

@@ -14,15 +14,18 @@ MAX_FILES_SETTING = "spark.millrace.maxFilesPerBatch"
 _TINY_FILE_BYTES = 1 << 19
 _LEAST_BYTES_PER_TASK = 1 << 22
 
+_RANGES = (
+    "consumer STRING, topic STRING, partition_id BIGINT, txid BIGINT, attempt INT, start_offset BIGINT,"
+    " next_offset BIGINT, saved_at TIMESTAMP, deployment STRING, broker STRUCT<host: STRING, port: INT>"
+)
+
 SCHEMAS = {
     "age_feed": "user_id BIGINT, age INT, arrived_at TIMESTAMP",
-    "batch_ranges": (
-        "consumer STRING, topic STRING, partition_id BIGINT, txid BIGINT, attempt INT, start_offset BIGINT,"
-        " next_offset BIGINT, saved_at TIMESTAMP, deployment STRING, broker STRUCT<host: STRING, port: INT>"
-    ),
+    "batch_ranges": _RANGES,
     "city_feed": "user_id BIGINT, city STRING, arrived_at TIMESTAMP",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
+    "failover_ranges": _RANGES,
     "follower_lists": "account STRING, followers ARRAY<STRING>",
     "gender_feed": "user_id BIGINT, gender STRING, arrived_at TIMESTAMP",
     "message_log": (

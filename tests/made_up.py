@@ -143,6 +143,8 @@ def datasets(seed: int) -> dict[str, list[tuple]]:
             (n, at(rng.randrange(24) * 900), service, services[service]())
             for n, service in enumerate(rng.choices(list(services), k=90))
         ],
+        # With some rows lost, retries gain and lose whole partitions.
+        "failover_ranges": [(f"moving {name}", *rest) for name, *rest in _batch_ranges(rng) if rng.random() < 0.8],
     }
 
 
