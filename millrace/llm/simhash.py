@@ -73,13 +73,13 @@ def drop_near_duplicates(
 
 
 def hamming_links(
-    fingerprints: DataFrame, radius: int, *, tile_rows: int = 8192, group_rows: int = 1 << 18
+    fingerprints: DataFrame, radius: int, *, tile_rows: int = 8192, group_rows: int = 1 << 14
 ) -> DataFrame:
     """Return links (``node``, ``root``) that connect exactly those distinct values that chain within ``radius`` bits.
 
-    The work within a group of tiles is quadratic. So fingerprints that far outnumber ``group_rows`` are first dealt
-    into groups of about that size, once for each of radius + 1 separate ranges of bits. Two close fingerprints agree
-    on one of the ranges, so neither this nor ``tile_rows`` changes what is connected.
+    The work within a group of tiles is quadratic. So fingerprints are first dealt into groups of no more than about
+    twice ``group_rows``, once for each of radius + 1 separate ranges of bits. Two close fingerprints agree on one of
+    the ranges, so neither this nor ``tile_rows`` changes what is connected.
     """
     require_at_least(0, radius=radius)
     require_at_least(1, tile_rows=tile_rows, group_rows=group_rows)
@@ -112,11 +112,11 @@ def _group_members(docs: DataFrame, radius: int, shingle_words: int, id_column:
 
 
 def _groups(fingerprint: Column, radius: int, wanted: float) -> Column:
-    """Return the groups of a fingerprint: one for all, unless dealing each out radius + 1 times saves work."""
-    width = 64 // (radius + 1)
-    bits = min(width, 32, int(math.log2(max(wanted, 1))))
-    if 1 << bits <= radius + 1:
+    """Return a fingerprint's group in each range of bits, or one for all if the radius leaves ranges too narrow."""
+    width, least_useful = 64 // (radius + 1), (radius + 1).bit_length()
+    if width < least_useful:
         return F.array(F.lit(0))
+    bits = min(width, 32, max(least_useful, int(math.log2(max(wanted, 1)))))
     ranges = [F.shiftrightunsigned(fingerprint, i * width).bitwiseAND((1 << bits) - 1) for i in range(radius + 1)]
     return F.array(*(value + (i << bits) for i, value in enumerate(ranges)))
 

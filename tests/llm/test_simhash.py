@@ -10,6 +10,8 @@ from millrace.llm.simhash import drop_near_duplicates, hamming_links, near_dupli
 from millrace.session import default_settings
 from tests.llm.corpus import ODD_TEXTS, components, documents, kept_its_columns, numbered, prose, words
 
+SEARCHES = [(3, 999, 999), (3, 7, 999), (3, 5, 16), (6, 9, 4), (15, 20, 4)]
+
 
 def signed(value):
     return value - (value >> 63 << 64)
@@ -32,7 +34,7 @@ def test_fingerprints_equal_a_plain_vote(spark):
         assert row.fingerprint == plain_simhash(row.text) and kept_its_columns(row)
 
 
-@pytest.mark.parametrize(("radius", "tile_rows", "group_rows"), [(3, 999, 999), (3, 7, 999), (3, 5, 16), (6, 9, 4)])
+@pytest.mark.parametrize(("radius", "tile_rows", "group_rows"), SEARCHES)
 def test_tiles_and_groups_connect_what_all_pairs_would(spark, radius, tile_rows, group_rows):
     dice = random.Random(radius)
     values = [0, (1 << 64) - 1, *(dice.getrandbits(64) for _ in range(150))]
