@@ -17,6 +17,7 @@ from millrace.arguments import require_at_least
 from millrace.llm.batches import slices, values_and_offsets
 from millrace.llm.columns import document_key, let, pack, unpack, with_fields, words
 from millrace.llm.components import LINK_COLUMNS, connected_components, stars
+from millrace.llm.joins import lookup_side
 from millrace.scratch import materialize, temporary_results
 from millrace.session import shuffle_partitions
 
@@ -62,14 +63,20 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, radius: int = 3, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep one row of each of the ``near_duplicate_groups``: the smallest id, then the smallest hash of the text."""
+    """Keep one row of each of the ``near_duplicate_groups``: the smallest id, then the smallest hash of the text.
+
+    Only the keys of rows that go or repeat are joined back, so the texts are not shuffled while those are few.
+    """
     with temporary_results(docs.sparkSession):
         members = _group_members(docs, radius, shingle_words, id_column, text_column)
-    keepers = members.groupBy("root").agg(F.min("doc").alias("doc"))
-    # Spark thins out a row's repeats within each task before this shuffle, which the join then shares.
-    copy = F.row_number().over(Window.partitionBy("doc").orderBy("tie"))
-    rows = pack(docs, doc=document_key(id_column, text_column), tie=F.xxhash64(F.struct("*").cast("string")))
-    return unpack(rows.withColumn("copy", copy).where(F.col("copy") == 1).join(keepers, "doc", "left_semi"), {})
+    exceptions = _dropped_or_repeated(members)
+    rows = pack(docs, doc=document_key(id_column, text_column))
+    single = rows.join(lookup_side(exceptions.select("doc"), "set-aside"), "doc", "left_anti")
+    repeated = rows.join(lookup_side(exceptions.where("stays").select("doc"), "repeated-keepers"), "doc", "left_semi")
+    # Spark thins out a row's repeats within each task before this shuffle.
+    copy = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    first_copies = repeated.withColumn("copy", copy).where(F.col("copy") == 1)
+    return unpack(single.select("row").union(first_copies.select("row")), {})
 
 
 def hamming_links(
@@ -111,6 +118,14 @@ def _group_members(docs: DataFrame, radius: int, shingle_words: int, id_column:
     return materialize(members, "near-duplicates", outlive_block=True)
 
 
+def _dropped_or_repeated(members: DataFrame) -> DataFrame:
+    """Return the ``doc`` keys that another document outranks, and those of several rows of which one ``stays``."""
+    groups = members.groupBy("root").agg(F.min("doc").alias("keeper"), F.count("*").alias("n_rows"))
+    contested = members.join(materialize(groups.where("n_rows > 1"), "keepers"), "root")
+    counted = contested.groupBy("doc", (F.col("doc") == F.col("keeper")).alias("stays")).count()
+    return materialize(counted.where(~F.col("stays") | (F.col("count") > 1)).drop("count"), "exceptions")
+
+
 def _groups(fingerprint: Column, radius: int, wanted: float) -> Column:
     """Return a fingerprint's group in each range of bits, or one for all if the radius leaves ranges too narrow."""
     width, least_useful = 64 // (radius + 1), (radius + 1).bit_length()

@@ -74,5 +74,11 @@ def test_groups_and_survivors_with_odd_rows(spark):
     assert Counter(row.doc_id for row in kept) == {3: 1, 7: 2, 8: 1, None: 1} and all(map(kept_its_columns, kept))
 
 
+def test_dropping_a_few_copies_leaves_the_other_rows_in_their_partitions_and_order(spark):
+    docs = documents(spark, [(i, prose(i % 35, 40)) for i in range(40)]).coalesce(1)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == list(range(35))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
