@@ -14,16 +14,17 @@ from millrace.operators.cascade import cascade
 from millrace.operators.counts import count_by_key
 from millrace.operators.dedup import first_per_key
 from millrace.operators.joins import lookup
-from millrace.operators.offsets import replay_ranges, unread_messages
+from millrace.operators.offsets import missed_messages, replay_ranges, unread_messages
 from millrace.operators.ordered import balanced_blocks
 from millrace.operators.ranking import top_n
 from millrace.operators.reach import exact_reach, reach_growth, sharded_edges
-from millrace.plans import events
+from millrace.plans import events, ingestion
 from millrace.scratch import materialize
+from millrace.sinks.database import DatabaseTable
 from millrace.sinks.table import KeyedTable
-from millrace.sources.datasets import read_table
+from millrace.sources.datasets import SCHEMAS, read_table
 from millrace.streaming.job import span_of
-from tests.support import at, bag, executed_plan, frame, session_settings
+from tests.support import add_file, at, bag, executed_plan, frame, session_settings
 
 FOLLOWER_LISTS = "account STRING, followers ARRAY<STRING>"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -99,6 +100,60 @@ def test_ranges_meet_messages_by_bin_even_across_a_vast_gap(spark):
         assert replay_ranges(log, ranges.union(everything)).count() == 800_000
 
 
+@pytest.fixture
+def task_bytes(spark, monkeypatch) -> int:
+    """Make tasks so small that a few megabytes of text need more of them than there are cores."""
+    size = 1_000_000 // max(spark.sparkContext.defaultParallelism, 8)
+    monkeypatch.setattr("millrace.operators.offsets._TEXT_BYTES_PER_TASK", size, raising=False)
+    return size
+
+
+def most_bytes_in_a_task(rows, text: str) -> int:
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length(text)).alias("size"))
+    return sizes.agg(F.max("size")).first()[0]
+
+
+@pytest.mark.parametrize(("n_messages", "n_consumers", "length"), [(8_000, 1, 500), (2_000, 4, 500), (2_000, 1, 2_000)])
+def test_missed_texts_fill_tasks_of_a_fixed_size(spark, task_bytes, n_messages, n_consumers, length):
+    position = [F.lit("t").alias("topic"), F.lit(0).alias("partition_id"), F.col("id").alias("log_offset")]
+    # The last message is a resend of the first, and the only one that is read.
+    text = F.lpad((F.col("id") % n_messages).cast("string"), length, "0").alias("message")
+    ranges = [(str(n), "t", 0, 1, 0, n_messages, 2**63 - 1, at(0), None, None) for n in range(n_consumers)]
+    messages = spark.range(n_messages + 1).select(*position, text)
+    missed = missed_messages(messages, frame(spark, ranges, SCHEMAS["batch_ranges"]))
+    assert most_bytes_in_a_task(missed, "message") < 2 * task_bytes
+    texts = [str(n).zfill(length) for n in range(1, n_messages)]
+    assert bag(missed) == Counter((str(n), text) for n in range(n_consumers) for text in texts)
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_copies_of_a_missed_text_are_reduced_in_their_bins_before_its_one_shuffle(spark, settings):
+    schema = "topic STRING, partition_id BIGINT, log_offset BIGINT, message STRING"
+    messages = frame(spark, [("t", 0, n, ["a", "a ", None][n % 3]) for n in range(1_000)], schema)
+    ranges = frame(spark, [("c", "t", 0, 1, 0, 999, 1_000, at(0), None, None)], SCHEMAS["batch_ranges"])
+    with session_settings(spark, settings | {"spark.sql.adaptive.enabled": False}):
+        missed = missed_messages(messages, ranges)
+        steps = re.findall(r"(Exchange|HashAggregate|Join)(.*)", executed_plan(missed))
+    assert [name for name, _ in steps[2:6]] == ["Exchange", "HashAggregate", "HashAggregate", "Join"]
+    assert "_bin" in steps[3][1] and missed.collect() == [("c", "a ")]
+
+
+def test_batches_for_a_database_are_deduplicated_in_tasks_of_a_fixed_size(spark, tmp_path, monkeypatch, task_bytes):
+    log = [("api_events", 0, n, at(0), None, str(n).zfill(1_000).encode()) for n in range(2_000)]
+    ranges = [(consumer, "api_events", 0, 1, 0, 0, 2_000, at(0), None, None) for consumer in "ab"]
+    for name, rows in {"message_log": log, "batch_ranges": ranges}.items():
+        add_file(tmp_path / f"{name}.parquet", rows, SCHEMAS[name])
+    append_batches, sizes = DatabaseTable.append_batches, []
+
+    def measure_and_append(table, rows, *arguments):
+        sizes.append(most_bytes_in_a_task(rows, "event_object"))
+        append_batches(table, rows, *arguments)
+
+    monkeypatch.setattr(DatabaseTable, "append_batches", measure_and_append)
+    assert ingestion.load_event_batches_database(spark, str(tmp_path)).count() == 4_000
+    assert max(sizes) < 2 * task_bytes
+
+
 @pytest.mark.parametrize(("n_stars", "reach"), [(1, 100_001), (3, 200_001)])
 def test_famous_posters_are_sharded_and_not_listed_for_each_link(spark, n_stars, reach):
     fans = F.sequence(F.col("id") * 50_000 + 1, F.col("id") * 50_000 + 100_000).cast("array<string>")
