@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from millrace.functions.text import fingerprint
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's first row by the ``order`` columns. Works on tables and, in update mode, on streams."""
-    return _one_per_key(rows, keys, order, last=False)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hashed: bool = False) -> DataFrame:
+    """Keep each key's first row by the ``order`` columns. Works on tables and, in update mode, on streams.
+
+    Set ``hashed`` if the first key is a hash already. A table then comes back partitioned and sorted by the keys alone,
+    so a join on them does not shuffle it again.
+    """
+    return _one_per_key(rows, keys, order, last=False, hashed=hashed)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,14 +41,17 @@ def first_sightings(stream: DataFrame, identity: Sequence[str] | None = None, re
     return timed.dropDuplicatesWithinWatermark(["_fingerprint"]).select(stream.columns)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool, hashed: bool = False
+) -> DataFrame:
     if rows.isStreaming:
         pick = F.max_by if last else F.min_by
         picked = rows.groupBy(*keys).agg(pick(F.struct(*rows.drop(*keys).columns), F.struct(*order)).alias("_picked"))
         return picked.select(*keys, "_picked.*").select(rows.columns)
     # Spark turns this filter into a limit per key that every task applies before the shuffle. That takes a sort, which
     # a leading hash makes fast whatever the keys are.
-    in_order = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc if last else F.asc, order))
+    group = keys if hashed else [F.xxhash64(*keys), *keys]
+    in_order = Window.partitionBy(*group).orderBy(*map(F.desc if last else F.asc, order))
     return rows.withColumn("_number", F.row_number().over(in_order)).where(F.col("_number") == 1).drop("_number")
 
 

@@ -23,8 +23,9 @@ from millrace.scratch import materialize
 from millrace.sinks.database import DatabaseTable
 from millrace.sinks.table import KeyedTable
 from millrace.sources.datasets import SCHEMAS, read_table
+from millrace.streaming.horizon import HorizonDedup
 from millrace.streaming.job import span_of
-from tests.support import add_file, at, bag, executed_plan, frame, session_settings
+from tests.support import Inbox, add_file, at, bag, executed_plan, frame, session_settings, written_plans
 
 FOLLOWER_LISTS = "account STRING, followers ARRAY<STRING>"
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -252,3 +253,12 @@ def test_a_look_back_from_a_batchs_span_reaches_the_scan(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["time"]).upsert(frame(spark, [(at(0),)], "time TIMESTAMP"))
     recent = stored.where(F.col("time") >= plus_seconds(span_of(stored, "time").low, -600))
     assert "GreaterThanOrEqual(time," in executed_plan(recent)
+
+
+def test_a_horizon_shuffles_its_texts_once(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "time TIMESTAMP, id INT, key STRING")
+    job = HorizonDedup(spark, str(tmp_path / "job"), ["key"], "time", ["id"], 600)
+    with session_settings(spark, NO_BROADCAST), written_plans() as plans:
+        job.run(inbox.deliver(*((at(n), n, str(n % 7)) for n in range(20))))
+    # One shuffle is of the texts and the other of their verdicts.
+    assert plans[-1].count("Exchange") == 2

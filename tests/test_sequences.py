@@ -77,6 +77,15 @@ def test_a_stream_remembers_a_payload_for_one_horizon_and_a_late_copy_takes_over
     assert kept_after(99) == [99, 700]
 
 
+def test_a_horizon_takes_empty_batches_null_keys_and_repeated_rows(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "time TIMESTAMP, id INT, key STRING")
+    job = HorizonDedup(spark, str(tmp_path / "job"), ["key"], "time", ["id"], 600)
+    assert job.run(inbox.deliver()).kept().collect() == []
+    kept = [(at(0), 1, None), (at(0), 2, ""), (at(601), 3, None)]
+    suppressed = [(at(600), 4, None), (at(0), 5, "")]
+    assert bag(job.run(inbox.deliver(*suppressed, *kept, *kept)).kept()) == Counter(kept)
+
+
 def test_a_horizon_of_a_day_is_as_long_when_the_clocks_change(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "time TIMESTAMP, id INT, key STRING")
     job = HorizonDedup(spark, str(tmp_path / "job"), ["key"], "time", ["id"], seconds=86_400)
