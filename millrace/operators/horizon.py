@@ -52,11 +52,11 @@ def _by_fold(keys: Sequence[str], horizon: int, copies: DataFrame) -> DataFrame:
 
 def _by_links(keys: Sequence[str], horizon: int, copies: DataFrame) -> DataFrame:
     """Link the first copy of each instant to the first one beyond its horizon; those on the chain are kept."""
-    copies = copies.withColumn("_key", fingerprint(copies, keys))
-    firsts = materialize(copies.groupBy("row._at", "_key").agg(F.min("row").alias("row")), "first-copies")
-    links = number_rows(firsts.withColumn("row", F.struct("_at")), ["_key"], horizon)
-    chain = follow_links(links.withColumnRenamed("beyond", "target"), ["_key"]).select("_key", "row._at")
-    kept = firsts.join(chain, ["_at", "_key"]).select("_key", "row", F.lit(True).alias("kept"))
+    copies = copies.withColumn("_chain", fingerprint(copies, keys))
+    firsts = materialize(copies.groupBy("row._at", "_chain").agg(F.min("row").alias("row")), "first-copies")
+    links = number_rows(firsts.withColumn("row", F.struct("_at")), ["_chain"], horizon)
+    chain = follow_links(links.withColumnRenamed("beyond", "target"), ["_chain"]).select("_chain", "row._at")
+    kept = firsts.join(chain, ["_at", "_chain"]).select("_chain", "row", F.lit(True).alias("kept"))
     # Copies compress so well that Spark, going by their bytes, would give them all to a few tasks.
-    dealt = copies.repartition(shuffle_partitions(copies.sparkSession), "_key", "row")
-    return dealt.join(kept, ["_key", "row"], "left").select(*keys, "row", F.col("kept").isNotNull().alias("kept"))
+    dealt = copies.repartition(shuffle_partitions(copies.sparkSession), "_chain", "row")
+    return dealt.join(kept, ["_chain", "row"], "left").select(*keys, "row", F.col("kept").isNotNull().alias("kept"))

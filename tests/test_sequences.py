@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import chains
 from millrace.operators.assembly import Assembly
-from millrace.operators.horizon import mark_kept
+from millrace.operators.horizon import MAX_GROUP, mark_kept
 from millrace.operators.ordered import as_of, balanced_blocks, preceding
 from millrace.plans.profiles import ALL_SIDES, assemble_three_sides_once
 from millrace.streaming.assembling import OneToOneJoin
@@ -64,6 +64,14 @@ def test_horizon_dedup_matches_a_loop(spark, max_group):
     assert bag(marked) == Counter(expected)
 
 
+def test_a_hot_payload_is_kept_and_remembered_like_any_other(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "time TIMESTAMP, id INT, key STRING")
+    inbox.deliver(*((at(n // 100), n, "same") for n in range(MAX_GROUP + 1)))
+    inbox.deliver((at(1_201), -1, "same"))
+    job = HorizonDedup(spark, str(tmp_path / "job"), ["key"], "time", ["id"], 600).run(inbox.stream())
+    assert bag(job.kept()) == Counter([(at(0), 0, "same"), (at(601), 60_100, "same")])
+
+
 def test_a_stream_remembers_a_payload_for_one_horizon_and_a_late_copy_takes_over(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "time TIMESTAMP, id INT, key STRING")
 
