@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.functions.times import floor_div
@@ -22,8 +22,28 @@ NODES_PER_STRETCH = 100_000
 Rule = Callable[[DataFrame], DataFrame]
 
 
-def by_key_size(rows: DataFrame, keys: Sequence[str], max_group: int, small: Rule, hot: Rule) -> DataFrame:
-    """Apply ``hot`` to the keys with more than ``max_group`` rows, and to any that share their hash; else ``small``."""
+def materialize_with_key_size(rows: DataFrame, keys: Sequence[str], label: str) -> tuple[DataFrame, int]:
+    """Store ``rows`` and, in the same pass, make a generous estimate of how many of them the most frequent key has.
+
+    Each row weighs between -4 and 4, by the hash of its key. In the sum, different keys cancel out but for about the
+    square root of their number, while the rows of one key add up. The estimate is the largest of four such sums. It
+    is too low at most once in 256 times, and ten times too low at most once in 2.5 million.
+    """
+    sums = [F.abs(F.sum(F.xxhash64(F.lit(seed), *keys) / 2.0**61)) for seed in range(4)]
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.greatest(*sums).alias("largest")), label)
+    return stored, round(observation.get["largest"] or 0)
+
+
+def by_key_size(
+    rows: DataFrame, keys: Sequence[str], max_group: int, small: Rule, hot: Rule, largest: int | None = None
+) -> DataFrame:
+    """Apply ``hot`` to the keys with more than ``max_group`` rows, and to any that share their hash; else ``small``.
+
+    Finding them takes a pass over ``rows``, which is spared if the size of the ``largest`` key says there are none.
+    """
+    if largest is not None and largest <= max_group:
+        return small(rows)
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("_hot")).count()
     hot_hashes = materialize(sizes.where(F.col("count") > max_group).select("_hot"), "hot-keys")

@@ -17,18 +17,26 @@ MAX_GROUP = 100_000
 
 
 def mark_kept(
-    rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str], seconds: int, max_group: int = MAX_GROUP
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    ties: Sequence[str],
+    seconds: int,
+    max_group: int = MAX_GROUP,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add ``kept``: true for a key's first row and for each that comes more than ``seconds`` after the last kept one.
 
     Suppressed rows do not extend the time. ``time`` and the ``ties`` columns order the rows and together identify
-    one. Keys with more than ``max_group`` rows are worked on by many tasks, with the same result.
+    one. Keys with more than ``max_group`` rows are worked on by many tasks, with the same result. An estimate of the
+    ``largest`` key's size can spare the search for them; it never changes the result.
     """
     require_at_least(0, seconds=seconds)
     horizon = seconds * MICROS_PER_SECOND
     row = F.struct(F.unix_micros(time).alias("_at"), *ties, *rows.drop(*keys, *ties).columns)
     copies = rows.select(*keys, row.alias("row"))
-    marked = by_key_size(copies, keys, max_group, partial(_by_fold, keys, horizon), partial(_by_links, keys, horizon))
+    by_fold, by_links = partial(_by_fold, keys, horizon), partial(_by_links, keys, horizon)
+    marked = by_key_size(copies, keys, max_group, by_fold, by_links, largest)
     return marked.select(*keys, "row.*", "kept").select(*rows.columns, "kept")
 
 
