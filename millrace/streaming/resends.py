Read each stored batch of resent_payload_counts once, not three times

Symptom: resent_payload_counts read 8,271,166 rows for a log of 1,598,438 messages.
Evidence: the stored batch of 1,667,383 rows was scanned in full three times, twice for the same 72,141 counts, because dropna does not reach a Parquet scan and the counts were joined twice.
Fix: counts and texts are each read once, with filters that skip the other's files and only the columns they need, and meet in a single join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 602 -> 546 s, shuffle 2.40 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.98 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2494 -> 2130 s, shuffle 14.41 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 19.85 -> 11.92 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 625 -> 546 s, shuffle 2.40 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -30,11 +30,14 @@ class ResendCounts(StreamJob):
             F.min("arrived_at").alias("first_at"),
             F.max("arrived_at").alias("last_at"),
         )
-        return counts.where(F.col("n_deliveries") > 1).unionByName(texts, allowMissingColumns=True)
+        return counts.where(F.col("n_deliveries") > 1).unionByName(texts.drop("arrived_at"), allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        rows, key = materialize(rows, "deliveries"), ["topic", "text"]
-        counts = rows.dropna(subset="n_deliveries").drop("message", "arrived_at")
-        repeated = rows.dropna(subset="message").join(counts, key, "left_semi")
-        named = first_per_key(repeated, key, ["arrived_at"]).select(*key, "message").join(counts, key)
-        self.resent.upsert(named.drop("text"), batch)
+        rows, key = materialize(rows, "deliveries"), ["text", "topic"]
+        # Counts and texts lie in different files. Unlike dropna, these filters let a scan skip those of the other kind.
+        counts = rows.where(F.col("n_deliveries").isNotNull()).drop("message")
+        texts = rows.where(F.col("message").isNotNull()).select(*key, "message")
+        # Copies compress so well that an inner join could take the texts for small and broadcast them.
+        repeated = texts.join(counts, key, "left").dropna(subset=["message", "n_deliveries"])
+        # The rows of a key are all alike by now, so any order will do.
+        self.resent.upsert(first_per_key(repeated, key, ["first_at"], hashed=True).drop("text"), batch)

@@ -13,8 +13,9 @@ from millrace.sinks.database import DatabaseTable, session_database
 from millrace.sinks.table import KeyedTable
 from millrace.streaming.counting import BucketDeltas, GlobalCount, LiveHistogram
 from millrace.streaming.job import Appends, Upserts
+from millrace.streaming.resends import ResendCounts
 from millrace.streaming.totals import RetriedTotals, StoredCounters
-from tests.support import Inbox, bag, frame
+from tests.support import Inbox, at, bag, frame
 
 MEASUREMENTS = "txid BIGINT, attempt INT, key STRING, units INT"
 UNITS = Counters(keys=["key"], summed=["units"])
@@ -98,3 +99,14 @@ def test_revisable_counters_can_live_in_a_database(spark):
     for delivery in ([(1, 0, "a", 1), (1, 0, "b", 2)], [(2, 0, "a", 10)], [(2, 1, "a", 20)]):
         stored.merge(frame(spark, delivery, MEASUREMENTS))
     assert sorted(table.read().collect()) == [("a", 2, 21, 2, 1, 1), ("b", 1, 2, 1, None, None)]
+
+
+def test_resends_are_counted_across_batches_and_need_a_topic_and_a_text(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "topic STRING, message STRING, arrived_at TIMESTAMP")
+    job = ResendCounts(spark, str(tmp_path / "job"))
+    assert job.run(inbox.deliver()).resent.read().collect() == []
+    odd = [("a", "", at(1)), ("a", None, at(2)), (None, "x", at(3)), ("a", "untimed", None)]
+    inbox.deliver(*odd, *odd, ("a", "x", at(9)), ("b", "x", at(4)))
+    inbox.deliver(("a", "x", at(5)), ("a", "", at(7)), ("b", "once", at(8)))
+    expected = [("a", "", 3, at(1), at(7)), ("a", "x", 2, at(5), at(9)), ("a", "untimed", 2, None, None)]
+    assert bag(job.run(inbox.stream()).resent.read()) == Counter(expected)

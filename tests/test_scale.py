@@ -27,6 +27,7 @@ from millrace.sinks.table import KeyedTable
 from millrace.sources.datasets import SCHEMAS, read_table
 from millrace.streaming.horizon import HorizonDedup
 from millrace.streaming.job import span_of
+from millrace.streaming.resends import ResendCounts
 from tests.support import Inbox, add_file, at, bag, executed_plan, frame, session_settings, written_plans
 
 FOLLOWER_LISTS = "account STRING, followers ARRAY<STRING>"
@@ -289,3 +290,13 @@ def test_a_horizon_counts_its_keys_only_if_one_may_be_hot(spark, tmp_path):
     # One late row has all stored copies judged again, and makes their key hot.
     assert counts_keys([late])
     assert sorted(row.id for row in job.kept().where(F.col("key") == "same").collect()) == [0, 60_100]
+
+
+def test_resend_counts_and_texts_are_each_scanned_once_and_without_the_other(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "topic STRING, message STRING, arrived_at TIMESTAMP")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}), written_plans() as plans:
+        ResendCounts(spark, str(tmp_path / "job")).run(inbox.deliver(*(("a", str(n % 7), at(n)) for n in range(10))))
+    pushed = re.findall(r"PushedFilters: \[(.*?)\]", plans[-1])
+    assert len(pushed) == 2
+    assert "IsNotNull(message)" in pushed[0] and "IsNotNull(n_deliveries)" in pushed[1]
+    assert "BuildLeft" not in plans[-1], "the texts are broadcast"
