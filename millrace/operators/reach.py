Shuffle the listed followers of trending_url_reach once, not three times

Symptom: trending_url_reach wrote 122 MB and read 135 MB of shuffle for 0.03 GB of input.
Evidence: exact reach shuffled its link-and-follower rows to remove repeats and again for each of two lookups among famous posters' followers (50 MB), and shuffled all edges three times (18 MB).
Fix: one join lists the followers of all posters, with a number in place of the link, and one shuffle by follower and lead finds repeats and overlaps. If someone may follow very many posters, repeats are removed first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 407 s, shuffle 1.32 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.31 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 245 -> 151 MB; at 6 GB of input CPU 1574 -> 1058 s, shuffle 9.15 -> 4.80 GB, spill 0.65 -> 0.00 GB, read 2.50 -> 1.89 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 1103 -> 537 MB; with hot keys, at 1 GB of input CPU 845 -> 574 s, shuffle 3.84 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.48 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 864 -> 436 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.sketches import DEFAULT_PRECISION, distinct_sketch
 from millrace.functions.times import floor_div
+from millrace.operators.chains import materialize_with_key_size
 from millrace.operators.counts import add_up, count_by_key
 from millrace.operators.joins import lookup, with_keys
 from millrace.operators.ranking import top_n
@@ -24,6 +25,9 @@ _MAX_SHARDS = 4_096
 _MAX_PEERS = 16
 _PEER_FOLLOWERS = 1_024
 
+# Someone who follows more of the posters than this is listed too often for one task.
+_MAX_FOLLOWED = 100_000
+
 
 def follower_edges(lists: DataFrame) -> DataFrame:
     """Flatten the lists into one ``(account, follower)`` row per list element."""
@@ -55,18 +59,19 @@ def sharded_edges(lists: DataFrame) -> DataFrame:
 def audience_paths(posts: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return ``keys, follower, n_paths``, where every post and every listing of a follower makes a path."""
     posters = materialize(count_by_key(posts, [*keys, "poster"], "n_posts"), "posters")
-    listed = _with_followers(posters, _edges_of(posters, lists))
+    edges, _ = _edges_of(posters, lists)
+    listed = _with_followers(posters, edges)
     return listed.groupBy(*keys, "follower").agg(F.sum(F.col("n_posts") * F.col("listings")).alias("n_paths"))
 
 
 def exact_reach(posts: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return per key ``n_posters``, its exact ``reach``, and ``exposures``, which counts overlaps again."""
-    edges = _edges_of(posts, lists)
+    edges, most_followed = _edges_of(posts, lists)
     posters = _sized_posters(posts, edges, keys, step=F.lit(0))
     own = posters.select(
         *keys, F.col("poster").isNotNull().cast("int").alias("n_posters"), F.col("n_followers").alias("exposures")
     )
-    gains = _gains(posters, edges, keys).select(*keys, F.col("gain").alias("reach"))
+    gains = _gains(posters, edges, keys, most_followed).select(*keys, F.col("gain").alias("reach"))
     measures = ["n_posters", "reach", "exposures"]
     totals = add_up(own.unionByName(gains, allowMissingColumns=True), keys)
     return totals.fillna(0, measures).select(*keys, *measures)
@@ -106,10 +111,13 @@ def approx_reach(
     return lookup(sets, merged, ["_set"]).select(*keys, "approx_reach").fillna(0, "approx_reach")
 
 
-def _edges_of(posters: DataFrame, lists: DataFrame) -> DataFrame:
-    """Store the ``sharded_edges`` of these posters. The lists of all other accounts are never flattened."""
+def _edges_of(posters: DataFrame, lists: DataFrame) -> tuple[DataFrame, int]:
+    """Store the ``sharded_edges`` of these posters, and estimate how many of them any one person follows at most.
+
+    The lists of all other accounts are never flattened.
+    """
     theirs = with_keys(lists, posters.select(F.col("poster").alias("account")), ["account"])
-    return materialize(sharded_edges(theirs), "follower-edges")
+    return materialize_with_key_size(sharded_edges(theirs), ["follower"], "follower-edges")
 
 
 def _sized_posters(posts: DataFrame, edges: DataFrame, keys: Sequence[str], step: Column) -> DataFrame:
@@ -125,7 +133,7 @@ def _with_followers(posters: DataFrame, edges: DataFrame) -> DataFrame:
     return dealt.join(edges, ["poster", "shard"])
 
 
-def _gains(posters: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _gains(posters: DataFrame, edges: DataFrame, keys: Sequence[str], most_followed: int | None = None) -> DataFrame:
     """Return rows ``keys, _step, gain`` that add up to the number of people first reached at each step.
 
     Listing the followers of famous accounts for each of their links would dwarf everything else. So a key's most
@@ -134,29 +142,48 @@ def _gains(posters: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFra
     are listed for each key. Whoever is counted twice in this way is taken off again, at the later of the two steps.
     """
     followed = posters.dropna(subset="n_followers")
-    clubs = materialize(_clubs(followed, keys), "clubs")
+    # Beside each listed follower, a number stands in for the key. Once stored, it is the same for every reader.
+    clubs = materialize(_clubs(followed, keys).withColumn("_audience", F.monotonically_increasing_id()), "clubs")
     of_leads = clubs.select(*keys, "lead._step", F.col("lead.n_followers").alias("gain"))
-    lead_edges = edges.select(F.col("poster").alias("leader"), "follower", F.lit(True).alias("follows_lead"))
 
     leader = F.col("lead.poster").alias("leader")
-    seats = clubs.select("club", leader, F.posexplode("peers.poster").alias("seat", "poster"))
-    by_peers = _with_followers(seats.distinct(), edges).groupBy("club", "leader", "follower")
-    by_peers = by_peers.agg(F.min("seat").alias("seat"))
-    per_seat = by_peers.join(lead_edges, ["leader", "follower"], "left").groupBy("club", "seat")
-    per_seat = per_seat.agg(F.count("*").alias("n"), F.count("follows_lead").alias("n_twice"))
-    entries = _entries(F.get("peers._step", F.col("seat")), F.col("n"), F.col("lead._step"), F.col("n_twice"))
-    of_peers = clubs.join(per_seat, "club").select(*keys, entries)
-
+    leads = clubs.where(F.col("has_company")).select(leader, "lead.poster")
+    seats = clubs.select(leader, "club", F.posexplode("peers.poster").alias("seat", "poster"))
+    famous = leads.unionByName(seats, allowMissingColumns=True).distinct()
     is_famous = (F.col("poster") == F.col("lead.poster")) | F.array_contains("peers.poster", F.col("poster"))
-    steps = F.struct(F.col("lead._step").alias("lead"), F.col("peers._step").alias("peers")).alias("steps")
-    others = lookup(followed, clubs, keys).where(~is_famous)
-    others = others.select(*keys, "poster", "_step", "club", leader, steps)
-    listed = _with_followers(others, edges).groupBy(*keys, "club", "leader", "steps", "follower")
-    probed = listed.agg(F.min("_step").alias("_step")).join(lead_edges, ["leader", "follower"], "left")
-    probed = probed.join(by_peers.drop("leader"), ["club", "follower"], "left")
-    famous_step = F.least(F.when(F.col("follows_lead"), F.col("steps.lead")), F.get("steps.peers", F.col("seat")))
-    entries = _entries(F.col("_step"), F.lit(1), famous_step, famous_step.isNotNull().cast("int"))
-    return probed.select(*keys, entries).unionByName(of_peers).unionByName(of_leads)
+    others = lookup(followed, clubs, keys).where(~is_famous).select(leader, "club", "_audience", "_step", "poster")
+    listed = _with_followers(others.unionByName(famous, allowMissingColumns=True), edges)
+    overlaps = materialize(_overlaps(listed, most_followed), "overlaps")
+
+    n, lead_step, peer_step = F.col("_n"), F.col("lead._step"), F.get("peers._step", F.col("seat"))
+    entries = _entries(peer_step, n, lead_step, n * F.col("follows_lead").cast("int"))
+    of_peers = clubs.join(overlaps.where(F.col("_audience").isNull()), "club").select(*keys, entries)
+    famous_step = F.least(F.when(F.col("follows_lead"), lead_step), peer_step)
+    entries = _entries(F.col("_step"), n, famous_step, n * famous_step.isNotNull().cast("int"))
+    return clubs.join(overlaps, "_audience").select(*keys, entries).unionByName(of_peers).unionByName(of_leads)
+
+
+def _overlaps(listed: DataFrame, most_followed: int | None) -> DataFrame:
+    """Count the people of each club and each audience by their first step, first peer's seat, and ``follows_lead``.
+
+    ``listed`` holds the followers of leads with only a ``leader``, those of peers with a ``club`` and ``seat`` too, and
+    those of other posters with an ``_audience`` and ``_step``. One shuffle by follower and leader lets all three meet.
+    Unless nobody follows very many of the posters, a person's rows are first reduced to one per audience and club.
+    """
+    person = ["follower", "leader"]
+    entry = [*person, "club", "_audience"]
+    if most_followed is None or most_followed > _MAX_FOLLOWED:
+        listed = listed.groupBy(entry).agg(F.min("_step").alias("_step"), F.min("seat").alias("seat"))
+    of_lead, by_step = F.col("club").isNull() & F.col("_audience").isNull(), F.asc_nulls_last("_step")
+    # In this order a lead's row comes first, and one sort serves all three windows.
+    in_order = Window.partitionBy(person).orderBy("club", "_audience", by_step)
+    firsts = (
+        listed.withColumn("follows_lead", F.max(of_lead).over(in_order))
+        .withColumn("seat", F.min("seat").over(Window.partitionBy(*person, "club")))
+        .withColumn("_number", F.row_number().over(Window.partitionBy(entry).orderBy(by_step)))
+        .where((F.col("_number") == 1) & ~of_lead)
+    )
+    return count_by_key(firsts, ["club", "_audience", "_step", "seat", "follows_lead"], "_n")
 
 
 def _clubs(followed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,6 +194,7 @@ def _clubs(followed: DataFrame, keys: Sequence[str]) -> DataFrame:
     famous = largest.groupBy(*keys).agg(
         F.max(F.when(is_lead, F.struct("poster", "_step", "n_followers"))).alias("lead"),
         F.sort_array(F.collect_list(F.when(is_peer, F.struct("_step", "poster")))).alias("peers"),
+        F.max(~is_lead).alias("has_company"),
     )
     name = F.sha2(F.to_json(F.concat(F.array("lead.poster"), "peers.poster")), 256)
     return famous.withColumn("club", F.when(F.size("peers") > 0, F.unhex(name)))

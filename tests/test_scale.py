@@ -189,6 +189,29 @@ def test_reach_grows_as_plain_sets_do_with_leads_peers_and_others(spark, monkeyp
     assert bag(growth) == expected
 
 
+@pytest.mark.parametrize(("max_followed", "n_shuffles"), [(100_000, 1), (0, 2)], ids=["ordinary", "hot follower"])
+def test_reach_equals_plain_sets_with_few_shuffles_by_follower(spark, monkeypatch, max_followed, n_shuffles):
+    monkeypatch.setattr("millrace.operators.reach._PEER_FOLLOWERS", 8)
+    monkeypatch.setattr("millrace.operators.reach._MAX_PEERS", 2)
+    monkeypatch.setattr("millrace.operators.reach._MAX_FOLLOWED", max_followed)
+    dice = random.Random(1)
+    followers = {str(n): list(map(str, dice.sample(range(40), 3 * n))) for n in range(8)}
+    lists = [*followers.items(), ("7", [None, *followers["7"][:5]]), ("8", None), (None, ["1", "stray"])]
+    posters = {url: dice.choices([*followers, "8", "unknown", None], k=1 + url % 6) for url in range(100)}
+    posters[None] = ["1", "1", "6", "7"]
+    expected = Counter()
+    for url, names in posters.items():
+        audiences = [followers.get(name, []) for name in set(names) - {None}]
+        expected[url, len(audiences), len(set().union(*audiences)), sum(map(len, audiences))] = 1
+    posts = frame(spark, [(url, name) for url, names in posters.items() for name in names], "url INT, poster STRING")
+
+    with session_settings(spark, NO_BROADCAST), written_plans() as plans:
+        assert bag(materialize(exact_reach(posts, frame(spark, lists, FOLLOWER_LISTS), ["url"]), "reach")) == expected
+    # The first plan makes the edges.
+    shuffle_keys = re.findall(r"Exchange hashpartitioning(.*)", "".join(plans[1:]))
+    assert sum("follower#" in keys for keys in shuffle_keys) == n_shuffles
+
+
 def test_a_burst_of_one_key_is_combined_by_several_tasks(spark):
     assembly = Assembly({side: ["user", "time"] for side in "abc"}, "time", 30)
     burst = spark.range(60).select(F.lit(1).alias("user"), F.timestamp_millis("id").alias("time"))
